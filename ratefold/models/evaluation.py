@@ -18,6 +18,7 @@ from ratefold.models.additive import (
     AdditiveModel,
     Factor,
 )
+from ratefold.models.examples import Examples
 from ratefold.models.fitting import ModelFamily, Variant, fit_family, shared_penalty
 from ratefold.operators.features import rated
 from ratefold.sources.tables import small_frame
@@ -35,11 +36,12 @@ def rmse_sql(prediction: str) -> str:
 
 
 def family_errors(
-    family: ModelFamily, rows: DataFrame, predictions: Sequence[str] | None = None
+    family: ModelFamily, examples: Examples, predictions: Sequence[str] | None = None
 ) -> Errors:
     """Score the given predictions of a family, by default one for each of its variants."""
     predictions = predictions or [family.prediction(v) for v in range(len(family.variants))]
-    n, *rmses = family.attach(rated(rows)).selectExpr("count(*)", *map(rmse_sql, predictions)).first()
+    scored = family.attach(examples.joined())
+    n, *rmses = scored.selectExpr("count(*)", *map(rmse_sql, predictions)).first()
     return Errors(n, rmses)
 
 
@@ -57,9 +59,9 @@ def error_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def unseen_policy_errors(model: AdditiveModel, rows: DataFrame) -> DataFrame:
+def unseen_policy_errors(model: AdditiveModel, examples: Examples) -> DataFrame:
     """`error_summary` under both rules for unseen levels, from a single scoring pass."""
-    totals = model.residuals(rated(rows)).agg(
+    totals = model.residuals(examples.joined()).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(n_unseen > 0) AS n_partial"),
         root_mean_square(F.col("residual")).alias("of_all"),
@@ -86,7 +88,7 @@ def ladder_predictions(family: ModelFamily, variant: int) -> list[str]:
 
 
 def ladder(
-    train: DataFrame, validation: DataFrame, factors: Sequence[Factor] = FACTORS
+    train: Examples, validation: Examples, factors: Sequence[Factor] = FACTORS
 ) -> DataFrame:
     """Validation RMSE as unpenalised effects are added to the mean one by one."""
     family = fit_family(train, [Variant(shared_penalty(0, factors))], factors)
@@ -94,12 +96,12 @@ def ladder(
     steps = enumerate(zip(ladder_titles(factors), errors.rmses))
     rows = [(iteration, title, errors.n, rmse) for iteration, (title, rmse) in steps]
     schema = "iteration int, factors string, n bigint, rmse double"
-    return small_frame(train.sparkSession, rows, schema)
+    return small_frame(train.spark, rows, schema)
 
 
 def ablation(
-    train: DataFrame,
-    validation: DataFrame,
+    train: Examples,
+    validation: Examples,
     penalty: float = DEFAULT_PENALTY,
     candidates: Sequence[Factor] = (RATING_YEAR, RATING_MONTH),
 ) -> DataFrame:
@@ -114,17 +116,17 @@ def ablation(
     rows = [
         (name, rmse, None if rmse is None else rmse - rmses[0]) for name, rmse in zip(choices, rmses)
     ]
-    return small_frame(train.sparkSession, rows, "variant string, rmse double, rmse_change double")
+    return small_frame(train.spark, rows, "variant string, rmse double, rmse_change double")
 
 
 def errors_by_support(
-    family: ModelFamily, validation: DataFrame, plain: int, shrunken: int
+    family: ModelFamily, validation: Examples, plain: int, shrunken: int
 ) -> DataFrame:
     """Two variants' errors by the power of ten that the movie's number of fitted rows reaches."""
     support = f"coalesce({family.support(MOVIE)}, 0)"
     power_of_ten = f"if({support} = 0, 0, bigint(rpad('1', length(string({support})), '0')))"
     return (
-        family.attach(rated(validation))
+        family.attach(validation.joined())
         .groupBy(F.expr(f"{power_of_ten} AS min_support"))
         .agg(
             F.expr("count(*) AS n"),
@@ -134,19 +136,19 @@ def errors_by_support(
     )
 
 
-def yearly_backtest(examples: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def yearly_backtest(examples: Examples, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Score each year's ratings with a model fitted on all earlier years."""
-    dated = rated(examples).where("rating_year IS NOT NULL")
+    dated = examples.where("rating_year IS NOT NULL")
     # Times are 32-bit seconds, so there are at most 138 years.
-    years = sorted(row.rating_year for row in dated.select("rating_year").distinct().collect())[1:]
+    years = sorted(year for (year,) in dated.ratings.select("rating_year").distinct().collect())[1:]
     if not years:
         schema = "rating_year int, n_fitted bigint, n_scored bigint, n_cold bigint, rmse double"
-        return small_frame(examples.sparkSession, [], schema)
+        return small_frame(examples.spark, [], schema)
 
     variants = [Variant(shared_penalty(penalty), f"rating_year < {year}") for year in years]
     family = fit_family(dated, variants, condition_columns=["rating_year"])
     own_variant = F.array_position(F.lit(years), F.col("rating_year")).cast("int") - 1
-    scored = family.attach(dated.where(F.col("rating_year") >= years[0]))
+    scored = family.attach(dated.where(F.col("rating_year") >= years[0]).joined())
     is_cold = " OR ".join(f"{family.effect(f, 'variant')} IS NULL" for f in (USER, MOVIE))
     n_fitted = F.lit(list(family.n_fitted)).cast("array<bigint>")[own_variant]
     return (

@@ -11,12 +11,20 @@ computed once.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.models.additive import DEFAULT_PENALTY, FACTORS, AdditiveModel, Factor, double_sql
+from ratefold.models.additive import (
+    DEFAULT_PENALTY,
+    FACTORS,
+    MOVIE,
+    AdditiveModel,
+    Factor,
+    double_sql,
+)
+from ratefold.models.examples import CATALOG_KEYS, Examples
 from ratefold.operators.lookup import lookup, lookup_each
 from ratefold.operators.materialize import Measured, checkpoint
 
@@ -86,56 +94,36 @@ def shared_penalty(penalty: float, factors: Iterable[Factor] = FACTORS) -> dict[
 
 
 def fit(
-    rows: DataFrame,
+    examples: Examples,
     penalty: float = DEFAULT_PENALTY,
     factors: Sequence[Factor] = FACTORS,
     mu: float | None = None,
-    label: str = "rating",
 ) -> AdditiveModel:
-    """Fit one model on the rows with a non-null label. A given `mu` is used as it is."""
-    variant = Variant(shared_penalty(penalty, factors), mu=mu)
-    return fit_family(rows, [variant], factors, label=label).model(0)
+    """Fit one model. A given `mu` is used instead of the mean of the examples."""
+    return fit_family(examples, [Variant(shared_penalty(penalty, factors), mu=mu)], factors).model(0)
 
 
 def fit_family(
-    rows: DataFrame,
+    examples: Examples,
     variants: Sequence[Variant],
     factors: Sequence[Factor] = FACTORS,
     condition_columns: Sequence[str] = (),
-    label: str = "rating",
 ) -> ModelFamily:
     """Fit all variants, taking `factors` in order. `condition_columns` are those of `fitted_on`."""
     if not factors or any(p < 0 for variant in variants for p in variant.penalties.values()):
         raise ValueError("A fit needs at least one factor, and penalties of zero or more")
-    columns = _distinct([*(factor.column for factor in factors), *condition_columns])
-    labelled = rows.select(*columns, F.col(label).alias("_label")).where("_label IS NOT NULL")
-    state = _Residuals(labelled, "1L", ["_label"] * len(variants))
-    effects, mus, n_fitted, rolled_up = {}, [], [], False
-
-    for position, factor in enumerate(factors):
-        remaining = factors[position:]
-        if not rolled_up and len(remaining) > 1 and not any(f.is_id for f in remaining):
-            state = state.rolled_up([*(f.column for f in remaining), *condition_columns])
-            rolled_up = True
-        totals, counts, sums = state.totals(factor, variants)
-        if position == 0:
-            n_fitted = [totals.metrics[count] or 0 for count in counts]
-            means = [totals.metrics[s] / n if n else None for s, n in zip(sums, n_fitted)]
-            mus = [mean if v.mu is None else v.mu for v, mean in zip(variants, means)]
+    n_leading = max((i for i, factor in enumerate(factors, start=1) if factor.is_id), default=0)
+    leading, trailing = factors[:n_leading], factors[n_leading:]
+    if any(factor.column not in examples.ratings.columns for factor in leading):
+        examples = Examples(examples.joined())
 
-        formulas = [
-            f"({total} - {double_sql(mu)} * {n}) / ({double_sql(variant.penalties[factor])} + {n})"
-            if factor in variant.penalties
-            else "0D"
-            for variant, mu, n, total in zip(variants, mus, counts, sums)
-        ]
-        distinct = _distinct(formulas)
-        array = F.expr(f"array({', '.join(distinct)}) AS effects")
-        table = totals.view(totals.rows.select(factor.column, "n", array), len(distinct))
-        effects[factor] = SharedEffects(table, [distinct.index(formula) for formula in formulas])
-        if len(remaining) > 1:
-            state = state.minus(factor, effects[factor])
-    return ModelFamily(variants, mus, n_fitted, effects)
+    fitter = _Fitter(variants)
+    ratings = _Residuals(examples.ratings.drop("rating_id"), "1L", ["rating"] * len(variants))
+    fitter.fit_in_turn(leading, ratings)
+    if trailing:
+        columns = _distinct([*(factor.column for factor in trailing), *condition_columns])
+        fitter.fit_in_turn(trailing, _roll_up(ratings, fitter.effects, columns, examples))
+    return ModelFamily(variants, fitter.mus, fitter.n_fitted, fitter.effects)
 
 
 @dataclass(frozen=True)
@@ -149,39 +137,97 @@ class _Residuals:
     weight: str
     values: Sequence[str]
 
-    def totals(
-        self, factor: Factor, variants: Sequence[Variant]
-    ) -> tuple[Measured, list[str], list[str]]:
-        """Totals per level, and per variant the columns with its count and its sum."""
-
-        def total(value: str, variant: Variant) -> str:
-            return f"sum(if({variant.fitted_on}, {value}, NULL))"
-
-        counts = [total(self.weight, variant) for variant in variants]
-        sums = [total(value, variant) for value, variant in zip(self.values, variants)]
-        names = _named([*counts, *sums])
-        grouped = self._aggregated([factor.column], names)
-        totals = checkpoint(grouped, **{name: F.sum(name) for name in names.values()})
-        return totals, [names[sql] for sql in counts], [names[sql] for sql in sums]
-
-    def minus(self, factor: Factor, effects: SharedEffects) -> "_Residuals":
-        table = effects.table
-        joined = lookup(self.rows, _joinable(factor, table), factor.column, key_counts=table.rows)
-        values = [
-            f"{value} - {self.weight} * coalesce({_array_column(factor)}[{slot}], 0D)"
-            for value, slot in zip(self.values, effects.slots)
+    def minus(self, effects: Mapping[Factor, SharedEffects]) -> "_Residuals":
+        rows, values = self.rows, self.values
+        for factor, shared in effects.items():
+            table = shared.table
+            rows = lookup(rows, _joinable(factor, table), factor.column, key_counts=table.rows)
+            values = [
+                f"{value} - {self.weight} * coalesce({_array_column(factor)}[{slot}], 0D)"
+                for value, slot in zip(values, shared.slots)
+            ]
+        return _Residuals(rows, self.weight, values)
+
+    def grouped(self, keys: Sequence[str]) -> "_Residuals":
+        rows, values = self.summed(keys, self.values)
+        return _Residuals(rows, "n", values)
+
+    def summed(self, keys: Sequence[str], terms: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """Per key, `n` and the sum of each distinct term; and for every term its column."""
+        names = {term: f"_sum{position}" for position, term in enumerate(_distinct(terms))}
+        sums = (F.expr(f"sum({term}) AS {name}") for term, name in names.items())
+        rows = self.rows.groupBy(*keys).agg(F.expr(f"sum({self.weight}) AS n"), *sums)
+        return rows, [names[term] for term in terms]
+
+
+class _Fitter:
+    """Gathers the variants' means and effects, factor by factor."""
+
+    def __init__(self, variants: Sequence[Variant]):
+        self._variants = variants
+        self.mus: list[float | None] = []
+        self.n_fitted: list[int] = []
+        self.effects: dict[Factor, SharedEffects] = {}
+
+    def fit_in_turn(self, factors: Sequence[Factor], residuals: _Residuals) -> None:
+        for previous, factor in zip([None, *factors], factors):
+            if previous:
+                residuals = residuals.minus({previous: self.effects[previous]})
+            self.effects[factor] = self._fit_factor(factor, residuals)
+
+    def _fit_factor(self, factor: Factor, residuals: _Residuals) -> SharedEffects:
+        terms = [
+            f"if({variant.fitted_on}, {term}, NULL)"
+            for variant, value in zip(self._variants, residuals.values)
+            for term in (residuals.weight, value)
         ]
-        return _Residuals(joined, self.weight, values)
+        rows, columns = residuals.summed([factor.column], terms)
+        counts, sums = columns[::2], columns[1::2]
+        if self.effects:
+            totals = checkpoint(rows)
+        else:
+            # Nothing has been subtracted yet, so the grand totals give the means.
+            totals = checkpoint(rows, **{name: F.sum(name) for name in _distinct(columns)})
+            for variant, count, total in zip(self._variants, counts, sums):
+                n = totals.metrics[count] or 0
+                mean = totals.metrics[total] / n if n else None
+                self.n_fitted.append(n)
+                self.mus.append(mean if variant.mu is None else variant.mu)
 
-    def rolled_up(self, columns: Sequence[str]) -> "_Residuals":
-        sums = [f"sum({value})" for value in self.values]
-        names = _named(sums)
-        cells = checkpoint(self._aggregated(_distinct(columns), names))
-        return _Residuals(cells.rows, "n", [names[sql] for sql in sums])
-
-    def _aggregated(self, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
-        aggregates = (F.expr(f"{sql} AS {name}") for sql, name in names.items())
-        return self.rows.groupBy(*keys).agg(F.expr(f"sum({self.weight}) AS n"), *aggregates)
+        formulas = [
+            f"({total} - {double_sql(mu)} * {n}) / ({double_sql(variant.penalties[factor])} + {n})"
+            if factor in variant.penalties
+            else "0D"
+            for variant, mu, n, total in zip(self._variants, self.mus, counts, sums)
+        ]
+        distinct = _distinct(formulas)
+        table = totals.rows.selectExpr(factor.column, "n", f"array({', '.join(distinct)}) AS effects")
+        slots = [distinct.index(formula) for formula in formulas]
+        return SharedEffects(totals.view(table, added_words=len(distinct)), slots)
+
+
+def _roll_up(
+    ratings: _Residuals,
+    effects: Mapping[Factor, SharedEffects],
+    columns: Sequence[str],
+    examples: Examples,
+) -> _Residuals:
+    """What `effects` leave of the ratings, totalled per combination of `columns`."""
+    own = [column for column in columns if column in ratings.rows.columns]
+    if len(own) == len(columns):
+        cells = ratings.minus(effects)
+    else:
+        # Whatever is looked up by movie waits until the ratings have been totalled by movie.
+        keys = _distinct([*CATALOG_KEYS, *own])
+        cells = (
+            ratings.minus({f: shared for f, shared in effects.items() if f.column not in keys})
+            .grouped(keys)
+            .minus({f: shared for f, shared in effects.items() if f.column in keys})
+        )
+        movie_counts = effects[MOVIE].table.rows if MOVIE in effects else None
+        cells = replace(cells, rows=examples.widen(cells.rows, movie_counts))
+    cells = cells.grouped(columns)
+    return replace(cells, rows=checkpoint(cells.rows).rows)
 
 
 def _joinable(factor: Factor, table: Measured) -> Measured:
@@ -205,7 +251,3 @@ def _pick(choices: Sequence[str], position: int | str) -> str:
 
 def _distinct(items: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(items))
-
-
-def _named(expressions: Iterable[str]) -> dict[str, str]:
-    return {sql: f"_sum{position}" for position, sql in enumerate(_distinct(expressions))}

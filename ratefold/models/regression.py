@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratefold.functions.catalog import genre_set
 from ratefold.models.additive import DEFAULT_PENALTY, double_sql
-from ratefold.operators.features import rated
+from ratefold.models.examples import Examples
 from ratefold.operators.lookup import lookup_each
 from ratefold.operators.materialize import Measured, checkpoint
 from ratefold.operators.matrix import PAIR
@@ -36,9 +36,9 @@ class FeatureRegression:
     pipeline: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, regularization: float = 1e-3) -> "FeatureRegression":
+    def fit(cls, examples: Examples, regularization: float = 1e-3) -> "FeatureRegression":
         totals = {
-            key: checkpoint(totals_by(examples, key), mu=F.expr("sum(total) / sum(n)")) for key in PAIR
+            key: checkpoint(totals_by(examples.ratings, key), mu=F.expr("sum(total) / sum(n)")) for key in PAIR
         }
         mu = totals["movie_id"].metrics["mu"]
         if mu is None:
@@ -50,7 +50,7 @@ class FeatureRegression:
                 labelCol="rating", predictionCol="pred", solver="normal", regParam=regularization
             ),
         ]
-        training = _with_features(rated(examples), totals, mu, leave_out_own=True)
+        training = _with_features(examples.joined(), totals, mu, leave_out_own=True)
         return cls(mu, totals, Pipeline(stages=stages).fit(training))
 
     def predict(self, rows: DataFrame) -> DataFrame:

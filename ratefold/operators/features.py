@@ -5,7 +5,7 @@ Titles and genre strings are parsed once per movie, before the join, and never o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.catalog import CONTRASTING_GENRES, presence_labels, release_year
@@ -40,18 +40,27 @@ def movie_levels(movies: DataFrame) -> Measured:
     return checkpoint(with_release_year(movies).select("movie_id", "genres", "release_year"))
 
 
+def with_movie_levels(
+    rows: DataFrame,
+    levels: Measured,
+    year: Column | str = "rating_year",
+    movie_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Add the movie's `levels`, and its age in the year in which the user rates or is assumed to."""
+    joined = lookup(rows, levels, "movie_id", key_counts=movie_counts)
+    return joined.withColumn("years_difference", movie_age(year))
+
+
 def with_time_features(
     ratings: DataFrame, levels: Measured, movie_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Add the movie's `levels`, the year and month of the rating and the movie's age then."""
-    joined = lookup(ratings, levels, "movie_id", key_counts=movie_counts)
-    return joined.withColumns(calendar_parts()).withColumn("years_difference", movie_age())
+    """Add the year and month of the rating, the movie's `levels` and its age then."""
+    return with_movie_levels(ratings.withColumns(calendar_parts()), levels, movie_counts=movie_counts)
 
 
-def with_features_as_of(requests: DataFrame, levels: Measured, year: str) -> DataFrame:
-    """Add the movie's `levels` and its age in the year in which the user is assumed to rate."""
-    age = F.col(year).cast("bigint") - F.col("release_year")
-    return lookup(requests, levels, "movie_id").withColumn("years_difference", age)
+def with_request_features(requests: DataFrame, levels: Measured) -> DataFrame:
+    """The levels of a request for `as_of_year`, which is widened so that no age can overflow."""
+    return with_movie_levels(requests, levels, F.col("as_of_year").cast("bigint"))
 
 
 def filter_by_genre(ratings: DataFrame, movies: DataFrame, pattern: str) -> DataFrame:

@@ -65,7 +65,12 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null matches null. Only the left side's key columns are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    if len(keys) == 1 and dict(left.dtypes)[keys[0]] in ("int", "bigint"):
+        # Spark hashes a lone integer key several times faster than the two-part key of `<=>`.
+        test = "coalesce({0}, 0) = coalesce({1}, 0) AND nvl2({0}, {1} IS NOT NULL, {1} IS NULL)"
+    else:
+        test = "{0} <=> {1}"
+    condition = " AND ".join(test.format(f"`{key}`", f"`{aliases[key]}`") for key in keys)
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 

@@ -70,25 +70,18 @@ def frequent_ids(ratings: DataFrame, entities: Mapping[str, str], share: float)
     """
     if share < 10 / TRACKED_IDS:
         raise ValueError(f"The sketch cannot tell shares below {10 / TRACKED_IDS} apart")
-    partial = ratings.groupBy(_merge_task()).agg(
-        F.expr("count(*) AS n_rows"),
-        *(
-            F.expr(f"approx_top_k_accumulate({column}, {TRACKED_IDS}) AS {column}")
-            for column in entities.values()
-        ),
+    sketches = (
+        F.expr(f"approx_top_k_accumulate({column}, {TRACKED_IDS})").alias(name)
+        for name, column in entities.items()
     )
+    partial = ratings.groupBy(_merge_task()).agg(F.expr("count(*) AS n_rows"), *sketches)
     # No more ids than this can hold half the share each.
     n_listed = int(2 / share)
-    merged = partial.selectExpr(
-        "sum(n_rows) AS n_rows",
-        *(
-            f"approx_top_k_estimate(approx_top_k_combine({column}, {TRACKED_IDS}), {n_listed})"
-            f" AS `{name}`"
-            for name, column in entities.items()
-        ),
-    )
+    listed = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_IDS}), {n_listed})"
     return (
-        merged.unpivot("n_rows", list(entities), "entity", "listed")
+        partial.unpivot("n_rows", list(entities), "entity", "sketch")
+        .groupBy("entity")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(listed).alias("listed"))
         .select("entity", "n_rows", F.inline("listed"))
         .where(F.col("item").isNotNull() & (F.col("count") > F.col("n_rows") * (0.75 * share)))
         .selectExpr("entity", "item AS id", "count AS n_estimate")

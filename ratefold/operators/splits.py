@@ -3,12 +3,15 @@
 Every row has a ticket, the MD5 of a seed and its id, and a draw takes the lowest tickets of each
 stratum. Only the ticket at which each stratum is cut has to be found; after that, membership is a
 filter on the row itself, so the ratings are never sorted or shuffled.
+
+A ticket's leading digits, its *lot*, decide for all but a few rows. `with_lots` stores them, so
+that jobs with many passes hash each row once.
 """
 
 import bisect
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratefold.operators.lookup import count_keys, lookup_each
-from ratefold.operators.materialize import Measured, checkpoint
+from ratefold.operators.materialize import Measured, checkpoint, stage
 from ratefold.operators.ordering import with_running_total
 from ratefold.operators.quantiles import exact_quantiles
 
@@ -31,6 +34,7 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 MAX_SCALE_VALUES = 1_000
 # How far from its expected place a cut is first looked for, in standard deviations.
 SEARCH_WIDTH = 7
+LOT_DIGITS = 7
 
 
 class Stratum(NamedTuple):
@@ -68,12 +72,25 @@ class Split:
         """The drawn rows whose every entity also occurs in `rest`."""
         return lookup_each(self.rows.where(self.drawn), self.cold_ids, "left_anti")
 
+    def rest_and_cold(self) -> DataFrame:
+        """Everything but `testable`. The cold rows are staged, so that reading it needs no join."""
+        cold = self._drawn_with("_cold", F.lit(True)).where("_cold").drop("_cold")
+        return self.rest.unionByName(stage(cold.hint("rebalance")).rows)
+
     def labelled(self, rest: str, testable: str, cold: str) -> DataFrame:
         """All rows, with one of the three names as `split`. Only drawn rows enter a join."""
+        drawn = self._drawn_with("split", F.lit(cold)).fillna(testable, "split")
+        return self.rest.withColumn("split", F.lit(rest)).unionByName(drawn)
+
+    def _drawn_with(self, name: str, if_cold: Column) -> DataFrame:
         flags = [_cold_flag(entity) for entity in self.cold_ids]
-        name = F.when(F.coalesce(*flags), cold).otherwise(testable)
-        drawn = lookup_each(self.rows.where(self.drawn), self.cold_ids).withColumn("split", name)
-        return self.rest.withColumn("split", F.lit(rest)).unionByName(drawn.drop(*flags))
+        flagged = lookup_each(self.rows.where(self.drawn), self.cold_ids)
+        return flagged.withColumn(name, F.when(F.coalesce(*flags), if_cold)).drop(*flags)
+
+
+def with_lots(rows: DataFrame, *seeds: int, id_column: str = "rating_id") -> DataFrame:
+    """Stage the rows with their lots for these seeds. Draws give the same rows, only faster."""
+    return stage(rows.withColumns({_lot_name(s): _lot(s, id_column) for s in seeds})).rows
 
 
 def holdout_split(
@@ -124,21 +141,25 @@ def stratified_draw(
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     strata = find_strata(rows, label)
     stratum = stratum_number(strata, label)
-    entry = F.struct(ticket(seed, id_column).alias("ticket"), F.col(id_column).alias("id"))
-    entries = rows.select(stratum.alias("stratum"), entry.alias("entry"))
     filled = [s for s in strata if s.n > 0]
     if not filled:
         return Draw(stratum, F.lit(False))
 
+    lot = F.col(_lot_name(seed)) if _lot_name(seed) in rows.columns else _lot(seed, id_column)
+    entry = F.struct(ticket(seed, id_column).alias("ticket"), F.col(id_column).alias("id"))
+    entries = rows.select(stratum.alias("stratum"), lot.alias("lot"), entry.alias("entry"))
     cuts = _find_cuts(entries, filled, share, SEARCH_WIDTH)
     if len(cuts) < len(filled):
         cuts = _find_cuts(entries, filled, share, math.inf)
+
     id_type = rows.schema[id_column].dataType
-    last_drawn = {
+    last_entries = {
         number: F.struct(F.lit(cut.ticket).alias("ticket"), F.lit(cut.id).cast(id_type).alias("id"))
         for number, cut in cuts.items()
     }
-    return Draw(stratum, F.coalesce(entry <= _per_stratum(stratum, last_drawn), F.lit(False)))
+    last_lots = [int(cut.ticket[:LOT_DIGITS], 16) for cut in cuts.values()]
+    below_cut = (lot < min(last_lots)) | (entry <= _per_stratum(stratum, last_entries))
+    return Draw(stratum, F.isnotnull(label) & (lot <= max(last_lots)) & below_cut)
 
 
 def stable_draw(
@@ -218,33 +239,35 @@ def _find_cuts(
     Tickets are uniform, so the cut is all but certain to lie in a band around `share` that holds
     a few times sqrt(n) rows. Rows below the band are just counted, and only the band is sorted.
     """
-    margins = {s: width * (math.sqrt(share * (1 - share) / s.n) + 1 / s.n) for s in strata}
-    stratum = F.col("stratum")
-    start = _per_stratum(stratum, {s.number: _ticket_at(share - m) for s, m in margins.items()})
-    end = _per_stratum(stratum, {s.number: _ticket_at(share + m) for s, m in margins.items()})
-    quota = _per_stratum(stratum, {s.number: math.ceil(Fraction(str(share)) * s.n) for s in strata})
-
-    # Rows on either side of the band collapse into one null entry, which sorts first.
-    own_ticket = F.col("entry.ticket")
-    in_band = F.when(own_ticket.between(start, end), F.col("entry")).alias("entry")
-    band = (
-        entries.select("stratum", in_band, (own_ticket <= end).cast("bigint").alias("n"))
-        .groupBy("stratum", "entry.ticket", "entry.id")
-        .agg(F.sum("n").alias("n"))
+    margins = {s: min(1, width * (math.sqrt(share * (1 - share) / s.n) + 1 / s.n)) for s in strata}
+
+    def per_stratum(value: Callable[[Stratum], float]) -> str:
+        cases = " ".join(f"WHEN {s.number} THEN {math.ceil(value(s))}" for s in strata)
+        return f"CASE stratum {cases} END"
+
+    start = per_stratum(lambda s: (share - margins[s]) * 16**LOT_DIGITS - 1)
+    end = per_stratum(lambda s: (share + margins[s]) * 16**LOT_DIGITS)
+    quota = per_stratum(lambda s: Fraction(str(share)) * s.n)
+
+    # The rows below the band collapse into one null entry, which sorts first.
+    in_band = entries.where(f"lot <= {end}").selectExpr(
+        "stratum", f"if(lot >= {start}, entry, NULL) AS entry"
     )
+    band = count_keys(in_band, "stratum", "entry.ticket", "entry.id")
     band_size = sum(math.ceil(s.n * min(1, 4 * margin)) for s, margin in margins.items())
     counted = with_running_total(
         band, "through", F.col("n"), ["ticket", "id"], ["stratum"], n_rows=band_size
     )
-    cuts = counted.where("ticket IS NOT NULL").where(
-        quota.between(F.expr("through - n + 1"), F.col("through"))
-    )
+    cuts = counted.where(f"ticket IS NOT NULL AND {quota} BETWEEN through - n + 1 AND through")
     return {cut.stratum: cut for cut in cuts.collect()}
 
 
-def _ticket_at(fraction: float) -> str:
-    """The ticket that `fraction` of all possible tickets lie below."""
-    return format(min(int(min(max(fraction, 0), 1) * 16**32), 16**32 - 1), "032x")
+def _lot(seed: int, id_column: str) -> Column:
+    return F.conv(F.substring(ticket(seed, id_column), 1, LOT_DIGITS), 16, 10).cast("int")
+
+
+def _lot_name(seed: int) -> str:
+    return f"_lot_{seed}"
 
 
 def _per_stratum(stratum: Column, values: Mapping[int, object]) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Row
 from ratefold.models import evaluation
 from ratefold.models.additive import FACTORS, AdditiveModel
 from ratefold.models.evaluation import Errors
+from ratefold.models.examples import Examples
 from ratefold.models.fitting import ModelFamily, Variant, fit, fit_family, shared_penalty
 from ratefold.models.tuning import PENALTY_GRID, best_position
 from ratefold.operators import splits
 from ratefold.operators.distributions import histogram
-from ratefold.operators.features import movie_levels, with_time_features
-from ratefold.operators.lookup import count_keys
-from ratefold.operators.materialize import Measured, stage
+from ratefold.operators.features import movie_levels
+from ratefold.operators.materialize import Measured
+from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED, VALIDATION_SHARE
 from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import small_frame
 
@@ -41,28 +42,20 @@ class Experiment:
         return movie_levels(self._movies)
 
     @cached_property
-    def examples(self) -> DataFrame:
-        """All ratings with the model's factors and their `split`. The catalogue is joined once."""
-        ratings = self._ratings
-        labelled = ratings if "split" in ratings.columns else splits.holdout_split(ratings)
-        wide = with_time_features(labelled, self.levels, count_keys(ratings, "movie_id"))
-        return stage(wide.drop("ts")).rows
-
-    @property
-    def dev(self) -> DataFrame:
-        return self.examples.where("split = 'dev'")
+    def dev(self) -> Examples:
+        return Examples.of(self._dev_and_holdout[0], self.levels)
 
-    @property
-    def holdout(self) -> DataFrame:
-        return self.examples.where("split = 'holdout'")
+    @cached_property
+    def holdout(self) -> Examples:
+        return Examples.of(self._dev_and_holdout[1], self.levels)
 
-    @property
-    def train(self) -> DataFrame:
-        return self._validation_split.rest
+    @cached_property
+    def train(self) -> Examples:
+        return Examples.of(self._validation_split.rest, self.levels)
 
-    @property
-    def validation(self) -> DataFrame:
-        return self._validation_split.testable
+    @cached_property
+    def validation(self) -> Examples:
+        return Examples.of(self._validation_split.testable, self.levels)
 
     @cached_property
     def grid(self) -> ModelFamily:
@@ -121,9 +114,19 @@ class Experiment:
         }
         return {"penalty_curve": curve, **outputs.write_all(builders)}
 
+    @cached_property
+    def _dev_and_holdout(self) -> tuple[DataFrame, DataFrame]:
+        ratings = self._ratings
+        if "split" in ratings.columns:
+            dev = splits.with_lots(ratings.where("split = 'dev'"), VALIDATION_SEED)
+            return dev, ratings.where("split = 'holdout'")
+        ratings = splits.with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED)
+        split = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+        return split.rest_and_cold(), split.testable
+
     @cached_property
     def _validation_split(self) -> splits.Split:
-        return splits.split_rows(self.dev, splits.VALIDATION_SHARE, splits.VALIDATION_SEED)
+        return splits.split_rows(self._dev_and_holdout[0], VALIDATION_SHARE, VALIDATION_SEED)
 
     @cached_property
     def _validation_errors(self) -> Errors:
@@ -133,7 +136,7 @@ class Experiment:
 
     @cached_property
     def _holdout_error(self) -> Row:
-        summary = evaluation.error_summary(self.final_model.predict(self.holdout))
+        summary = evaluation.error_summary(self.final_model.predict(self.holdout.joined()))
         return summary.select("n", "rmse").first()
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratefold.operators import splits
 from ratefold.operators.features import with_release_year, with_time_features
 from ratefold.operators.lookup import count_keys, lookup
-from ratefold.operators.materialize import checkpoint, measure, stage
-from ratefold.operators.splits import holdout_split, validation_split
+from ratefold.operators.materialize import checkpoint, measure
+from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED
 from ratefold.plans.outputs import Outputs
 from ratefold.sources import delimited
 from ratefold.sources.delimited import MOVIE_LAYOUT, RATING_LAYOUT
@@ -21,21 +22,26 @@ def prepare_dev_and_holdout(
     movies = outputs.write("movies", lambda: delimited.read_movies(spark, movies_path))
 
     def split_ratings() -> DataFrame:
-        ratings = stage(delimited.read_ratings(spark, ratings_path)).rows
-        per_movie = count_keys(ratings, "movie_id")
-        enriched = lookup(holdout_split(ratings), measure(movies), "movie_id", key_counts=per_movie)
-        return enriched.select(*ratings.columns, "title", "genres", "split")
+        parsed = delimited.read_ratings(spark, ratings_path)
+        ratings = splits.with_lots(parsed, HOLDOUT_SEED)
+        labelled, per_movie = splits.holdout_split(ratings), count_keys(ratings, "movie_id")
+        enriched = lookup(labelled, measure(movies), "movie_id", key_counts=per_movie)
+        return enriched.select(*parsed.columns, "title", "genres", "split")
 
     return outputs.write("ratings", split_ratings, ["split"]), movies
 
 
 def store_splits(ratings: DataFrame, movies: DataFrame, outputs: Outputs) -> DataFrame:
     """Write all ratings with their features as `splits`: train, validation, dropped and holdout."""
-    halves = stage(holdout_split(ratings)).rows
-    dev = halves.where("split = 'dev'").drop("split")
-    labelled = validation_split(dev).unionByName(halves.where("split = 'holdout'"))
-    catalog = checkpoint(with_release_year(movies))
-    wide = with_time_features(labelled, catalog, count_keys(ratings, "movie_id"))
+    ready = splits.with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED)
+    first = splits.split_rows(ready, HOLDOUT_SHARE, HOLDOUT_SEED)
+    holdout = first.testable.withColumn("split", F.lit("holdout"))
+    labelled = splits.validation_split(first.rest_and_cold()).unionByName(holdout)
+    wide = with_time_features(
+        labelled.select(*ratings.columns, "split"),
+        checkpoint(with_release_year(movies)),
+        count_keys(ready, "movie_id"),
+    )
     return outputs.write("splits", lambda: wide, ["split"])
 
 

@@ -5,17 +5,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ratefold.models.additive import DEFAULT_PENALTY, AdditiveModel
+from ratefold.models.examples import Examples
 from ratefold.models.fitting import fit
-from ratefold.operators.features import movie_levels, rated, with_time_features
-from ratefold.operators.lookup import fits_broadcast
-from ratefold.operators.materialize import Measured, stage
+from ratefold.operators.features import movie_levels
+from ratefold.operators.materialize import Measured
 
 
 class ProductionFit:
     """The model of a whole log and what it was made from, each computed when first needed."""
 
     def __init__(self, ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY):
-        self.ratings = rated(ratings)
+        self._ratings = ratings
         self._movies = movies
         self._penalty = penalty
 
@@ -24,10 +24,8 @@ class ProductionFit:
         return movie_levels(self._movies)
 
     @cached_property
-    def examples(self) -> DataFrame:
-        """The ratings with their factors. A join that has to shuffle them is done only once."""
-        wide = with_time_features(self.ratings, self.levels).drop("ts")
-        return wide if fits_broadcast(self.levels) else stage(wide).rows
+    def examples(self) -> Examples:
+        return Examples.of(self._ratings, self.levels)
 
     @cached_property
     def model(self) -> AdditiveModel:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratefold.operators.materialize import stage
-from ratefold.operators.splits import holdout_split
+from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, split_rows, with_lots
 from ratefold.plans import analysis, prepare
 from ratefold.plans.explore import explore
 from ratefold.plans.outputs import Outputs
@@ -21,7 +20,8 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all exploration tables of the dev set; returns its counts and means by section."""
     tables = Tables(spark, data_dir)
-    dev = stage(holdout_split(tables.ratings).where("split = 'dev'")).rows
+    ratings = with_lots(tables.spread("ratings"), HOLDOUT_SEED)
+    dev = split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).rest_and_cold()
     return explore(dev, tables.movies, Outputs.temporary(spark))["statistics"]
 
 

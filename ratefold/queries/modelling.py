@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ratefold.models import backfit, evaluation, recommend
 from ratefold.models.additive import FACTORS, MOVIE, USER, AdditiveModel
+from ratefold.models.examples import Examples
 from ratefold.models.fitting import fit
 from ratefold.models.tuning import PENALTY_GRID
-from ratefold.operators.features import rated, with_features_as_of, with_time_features
+from ratefold.operators.features import rated, with_request_features, with_time_features
 from ratefold.operators.profile import totals_by
 from ratefold.plans.production import ProductionFit
 from ratefold.sources.scratch import scratch_path
@@ -43,7 +44,7 @@ def joint_ridge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating broken into its five effects and the residual."""
     fitted = production_fit(spark, data_dir)
-    residuals = fitted.model.residuals(fitted.examples)
+    residuals = fitted.model.residuals(fitted.examples.joined())
     return residuals.select(*RATING_COLUMNS, *EFFECT_COLUMNS, "residual")
 
 
@@ -52,9 +53,10 @@ def refreshed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second model replaces the effect column that the first one left, and adds the other.
     """
-    ratings = rated(Tables(spark, data_dir).ratings)
-    earlier = fit(ratings, 0, [MOVIE]).predict(ratings).withColumnRenamed("pred", "earlier_pred")
-    later = fit(ratings, factors=[MOVIE, USER]).predict(earlier)
+    examples = Examples.of(Tables(spark, data_dir).ratings)
+    earlier = fit(examples, penalty=0, factors=[MOVIE]).predict(examples.ratings)
+    refit = fit(examples, factors=[MOVIE, USER])
+    later = refit.predict(earlier.withColumnRenamed("pred", "earlier_pred"))
     return later.select("rating_id", "earlier_pred", "b_i", "b_u", "pred")
 
 
@@ -62,7 +64,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every request, and how many of its levels the model has not seen."""
     fitted = production_fit(spark, data_dir)
     requests = Tables(spark, data_dir).read("score_requests")
-    scored = fitted.model.predict(with_features_as_of(requests, fitted.levels, "as_of_year"))
+    scored = fitted.model.predict(with_request_features(requests, fitted.levels))
     return scored.select(*requests.columns, "pred", "n_unseen")
 
 
@@ -70,7 +72,7 @@ def request_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five effects behind every request's prediction, null where the level is unseen."""
     fitted = production_fit(spark, data_dir)
     requests = Tables(spark, data_dir).read("score_requests")
-    explained = fitted.model.attach(with_features_as_of(requests, fitted.levels, "as_of_year"))
+    explained = fitted.model.attach(with_request_features(requests, fitted.levels))
     return explained.select("request_id", *EFFECT_COLUMNS)
 
 
@@ -79,7 +81,7 @@ def yearly_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, fitted = Tables(spark, data_dir), production_fit(spark, data_dir)
     pairs = recommend.unrated_pairs(tables.read("score_requests"), rated(tables.ratings))
     yearly = pairs.withColumn("as_of_year", F.explode(F.lit(list(COMING_YEARS))))
-    scored = fitted.model.predict(with_features_as_of(yearly, fitted.levels, "as_of_year"))
+    scored = fitted.model.predict(with_request_features(yearly, fitted.levels))
     return scored.select(*yearly.columns, "pred")
 
 

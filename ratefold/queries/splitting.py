@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratefold.operators import splits
-from ratefold.operators.materialize import stage
-from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE
+from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED
 from ratefold.plans import prepare
 from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import Tables, small_frame
@@ -31,27 +30,29 @@ def undrawn_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating as 'dev' or 'holdout'; the hold-out has no user or movie that dev lacks."""
-    return splits.holdout_split(Tables(spark, data_dir).ratings).select("rating_id", "split")
+    ratings = _ready_to_draw(Tables(spark, data_dir), HOLDOUT_SEED)
+    return splits.holdout_split(ratings).select("rating_id", "split")
 
 
 def dev_with_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dev set, marking the drawn rows that went back because their user or movie was new."""
-    split = splits.split_rows(Tables(spark, data_dir).ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+    ratings = _ready_to_draw(Tables(spark, data_dir), HOLDOUT_SEED)
+    split = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
     dev = split.labelled("undrawn", "holdout", cold="returned").where("split != 'holdout'")
     return dev.selectExpr("rating_id", "split = 'returned' AS returned")
 
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev cut into 'train' and 'validation', without drawn rows whose user or movie is unseen."""
-    halves = splits.holdout_split(Tables(spark, data_dir).ratings.drop("ts"))
-    dev = stage(halves.where("split = 'dev'").drop("split")).rows
+    ratings = _ready_to_draw(Tables(spark, data_dir), HOLDOUT_SEED, VALIDATION_SEED)
+    dev = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).rest_and_cold()
     return splits.validation_split(dev).where("split != 'dropped'").select("rating_id", "split")
 
 
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all ratings with their features by split, and summarise what was written."""
     tables = Tables(spark, data_dir)
-    stored = prepare.store_splits(tables.ratings, tables.movies, Outputs.temporary(spark))
+    stored = prepare.store_splits(tables.spread("ratings"), tables.movies, Outputs.temporary(spark))
     return prepare.split_summary(stored)
 
 
@@ -66,6 +67,10 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_with_novelty(Tables(spark, data_dir)).where("new_user OR new_movie").drop("ts")
 
 
+def _ready_to_draw(tables: Tables, *seeds: int) -> DataFrame:
+    return splits.with_lots(tables.spread("ratings").drop("ts"), *seeds)
+
+
 def _events_with_novelty(tables: Tables) -> DataFrame:
     events = tables.read("rating_feed").drop("received_at").distinct()
     flags = {"user_id": "new_user", "movie_id": "new_movie"}

@@ -44,6 +44,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def spread(self, name: str) -> DataFrame:
+        """Like `read`, for costly work per row: a table too small to occupy every core is dealt out."""
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
     def stream(self, name: str) -> DataFrame:
         """The table as a file stream. The glob form lets the source accept a single file too."""
         pattern = f"{self.folder}/{{{name}.parquet}}"
@@ -52,7 +57,7 @@ class Tables:
     def unpack_lines(self, name: str) -> str:
         """Restore a table of archived lines to the text files it holds; returns their folder."""
         path = scratch_path(self.spark, name)
-        self.read(name).write.text(path)
+        self.spread(name).write.text(path)
         return path
 
     def unpack_exports(self) -> tuple[str, str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratefold.functions.dates import utc_date
 from ratefold.models.additive import MOVIE, USER, AdditiveModel, double_sql
-from ratefold.operators.features import with_features_as_of, with_time_features
+from ratefold.operators.features import with_request_features, with_time_features
 from ratefold.operators.materialize import Measured, cached
 from ratefold.operators.matrix import rows_with_keys
 from ratefold.sources.stored import KeyedTable, StoredTable
@@ -30,7 +30,7 @@ def answer_requests(
     table = StoredTable(requests.sparkSession, path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        answers = model.predict(with_features_as_of(batch, levels, "as_of_year"))
+        answers = model.predict(with_request_features(batch, levels))
         table.append(answers.select("request_id", "pred"), batch_id=batch_id)
 
     return deliver(requests, table, append, trigger)

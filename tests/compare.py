@@ -1,5 +1,8 @@
 """Comparing results as bags of rows, with a tolerance for floating-point columns."""
 
+import contextlib
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +29,13 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(rows: DataFrame) -> list[str]:
+    """The lines of the physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().splitlines()
+
+
 def _types(table: pa.Table) -> list:
     return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
 
