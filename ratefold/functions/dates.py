@@ -16,6 +16,6 @@ def calendar_parts(ts: str = "ts") -> dict[str, Column]:
     return {"rating_year": F.year(day), "rating_month": F.month(day)}
 
 
-def movie_age(year: Column | str = "rating_year") -> Column:
+def movie_age(year: str = "rating_year") -> Column:
     """Calendar years since `release_year`, negative when a rating is dated before the release."""
-    return F.try_subtract(year, "release_year")
+    return F.col(year) - F.col("release_year")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 COMPARED_DECIMALS = 9
 
 
-def comparable(value: Column | str) -> Column:
-    """The value without its summation noise, for ranking and for telling values apart."""
-    return F.round(value, COMPARED_DECIMALS)
+def comparable(value: str) -> Column:
+    """A sort or grouping key that ignores summation noise. `round` would cost a decimal per row."""
+    return F.expr(f"rint(({value}) * 1E{COMPARED_DECIMALS}) + 0")
 
 
 def root_mean_square(error: Column) -> Column:

@@ -3,12 +3,12 @@
 import functools
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
-from typing import Any, Literal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.operators.lookup import lookup_each
+from ratefold.models.examples import Examples
 from ratefold.operators.materialize import Measured
 from ratefold.sources.stored import StoredTable
 from ratefold.sources.tables import small_frame
@@ -23,10 +23,11 @@ class Factor:
     column: str
     effect_column: str
     title: str
-    # An id has about as many levels as there are rows, so rolling rows up by it saves nothing.
+    # Ids have so many levels that they are fitted from the ratings, not from a roll-up.
     is_id: bool = False
 
 
+# Each factor with the name of its effect column and its title in the results table.
 MOVIE = Factor("movie_id", "b_i", "Movie", is_id=True)
 USER = Factor("user_id", "b_u", "User", is_id=True)
 GENRES = Factor("genres", "b_g", "Genre")
@@ -54,17 +55,17 @@ class AdditiveModel:
         """The same fit with some of its effects left out of predictions."""
         return replace(self, tables={f: t for f, t in self.tables.items() if f not in factors})
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, examples: Examples) -> DataFrame:
         """Add or replace the effect column of every factor, null where the level is unseen."""
         lookups = {
             factor.column: table.view(
-                table.rows.select(factor.column, F.col("effect").alias(factor.effect_column))
+                table.rows.selectExpr(factor.column, f"effect AS {factor.effect_column}")
             )
             for factor, table in self.tables.items()
         }
-        return lookup_each(rows.drop(*(factor.effect_column for factor in self.tables)), lookups)
+        return examples.drop(*(factor.effect_column for factor in self.tables)).joined(lookups)
 
-    def predict(self, rows: DataFrame, unseen: Literal["zero", "null"] = "zero") -> DataFrame:
+    def predict(self, examples: Examples, unseen: Literal["zero", "null"] = "zero") -> DataFrame:
         """Add the effects, the unclipped `pred`, `n_unseen` levels and whether an id `is_cold`.
 
         An unseen level adds 0, which is what shrinkage gives a level without rows. With
@@ -74,7 +75,7 @@ class AdditiveModel:
             raise ValueError(f"unseen must be 'zero' or 'null', not {unseen!r}")
         effects = [factor.effect_column for factor in self.tables]
         of_ids = [factor.effect_column for factor in self.tables if factor.is_id]
-        scored = self.attach(rows.drop("n_unseen", "is_cold")).selectExpr(
+        scored = self.attach(examples.drop("n_unseen", "is_cold")).selectExpr(
             "*",
             " + ".join(["0", *(f"int({name} IS NULL)" for name in effects)]) + " AS n_unseen",
             " OR ".join(["false", *(f"{name} IS NULL" for name in of_ids)]) + " AS is_cold",
@@ -83,9 +84,9 @@ class AdditiveModel:
             scored = scored.withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in effects})
         return scored.withColumn("pred", F.expr(" + ".join([double_sql(self.mu), *effects])))
 
-    def residuals(self, rows: DataFrame, label: str = "rating") -> DataFrame:
+    def residuals(self, examples: Examples) -> DataFrame:
         """Like `predict`, with the `residual` that the model leaves unexplained."""
-        return self.predict(rows).withColumn("residual", F.col(label) - F.col("pred"))
+        return self.predict(examples).withColumn("residual", F.expr("rating - pred"))
 
     def effects(self) -> DataFrame:
         """All effects in one table: `factor`, `level` as text, `n` and `effect`."""
@@ -98,8 +99,8 @@ class AdditiveModel:
         schema = "factor string, level string, n bigint, effect double"
         return small_frame(effects.sparkSession, mean, schema).unionByName(effects)
 
-    def save(self, path: str, **properties: Any) -> None:
-        """Store the effects and the settings in one commit, so that they always belong together."""
+    def save(self, path: str) -> int:
+        """Store the effects and the settings in one commit, and return its version."""
         factors = [
             {
                 "factor": asdict(factor),
@@ -110,9 +111,9 @@ class AdditiveModel:
             for factor, table in self.tables.items()
         ]
         stacked = self._stacked(F.col)
-        StoredTable(stacked.sparkSession, path).replace(
-            stacked, ["factor"], mu=self.mu, n_fitted=self.n_fitted, factors=factors, **properties
-        )
+        stored = StoredTable(stacked.sparkSession, path)
+        stored.replace(stacked, ["factor"], mu=self.mu, n_fitted=self.n_fitted, factors=factors)
+        return stored.manifest().version
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "AdditiveModel":

@@ -40,7 +40,7 @@ def family_errors(
 ) -> Errors:
     """Score the given predictions of a family, by default one for each of its variants."""
     predictions = predictions or [family.prediction(v) for v in range(len(family.variants))]
-    scored = family.attach(examples.joined())
+    scored = family.attach(examples)
     n, *rmses = scored.selectExpr("count(*)", *map(rmse_sql, predictions)).first()
     return Errors(n, rmses)
 
@@ -61,7 +61,7 @@ def error_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def unseen_policy_errors(model: AdditiveModel, examples: Examples) -> DataFrame:
     """`error_summary` under both rules for unseen levels, from a single scoring pass."""
-    totals = model.residuals(examples.joined()).agg(
+    totals = model.residuals(examples).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(n_unseen > 0) AS n_partial"),
         root_mean_square(F.col("residual")).alias("of_all"),
@@ -113,10 +113,9 @@ def ablation(
     }
     variants = [Variant(shared_penalty(penalty, factors)) for factors in choices.values()]
     rmses = family_errors(fit_family(train, variants, [*FACTORS, *candidates]), validation).rmses
-    rows = [
-        (name, rmse, None if rmse is None else rmse - rmses[0]) for name, rmse in zip(choices, rmses)
-    ]
-    return small_frame(train.spark, rows, "variant string, rmse double, rmse_change double")
+    changes = [None if rmse is None else rmse - rmses[0] for rmse in rmses]
+    schema = "variant string, rmse double, rmse_change double"
+    return small_frame(train.spark, zip(choices, rmses, changes), schema)
 
 
 def errors_by_support(
@@ -126,7 +125,7 @@ def errors_by_support(
     support = f"coalesce({family.support(MOVIE)}, 0)"
     power_of_ten = f"if({support} = 0, 0, bigint(rpad('1', length(string({support})), '0')))"
     return (
-        family.attach(validation.joined())
+        family.attach(validation)
         .groupBy(F.expr(f"{power_of_ten} AS min_support"))
         .agg(
             F.expr("count(*) AS n"),
@@ -140,15 +139,15 @@ def yearly_backtest(examples: Examples, penalty: float = DEFAULT_PENALTY) -> Dat
     """Score each year's ratings with a model fitted on all earlier years."""
     dated = examples.where("rating_year IS NOT NULL")
     # Times are 32-bit seconds, so there are at most 138 years.
-    years = sorted(year for (year,) in dated.ratings.select("rating_year").distinct().collect())[1:]
+    years = sorted(year for (year,) in dated.rows.select("rating_year").distinct().collect())[1:]
     if not years:
         schema = "rating_year int, n_fitted bigint, n_scored bigint, n_cold bigint, rmse double"
         return small_frame(examples.spark, [], schema)
 
     variants = [Variant(shared_penalty(penalty), f"rating_year < {year}") for year in years]
-    family = fit_family(dated, variants, condition_columns=["rating_year"])
+    family = fit_family(dated, variants)
     own_variant = F.array_position(F.lit(years), F.col("rating_year")).cast("int") - 1
-    scored = family.attach(dated.where(F.col("rating_year") >= years[0]).joined())
+    scored = family.attach(dated.where(F.col("rating_year") >= years[0]))
     is_cold = " OR ".join(f"{family.effect(f, 'variant')} IS NULL" for f in (USER, MOVIE))
     n_fitted = F.lit(list(family.n_fitted)).cast("array<bigint>")[own_variant]
     return (

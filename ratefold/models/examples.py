@@ -1,16 +1,19 @@
-"""What models learn from: ratings and their catalogue, kept apart for as long as possible.
+"""What models learn from and score: rows and their catalogue, kept apart as long as possible.
 
 Genre string, release year and age follow from the movie and the year of rating. Fitting therefore
 totals the narrow ratings first and joins the catalogue to the totals, so that no genre string is
 ever copied onto, or shuffled with, every rating.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratefold.functions.dates import calendar_parts
+from ratefold.functions.dates import calendar_parts, movie_age
 from ratefold.operators.features import rated, with_movie_levels
+from ratefold.operators.lookup import count_keys, lookup, lookup_unskewed
 from ratefold.operators.materialize import Measured
 
 # The columns from which the catalogue derives the others.
@@ -19,32 +22,49 @@ CATALOG_KEYS = ("movie_id", "rating_year")
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a non-null `rating`. Without `levels`, they must hold every factor themselves."""
+    """Rows and the `movie_levels` of their catalogue; without it, they hold every factor."""
 
-    ratings: DataFrame
+    rows: DataFrame
     levels: Measured | None = None
 
     @classmethod
-    def of(cls, ratings: DataFrame, levels: Measured | None = None) -> "Examples":
+    def of_ratings(cls, ratings: DataFrame, levels: Measured | None = None) -> "Examples":
+        """The rows with a non-null `rating`, dated by their `ts` if they have one."""
         dated = ratings.withColumns(calendar_parts()) if "ts" in ratings.columns else ratings
         return cls(rated(dated).drop("ts"), levels)
 
+    @classmethod
+    def of_requests(cls, requests: DataFrame, levels: Measured) -> "Examples":
+        """Pairs to score as if rated in their `as_of_year`; in 64 bits, no age can overflow."""
+        return cls(requests.withColumn("rating_year", F.col("as_of_year").cast("bigint")), levels)
+
     @property
     def spark(self) -> SparkSession:
-        return self.ratings.sparkSession
+        return self.rows.sparkSession
 
     def where(self, condition: Column | str) -> "Examples":
-        return replace(self, ratings=self.ratings.where(condition))
+        return replace(self, rows=self.rows.where(condition))
 
     def with_column(self, name: str, value: Column) -> "Examples":
-        return replace(self, ratings=self.ratings.withColumn(name, value))
+        return replace(self, rows=self.rows.withColumn(name, value))
+
+    def drop(self, *names: str) -> "Examples":
+        return replace(self, rows=self.rows.drop(*names))
+
+    def joined(self, tables: Mapping[str, Measured] | None = None) -> DataFrame:
+        """Every row with all its factors, and with what `tables` hold for its value of each.
 
-    def joined(self) -> DataFrame:
-        """One row per rating with all its factors, as scoring needs them."""
-        return self.widen(self.ratings)
+        Hot keys are counted on the bare rows where possible, so that no join is run twice.
+        """
+        joined = wide = with_movie_levels(self.rows, self.levels) if self.levels else self.rows
+        for key, table in (tables or {}).items():
+            counts = count_keys(self.rows if key in self.rows.columns else wide, key)
+            joined = lookup(joined, table, key, key_counts=counts)
+        return joined
 
-    def widen(self, rows: DataFrame, movie_counts: DataFrame | None = None) -> DataFrame:
-        """Add the catalogue's factors to any rows that have the `CATALOG_KEYS`."""
+    def widen_totals(self, totals: DataFrame) -> DataFrame:
+        """Add the catalogue's factors to totals by `CATALOG_KEYS`, of which no movie has many."""
         if self.levels is None:
-            return rows
-        return with_movie_levels(rows, self.levels, movie_counts=movie_counts)
+            raise ValueError("Factors that the rows lack need the levels of a catalogue")
+        joined = lookup_unskewed(totals, self.levels, "movie_id")
+        return joined.withColumn("years_difference", movie_age())

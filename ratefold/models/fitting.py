@@ -16,16 +16,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.models.additive import (
-    DEFAULT_PENALTY,
-    FACTORS,
-    MOVIE,
-    AdditiveModel,
-    Factor,
-    double_sql,
-)
+from ratefold.models.additive import DEFAULT_PENALTY, FACTORS, AdditiveModel, Factor, double_sql
 from ratefold.models.examples import CATALOG_KEYS, Examples
-from ratefold.operators.lookup import lookup, lookup_each
+from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import Measured, checkpoint
 
 
@@ -58,9 +51,9 @@ class ModelFamily:
     n_fitted: Sequence[int]
     effects: Mapping[Factor, SharedEffects]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, examples: Examples) -> DataFrame:
         """Join every variant's effects to the rows, ready for the SQL of the methods below."""
-        return lookup_each(rows, {f.column: _joinable(f, e.table) for f, e in self.effects.items()})
+        return examples.joined({f.column: _joinable(f, e.table) for f, e in self.effects.items()})
 
     def effect(self, factor: Factor, variant: int | str) -> str:
         """SQL for an effect, null if unseen. `variant` is a position, or SQL that computes one."""
@@ -100,28 +93,30 @@ def fit(
     mu: float | None = None,
 ) -> AdditiveModel:
     """Fit one model. A given `mu` is used instead of the mean of the examples."""
-    return fit_family(examples, [Variant(shared_penalty(penalty, factors), mu=mu)], factors).model(0)
+    variant = Variant(shared_penalty(penalty, factors), mu=mu)
+    return fit_family(examples, [variant], factors).model(0)
 
 
 def fit_family(
-    examples: Examples,
-    variants: Sequence[Variant],
-    factors: Sequence[Factor] = FACTORS,
-    condition_columns: Sequence[str] = (),
+    examples: Examples, variants: Sequence[Variant], factors: Sequence[Factor] = FACTORS
 ) -> ModelFamily:
-    """Fit all variants, taking `factors` in order. `condition_columns` are those of `fitted_on`."""
+    """Fit all variants at once, taking `factors` in order."""
     if not factors or any(p < 0 for variant in variants for p in variant.penalties.values()):
         raise ValueError("A fit needs at least one factor, and penalties of zero or more")
     n_leading = max((i for i, factor in enumerate(factors, start=1) if factor.is_id), default=0)
     leading, trailing = factors[:n_leading], factors[n_leading:]
-    if any(factor.column not in examples.ratings.columns for factor in leading):
+    if any(factor.column not in examples.rows.columns for factor in leading):
         examples = Examples(examples.joined())
 
+    ratings = _Residuals(
+        examples.rows.drop("rating_id").withColumn("n", F.lit(1)),
+        counts=[f"if({variant.fitted_on}, n, NULL)" for variant in variants],
+        sums=[f"if({variant.fitted_on}, rating, NULL)" for variant in variants],
+    )
     fitter = _Fitter(variants)
-    ratings = _Residuals(examples.ratings.drop("rating_id"), "1L", ["rating"] * len(variants))
     fitter.fit_in_turn(leading, ratings)
     if trailing:
-        columns = _distinct([*(factor.column for factor in trailing), *condition_columns])
+        columns = [factor.column for factor in trailing]
         fitter.fit_in_turn(trailing, _roll_up(ratings, fitter.effects, columns, examples))
     return ModelFamily(variants, fitter.mus, fitter.n_fitted, fitter.effects)
 
@@ -130,34 +125,34 @@ def fit_family(
 class _Residuals:
     """What is still to be explained, with the mean left in.
 
-    A row of `rows` stands for `weight` ratings, and `values` has per variant the SQL for their sum.
+    Each of the `rows` stands for `n` ratings. Per variant, `counts` has the SQL for how many of
+    those it is fitted on, and `sums` for the sum of their residuals; both are null for none.
     """
 
     rows: DataFrame
-    weight: str
-    values: Sequence[str]
+    counts: Sequence[str]
+    sums: Sequence[str]
 
     def minus(self, effects: Mapping[Factor, SharedEffects]) -> "_Residuals":
-        rows, values = self.rows, self.values
+        rows, sums = self.rows, self.sums
         for factor, shared in effects.items():
             table = shared.table
             rows = lookup(rows, _joinable(factor, table), factor.column, key_counts=table.rows)
-            values = [
-                f"{value} - {self.weight} * coalesce({_array_column(factor)}[{slot}], 0D)"
-                for value, slot in zip(values, shared.slots)
+            sums = [
+                f"{total} - {count} * {_array_column(factor)}[{slot}]"
+                for total, count, slot in zip(sums, self.counts, shared.slots)
             ]
-        return _Residuals(rows, self.weight, values)
+        return _Residuals(rows, self.counts, sums)
 
     def grouped(self, keys: Sequence[str]) -> "_Residuals":
-        rows, values = self.summed(keys, self.values)
-        return _Residuals(rows, "n", values)
-
-    def summed(self, keys: Sequence[str], terms: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """Per key, `n` and the sum of each distinct term; and for every term its column."""
-        names = {term: f"_sum{position}" for position, term in enumerate(_distinct(terms))}
-        sums = (F.expr(f"sum({term}) AS {name}") for term, name in names.items())
-        rows = self.rows.groupBy(*keys).agg(F.expr(f"sum({self.weight}) AS n"), *sums)
-        return rows, [names[term] for term in terms]
+        terms = _distinct([*self.counts, *self.sums])
+        names = {term: f"_sum{position}" for position, term in enumerate(terms)}
+        totals = (F.expr(f"sum({term}) AS {name}") for term, name in {"n": "n", **names}.items())
+        return _Residuals(
+            self.rows.groupBy(*keys).agg(*totals),
+            [names[count] for count in self.counts],
+            [names[total] for total in self.sums],
+        )
 
 
 class _Fitter:
@@ -173,37 +168,34 @@ class _Fitter:
         for previous, factor in zip([None, *factors], factors):
             if previous:
                 residuals = residuals.minus({previous: self.effects[previous]})
-            self.effects[factor] = self._fit_factor(factor, residuals)
-
-    def _fit_factor(self, factor: Factor, residuals: _Residuals) -> SharedEffects:
-        terms = [
-            f"if({variant.fitted_on}, {term}, NULL)"
-            for variant, value in zip(self._variants, residuals.values)
-            for term in (residuals.weight, value)
-        ]
-        rows, columns = residuals.summed([factor.column], terms)
-        counts, sums = columns[::2], columns[1::2]
-        if self.effects:
-            totals = checkpoint(rows)
-        else:
-            # Nothing has been subtracted yet, so the grand totals give the means.
-            totals = checkpoint(rows, **{name: F.sum(name) for name in _distinct(columns)})
-            for variant, count, total in zip(self._variants, counts, sums):
-                n = totals.metrics[count] or 0
-                mean = totals.metrics[total] / n if n else None
-                self.n_fitted.append(n)
-                self.mus.append(mean if variant.mu is None else variant.mu)
+            self.effects[factor] = self._fit_factor(factor, residuals.grouped([factor.column]))
 
+    def _fit_factor(self, factor: Factor, levels: _Residuals) -> SharedEffects:
+        stored = None if self.effects else self._store_and_take_means(levels)
         formulas = [
             f"({total} - {double_sql(mu)} * {n}) / ({double_sql(variant.penalties[factor])} + {n})"
             if factor in variant.penalties
             else "0D"
-            for variant, mu, n, total in zip(self._variants, self.mus, counts, sums)
+            for variant, mu, n, total in zip(self._variants, self.mus, levels.counts, levels.sums)
         ]
         distinct = _distinct(formulas)
-        table = totals.rows.selectExpr(factor.column, "n", f"array({', '.join(distinct)}) AS effects")
-        slots = [distinct.index(formula) for formula in formulas]
-        return SharedEffects(totals.view(table, added_words=len(distinct)), slots)
+        columns = [factor.column, "n", f"array({', '.join(distinct)}) AS effects"]
+        if stored:
+            table = stored.view(stored.rows.selectExpr(*columns), added_words=len(distinct))
+        else:
+            table = checkpoint(levels.rows.selectExpr(*columns))
+        return SharedEffects(table, [distinct.index(formula) for formula in formulas])
+
+    def _store_and_take_means(self, levels: _Residuals) -> Measured:
+        """Nothing is subtracted before the first factor, so its totals give the means for free."""
+        names = _distinct([*levels.counts, *levels.sums])
+        stored = checkpoint(levels.rows, **{name: F.sum(name) for name in names})
+        for variant, count, total in zip(self._variants, levels.counts, levels.sums):
+            n = stored.metrics[count] or 0
+            mean = stored.metrics[total] / n if n else None
+            self.n_fitted.append(n)
+            self.mus.append(mean if variant.mu is None else variant.mu)
+        return stored
 
 
 def _roll_up(
@@ -224,8 +216,7 @@ def _roll_up(
             .grouped(keys)
             .minus({f: shared for f, shared in effects.items() if f.column in keys})
         )
-        movie_counts = effects[MOVIE].table.rows if MOVIE in effects else None
-        cells = replace(cells, rows=examples.widen(cells.rows, movie_counts))
+        cells = replace(cells, rows=examples.widen_totals(cells.rows))
     cells = cells.grouped(columns)
     return replace(cells, rows=checkpoint(cells.rows).rows)
 

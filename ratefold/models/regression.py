@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ratefold.functions.catalog import genre_set
 from ratefold.models.additive import DEFAULT_PENALTY, double_sql
 from ratefold.models.examples import Examples
-from ratefold.operators.lookup import lookup_each
 from ratefold.operators.materialize import Measured, checkpoint
 from ratefold.operators.matrix import PAIR
 from ratefold.operators.profile import totals_by
@@ -37,9 +36,8 @@ class FeatureRegression:
 
     @classmethod
     def fit(cls, examples: Examples, regularization: float = 1e-3) -> "FeatureRegression":
-        totals = {
-            key: checkpoint(totals_by(examples.ratings, key), mu=F.expr("sum(total) / sum(n)")) for key in PAIR
-        }
+        mean = F.expr("sum(total) / sum(n)")
+        totals = {key: checkpoint(totals_by(examples.rows, key), mu=mean) for key in PAIR}
         mu = totals["movie_id"].metrics["mu"]
         if mu is None:
             return cls(None, totals, None)
@@ -50,19 +48,19 @@ class FeatureRegression:
                 labelCol="rating", predictionCol="pred", solver="normal", regParam=regularization
             ),
         ]
-        training = _with_features(examples.joined(), totals, mu, leave_out_own=True)
+        training = _with_features(examples, totals, mu, leave_out_own=True)
         return cls(mu, totals, Pipeline(stages=stages).fit(training))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, examples: Examples) -> DataFrame:
         """Add `pred`, which is null only if there was nothing to fit."""
         if self.pipeline is None:
-            return rows.withColumn("pred", F.lit(None).cast("double"))
-        features = _with_features(rows, self.totals, self.mu, leave_out_own=False)
-        return self.pipeline.transform(features).select(*rows.columns, "pred")
+            return examples.rows.withColumn("pred", F.lit(None).cast("double"))
+        features = _with_features(examples, self.totals, self.mu, leave_out_own=False)
+        return self.pipeline.transform(features).select(*examples.rows.columns, "pred")
 
 
 def _with_features(
-    rows: DataFrame, totals: Mapping[str, Measured], mu: float, leave_out_own: bool
+    examples: Examples, totals: Mapping[str, Measured], mu: float, leave_out_own: bool
 ) -> DataFrame:
     """A training row's own rating is left out of its statistics, or they would give it away."""
     own_n, own_total = ("1", "rating") if leave_out_own else ("0", "0")
@@ -73,12 +71,13 @@ def _with_features(
         features[f"{key}_log_count"] = f"log1p({n})"
         features[f"{key}_lift"] = f"{excess} / ({n} + {double_sql(DEFAULT_PENALTY)})"
     for name, (low, high) in YEAR_RANGES.items():
-        features[f"{name}_scaled"] = f"(least(greatest({name}, {low}), {high}) - {low}) / {high - low}"
+        clipped = f"least(greatest({name}, {low}), {high})"
+        features[f"{name}_scaled"] = f"({clipped} - {low}) / {high - low}"
         features[f"{name}_missing"] = f"double({name} IS NULL)"
 
     named = {key: t.view(t.rows.toDF(key, f"{key}_n", f"{key}_total")) for key, t in totals.items()}
     return (
-        lookup_each(rows, named)
+        examples.joined(named)
         .withColumns({name: F.expr(sql) for name, sql in features.items()})
         .withColumn("genre_names", F.coalesce(genre_set(), F.array()))
     )

@@ -40,11 +40,11 @@ def cross_validate(
         for fold in range(n_folds)
         for penalty in penalties
     ]
-    family = fit_family(rows, variants, condition_columns=["fold"])
+    family = fit_family(rows, variants)
     own = [f"fold * {len(penalties)} + {position}" for position in range(len(penalties))]
     known = " AND ".join(f"{family.effect(f, own[0])} IS NOT NULL" for f in (USER, MOVIE))
     errors = F.expr(f"array({', '.join(rmse_sql(family.prediction(v)) for v in own)}) AS rmses")
-    folds = family.attach(rows.joined()).where(known).groupBy("fold").agg(errors).collect()
+    folds = family.attach(rows).where(known).groupBy("fold").agg(errors).collect()
 
     per_penalty = [[fold.rmses[position] for fold in folds] for position in range(len(penalties))]
     means = [statistics.fmean(rmses) if rmses else None for rmses in per_penalty]

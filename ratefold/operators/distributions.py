@@ -12,6 +12,7 @@ from ratefold.operators.quantiles import exact_quantiles
 
 MARGINAL_BINS = 50
 DENSITY_POINTS = 512
+KERNELS_PER_TASK = 2_000_000
 
 
 def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str]) -> DataFrame:
@@ -34,7 +35,8 @@ def histogram(rows: DataFrame, value: str, bins: int, by: Sequence[str]) -> Data
     def bin_of(x: str) -> str:
         return f"coalesce(ceil({x} / width - 0.5 - 1e-8), 0)"
 
-    counted = lookup(values, scales, by).selectExpr("* EXCEPT (x)", f"{bin_of('x')} AS bin", "1 AS n")
+    scaled = lookup(values, scales, by)
+    counted = scaled.selectExpr("* EXCEPT (x)", f"{bin_of('x')} AS bin", "1 AS n")
     empty = scales.rows.selectExpr(
         "*", f"explode(sequence({bin_of('lowest')}, {bin_of('highest')})) AS bin", "0 AS n"
     )
@@ -66,8 +68,10 @@ def density(
     x = lowest + F.col("grid_index") * ((highest - lowest) / (n_points - 1))
     z = (x - F.col("value")) / F.col("bandwidth")
     height = F.avg(F.exp(z * z / -2)) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
+    n_tasks = 1 + points.n_rows * n_points // KERNELS_PER_TASK
     return (
         lookup(points.rows, checkpoint(_bandwidths(points.rows, by)), by, "inner")
+        .repartition(n_tasks)
         .withColumn("grid_index", F.expr(f"explode(sequence(0, {n_points - 1}))"))
         .groupBy(*by, "grid_index", "bandwidth")
         .agg(height.alias("density"))

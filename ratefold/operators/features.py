@@ -5,12 +5,12 @@ Titles and genre strings are parsed once per movie, before the join, and never o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.catalog import CONTRASTING_GENRES, presence_labels, release_year
 from ratefold.functions.dates import calendar_parts, movie_age
-from ratefold.operators.lookup import lookup
+from ratefold.operators.lookup import lookup, lookup_unskewed
 from ratefold.operators.materialize import Measured, checkpoint, measure
 
 
@@ -28,7 +28,8 @@ def enrich_few(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Like `enrich` for a short list: the catalogue is filtered instead of being moved."""
     few = checkpoint(rows)
     wanted = few.view(few.rows.select("movie_id").distinct())
-    return few.rows.join(lookup(movies, wanted, "movie_id", "left_semi"), "movie_id", "left")
+    their_movies = lookup_unskewed(movies, wanted, "movie_id", "left_semi")
+    return few.rows.join(their_movies, "movie_id", "left")
 
 
 def with_release_year(movies: DataFrame) -> DataFrame:
@@ -41,26 +42,18 @@ def movie_levels(movies: DataFrame) -> Measured:
 
 
 def with_movie_levels(
-    rows: DataFrame,
-    levels: Measured,
-    year: Column | str = "rating_year",
-    movie_counts: DataFrame | None = None,
+    rows: DataFrame, levels: Measured, movie_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Add the movie's `levels`, and its age in the year in which the user rates or is assumed to."""
+    """Add the movie's `levels`, and its age in the row's `rating_year`."""
     joined = lookup(rows, levels, "movie_id", key_counts=movie_counts)
-    return joined.withColumn("years_difference", movie_age(year))
+    return joined.withColumn("years_difference", movie_age())
 
 
 def with_time_features(
     ratings: DataFrame, levels: Measured, movie_counts: DataFrame | None = None
 ) -> DataFrame:
     """Add the year and month of the rating, the movie's `levels` and its age then."""
-    return with_movie_levels(ratings.withColumns(calendar_parts()), levels, movie_counts=movie_counts)
-
-
-def with_request_features(requests: DataFrame, levels: Measured) -> DataFrame:
-    """The levels of a request for `as_of_year`, which is widened so that no age can overflow."""
-    return with_movie_levels(requests, levels, F.col("as_of_year").cast("bigint"))
+    return with_movie_levels(ratings.withColumns(calendar_parts()), levels, movie_counts)
 
 
 def filter_by_genre(ratings: DataFrame, movies: DataFrame, pattern: str) -> DataFrame:

@@ -82,11 +82,10 @@ def facet_means(
     """The distinct movie means in each cell of the grid of having or lacking the named genres."""
     labels = genre_labels(movies, names)
     facet = labels.drop("movie_id").columns
-    mean = F.expr("total / n")
     return (
         movie_totals.join(labels, "movie_id", "left")
-        .groupBy(*facet, comparable(mean))
-        .agg(F.min(mean).alias("average_rating"))
+        .groupBy(*facet, comparable("total / n"))
+        .agg(F.expr("min(total / n) AS average_rating"))
         .select(*facet, "average_rating")
     )
 
@@ -106,7 +105,7 @@ def _names_within(pieces: DataFrame) -> DataFrame:
         )))) AS fragment""",
     )
     return (
-        fragments.join(names.hint("shuffle_hash"), "fragment")
+        fragments.join(names, "fragment")
         .where("contains(piece, name)")
         .groupBy("piece")
         .agg(F.collect_list("name").alias("names"))

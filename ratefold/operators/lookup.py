@@ -32,16 +32,21 @@ def lookup(
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. `key_counts` holds the key and `n`, about
     how many rows have it; passing it saves the pass that would otherwise find the hot keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table.rows), keys, how)
-    hot = hot_keys(count_keys(rows, *keys) if key_counts is None else key_counts, keys)
-    if hot.n_rows == 0:
-        return join_null_safe(rows, table.rows, keys, how)
-    salted = with_salt(rows, hot, keys)
-    return join_null_safe(salted, per_salt(table.rows, hot, keys), [*keys, "_salt"], how).drop(
-        "_salt"
-    )
+    keys = _as_list(on)
+    if not fits_broadcast(table):
+        hot = hot_keys(count_keys(rows, *keys) if key_counts is None else key_counts, keys)
+        if hot.n_rows > 0:
+            left, right = with_salt(rows, hot, keys), per_salt(table.rows, hot, keys)
+            return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
+    return lookup_unskewed(rows, table, keys, how)
+
+
+def lookup_unskewed(
+    rows: DataFrame, table: Measured, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` for rows that cannot have a hot key, such as an aggregate by that key."""
+    right = F.broadcast(table.rows) if fits_broadcast(table) else table.rows
+    return join_null_safe(rows, right, _as_list(on), how)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, Measured], how: str = "left") -> DataFrame:
@@ -100,6 +105,10 @@ def per_salt(table: DataFrame, hot: Measured, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumn("_salt", salts).drop("_slices")
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Scatters the rows of one key, and is the same again when a lost task is repeated.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.operators.lookup import join_null_safe, lookup
+from ratefold.operators.lookup import join_null_safe, lookup_unskewed
 from ratefold.operators.materialize import Measured
 from ratefold.operators.ordering import latest_rows
 
@@ -35,7 +35,5 @@ def newer_rows(
 
 
 def rows_with_keys(stored: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
-    """The rows of a keyed table whose key occurs in `wanted`. Unique keys cannot be hot."""
-    wanted_keys = wanted.rows.select(*keys)
-    no_hot_keys = wanted_keys.withColumn("n", F.lit(1))
-    return lookup(stored, wanted.view(wanted_keys), keys, "left_semi", no_hot_keys)
+    """The rows of a keyed table whose key occurs in `wanted`."""
+    return lookup_unskewed(stored, wanted.view(wanted.rows.select(*keys)), keys, "left_semi")

@@ -125,7 +125,9 @@ def count_mean_correlation(movie_totals: DataFrame, user_totals: DataFrame) -> D
     def population(name: str, member: Column) -> Column:
         link = correlation(F.when(member, F.log10("n")), F.when(member, F.expr("total / n")))
         return F.struct(
-            F.lit(name).alias("population"), F.count_if(member).alias("n"), link.alias("correlation")
+            F.lit(name).alias("population"),
+            F.count_if(member).alias("n"),
+            link.alias("correlation"),
         )
 
     everyone, popular = F.lit(True), F.col("n") > LONG_TAIL_BELOW
@@ -197,7 +199,9 @@ def movies_rated_before_release(ratings: DataFrame, movies: DataFrame) -> DataFr
         )
     )
     return per_movie.where("n_negative > 0").selectExpr(
-        "* EXCEPT (first_rating_year)", "n_negative / n_dated AS negative_share", "first_rating_year"
+        "* EXCEPT (first_rating_year)",
+        "n_negative / n_dated AS negative_share",
+        "first_rating_year",
     )
 
 

@@ -24,7 +24,7 @@ def exact_quantiles(
         counts.rows, "_through", F.col("n"), ["_value"], by, n_rows=counts.n_rows
     )
     if by:
-        sizes = counts.view(counts.rows.groupBy(*by).agg(F.sum("n").alias("_size")))
+        sizes = checkpoint(counts.rows.groupBy(*by).agg(F.sum("n").alias("_size")))
         placed = lookup(placed, sizes, by, key_counts=count_keys(counts.rows, *by))
     else:
         placed = placed.withColumn("_size", F.lit(counts.metrics["size"] or 0))

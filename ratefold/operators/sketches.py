@@ -1,5 +1,6 @@
 """Estimates from fixed-size sketches, for logs on which exact distinct counts cost too much."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ QUANTILE_ACCURACY = 2_000
 TRACKED_IDS = 10_000
 # Sketches are merged in this many tasks first, so that no task receives one from every scan task.
 MERGE_TASKS = 256
+# Quantile summaries cannot be merged in stages, so the number of tasks that make one is limited.
+MAX_SUMMARIES = 20_000
 
 PERCENTS = (25, 50, 75, 90, 99)
 
@@ -28,7 +31,8 @@ def log_profile(ratings: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_rows"), *(_sketch(*key).alias(name) for name, key in keys.items())
     )
     merged = partial.agg(
-        F.expr("coalesce(sum(n_rows), 0) AS n_rows"), *(_estimate(name).alias(name) for name in keys)
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+        *(_estimate(name).alias(name) for name in keys),
     )
     return merged.selectExpr(
         "*", "1 - try_divide(n_pairs, double(n_users) * n_movies) AS pair_sparsity"
@@ -50,14 +54,16 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def rating_quantiles(ratings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of the ratings, and of the counts and means of users and of movies."""
-    values = rated(ratings).selectExpr("'rating' AS measure", "rating AS value")
+    parts = [rated(ratings).selectExpr("'rating' AS measure", "rating AS value")]
     for entity in ("user", "movie"):
         both = f"stack(2, '{entity}_count', double(n), '{entity}_mean', total / n)"
-        values = values.union(totals_by(ratings, f"{entity}_id").selectExpr(both))
+        parts.append(totals_by(ratings, f"{entity}_id").selectExpr(both))
+    values = functools.reduce(DataFrame.union, (part.coalesce(MAX_SUMMARIES) for part in parts))
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     return (
         values.groupBy("measure")
-        .agg(F.expr("count(*) AS n"), F.lit(list(percents)).alias("pct"), estimates.alias("estimate"))
+        .agg(F.expr("count(*) AS n"), estimates.alias("estimate"))
+        .withColumn("pct", F.lit(list(percents)))
         .selectExpr("measure", "n", "inline(arrays_zip(pct, estimate))")
         .select("measure", "pct", "n", "estimate")
     )

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratefold.operators.lookup import count_keys, lookup_each
+from ratefold.operators.lookup import count_keys, fits_broadcast, lookup_each
 from ratefold.operators.materialize import Measured, checkpoint, stage
 from ratefold.operators.ordering import with_running_total
 from ratefold.operators.quantiles import exact_quantiles
@@ -69,8 +69,9 @@ class Split:
 
     @property
     def testable(self) -> DataFrame:
-        """The drawn rows whose every entity also occurs in `rest`."""
-        return lookup_each(self.rows.where(self.drawn), self.cold_ids, "left_anti")
+        """The drawn rows whose entities all occur in `rest`; staged if that takes a shuffle."""
+        kept = lookup_each(self.rows.where(self.drawn), self.cold_ids, "left_anti")
+        return kept if all(map(fits_broadcast, self.cold_ids.values())) else stage(kept).rows
 
     def rest_and_cold(self) -> DataFrame:
         """Everything but `testable`. The cold rows are staged, so that reading it needs no join."""

@@ -95,18 +95,18 @@ def _quoted_statistics(tables: dict[str, DataFrame]) -> DataFrame:
             f"{label} AS label",
         )
 
-    def first(name: str, order) -> DataFrame:
-        return tables[name].orderBy(order).limit(1)
-
+    overview, ranking = tables["profile"], tables["genre_ranking"]
+    worst, best = ranking.orderBy("rank").limit(1), ranking.orderBy(F.desc("rank")).limit(1)
     too_early = tables["rated_before_release"].groupBy().count()
     tuned = tables["penalty_curve"].where("is_best")
+    tested = tables["leaderboard"].orderBy(F.desc("iteration")).limit(1)
     parts = [
-        figures("overview", tables["profile"], **{name: name for name in tables["profile"].columns}),
-        figures("genres", first("genre_ranking", "rank"), "genre", worst_genre="mean_rating"),
-        figures("genres", first("genre_ranking", F.desc("rank")), "genre", best_genre="mean_rating"),
+        figures("overview", overview, **{name: name for name in overview.columns}),
+        figures("genres", worst, label="genre", worst_genre="mean_rating"),
+        figures("genres", best, label="genre", best_genre="mean_rating"),
         figures("age", too_early, n_rated_before_release="count"),
         figures("models", tuned, best_penalty="lam", best_validation_rmse="rmse"),
-        figures("models", first("leaderboard", F.desc("iteration")), holdout_rmse="rmse"),
+        figures("models", tested, holdout_rmse="rmse"),
     ]
     return functools.reduce(DataFrame.union, parts)
 
@@ -119,4 +119,5 @@ def _index(tables: dict[str, DataFrame], outputs: Outputs) -> DataFrame:
             entries.append((section, "table", name, manifest.version, manifest.n_written))
     schema = "section string, kind string, name string, version int, n_rows bigint"
     figures = tables["quoted_statistics"].withColumn("kind", F.lit("statistic"))
-    return small_frame(outputs.spark, entries, schema).unionByName(figures, allowMissingColumns=True)
+    listed = small_frame(outputs.spark, entries, schema)
+    return listed.unionByName(figures, allowMissingColumns=True)

@@ -43,19 +43,19 @@ class Experiment:
 
     @cached_property
     def dev(self) -> Examples:
-        return Examples.of(self._dev_and_holdout[0], self.levels)
+        return Examples.of_ratings(self._dev_and_holdout[0], self.levels)
 
     @cached_property
     def holdout(self) -> Examples:
-        return Examples.of(self._dev_and_holdout[1], self.levels)
+        return Examples.of_ratings(self._dev_and_holdout[1], self.levels)
 
     @cached_property
     def train(self) -> Examples:
-        return Examples.of(self._validation_split.rest, self.levels)
+        return Examples.of_ratings(self._validation_split.rest, self.levels)
 
     @cached_property
     def validation(self) -> Examples:
-        return Examples.of(self._validation_split.testable, self.levels)
+        return Examples.of_ratings(self._validation_split.testable, self.levels)
 
     @cached_property
     def grid(self) -> ModelFamily:
@@ -136,7 +136,7 @@ class Experiment:
 
     @cached_property
     def _holdout_error(self) -> Row:
-        summary = evaluation.error_summary(self.final_model.predict(self.holdout.joined()))
+        summary = evaluation.error_summary(self.final_model.predict(self.holdout))
         return summary.select("n", "rmse").first()
 
 

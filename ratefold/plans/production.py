@@ -25,7 +25,7 @@ class ProductionFit:
 
     @cached_property
     def examples(self) -> Examples:
-        return Examples.of(self._ratings, self.levels)
+        return Examples.of_ratings(self._ratings, self.levels)
 
     @cached_property
     def model(self) -> AdditiveModel:

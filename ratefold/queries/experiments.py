@@ -21,7 +21,7 @@ from ratefold.sources.tables import Tables, small_frame
 
 def experiment_on(spark: SparkSession, data_dir: str) -> Experiment:
     tables = Tables(spark, data_dir)
-    return Experiment(tables.spread("ratings"), tables.movies)
+    return Experiment(tables.ratings, tables.movies)
 
 
 def residual_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_only_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of predicting the train mean for everything."""
     study = experiment_on(spark, data_dir)
-    mu = study.train.ratings.agg(F.avg("rating")).scalar()
-    return evaluation.error_summary(study.validation.ratings.withColumn("pred", mu)).select("n", "rmse")
+    mu = study.train.rows.agg(F.avg("rating")).scalar()
+    scored = study.validation.rows.withColumn("pred", mu)
+    return evaluation.error_summary(scored).select("n", "rmse")
 
 
 def error_up_to_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the final model, score the hold-out from the saved copy and write the predictions."""
     study = experiment_on(spark, data_dir)
-    scored = saved_and_loaded(spark, study.final_model).predict(study.holdout.joined())
+    scored = saved_and_loaded(spark, study.final_model).predict(study.holdout)
     predictions = scored.select(*RATING_COLUMNS, *EFFECT_COLUMNS, "pred")
     return Outputs.temporary(spark).write("predictions", lambda: predictions)
 
@@ -103,7 +104,7 @@ def final_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's error on each hold-out rating, for finding where it goes most wrong."""
     study = experiment_on(spark, data_dir)
-    return study.final_model.residuals(study.holdout.joined()).selectExpr(
+    return study.final_model.residuals(study.holdout).selectExpr(
         "rating_id", "residual AS error", "residual * residual AS squared_error"
     )
 
@@ -154,10 +155,10 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of a general regression on movie, user, genre and time features."""
     study = experiment_on(spark, data_dir)
-    scored = FeatureRegression.fit(study.dev).predict(study.holdout.joined())
+    scored = FeatureRegression.fit(study.dev).predict(study.holdout)
     return scored.select("rating_id", "rating", "pred")
 
 
 def _nested_error(study: Experiment, last: Factor) -> DataFrame:
     model = fit(study.train, penalty=0, factors=FACTORS[: FACTORS.index(last) + 1])
-    return evaluation.error_summary(model.predict(study.validation.joined())).select("n", "rmse")
+    return evaluation.error_summary(model.predict(study.validation)).select("n", "rmse")

@@ -47,16 +47,18 @@ def _ablation() -> str:
     for extra in ("rating_year", "rating_month"):
         variants[f"with_{extra}"] = {**FACTOR_COLUMNS, extra: "b_extra"}
     parts, errors = [], []
+    scored_rows = "SELECT *, 0 AS variant FROM validation"
     for name, factors in variants.items():
         parts.append(fit(f"m_{name}", "SELECT *, 0 AS variant, 5 AS lam FROM train", factors))
-        parts.append(score(f"s_{name}", f"m_{name}", "SELECT *, 0 AS variant FROM validation", factors))
+        parts.append(score(f"s_{name}", f"m_{name}", scored_rows, factors))
         errors.append(f"SELECT '{name}' AS variant, {RMSE} AS rmse FROM s_{name}")
     return statement(
         FACTS,
         SPLITS,
         *parts,
         f"\nerrors AS MATERIALIZED ({' UNION ALL '.join(errors)})",
-        "SELECT *, rmse - (SELECT rmse FROM errors WHERE variant = 'full') AS rmse_change FROM errors",
+        """
+SELECT *, rmse - (SELECT rmse FROM errors WHERE variant = 'full') AS rmse_change FROM errors""",
     )
 
 
@@ -143,8 +145,8 @@ CROSS_VALIDATED_PENALTIES = statement(
 folded AS (
     SELECT *, ('0x' || left(md5('3:' || rating_id), 8))::BIGINT % 5 AS fold
     FROM dev WHERE rating IS NOT NULL),
-trials AS (SELECT range AS left_out, lam, 11 * range + variant AS variant FROM range(5), {PENALTIES})
-""",
+trials AS (
+    SELECT range AS left_out, lam, 11 * range + variant AS variant FROM range(5), {PENALTIES})""",
     fit("model", "FROM folded JOIN trials ON fold != left_out"),
     score("scored", "model", "FROM folded JOIN trials ON fold = left_out"),
     f"""

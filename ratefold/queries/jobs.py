@@ -20,7 +20,7 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all exploration tables of the dev set; returns its counts and means by section."""
     tables = Tables(spark, data_dir)
-    ratings = with_lots(tables.spread("ratings"), HOLDOUT_SEED)
+    ratings = with_lots(tables.ratings, HOLDOUT_SEED)
     dev = split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).rest_and_cold()
     return explore(dev, tables.movies, Outputs.temporary(spark))["statistics"]
 

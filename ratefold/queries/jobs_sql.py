@@ -30,7 +30,8 @@ DEV_STATISTICS = statement(
             *(_section(name, name) for name in _PLAIN_SECTIONS),
             _section("years_difference", "years_difference", "years_difference >= 0"),
             """
-SELECT 'genre', genre, n_rating, mean_rating FROM genre_means WHERE genre != '(no genres listed)'""",
+SELECT 'genre', genre, n_rating, mean_rating
+FROM genre_means WHERE genre != '(no genres listed)'""",
         ]
     ),
 )

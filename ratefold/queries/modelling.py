@@ -8,7 +8,7 @@ from ratefold.models.additive import FACTORS, MOVIE, USER, AdditiveModel
 from ratefold.models.examples import Examples
 from ratefold.models.fitting import fit
 from ratefold.models.tuning import PENALTY_GRID
-from ratefold.operators.features import rated, with_request_features, with_time_features
+from ratefold.operators.features import rated
 from ratefold.operators.profile import totals_by
 from ratefold.plans.production import ProductionFit
 from ratefold.sources.scratch import scratch_path
@@ -44,7 +44,7 @@ def joint_ridge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating broken into its five effects and the residual."""
     fitted = production_fit(spark, data_dir)
-    residuals = fitted.model.residuals(fitted.examples.joined())
+    residuals = fitted.model.residuals(fitted.examples)
     return residuals.select(*RATING_COLUMNS, *EFFECT_COLUMNS, "residual")
 
 
@@ -53,10 +53,10 @@ def refreshed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second model replaces the effect column that the first one left, and adds the other.
     """
-    examples = Examples.of(Tables(spark, data_dir).ratings)
-    earlier = fit(examples, penalty=0, factors=[MOVIE]).predict(examples.ratings)
+    examples = Examples.of_ratings(Tables(spark, data_dir).ratings)
+    earlier = fit(examples, penalty=0, factors=[MOVIE]).predict(examples)
     refit = fit(examples, factors=[MOVIE, USER])
-    later = refit.predict(earlier.withColumnRenamed("pred", "earlier_pred"))
+    later = refit.predict(Examples(earlier.withColumnRenamed("pred", "earlier_pred")))
     return later.select("rating_id", "earlier_pred", "b_i", "b_u", "pred")
 
 
@@ -64,7 +64,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every request, and how many of its levels the model has not seen."""
     fitted = production_fit(spark, data_dir)
     requests = Tables(spark, data_dir).read("score_requests")
-    scored = fitted.model.predict(with_request_features(requests, fitted.levels))
+    scored = fitted.model.predict(Examples.of_requests(requests, fitted.levels))
     return scored.select(*requests.columns, "pred", "n_unseen")
 
 
@@ -72,7 +72,7 @@ def request_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five effects behind every request's prediction, null where the level is unseen."""
     fitted = production_fit(spark, data_dir)
     requests = Tables(spark, data_dir).read("score_requests")
-    explained = fitted.model.attach(with_request_features(requests, fitted.levels))
+    explained = fitted.model.attach(Examples.of_requests(requests, fitted.levels))
     return explained.select("request_id", *EFFECT_COLUMNS)
 
 
@@ -81,7 +81,7 @@ def yearly_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, fitted = Tables(spark, data_dir), production_fit(spark, data_dir)
     pairs = recommend.unrated_pairs(tables.read("score_requests"), rated(tables.ratings))
     yearly = pairs.withColumn("as_of_year", F.explode(F.lit(list(COMING_YEARS))))
-    scored = fitted.model.predict(with_request_features(yearly, fitted.levels))
+    scored = fitted.model.predict(Examples.of_requests(yearly, fitted.levels))
     return scored.select(*yearly.columns, "pred")
 
 
@@ -89,7 +89,7 @@ def feed_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's RMSE on the ratings that came after the log, for known and for cold ids."""
     fitted = production_fit(spark, data_dir)
     events = Tables(spark, data_dir).read("rating_feed").drop("received_at").distinct()
-    scored = fitted.model.predict(with_time_features(events, fitted.levels))
+    scored = fitted.model.predict(Examples.of_ratings(events, fitted.levels))
     return evaluation.error_summary(scored, by=["is_cold"]).drop("rmse_scored")
 
 

@@ -14,7 +14,8 @@ from ratefold.queries.shared_sql import (
 
 def scored_requests(requests: str) -> str:
     rows = f"""
-SELECT q.*, 0 AS variant, genres, release_year, as_of_year::BIGINT - release_year AS years_difference
+SELECT q.*, 0 AS variant, genres, release_year,
+       as_of_year::BIGINT - release_year AS years_difference
 FROM {requests} q LEFT JOIN catalog USING (movie_id)"""
     return score("answers", "model", rows)
 

@@ -150,7 +150,7 @@ catalog AS MATERIALIZED (
     SELECT *, try_cast(regexp_extract(title, '\(([0-9]+)\)[[:space:]]*$', 1) AS INT) AS release_year
     FROM listing),
 movie_pieces AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM listing)
+    SELECT DISTINCT movie_id, genre FROM listing, unnest(string_split(genres, '|')) pieces(genre)
     WHERE genre != ''),
 movie_genres AS (FROM movie_pieces WHERE genre != '(no genres listed)'),
 {with_features("facts", "log")},
@@ -168,7 +168,8 @@ holdout AS (SELECT * EXCLUDE (split) FROM halves WHERE split = 'holdout')"""
 SPLITS = f"""{HOLDOUT},{draw("second_draw", "dev", 2, 5)},
 parts AS (
     SELECT * EXCLUDE (stratum, drawn, covered),
-           CASE WHEN NOT drawn THEN 'train' WHEN covered THEN 'validation' ELSE 'dropped' END AS split
+           CASE WHEN NOT drawn THEN 'train' WHEN covered THEN 'validation'
+                ELSE 'dropped' END AS split
     FROM second_draw),
 train AS (FROM parts WHERE split = 'train'),
 validation AS (FROM parts WHERE split = 'validation')"""

@@ -52,7 +52,7 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all ratings with their features by split, and summarise what was written."""
     tables = Tables(spark, data_dir)
-    stored = prepare.store_splits(tables.spread("ratings"), tables.movies, Outputs.temporary(spark))
+    stored = prepare.store_splits(tables.ratings, tables.movies, Outputs.temporary(spark))
     return prepare.split_summary(stored)
 
 
@@ -68,7 +68,7 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ready_to_draw(tables: Tables, *seeds: int) -> DataFrame:
-    return splits.with_lots(tables.spread("ratings").drop("ts"), *seeds)
+    return splits.with_lots(tables.ratings.drop("ts"), *seeds)
 
 
 def _events_with_novelty(tables: Tables) -> DataFrame:

@@ -1,7 +1,15 @@
 """The results of `upkeep`, stated in DuckDB SQL over the complete inputs."""
 
 from ratefold.queries.modelling_sql import scored_requests
-from ratefold.queries.shared_sql import EVENTS, FACTS, PRODUCTION, RMSE, TEXT_INPUT, score, statement
+from ratefold.queries.shared_sql import (
+    EVENTS,
+    FACTS,
+    PRODUCTION,
+    RMSE,
+    TEXT_INPUT,
+    score,
+    statement,
+)
 
 
 def _latest(table: str, id_column: str, columns: str) -> str:
@@ -70,7 +78,8 @@ FROM scored GROUP BY received_day""",
 UPDATED_USER_EFFECTS = statement(
     PRODUCTION,
     EVENTS,
-    score("scored", "model", "SELECT *, 0 AS variant FROM (FROM facts UNION ALL BY NAME FROM events)"),
+    "\neverything AS (FROM facts UNION ALL BY NAME FROM events)",
+    score("scored", "model", "SELECT *, 0 AS variant FROM everything"),
     """
 SELECT user_id, count(rating_id) AS n_log, count(event_id) AS n_feed,
        sum(rating - mu - coalesce(b_i, 0)) / (5 + count(*)) AS effect

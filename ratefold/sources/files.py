@@ -13,8 +13,13 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names matching a glob pattern, in order."""
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
+        """The last of `names`, without fetching the others."""
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new sub-folder, and then a small numbered manifest names the sub-folders that
 make up the table. Readers follow the newest manifest, so they see a write completely or not at
-all. Nothing is overwritten or deleted; expiring old sub-folders is left to the storage's
-retention rules. A table has one writer at a time.
+all. Nothing is overwritten or deleted: `unused_folders` lists what a clean-up job may remove.
+A table has one writer at a time.
 """
 
 import functools
@@ -79,6 +79,15 @@ class StoredTable:
         """Rewrite the table as a single folder, which is the quickest to read."""
         self.replace(self.read(), **self.properties)
 
+    def unused_folders(self) -> list[str]:
+        """What only older versions, and writes that never finished, have left behind."""
+        current = self.manifest()
+        return [
+            f"{self.path}/{name}"
+            for name in Folder(self.spark, self.path).names("v[0-9]*-*")
+            if name not in current.folders and int(name[1:].split("-")[0]) <= current.version
+        ]
+
     def _combine(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -92,9 +101,9 @@ class StoredTable:
         current = self.manifest()
         version = current.version + 1
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS n")).write.partitionBy(*partition_by).parquet(path)
+        counted = rows.observe(written, F.expr("count(*) AS n"))
+        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         kept = current if keep_earlier else Manifest()
         manifest = Manifest(
             version,

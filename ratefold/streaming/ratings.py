@@ -4,8 +4,11 @@ The feed promises no limit on lateness or on redelivery, so no watermark is set:
 events. Redeliveries are recognised by `event_id`, which is all that the state keeps of an event.
 """
 
+from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +24,27 @@ from ratefold.streaming.sink import CATCH_UP, Follower, Trigger, deliver
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """The events that carry a rating, each once however often it is delivered."""
-    return rated(feed).dropDuplicates(["event_id"])
+    """The events that carry a rating, each once however often it is delivered.
+
+    Spark's streaming de-duplication has no map-side step, so a storm of copies of one event would
+    all be sent to one task. Copies are therefore thinned out where they are read.
+    """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    thinned = rated(feed).mapInArrow(without_local_copies, feed.schema)
+    return thinned.dropDuplicates(["event_id"])
 
 
 def ingest_lines(
     folder: str, movies: DataFrame, path: str, trigger: Trigger = CATCH_UP, **options: Any
 ) -> Follower:
-    """Append every line of the text files arriving in `folder`, parsed and with its movie."""
+    """Append every line of the text files arriving in `folder`, parsed and with its movie.
+
+    `options` go to the file source, for example `maxBytesPerTrigger`.
+    """
     spark = movies.sparkSession
     table, catalog = StoredTable(spark, path), checkpoint(movies)
     lines = spark.readStream.options(**options).schema(LINE_SCHEMA).text(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratefold.functions.dates import utc_date
 from ratefold.models.additive import MOVIE, USER, AdditiveModel, double_sql
-from ratefold.operators.features import with_request_features, with_time_features
+from ratefold.models.examples import Examples
 from ratefold.operators.materialize import Measured, cached
 from ratefold.operators.matrix import rows_with_keys
 from ratefold.sources.stored import KeyedTable, StoredTable
@@ -30,7 +30,7 @@ def answer_requests(
     table = StoredTable(requests.sparkSession, path)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        answers = model.predict(with_request_features(batch, levels))
+        answers = model.predict(Examples.of_requests(batch, levels))
         table.append(answers.select("request_id", "pred"), batch_id=batch_id)
 
     return deliver(requests, table, append, trigger)
@@ -45,7 +45,7 @@ def follow_daily_errors(
 
     def totals(events: DataFrame) -> DataFrame:
         return (
-            model.residuals(with_time_features(events, levels))
+            model.residuals(Examples.of_ratings(events, levels))
             .groupBy(day)
             .agg(
                 F.expr("count(*) AS n"),
@@ -76,7 +76,7 @@ def follow_user_effects(
 
     def totals(events: DataFrame) -> DataFrame:
         return (
-            movie_model.residuals(events)
+            movie_model.residuals(Examples(events))
             .groupBy("user_id")
             .agg(
                 F.expr("0L AS n_log"),
@@ -99,7 +99,7 @@ def _accumulator(
             totals = added.rows
             if table.exists():
                 stored = rows_with_keys(table.read(), added, table.keys).select(*totals.columns)
-                sums = (F.sum(name).alias(name) for name in totals.columns if name not in table.keys)
+                sums = (F.sum(name).alias(name) for name in totals.drop(*table.keys).columns)
                 totals = totals.union(stored).groupBy(*table.keys).agg(*sums)
             table.upsert(totals.selectExpr("*", *figures), batch_id=batch_id)
 

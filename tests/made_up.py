@@ -99,8 +99,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (i, *rating(2024, 1)[:2], maybe(rng.choice([2024, 2026, 1900, -(2**31)])))
             for i in range(300)
         ],
-        "rating_lines": [(text,) for text in [line(*row[1:]) for row in ratings[:1500]] + ODD_RATINGS],
-        "movie_lines": [(text,) for text in [line(*row) for row in movies] + ODD_MOVIES],
+        "rating_lines": list(zip([line(*row[1:]) for row in ratings[:1500]] + ODD_RATINGS)),
+        "movie_lines": list(zip([line(*row) for row in movies] + ODD_MOVIES)),
     }
 
 

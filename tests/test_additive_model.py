@@ -18,13 +18,17 @@ TRAIN = [(1, 10, 5), (1, 20, 3), (2, 10, 4), (2, None, 2), (3, 10, 4.5), (3, 20,
 TEST = [(1, None, 3), (2, 20, 2.5), (3, None, 1.5)]
 
 
+def small(spark, rows):
+    return Examples.of_ratings(small_frame(spark, rows, SCHEMA))
+
+
 def two_factor_model(spark, penalty):
-    return fit(Examples.of(small_frame(spark, TRAIN, SCHEMA)), penalty, [MOVIE, USER])
+    return fit(small(spark, TRAIN), penalty, [MOVIE, USER])
 
 
 @pytest.fixture
 def examples(awkward):
-    return Examples.of(awkward.ratings, movie_levels(awkward.movies))
+    return Examples.of_ratings(awkward.ratings, movie_levels(awkward.movies))
 
 
 @pytest.fixture(scope="module")
@@ -39,15 +43,15 @@ def train_and_validation(spark, awkward_dir):
 )
 def test_a_fit_worked_by_hand(spark, penalty, predictions, rmse):
     model = two_factor_model(spark, penalty)
-    scored = model.predict(small_frame(spark, TEST, SCHEMA))
+    scored = model.predict(small(spark, TEST))
     assert (model.mu, model.n_fitted) == (3.5, 6)
-    assert [pred for _, pred in tuples(scored.select("user_id", "pred"))] == pytest.approx(predictions)
+    assert [row.pred for row in scored.orderBy("user_id").collect()] == pytest.approx(predictions)
     assert evaluation.error_summary(scored).first().rmse == pytest.approx(rmse, abs=1e-6)
 
 
 def test_an_unseen_level_adds_zero_or_is_counted_as_unscored(spark):
     model = two_factor_model(spark, penalty=0)
-    rows = small_frame(spark, [*TEST, (1, 0, 4)], SCHEMA)
+    rows = small(spark, [*TEST, (1, 0, 4)])
     unseen = model.predict(rows).where("is_cold").select("movie_id", "pred", "n_unseen")
     assert tuples(unseen) == [(0, 31 / 8, 1)]
     strict = evaluation.error_summary(model.predict(rows, unseen="null")).first()
@@ -55,17 +59,18 @@ def test_an_unseen_level_adds_zero_or_is_counted_as_unscored(spark):
 
 
 def test_scoring_again_replaces_the_earlier_columns(spark):
-    rows = small_frame(spark, TEST, SCHEMA)
+    rows = small(spark, TEST)
     earlier, later = two_factor_model(spark, 0), two_factor_model(spark, 1)
     fresh = later.residuals(rows)
-    again = later.residuals(earlier.residuals(rows))
+    again = later.residuals(Examples(earlier.residuals(rows)))
     assert sorted(again.columns) == sorted(fresh.columns)
     assert_same_rows(again.select(*fresh.columns), fresh)
 
 
 def test_any_column_can_be_a_factor(spark):
     rows = small_frame(spark, [("tv", 5), ("tv", 4), ("phone", 3)], "device string, rating double")
-    model = fit(Examples.of(rows), penalty=0, factors=[Factor("device", "b_device", "Device")], mu=3)
+    device = Factor("device", "b_device", "Device")
+    model = fit(Examples.of_ratings(rows), penalty=0, factors=[device], mu=3)
     assert tuples(model.effects()) == [("device", "phone", 1, 0.0), ("device", "tv", 2, 1.5)]
 
 
@@ -123,7 +128,8 @@ def plain_curve(train, validation, n_sweeps):
         model.sweep([5] * 5)
         penalty = 5 * sum((effects**2).sum() for effects in model.effects.values())
         objective = (model.errors(train) ** 2).sum() + penalty
-        yield pytest.approx((sweep, model.rmse(train), model.rmse(validation), objective), rel=1e-11)
+        errors = model.rmse(train), model.rmse(validation)
+        yield pytest.approx((sweep, *errors, objective), rel=1e-11)
 
 
 def test_the_backfit_curve_equals_plain_sweeps(spark, awkward_dir, train_and_validation):

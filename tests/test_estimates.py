@@ -15,7 +15,7 @@ def long_log(spark):
     """More distinct ids than any sketch holds, with one user on a third of the rows."""
     return spark.range(0, 300_000, numPartitions=12).selectExpr(
         "id AS rating_id",
-        "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 50 != 1 THEN pmod(xxhash64(id), 90000) END AS user_id",
+        "if(id % 3 = 0, 1, if(id % 50 = 1, NULL, pmod(xxhash64(id), 90000))) AS user_id",
         "bigint(pow(60000, pmod(xxhash64(id, 1), 100000) / 100000)) AS movie_id",
         "nullif(pmod(xxhash64(id, 2), 11) / 2, 0) AS rating",
     )
@@ -66,7 +66,8 @@ def test_genre_audiences_are_close_to_exact_counts(spark, awkward_dir):
         FROM rated JOIN movie_genres USING (movie_id), unnest([rating_year::TEXT, 'all']) p(period)
         WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
     exact = run_sql(awkward_dir, statement(FACTS, select)).to_pylist()
-    found = {row[:2]: row[2] for row in estimates.approx_genre_audience(spark, awkward_dir).collect()}
+    audiences = estimates.approx_genre_audience(spark, awkward_dir).collect()
+    found = {(row.genre, row.period): row.n_users for row in audiences}
     expected = {(row["genre"], row["period"]): row["n"] for row in exact}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 

@@ -86,8 +86,9 @@ def test_changed_inputs_are_not_answered_from_old_outputs(spark, tmp_path):
 
 
 def test_splitting_twice_from_the_command_line_adds_nothing(spark, exports, tmp_path, capsys):
+    ratings, movies = exports
     for _ in range(2):
-        cli.main(["split", "--ratings", exports[0], "--movies", exports[1], "--output", str(tmp_path)])
+        cli.main(["split", "--ratings", ratings, "--movies", movies, "--output", str(tmp_path)])
     assert "holdout" in capsys.readouterr().out
     table = StoredTable(spark, f"{tmp_path}/ratings")
     assert table.read().count() == len(Path(exports[0]).read_text().splitlines())

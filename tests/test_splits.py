@@ -44,8 +44,8 @@ def test_the_holdout_has_no_new_ids_whatever_the_partitioning(awkward):
     rows = tuples(splits.holdout_split(awkward.ratings))
     assert [row[:-1] for row in rows] == tuples(awkward.ratings)
     for entity in (1, 2):
-        ids = {name: {row[entity] for row in rows if row[-1] == name} for name in ("dev", "holdout")}
-        assert ids["holdout"] and ids["holdout"] <= ids["dev"]
+        held_out = {row[entity] for row in rows if row[-1] == "holdout"}
+        assert held_out and held_out <= {row[entity] for row in rows if row[-1] == "dev"}
 
     rearranged = splits.with_lots(awkward.ratings.repartition(7), splits.HOLDOUT_SEED)
     again = splits.holdout_split(rearranged).select(*awkward.ratings.columns, "split")

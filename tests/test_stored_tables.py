@@ -29,12 +29,14 @@ def test_replacing_leaves_earlier_versions_readable(spark, tmp_path):
     assert tuples(first) == [(1, "old")]
     assert tuples(table.read(version=2)) == [(1, "old"), (2, None)]
     assert tuples(table.read()) == [(3, "new")]
+    assert table.unused_folders() == [f"{table.path}/{name}" for name in table.manifest(2).folders]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, {1: "kept"}))
-    failing = spark.range(8).selectExpr("id AS key", "if(id = 7, raise_error('lost'), 'x') AS value")
+    value = "if(id = 7, raise_error('lost'), 'x') AS value"
+    failing = spark.range(8).selectExpr("id AS key", value)
     for write in (table.replace, table.upsert):
         with pytest.raises(PySparkException, match="lost"):
             write(failing)
