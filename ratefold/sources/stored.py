@@ -27,27 +27,33 @@ MAX_PENDING_CHANGES = 16
 
 @dataclass(frozen=True)
 class Manifest:
+    """One version of a table. Version 0 stands for a table that has not been written yet."""
+
     version: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
+    # If there are keys, a row in a later folder replaces the earlier one with the same key.
+    keys: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
-    # The number of rows that this version's write added.
+    # The number of rows in the folder that this version added.
     n_written: int = 0
 
 
 class StoredTable:
-    """A table that is replaced or appended to, one whole write at a time.
+    """Reads any stored table, and replaces it or appends to it one whole write at a time.
 
     Keyword arguments of a write are committed with its rows and come back as `properties`.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._manifests = Folder(spark, f"{path}/_manifests")
 
     def manifest(self, version: int | None = None) -> Manifest:
-        """The given or the newest version; version 0 stands for a table not yet written."""
+        """The given or the newest version."""
         name = _manifest_name(version) if version else self._manifests.last_name("*.json")
         return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
 
@@ -63,8 +69,12 @@ class StoredTable:
         manifest = self.manifest(version)
         if manifest.version == 0:
             raise FileNotFoundError(f"No finished table at {self.path}")
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = [f"{self.path}/{folder}" for folder in manifest.folders]
-        return self._combine(StructType.fromJson(manifest.schema), paths)
+        if not manifest.keys or len(paths) == 1:
+            return reader.parquet(*paths)
+        base, *changes = map(reader.parquet, paths)
+        return _apply_changes(base, changes, manifest.keys)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
@@ -88,9 +98,6 @@ class StoredTable:
             if name not in current.folders and int(name[1:].split("-")[0]) <= current.version
         ]
 
-    def _combine(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _commit(
         self,
         rows: DataFrame,
@@ -104,13 +111,15 @@ class StoredTable:
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS n"))
         counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+
         kept = current if keep_earlier else Manifest()
         manifest = Manifest(
-            version,
-            [*kept.folders, folder],
-            rows.schema.jsonValue(),
-            kept.properties | properties,
-            written.get["n"],
+            version=version,
+            folders=[*kept.folders, folder],
+            schema=rows.schema.jsonValue(),
+            keys=list(self.keys or current.keys),
+            properties=kept.properties | properties,
+            n_written=written.get["n"],
         )
         self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
         return version
@@ -125,20 +134,19 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, **properties: Any) -> None:
         """Update or insert rows; `changes` has at most one for each key."""
-        self._commit(changes, properties)
+        self.append(changes, **properties)
         if len(self.manifest().folders) > 1 + MAX_PENDING_CHANGES:
             self.compact()
 
-    def _combine(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        base, *pending = (self.spark.read.schema(schema).parquet(path) for path in paths)
-        if not pending:
-            return base
-        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(pending))
-        changes = functools.reduce(DataFrame.unionByName, numbered)
-        unchanged = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(pending) > 1:
-            changes = latest_rows(changes, self.keys, ["_order"])
-        return unchanged.unionByName(changes.drop("_order"))
+
+def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Only the changes are aggregated. While they are few, the base is merely filtered."""
+    numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
+    changed = functools.reduce(DataFrame.unionByName, numbered)
+    unchanged = join_null_safe(base, changed.select(*keys), keys, "left_anti")
+    if len(changes) > 1:
+        changed = latest_rows(changed, keys, ["_order"])
+    return unchanged.unionByName(changed.drop("_order"))
 
 
 def _manifest_name(version: int) -> str:

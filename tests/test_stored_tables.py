@@ -52,7 +52,7 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path, monke
     for number, changes in enumerate(batches):
         table.upsert(pairs(spark, changes), number=number)
         expected |= changes
-        assert tuples(table.read()) == tuples(pairs(spark, expected))
+        assert tuples(StoredTable(spark, table.path).read()) == tuples(pairs(spark, expected))
         assert table.properties == {"number": number}
     assert len(table.manifest().folders) == 2
 
