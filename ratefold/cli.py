@@ -1,6 +1,7 @@
-"""The command line: run a whole job on two delimited exports."""
+"""The command line: run a whole job on two delimited exports, or one query on typed tables."""
 
 import argparse
+import importlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratefold.plans import analysis, prepare
 from ratefold.plans.outputs import Outputs
 from ratefold.session import build_session
+from ratefold.sources.stored import StoredTable
+
+SHOWN_ROWS = 50
 
 
 def check(spark: SparkSession, ratings: str, movies: str, output: str) -> DataFrame:
@@ -31,15 +35,30 @@ def report(spark: SparkSession, ratings: str, movies: str, output: str) -> DataF
     return analysis.write_report(spark, ratings, movies, output).orderBy("section", "kind", "name")
 
 
+def query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
+    """Run one of the ready-made queries and store its result."""
+    module, _, function = name.rpartition(".")
+    run = getattr(importlib.import_module(f"ratefold.queries.{module}"), function)
+    return StoredTable(spark, output).replace(run(spark, tables))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(_parser().parse_args(arguments))
+    job = options.pop("job")
+    job(build_session(), **options).show(n=SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratefold", description="Analyse a log of movie ratings.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (check, split, analyse, report):
+    for job in (check, split, analyse, report, query):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--ratings", required=True, help="lines of user::movie::rating::time")
-        command.add_argument("--movies", required=True, help="lines of movie::title::genres")
-        command.add_argument("--output", required=True, help="folder for the written tables")
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    summary = options.job(build_session(), options.ratings, options.movies, options.output)
-    summary.show(n=100, truncate=False)
+        if job is query:
+            command.add_argument("name", help="for example profiling.genre_ranking")
+            command.add_argument("--tables", required=True, help="folder of the Parquet tables")
+        else:
+            command.add_argument("--ratings", required=True, help="user::movie::rating::time lines")
+            command.add_argument("--movies", required=True, help="movie::title::genres lines")
+        command.add_argument("--output", required=True, help="folder for what is written")
+    return parser

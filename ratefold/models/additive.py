@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratefold.functions.statistics import double_sql
 from ratefold.models.examples import Examples
 from ratefold.operators.materialize import Measured
 from ratefold.sources.stored import StoredTable
@@ -138,8 +139,3 @@ class AdditiveModel:
             for factor, table in self.tables.items()
         )
         return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def double_sql(value: float | None) -> str:
-    """A SQL literal that keeps every digit."""
-    return "double(NULL)" if value is None else f"({float(value)!r}D)"

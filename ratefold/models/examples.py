@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratefold.functions.dates import calendar_parts, movie_age
 from ratefold.operators.features import rated, with_movie_levels
 from ratefold.operators.lookup import count_keys, lookup, lookup_unskewed
-from ratefold.operators.materialize import Measured
+from ratefold.operators.materialize import Measured, stage
 
 # The columns from which the catalogue derives the others.
 CATALOG_KEYS = ("movie_id", "rating_year")
@@ -51,6 +51,10 @@ class Examples:
     def drop(self, *names: str) -> "Examples":
         return replace(self, rows=self.rows.drop(*names))
 
+    def staged(self) -> "Examples":
+        """A written copy without the row ids, for work that reads the rows many times."""
+        return replace(self, rows=stage(self.rows.drop("rating_id")).rows)
+
     def joined(self, tables: Mapping[str, Measured] | None = None) -> DataFrame:
         """Every row with all its factors, and with what `tables` hold for its value of each.
 

@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.models.additive import DEFAULT_PENALTY, FACTORS, AdditiveModel, Factor, double_sql
+from ratefold.functions.statistics import double_sql
+from ratefold.models.additive import DEFAULT_PENALTY, FACTORS, AdditiveModel, Factor
 from ratefold.models.examples import CATALOG_KEYS, Examples
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import Measured, checkpoint

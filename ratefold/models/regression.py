@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.catalog import genre_set
-from ratefold.models.additive import DEFAULT_PENALTY, double_sql
+from ratefold.functions.statistics import double_sql
+from ratefold.models.additive import DEFAULT_PENALTY
 from ratefold.models.examples import Examples
 from ratefold.operators.materialize import Measured, checkpoint
 from ratefold.operators.matrix import PAIR

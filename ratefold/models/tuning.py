@@ -10,11 +10,11 @@ from ratefold.models.additive import FACTORS, MOVIE, USER, Factor
 from ratefold.models.evaluation import family_errors, rmse_sql
 from ratefold.models.examples import Examples
 from ratefold.models.fitting import Variant, fit_family, shared_penalty
-from ratefold.operators.splits import fold_number
+from ratefold.operators.sampling import fold_number
 from ratefold.sources.tables import small_frame
 
 PENALTY_GRID = tuple(float(penalty) for penalty in range(11))
-N_FOLDS = 5
+N_FOLDS, FOLD_SEED = 5, 3
 # Errors this close are a tie, which the smaller penalty wins.
 TIE = 1e-12
 
@@ -34,7 +34,7 @@ def cross_validate(
     All folds and penalties are one family. A row is scored only by the models that left its fold
     out, and only if they have seen its user and its movie.
     """
-    rows = dev.with_column("fold", fold_number(n_folds))
+    rows = dev.with_column("fold", fold_number(n_folds, FOLD_SEED)).staged()
     variants = [
         Variant(shared_penalty(penalty), f"fold != {fold}")
         for fold in range(n_folds)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratefold.operators.lookup import join_null_safe, lookup
 from ratefold.operators.materialize import checkpoint
 from ratefold.operators.quantiles import exact_quantiles
+from ratefold.session import task_count
 
 MARGINAL_BINS = 50
 DENSITY_POINTS = 512
@@ -68,7 +69,7 @@ def density(
     x = lowest + F.col("grid_index") * ((highest - lowest) / (n_points - 1))
     z = (x - F.col("value")) / F.col("bandwidth")
     height = F.avg(F.exp(z * z / -2)) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
-    n_tasks = 1 + points.n_rows * n_points // KERNELS_PER_TASK
+    n_tasks = task_count(rows.sparkSession, points.n_rows * n_points / KERNELS_PER_TASK)
     return (
         lookup(points.rows, checkpoint(_bandwidths(points.rows, by)), by, "inner")
         .repartition(n_tasks)

@@ -1,6 +1,5 @@
 """Order-dependent steps that never sort a large group in a single task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import checkpoint, stage
+from ratefold.session import task_count
 
-# The most rows that one task is asked to sort or to generate.
+# Sorting or generating more rows than this is shared among tasks.
 ROWS_PER_TASK = 250_000
 
 SortKeys = Sequence[Column | str]
@@ -21,7 +21,7 @@ def top_rows(rows: DataFrame, k: int, order: SortKeys, by: Sequence[str] = ()) -
     Spark trims each group to `k` rows in every map task, so a hot group is small when shuffled.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(k)
+        return with_rank(rows.orderBy(*order).limit(k), order, n_rows=k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
@@ -42,6 +42,12 @@ def latest_rows(
     return reduced.select(*keys, *(f"_latest.{name}" for name in values), *aggregates)
 
 
+def with_rank(rows: DataFrame, order: SortKeys, *, n_rows: int) -> DataFrame:
+    """Add each row's `rank` from 1 among all rows, of which there are at most `n_rows`."""
+    numbered = with_running_total(rows, "rank", F.lit(1), order, n_rows=n_rows)
+    return numbered.withColumn("rank", F.col("rank").cast("int"))
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -56,7 +62,7 @@ def with_running_total(
     `n_rows` bounds the size of the input. Beyond what one task should sort, the rows are cut into
     ranges; each range is summed on its own and then shifted by the totals of those before it.
     """
-    n_ranges = max(1, math.ceil(n_rows / ROWS_PER_TASK))
+    n_ranges = task_count(rows.sparkSession, n_rows / ROWS_PER_TASK)
     ranged = rows.repartitionByRange(n_ranges, *by, *order).withColumn(
         "_range", F.spark_partition_id()
     )
@@ -80,9 +86,8 @@ def repeat_rows(rows: DataFrame, name: str, first: Column, last: Column) -> Data
     starts = F.explode(F.sequence(first, last, F.lit(ROWS_PER_TASK)))
     runs = rows.where(first <= last).withColumn("_start", starts)
     # A fixed task count: the runs are tiny, and adaptive execution would merge them into one task.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.repartition(task_count(rows.sparkSession), *runs.columns)
     numbers = F.sequence("_start", F.least(F.col("_start") + (ROWS_PER_TASK - 1), last))
-    spread = runs.repartition(n_tasks, *runs.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("_start")
 
 

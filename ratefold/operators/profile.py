@@ -74,31 +74,24 @@ def dataset_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Sparsity counts rows and not distinct pairs, so repeated ratings lower it.
     """
-    per_entity = ratings.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").agg(
-        F.expr("grouping(movie_id) = 0 AS is_movie"),
-        F.expr("count(*) AS n"),
-        F.expr("min(rating) AS lowest"),
-        F.expr("max(rating) AS highest"),
+    extremes = [F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating")]
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("min(rating) AS min_rating"),
+        F.expr("max(rating) AS max_rating"),
     )
-    # Users travel through the join under their own ids, so that they don't share one null key.
-    entities = per_entity.withColumn("movie_id", F.coalesce("movie_id", "user_id"))
     per_combination = (
-        entities.join(movies, "movie_id", "left")
-        .groupBy("is_movie", F.when(F.col("is_movie"), F.col("genres")))
-        .agg(
-            F.expr("count(*) AS n_ids"),
-            F.expr("sum(n) AS n"),
-            F.expr("min(lowest) AS lowest"),
-            F.expr("max(highest) AS highest"),
-        )
+        per_movie.join(movies, "movie_id", "left")
+        .groupBy("genres")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_movies"), *extremes)
     )
-    sizes = per_combination.selectExpr(
-        "coalesce(sum(n) FILTER (WHERE is_movie), 0) AS n_rows",
-        "coalesce(sum(n_ids) FILTER (WHERE NOT is_movie), 0) AS n_users",
-        "coalesce(sum(n_ids) FILTER (WHERE is_movie), 0) AS n_movies",
-        "count_if(is_movie) AS n_genre_combinations",
-        "min(lowest) AS min_rating",
-        "max(highest) AS max_rating",
+    n_users = ratings.select("user_id").distinct().groupBy().count().scalar()
+    sizes = per_combination.agg(
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+        n_users.alias("n_users"),
+        F.expr("coalesce(sum(n_movies), 0) AS n_movies"),
+        F.expr("count(*) AS n_genre_combinations"),
+        *extremes,
     )
     return sizes.selectExpr(
         "*",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.operators.materialize import checkpoint
+from ratefold.session import task_count
 from ratefold.sources.tables import small_frame
 
 SPAN = 0.75
@@ -51,7 +52,7 @@ def local_regression(
     grid = small_frame(spark, steps, "grid_index int, x double")
     # The curve is also fitted at the points themselves: their residuals give the noise level.
     targets = grid.unionByName(points.rows, allowMissingColumns=True)
-    n_tasks = math.ceil(points.n_rows * (points.n_rows + n_grid) / WEIGHTS_PER_TASK)
+    n_tasks = task_count(spark, points.n_rows * (points.n_rows + n_grid) / WEIGHTS_PER_TASK)
     all_points = points.rows.agg(F.expr("collect_list(struct(x, y))")).scalar()
     prepared = targets.repartition(n_tasks, "x").withColumn("points", all_points)
     fits = checkpoint(_fit_locally(prepared, n_neighbours)).rows

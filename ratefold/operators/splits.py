@@ -1,185 +1,96 @@
-"""Reproducible stratified splits.
+"""Splits in which a model is only tested on users and movies that it has been fitted on."""
 
-Every row has a ticket, the MD5 of a seed and its id, and a draw takes the lowest tickets of each
-stratum. Only the ticket at which each stratum is cut has to be found; after that, membership is a
-filter on the row itself, so the ratings are never sorted or shuffled.
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-A ticket's leading digits, its *lot*, decide for all but a few rows. `with_lots` stores them, so
-that jobs with many passes hash each row once.
-"""
-
-import bisect
-import itertools
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.operators.lookup import count_keys, fits_broadcast, lookup_each
+from ratefold.operators.lookup import fits_broadcast, lookup_each
 from ratefold.operators.materialize import Measured, checkpoint, stage
-from ratefold.operators.ordering import with_running_total
-from ratefold.operators.quantiles import exact_quantiles
+from ratefold.operators.sampling import stratified_draw
 
+# A tenth of the ratings is held out for the final test, and a fifth of the rest for tuning.
 HOLDOUT_SHARE, HOLDOUT_SEED = 0.1, 1
 VALIDATION_SHARE, VALIDATION_SEED = 0.2, 2
-FOLD_SEED = 3
-ENTITIES = ("user_id", "movie_id")
-
-QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-# A label with at most this many distinct values is a scale, whose counts give the quartiles.
-MAX_SCALE_VALUES = 1_000
-# How far from its expected place a cut is first looked for, in standard deviations.
-SEARCH_WIDTH = 7
-LOT_DIGITS = 7
-
-
-class Stratum(NamedTuple):
-    """Labels above `lower` and up to `upper`; the first stratum includes `lower` too."""
-
-    number: int
-    lower: float
-    upper: float
-    n: int
-
 
-@dataclass(frozen=True)
-class Draw:
-    """A finished stratified draw, as expressions that any copy of the rows can evaluate."""
 
-    stratum: Column
-    drawn: Column
-
-
-@dataclass(frozen=True)
 class Split:
-    """A draw, and per entity column the ids that occur in drawn rows only."""
-
-    rows: DataFrame
-    drawn: Column
-    cold_ids: Mapping[str, Measured]
+    """A stratified draw. A drawn row is *cold* if one of its ids occurs in no undrawn row."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        share: float,
+        seed: int,
+        entities: Sequence[str] = ("user_id", "movie_id"),
+        label: str = "rating",
+        id_column: str = "rating_id",
+    ):
+        self._rows = rows
+        self._drawn = stratified_draw(rows, share, seed, label, id_column).drawn
+        self._flags = {entity: f"_cold_{entity}" for entity in entities}
+
+    @classmethod
+    def for_holdout(cls, ratings: DataFrame) -> "Split":
+        return cls(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+
+    @classmethod
+    def for_validation(cls, dev: DataFrame) -> "Split":
+        return cls(dev, VALIDATION_SHARE, VALIDATION_SEED)
 
-    @property
     def rest(self) -> DataFrame:
         """The rows that were not drawn."""
-        return self.rows.where(~self.drawn)
+        return self._rows.where(~self._drawn)
 
-    @property
     def testable(self) -> DataFrame:
-        """The drawn rows whose entities all occur in `rest`; staged if that takes a shuffle."""
-        kept = lookup_each(self.rows.where(self.drawn), self.cold_ids, "left_anti")
-        return kept if all(map(fits_broadcast, self.cold_ids.values())) else stage(kept).rows
+        """The drawn rows that are not cold; staged if finding them takes a shuffle."""
+        kept = lookup_each(self._rows.where(self._drawn), self._cold_ids, "left_anti")
+        return kept if all(map(fits_broadcast, self._cold_ids.values())) else stage(kept).rows
 
     def rest_and_cold(self) -> DataFrame:
         """Everything but `testable`. The cold rows are staged, so that reading it needs no join."""
-        cold = self._drawn_with("_cold", F.lit(True)).where("_cold").drop("_cold")
-        return self.rest.unionByName(stage(cold.hint("rebalance")).rows)
+        cold = self._sample().where("_is_cold").drop("_is_cold")
+        return self.rest().unionByName(stage(cold.hint("rebalance")).rows)
 
     def labelled(self, rest: str, testable: str, cold: str) -> DataFrame:
         """All rows, with one of the three names as `split`. Only drawn rows enter a join."""
-        drawn = self._drawn_with("split", F.lit(cold)).fillna(testable, "split")
-        return self.rest.withColumn("split", F.lit(rest)).unionByName(drawn)
-
-    def _drawn_with(self, name: str, if_cold: Column) -> DataFrame:
-        flags = [_cold_flag(entity) for entity in self.cold_ids]
-        flagged = lookup_each(self.rows.where(self.drawn), self.cold_ids)
-        return flagged.withColumn(name, F.when(F.coalesce(*flags), if_cold)).drop(*flags)
-
-
-def with_lots(rows: DataFrame, *seeds: int, id_column: str = "rating_id") -> DataFrame:
-    """Stage the rows with their lots for these seeds. Draws give the same rows, only faster."""
-    return stage(rows.withColumns({_lot_name(s): _lot(s, id_column) for s in seeds})).rows
-
-
-def holdout_split(
-    ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED
-) -> DataFrame:
-    """Label rows 'dev' or 'holdout'. Drawn rows with an unseen user or movie go back to dev."""
-    return split_rows(ratings, share, seed).labelled("dev", "holdout", cold="dev")
-
-
-def validation_split(
-    dev: DataFrame, share: float = VALIDATION_SHARE, seed: int = VALIDATION_SEED
-) -> DataFrame:
-    """Label rows 'train' or 'validation', or 'dropped' if drawn with an unseen user or movie."""
-    return split_rows(dev, share, seed).labelled("train", "validation", cold="dropped")
-
-
-def split_rows(
-    rows: DataFrame,
-    share: float,
-    seed: int,
-    entities: Sequence[str] = ENTITIES,
-    label: str = "rating",
-    id_column: str = "rating_id",
-) -> Split:
-    """Draw a stratified sample and find the entities that only the sample has, in one pass."""
-    drawn = stratified_draw(rows, share, seed, label, id_column).drawn
-    per_id = (
-        rows.select(*entities, drawn.alias("drawn"))
-        .groupingSets([[entity] for entity in entities], *entities)
-        .agg(
-            F.bool_and("drawn").alias("cold"),
-            *((F.grouping(entity) == 0).alias(_cold_flag(entity)) for entity in entities),
+        name = F.when(F.col("_is_cold"), cold).otherwise(testable)
+        sample = self._sample().withColumn("split", name).drop("_is_cold")
+        return self.rest().withColumn("split", F.lit(rest)).unionByName(sample)
+
+    def _sample(self) -> DataFrame:
+        flags = self._flags.values()
+        flagged = lookup_each(self._rows.where(self._drawn), self._cold_ids)
+        return flagged.withColumn("_is_cold", F.coalesce(*flags, F.lit(False))).drop(*flags)
+
+    @cached_property
+    def _cold_ids(self) -> dict[str, Measured]:
+        """Per entity column, the ids that only drawn rows have. One pass finds them all."""
+        flags = self._flags
+        per_id = (
+            self._rows.select(*flags, self._drawn.alias("drawn"))
+            .groupingSets([[entity] for entity in flags], *flags)
+            .agg(
+                F.expr("bool_and(drawn) AS only_drawn"),
+                *(F.expr(f"grouping({entity}) = 0 AS {flag}") for entity, flag in flags.items()),
+            )
         )
-    )
-    cold = checkpoint(per_id.where("cold"))
-    cold_ids = {
-        entity: cold.view(cold.rows.where(_cold_flag(entity)).select(entity, _cold_flag(entity)))
-        for entity in entities
-    }
-    return Split(rows, drawn, cold_ids)
-
-
-def stratified_draw(
-    rows: DataFrame, share: float, seed: int, label: str = "rating", id_column: str = "rating_id"
-) -> Draw:
-    """Draw exactly `ceil(share * n)` rows of each quartile stratum; null labels are never drawn."""
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    strata = find_strata(rows, label)
-    stratum = stratum_number(strata, label)
-    filled = [s for s in strata if s.n > 0]
-    if not filled:
-        return Draw(stratum, F.lit(False))
-
-    lot = F.col(_lot_name(seed)) if _lot_name(seed) in rows.columns else _lot(seed, id_column)
-    entry = F.struct(ticket(seed, id_column).alias("ticket"), F.col(id_column).alias("id"))
-    entries = rows.select(stratum.alias("stratum"), lot.alias("lot"), entry.alias("entry"))
-    cuts = _find_cuts(entries, filled, share, SEARCH_WIDTH)
-    if len(cuts) < len(filled):
-        cuts = _find_cuts(entries, filled, share, math.inf)
-
-    id_type = rows.schema[id_column].dataType
-    last_entries = {
-        number: F.struct(F.lit(cut.ticket).alias("ticket"), F.lit(cut.id).cast(id_type).alias("id"))
-        for number, cut in cuts.items()
-    }
-    last_lots = [int(cut.ticket[:LOT_DIGITS], 16) for cut in cuts.values()]
-    below_cut = (lot < min(last_lots)) | (entry <= _per_stratum(stratum, last_entries))
-    return Draw(stratum, F.isnotnull(label) & (lot <= max(last_lots)) & below_cut)
-
+        cold = checkpoint(per_id.where("only_drawn"))
+        return {
+            entity: cold.view(cold.rows.where(flag).select(entity, flag))
+            for entity, flag in flags.items()
+        }
 
-def stable_draw(
-    share: float, seed: int, label: str = "rating", id_column: str = "rating_id"
-) -> Column:
-    """Draws about `share` of any group of labelled rows; other rows never change a row's flag."""
-    steps = 1 << 32
-    lot = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(steps))
-    return F.col(label).isNotNull() & (lot < round(share * steps))
 
+def holdout_split(ratings: DataFrame) -> DataFrame:
+    """Label rows 'dev' or 'holdout'. Cold rows go back to dev."""
+    return Split.for_holdout(ratings).labelled("dev", "holdout", cold="dev")
 
-def fold_number(n_folds: int, seed: int = FOLD_SEED, id_column: str = "rating_id") -> Column:
-    """A row's cross-validation fold, from 0."""
-    leading = F.conv(F.substring(ticket(seed, id_column), 1, 8), 16, 10).cast("bigint")
-    return (leading % n_folds).cast("int")
 
-
-def ticket(seed: int, id_column: str) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
+def validation_split(dev: DataFrame) -> DataFrame:
+    """Label rows 'train' or 'validation'. Cold rows are 'dropped'."""
+    return Split.for_validation(dev).labelled("train", "validation", cold="dropped")
 
 
 def with_novelty(rows: DataFrame, seen: DataFrame, flags: Mapping[str, str]) -> DataFrame:
@@ -189,91 +100,3 @@ def with_novelty(rows: DataFrame, seen: DataFrame, flags: Mapping[str, str]) ->
         for entity, flag in flags.items()
     }
     return lookup_each(rows, known).fillna(True, list(flags.values()))
-
-
-def find_strata(rows: DataFrame, label: str = "rating") -> list[Stratum]:
-    """Cut the non-null labels at their distinct exact quartiles."""
-    values = rows.select(F.col(label).cast("double").alias("value")).where("value IS NOT NULL")
-    scale = count_keys(values, "value").limit(MAX_SCALE_VALUES + 1).collect()
-    if not scale:
-        return []
-    if len(scale) <= MAX_SCALE_VALUES:
-        return _strata_of_scale(sorted(scale))
-
-    quartiles = exact_quantiles(values, "value", {f"q{i}": p for i, p in enumerate(QUARTILES)})
-    strata = _strata_between(quartiles.first())
-    sizes = dict(values.groupBy(stratum_number(strata, "value")).count().collect())
-    return [stratum._replace(n=sizes.get(stratum.number, 0)) for stratum in strata]
-
-
-def stratum_number(strata: Sequence[Stratum], label: str = "rating") -> Column:
-    """The number of the stratum that holds a row's label, null for a null label."""
-    fitting = (F.when(F.col(label) <= stratum.upper, stratum.number) for stratum in strata)
-    return F.coalesce(*fitting, F.lit(None).cast("int"))
-
-
-def _strata_of_scale(counts: Sequence[Row]) -> list[Stratum]:
-    through = list(itertools.accumulate(row.n for row in counts))
-
-    def quantile(probability: float) -> float:
-        index, fraction = divmod(probability * (through[-1] - 1), 1)
-        below = counts[bisect.bisect_right(through, index)].value
-        above = counts[bisect.bisect_right(through, index + math.ceil(fraction))].value
-        return below + (above - below) * fraction
-
-    strata = _strata_between([quantile(p) for p in QUARTILES])
-    up_to = [0, *(sum(row.n for row in counts if row.value <= s.upper) for s in strata)]
-    return [s._replace(n=up_to[s.number] - up_to[s.number - 1]) for s in strata]
-
-
-def _strata_between(quantiles: Sequence[float]) -> list[Stratum]:
-    breaks = sorted(set(quantiles))
-    bounds = list(itertools.pairwise(breaks)) or [(breaks[0], breaks[0])]
-    return [Stratum(number, lower, upper, 0) for number, (lower, upper) in enumerate(bounds, 1)]
-
-
-def _find_cuts(
-    entries: DataFrame, strata: Sequence[Stratum], share: float, width: float
-) -> dict[int, Row]:
-    """The last drawn entry of each stratum whose cut lies within the searched band.
-
-    Tickets are uniform, so the cut is all but certain to lie in a band around `share` that holds
-    a few times sqrt(n) rows. Rows below the band are just counted, and only the band is sorted.
-    """
-    margins = {s: min(1, width * (math.sqrt(share * (1 - share) / s.n) + 1 / s.n)) for s in strata}
-
-    def per_stratum(value: Callable[[Stratum], float]) -> str:
-        cases = " ".join(f"WHEN {s.number} THEN {math.ceil(value(s))}" for s in strata)
-        return f"CASE stratum {cases} END"
-
-    start = per_stratum(lambda s: (share - margins[s]) * 16**LOT_DIGITS - 1)
-    end = per_stratum(lambda s: (share + margins[s]) * 16**LOT_DIGITS)
-    quota = per_stratum(lambda s: Fraction(str(share)) * s.n)
-
-    # The rows below the band collapse into one null entry, which sorts first.
-    in_band = entries.where(f"lot <= {end}").selectExpr(
-        "stratum", f"if(lot >= {start}, entry, NULL) AS entry"
-    )
-    band = count_keys(in_band, "stratum", "entry.ticket", "entry.id")
-    band_size = sum(math.ceil(s.n * min(1, 4 * margin)) for s, margin in margins.items())
-    counted = with_running_total(
-        band, "through", F.col("n"), ["ticket", "id"], ["stratum"], n_rows=band_size
-    )
-    cuts = counted.where(f"ticket IS NOT NULL AND {quota} BETWEEN through - n + 1 AND through")
-    return {cut.stratum: cut for cut in cuts.collect()}
-
-
-def _lot(seed: int, id_column: str) -> Column:
-    return F.conv(F.substring(ticket(seed, id_column), 1, LOT_DIGITS), 16, 10).cast("int")
-
-
-def _lot_name(seed: int) -> str:
-    return f"_lot_{seed}"
-
-
-def _per_stratum(stratum: Column, values: Mapping[int, object]) -> Column:
-    return F.coalesce(*(F.when(stratum == number, values[number]) for number in sorted(values)))
-
-
-def _cold_flag(entity: str) -> str:
-    return f"_cold_{entity}"

@@ -87,12 +87,12 @@ def _running_results(leaderboard: DataFrame) -> DataFrame:
 def _quoted_statistics(tables: dict[str, DataFrame]) -> DataFrame:
     """The single figures that the text mentions, as `section`, `name`, `label` and `value`."""
 
-    def figures(section: str, row: DataFrame, label: str = "string(NULL)", **columns: str):
+    def figures(section: str, row: DataFrame, label: str = "NULL", **columns: str) -> DataFrame:
         pairs = ", ".join(f"'{name}', double({column})" for name, column in columns.items())
         return row.selectExpr(
             f"'{section}' AS section",
             f"stack({len(columns)}, {pairs}) AS (name, value)",
-            f"{label} AS label",
+            f"string({label}) AS label",
         )
 
     overview, ranking = tables["profile"], tables["genre_ranking"]

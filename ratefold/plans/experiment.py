@@ -11,11 +11,11 @@ from ratefold.models.evaluation import Errors
 from ratefold.models.examples import Examples
 from ratefold.models.fitting import ModelFamily, Variant, fit, fit_family, shared_penalty
 from ratefold.models.tuning import PENALTY_GRID, best_position
-from ratefold.operators import splits
 from ratefold.operators.distributions import histogram
 from ratefold.operators.features import movie_levels
 from ratefold.operators.materialize import Measured
-from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED, VALIDATION_SHARE
+from ratefold.operators.sampling import with_lots, without_lots
+from ratefold.operators.splits import HOLDOUT_SEED, VALIDATION_SEED, Split
 from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import small_frame
 
@@ -43,19 +43,19 @@ class Experiment:
 
     @cached_property
     def dev(self) -> Examples:
-        return Examples.of_ratings(self._dev_and_holdout[0], self.levels)
+        return self._examples(self._dev_and_holdout[0])
 
     @cached_property
     def holdout(self) -> Examples:
-        return Examples.of_ratings(self._dev_and_holdout[1], self.levels)
+        return self._examples(self._dev_and_holdout[1])
 
     @cached_property
     def train(self) -> Examples:
-        return Examples.of_ratings(self._validation_split.rest, self.levels)
+        return self._examples(self._validation_split.rest())
 
     @cached_property
     def validation(self) -> Examples:
-        return Examples.of_ratings(self._validation_split.testable, self.levels)
+        return self._examples(self._validation_split.testable())
 
     @cached_property
     def grid(self) -> ModelFamily:
@@ -114,19 +114,21 @@ class Experiment:
         }
         return {"penalty_curve": curve, **outputs.write_all(builders)}
 
+    def _examples(self, ratings: DataFrame) -> Examples:
+        return Examples.of_ratings(without_lots(ratings), self.levels)
+
     @cached_property
     def _dev_and_holdout(self) -> tuple[DataFrame, DataFrame]:
         ratings = self._ratings
         if "split" in ratings.columns:
-            dev = splits.with_lots(ratings.where("split = 'dev'"), VALIDATION_SEED)
-            return dev, ratings.where("split = 'holdout'")
-        ratings = splits.with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED)
-        split = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
-        return split.rest_and_cold(), split.testable
+            dev = with_lots(ratings.where("split = 'dev'").drop("split"), VALIDATION_SEED)
+            return dev, ratings.where("split = 'holdout'").drop("split")
+        split = Split.for_holdout(with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED))
+        return split.rest_and_cold(), split.testable()
 
     @cached_property
-    def _validation_split(self) -> splits.Split:
-        return splits.split_rows(self._dev_and_holdout[0], VALIDATION_SHARE, VALIDATION_SEED)
+    def _validation_split(self) -> Split:
+        return Split.for_validation(self._dev_and_holdout[0])
 
     @cached_property
     def _validation_errors(self) -> Errors:

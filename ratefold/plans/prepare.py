@@ -7,7 +7,8 @@ from ratefold.operators import splits
 from ratefold.operators.features import with_release_year, with_time_features
 from ratefold.operators.lookup import count_keys, lookup
 from ratefold.operators.materialize import checkpoint, measure
-from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED
+from ratefold.operators.sampling import with_lots
+from ratefold.operators.splits import HOLDOUT_SEED, VALIDATION_SEED, Split
 from ratefold.plans.outputs import Outputs
 from ratefold.sources import delimited
 from ratefold.sources.delimited import MOVIE_LAYOUT, RATING_LAYOUT
@@ -23,7 +24,7 @@ def prepare_dev_and_holdout(
 
     def split_ratings() -> DataFrame:
         parsed = delimited.read_ratings(spark, ratings_path)
-        ratings = splits.with_lots(parsed, HOLDOUT_SEED)
+        ratings = with_lots(parsed, HOLDOUT_SEED)
         labelled, per_movie = splits.holdout_split(ratings), count_keys(ratings, "movie_id")
         enriched = lookup(labelled, measure(movies), "movie_id", key_counts=per_movie)
         return enriched.select(*parsed.columns, "title", "genres", "split")
@@ -33,9 +34,9 @@ def prepare_dev_and_holdout(
 
 def store_splits(ratings: DataFrame, movies: DataFrame, outputs: Outputs) -> DataFrame:
     """Write all ratings with their features as `splits`: train, validation, dropped and holdout."""
-    ready = splits.with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED)
-    first = splits.split_rows(ready, HOLDOUT_SHARE, HOLDOUT_SEED)
-    holdout = first.testable.withColumn("split", F.lit("holdout"))
+    ready = with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED)
+    first = Split.for_holdout(ready)
+    holdout = first.testable().withColumn("split", F.lit("holdout"))
     labelled = splits.validation_split(first.rest_and_cold()).unionByName(holdout)
     wide = with_time_features(
         labelled.select(*ratings.columns, "split"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratefold.operators import sketches, splits
+from ratefold.operators import sampling, sketches, splits
 from ratefold.sources.tables import Tables
 
 DOMINANT_SHARE = 1 / 500
@@ -32,5 +32,5 @@ def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded sample of about a tenth at every rating value, stable as the log grows."""
-    drawn = splits.stable_draw(splits.HOLDOUT_SHARE, splits.HOLDOUT_SEED)
+    drawn = sampling.stable_draw(splits.HOLDOUT_SHARE, splits.HOLDOUT_SEED)
     return Tables(spark, data_dir).ratings.select("rating_id", drawn.alias("drawn"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, split_rows, with_lots
+from ratefold.operators.sampling import with_lots
+from ratefold.operators.splits import HOLDOUT_SEED, Split
 from ratefold.plans import analysis, prepare
 from ratefold.plans.explore import explore
 from ratefold.plans.outputs import Outputs
@@ -20,8 +21,7 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all exploration tables of the dev set; returns its counts and means by section."""
     tables = Tables(spark, data_dir)
-    ratings = with_lots(tables.ratings, HOLDOUT_SEED)
-    dev = split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).rest_and_cold()
+    dev = Split.for_holdout(with_lots(tables.ratings, HOLDOUT_SEED)).rest_and_cold()
     return explore(dev, tables.movies, Outputs.temporary(spark))["statistics"]
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratefold.operators import splits
-from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED
+from ratefold.operators import sampling, splits
+from ratefold.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, VALIDATION_SEED, Split
 from ratefold.plans import prepare
 from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import Tables, small_frame
@@ -11,21 +11,21 @@ from ratefold.sources.tables import Tables, small_frame
 
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile strata that the splits draw from."""
-    strata = splits.find_strata(Tables(spark, data_dir).ratings)
+    strata = sampling.find_strata(Tables(spark, data_dir).ratings)
     return small_frame(spark, strata, "stratum int, lower double, upper double, n bigint")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating's stratum, and whether an exact seeded tenth of that stratum includes it."""
     ratings = Tables(spark, data_dir).ratings
-    draw = splits.stratified_draw(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+    draw = sampling.stratified_draw(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
     return ratings.select("rating_id", draw.stratum.alias("stratum"), draw.drawn.alias("drawn"))
 
 
 def undrawn_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings except the sample of `stratified_split`."""
     ratings = Tables(spark, data_dir).ratings
-    return ratings.where(~splits.stratified_draw(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).drawn)
+    return ratings.where(~sampling.stratified_draw(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).drawn)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def dev_with_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dev set, marking the drawn rows that went back because their user or movie was new."""
     ratings = _ready_to_draw(Tables(spark, data_dir), HOLDOUT_SEED)
-    split = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+    split = Split.for_holdout(ratings)
     dev = split.labelled("undrawn", "holdout", cold="returned").where("split != 'holdout'")
     return dev.selectExpr("rating_id", "split = 'returned' AS returned")
 
@@ -45,7 +45,7 @@ def dev_with_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev cut into 'train' and 'validation', without drawn rows whose user or movie is unseen."""
     ratings = _ready_to_draw(Tables(spark, data_dir), HOLDOUT_SEED, VALIDATION_SEED)
-    dev = splits.split_rows(ratings, HOLDOUT_SHARE, HOLDOUT_SEED).rest_and_cold()
+    dev = Split.for_holdout(ratings).rest_and_cold()
     return splits.validation_split(dev).where("split != 'dropped'").select("rating_id", "split")
 
 
@@ -68,7 +68,7 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ready_to_draw(tables: Tables, *seeds: int) -> DataFrame:
-    return splits.with_lots(tables.ratings.drop("ts"), *seeds)
+    return sampling.with_lots(tables.ratings.drop("ts"), *seeds)
 
 
 def _events_with_novelty(tables: Tables) -> DataFrame:

@@ -1,5 +1,7 @@
-"""Session set-up, and running independent Spark jobs side by side."""
+"""Session set-up, and how work is spread over the session's cluster."""
 
+import math
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -20,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# A session started from plain Python would otherwise do all its work in a 1 GiB heap.
+LOCAL_MEMORY = {"spark.driver.memory": "8g"}
+
 MAX_CONCURRENT_JOBS = 6
 
 
@@ -30,7 +35,15 @@ def build_session(
     builder = SparkSession.builder.appName("ratefold")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    was_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    defaults = RECOMMENDED_SETTINGS if was_submitted else RECOMMENDED_SETTINGS | LOCAL_MEMORY
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession, wanted: float = math.inf) -> int:
+    """The wanted number of tasks, but at least one and no more than the session can use well."""
+    usable = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, math.ceil(min(wanted, max(usable, spark.sparkContext.defaultParallelism))))
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

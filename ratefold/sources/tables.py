@@ -44,10 +44,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a file stream. The glob form lets the source accept a single file too."""
+    def stream(self, name: str, **options: str | int) -> DataFrame:
+        """The table as a file stream, with source `options` such as `maxBytesPerTrigger`."""
+        # Written as a glob, the path may name a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return self.spark.readStream.options(**options).schema(SCHEMAS[name]).parquet(pattern)
 
     def unpack_lines(self, name: str) -> str:
         """Restore a table of archived lines to the text files it holds; returns their folder."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.dates import utc_date
-from ratefold.models.additive import MOVIE, USER, AdditiveModel, double_sql
+from ratefold.functions.statistics import double_sql
+from ratefold.models.additive import MOVIE, USER, AdditiveModel
 from ratefold.models.examples import Examples
 from ratefold.operators.materialize import Measured, cached
 from ratefold.operators.matrix import rows_with_keys

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from ratefold import build_session
 from ratefold.models import factorization, recommend
-from ratefold.operators import lookup, ordering, similarity, splits, vector_search
+from ratefold.operators import lookup, ordering, sampling, similarity, vector_search
 from ratefold.sources import delimited
 from ratefold.sources.tables import Tables
 from tests import made_up
@@ -56,11 +56,11 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     limits = [
         (lookup, "ROWS_PER_SLICE", 50),
         (ordering, "ROWS_PER_TASK", 40),
-        (splits, "MAX_SCALE_VALUES", 3),
+        (sampling, "MAX_SCALE_VALUES", 3),
         (delimited, "CROWD_SIZE", 5),
         (recommend, "HEAD_SIZE", 12),
-        (similarity, "RATERS_PER_TASK", 110),
-        (similarity, "ENTRIES_PER_TASK", 500),
+        (similarity, "RATERS_PER_SHARD", 110),
+        (similarity, "ENTRIES_PER_SHARD", 500),
         (vector_search, "SHELF_SIZE", 8),
         (factorization, "CELLS_PER_SLOT", 60),
     ]

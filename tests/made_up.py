@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -47,6 +48,36 @@ GENRE_STRINGS = [
     "Sci.Fi|SciXFi|Ünïcode",
     "A very long name that two genres share|A very long name that two genres share, almost",
 ]
+ODD_RATINGS = [
+    *[""] * 30,
+    *["1::1::4::1000"] * 90,
+    *(f"1::1::{tenths / 10}::1000" for tenths in range(60)),
+    "1::1::::1000",
+    "user::movie::rating::time",
+    " 7 :: +2 ::3.5 ::-5 ",
+    "7::2::3,5::5",
+    "7::2::NaN::6",
+    "7::2::1e999::7",
+    "7::2::.5e1::8::surplus",
+    "7::2::4.::1700000000000",
+    "7:::2::4::9",
+    "7::3.7::4::10",
+    '"7"::2::4::11',
+    "7\t::2::4d::12",
+    "99999999999999999999::2::4::13",
+    "7,2,4,14",
+    "7::2",
+]
+ODD_MOVIES = [
+    "",
+    "70",
+    "m71::Bad Id (2000)::Drama",
+    " +72 ::Padded Id (2000)::Drama",
+    "73::Part :: Two (2001)::Drama",
+    "2::Another Name (1977)::Comedy",
+    "002::Zeros First (1978)::Horror",
+    *["74::Twice (2002)::"] * 2,
+]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -104,36 +135,21 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
 
 
-ODD_RATINGS = [
-    *[""] * 30,
-    *["1::1::4::1000"] * 90,
-    *(f"1::1::{tenths / 10}::1000" for tenths in range(60)),
-    "1::1::::1000",
-    "user::movie::rating::time",
-    " 7 :: +2 ::3.5 ::-5 ",
-    "7::2::3,5::5",
-    "7::2::NaN::6",
-    "7::2::1e999::7",
-    "7::2::.5e1::8::surplus",
-    "7::2::4.::1700000000000",
-    "7:::2::4::9",
-    "7::3.7::4::10",
-    '"7"::2::4::11',
-    "7\t::2::4d::12",
-    "99999999999999999999::2::4::13",
-    "7,2,4,14",
-    "7::2",
-]
-ODD_MOVIES = [
-    "",
-    "70",
-    "m71::Bad Id (2000)::Drama",
-    " +72 ::Padded Id (2000)::Drama",
-    "73::Part :: Two (2001)::Drama",
-    "2::Another Name (1977)::Comedy",
-    "002::Zeros First (1978)::Horror",
-    *["74::Twice (2002)::"] * 2,
-]
+def tables_with_tastes() -> dict[str, list[tuple]]:
+    """Ratings that follow two hidden taste axes, among nulls, repeats and uncatalogued movies."""
+    rng = np.random.default_rng(11)
+    movies = awkward_tables()["movies"]
+    movie_ids = [None, 700, *(movie[0] for movie in movies)]
+    user_ids = [None, *range(2**40, 2**40 + 150)]
+    users, items = (rng.normal(0, 0.6, (len(ids), 3)) for ids in (user_ids, movie_ids))
+    scores = 3.2 + users[:, :2] @ items[:, :2].T + (users[:, 2:] + items[:, 2]) / 2
+    ratings = []
+    for rating_id in range(6000):
+        user, movie = rng.integers(len(user_ids)), rng.integers(len(movie_ids))
+        stars = round(2 * rng.normal(scores[user, movie], 0.4)) / 2 if rating_id % 99 else None
+        ts = int(rng.integers(1.2e9, 1.4e9)) if rating_id % 97 else None
+        ratings.append((rating_id, user_ids[user], movie_ids[movie], stars, ts))
+    return {"ratings": ratings, "movies": movies}
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratefold.operators import sketches, splits
+from ratefold.operators import sampling, sketches
 from ratefold.queries import estimates
 from ratefold.queries.shared_sql import FACTS, statement
 from ratefold.sources.tables import small_frame
@@ -73,7 +73,7 @@ def test_genre_audiences_are_close_to_exact_counts(spark, awkward_dir):
 
 
 def test_a_stable_draw_takes_about_a_tenth_of_every_group(long_log):
-    flags = {f"seed_{seed}": splits.stable_draw(0.1, seed) for seed in (1, 2)}
+    flags = {f"seed_{seed}": sampling.stable_draw(0.1, seed) for seed in (1, 2)}
     rows = long_log.withColumns(flags).toPandas()
     assert not rows[rows.rating.isna()].seed_1.any()
     assert (rows.seed_1 & rows.seed_2).mean() < 0.02
@@ -85,7 +85,7 @@ def test_a_stable_draw_takes_about_a_tenth_of_every_group(long_log):
 def test_a_stable_draw_ignores_the_other_rows(spark, awkward):
     whole = estimates.approx_stratified_split(spark, awkward.folder).where("rating_id < 2000")
     part = awkward.ratings.where("rating_id < 2000").repartition(3)
-    assert tuples(part.select("rating_id", splits.stable_draw(0.1, seed=1))) == tuples(whole)
+    assert tuples(part.select("rating_id", sampling.stable_draw(0.1, seed=1))) == tuples(whole)
 
 
 def test_estimates_of_an_empty_log(spark, empty_dir):

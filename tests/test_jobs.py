@@ -5,7 +5,7 @@ import pytest
 from ratefold import cli
 from ratefold.plans import analysis
 from ratefold.plans.outputs import Outputs
-from ratefold.queries import jobs_sql
+from ratefold.queries import jobs, jobs_sql, profiling_sql
 from ratefold.sources.files import Folder
 from ratefold.sources.stored import StoredTable
 from tests import made_up
@@ -48,6 +48,10 @@ def test_quoted_figures_describe_dev_and_the_final_test(report, awkward_dir):
     assert last_two == pytest.approx(results["rmse"].to_pylist()[-2:])
 
 
+def test_archived_lines_give_the_same_report(spark, awkward_dir, report):
+    assert_same_rows(jobs.report_tables(spark, awkward_dir), report.table("report_index").read())
+
+
 def test_running_results_grow_by_one_row(report):
     sizes = report.table("running_results").read().groupBy("after_iteration").count()
     assert tuples(sizes) == [(iteration, iteration + 1) for iteration in range(8)]
@@ -85,6 +89,12 @@ def test_changed_inputs_are_not_answered_from_old_outputs(spark, tmp_path):
     assert write(3) == 3
 
 
+def test_a_query_from_the_command_line_is_stored(spark, awkward_dir, tmp_path):
+    cli.main(["query", "profiling.user_stats", "--tables", awkward_dir, "--output", str(tmp_path)])
+    expected = made_up.run_sql(awkward_dir, profiling_sql.USER_STATS)
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected)
+
+
 def test_splitting_twice_from_the_command_line_adds_nothing(spark, exports, tmp_path, capsys):
     ratings, movies = exports
     for _ in range(2):

@@ -2,8 +2,8 @@ import hashlib
 
 import pytest
 
-from ratefold.operators import splits
-from ratefold.operators.splits import Stratum
+from ratefold.operators import sampling, splits
+from ratefold.operators.sampling import Stratum
 from ratefold.sources.tables import small_frame
 from tests.compare import plan_of, tuples
 
@@ -22,21 +22,21 @@ def labelled(spark, ratings):
     ],
 )
 def test_strata_lie_between_the_distinct_quartiles(spark, any_size, ratings, expected):
-    assert splits.find_strata(labelled(spark, ratings)) == [Stratum(*row) for row in expected]
+    assert sampling.find_strata(labelled(spark, ratings)) == [Stratum(*row) for row in expected]
 
 
-@pytest.mark.parametrize("width", [splits.SEARCH_WIDTH, 0], ids=["in_band", "band_missed"])
+@pytest.mark.parametrize("width", [sampling.SEARCH_WIDTH, 0], ids=["in_band", "band_missed"])
 @pytest.mark.parametrize("share, n_drawn", [(0.07, 70), (0.0001, 1), (1, 1000)])
 def test_a_draw_takes_exactly_the_lowest_tickets(spark, monkeypatch, width, share, n_drawn):
-    monkeypatch.setattr(splits, "SEARCH_WIDTH", width)
+    monkeypatch.setattr(sampling, "SEARCH_WIDTH", width)
     rows = labelled(spark, [3.0] * 1000 + [None] * 50)
-    drawn = rows.where(splits.stratified_draw(rows, share, seed=9).drawn)
+    drawn = rows.where(sampling.stratified_draw(rows, share, seed=9).drawn)
     by_ticket = sorted(range(1000), key=lambda i: hashlib.md5(f"9:{i}".encode()).hexdigest())
     assert {row.rating_id for row in drawn.collect()} == set(by_ticket[:n_drawn])
 
 
 def test_applying_a_draw_moves_no_rows(awkward):
-    drawn = splits.stratified_draw(awkward.ratings, 0.1, seed=1).drawn
+    drawn = sampling.stratified_draw(awkward.ratings, 0.1, seed=1).drawn
     assert not any("Exchange" in line for line in plan_of(awkward.ratings.where(drawn)))
 
 
@@ -47,11 +47,11 @@ def test_the_holdout_has_no_new_ids_whatever_the_partitioning(awkward):
         held_out = {row[entity] for row in rows if row[-1] == "holdout"}
         assert held_out and held_out <= {row[entity] for row in rows if row[-1] == "dev"}
 
-    rearranged = splits.with_lots(awkward.ratings.repartition(7), splits.HOLDOUT_SEED)
+    rearranged = sampling.with_lots(awkward.ratings.repartition(7), splits.HOLDOUT_SEED)
     again = splits.holdout_split(rearranged).select(*awkward.ratings.columns, "split")
     assert tuples(again) == rows
 
 
 def test_an_impossible_share_is_refused(awkward):
     with pytest.raises(ValueError, match="share"):
-        splits.stratified_draw(awkward.ratings, 10, seed=1)
+        sampling.stratified_draw(awkward.ratings, 10, seed=1)

@@ -72,6 +72,15 @@ def test_movie_stats_count_every_event_once(check):
     check("rating_feed", ratings.follow_movie_stats, upkeep_sql.FEED_MOVIE_STATS)
 
 
+def test_copies_are_thinned_before_they_reach_state_on_disk(awkward, tmp_path):
+    follower = ratings.follow_movie_stats(awkward.stream("rating_feed"), str(tmp_path))
+    follower.result()
+    (progress,) = follower.query.recentProgress
+    (state,) = (s for s in progress.stateOperators if s.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert state.customMetrics["rocksdbPutCount"] > 0
+
+
 def test_late_events_revise_their_own_month(check):
     check("rating_feed", ratings.follow_monthly_ratings, upkeep_sql.FEED_BY_MONTH)
 
