@@ -35,5 +35,6 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation, null where either side is constant."""
-    varies = (F.max(x) - F.min(x) > 1e-12) & (F.max(y) - F.min(y) > 1e-12)
+    noise = 10.0**-COMPARED_DECIMALS
+    varies = (F.max(x) - F.min(x) > noise) & (F.max(y) - F.min(y) > noise)
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

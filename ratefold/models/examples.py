@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from ratefold.functions.dates import calendar_parts, movie_age
 from ratefold.operators.features import rated, with_movie_levels
-from ratefold.operators.lookup import count_keys, lookup, lookup_unskewed
-from ratefold.operators.materialize import Measured, stage
+from ratefold.operators.lookup import (
+    count_keys,
+    fits_broadcast,
+    lookup,
+    lookup_each,
+    lookup_unskewed,
+)
+from ratefold.operators.materialize import Measured, checkpoint, stage
 
 # The columns from which the catalogue derives the others.
 CATALOG_KEYS = ("movie_id", "rating_year")
@@ -58,11 +64,22 @@ class Examples:
     def joined(self, tables: Mapping[str, Measured] | None = None) -> DataFrame:
         """Every row with all its factors, and with what `tables` hold for its value of each.
 
-        Hot keys are counted on the bare rows where possible, so that no join is run twice.
+        With large tables, the rows are shuffled once per id. The movie comes last, so that its
+        genre string is never moved.
         """
-        joined = wide = with_movie_levels(self.rows, self.levels) if self.levels else self.rows
-        for key, table in (tables or {}).items():
-            counts = count_keys(self.rows if key in self.rows.columns else wide, key)
+        tables = dict(tables or {})
+        if self.levels is None:
+            return lookup_each(self.rows, tables)
+        per_movie = self.levels
+        if "movie_id" in tables and not fits_broadcast(per_movie):
+            both = per_movie.rows.join(tables.pop("movie_id").rows, "movie_id", "full")
+            per_movie = checkpoint(both)
+
+        own = {key: tables.pop(key) for key in self.rows.columns if key in tables}
+        movie_counts = count_keys(self.rows, "movie_id")
+        joined = with_movie_levels(lookup_each(self.rows, own), per_movie, movie_counts)
+        for key, table in tables.items():
+            counts = None if fits_broadcast(table) else self._count_derived(key)
             joined = lookup(joined, table, key, key_counts=counts)
         return joined
 
@@ -72,3 +89,8 @@ class Examples:
             raise ValueError("Factors that the rows lack need the levels of a catalogue")
         joined = lookup_unskewed(totals, self.levels, "movie_id")
         return joined.withColumn("years_difference", movie_age())
+
+    def _count_derived(self, key: str) -> DataFrame:
+        """Rows per value of one of the catalogue's factors, without joining the rows themselves."""
+        totals = self.widen_totals(count_keys(self.rows, *CATALOG_KEYS))
+        return totals.groupBy(key).agg(F.expr("sum(n) AS n"))

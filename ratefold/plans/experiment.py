@@ -89,7 +89,8 @@ class Experiment:
 
     def final_result(self) -> DataFrame:
         """The hold-out error, with the settings that led to it."""
-        settings = (self.penalties[self.best], self.final_model.mu, self.grid_rmses[self.best])
+        best = self.best
+        settings = (self.penalties[best], self.grid.mus[best], self.grid_rmses[best])
         schema = "lam double, mu double, validation_rmse double, n bigint, rmse double"
         return small_frame(self.spark, [(*settings, *self._holdout_error)], schema)
 

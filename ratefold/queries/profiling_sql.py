@@ -120,7 +120,9 @@ MEAN_OF_MOVIE_MEANS = f"SELECT n_movies, mean_of_movie_means FROM ({LONG_TAIL})"
 COUNT_MEAN_CORRELATION = " UNION ALL ".join(
     f"""
 SELECT '{population}' AS population, count(*) AS n,
-       nullif(corr(log10(number_of_ratings), average_rating), 'NaN'::DOUBLE) AS correlation
+       CASE WHEN count(DISTINCT number_of_ratings) > 1
+             AND count(DISTINCT round(average_rating, 9)) > 1
+            THEN corr(log10(number_of_ratings), average_rating) END AS correlation
 FROM ({stats}) WHERE number_of_ratings > {above}"""
     for population, stats, above in [
         ("movies", MOVIE_STATS, 0),

@@ -10,7 +10,8 @@ from ratefold.models.fitting import Variant, fit, fit_family, shared_penalty
 from ratefold.operators.features import movie_levels
 from ratefold.queries import experiments, modelling
 from ratefold.sources.tables import small_frame
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, plan_of, tuples
+from tests.made_up import write_tables
 from tests.plain_model import COLUMNS, PlainModel, to_pandas
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
@@ -89,6 +90,16 @@ def test_a_family_equals_separate_fits(examples):
     assert family.effects[USER].slots == [0, 1, 1]
 
 
+def test_scoring_with_large_tables_joins_once_per_factor(examples, large):
+    plan = plan_of(fit(examples).predict(examples))
+    assert sum("SortMergeJoin" in line for line in plan) == len(FACTORS)
+
+
+def test_a_single_rating_leaves_nothing_to_train_or_test_on(spark, tmp_path):
+    folder = write_tables(tmp_path, {"ratings": [(1, 1, 1, 4.0, 0)]})
+    assert tuples(experiments.final_holdout_rmse(spark, folder)) == [(0, None, None, 0, None)]
+
+
 def test_a_negative_penalty_is_refused(examples):
     with pytest.raises(ValueError, match="penalties"):
         fit_family(examples, [Variant(shared_penalty(-1))])
