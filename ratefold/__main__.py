@@ -1,3 +1,6 @@
+"""Makes `python -m ratefold` the command line."""
+
 from ratefold.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

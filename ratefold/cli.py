@@ -43,6 +43,7 @@ def query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the start of its result."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
     job(build_session(), **options).show(n=SHOWN_ROWS, truncate=False)

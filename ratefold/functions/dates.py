@@ -7,6 +7,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC date of a time in seconds since 1970."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
 
 

@@ -32,6 +32,7 @@ class Errors(NamedTuple):
 
 
 def rmse_sql(prediction: str) -> str:
+    """SQL for the aggregate error of a prediction of `rating`."""
     return f"sqrt(avg(pow(rating - {prediction}, 2)))"
 
 

@@ -84,6 +84,7 @@ class ModelFamily:
 
 
 def shared_penalty(penalty: float, factors: Iterable[Factor] = FACTORS) -> dict[Factor, float]:
+    """The penalties of a `Variant` that treats all its factors alike."""
     return dict.fromkeys(factors, float(penalty))
 
 

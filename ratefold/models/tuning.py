@@ -18,6 +18,9 @@ N_FOLDS, FOLD_SEED = 5, 3
 # Errors this close are a tie, which the smaller penalty wins.
 TIE = 1e-12
 
+# One penalty for each factor.
+Point = tuple[float, ...]
+
 
 def best_position(rmses: Sequence[float | None]) -> int:
     """The first position that ties with the lowest error, or 0 if nothing was scored."""
@@ -67,7 +70,6 @@ def search_per_factor(
     changes as one family, then tries the best value of every factor at once; if that jump turns
     out worse than a point already seen, the search goes on from that point instead.
     """
-    Point = tuple[float, ...]
     errors: dict[Point, float | None] = {}
 
     def score(points: Sequence[Point]) -> None:
@@ -82,7 +84,9 @@ def search_per_factor(
     shared = [(penalty,) * len(factors) for penalty in grid]
     score(shared)
     centre = shared[best_position([errors[point] for point in shared])]
-    while errors.get(shared[0]) is not None:
+    if errors[centre] is None:
+        return dict(zip(factors, centre)), None
+    while True:
         to_beat = min(errors.values())
         lines = [along(centre, axis) for axis in range(len(factors))]
         score([point for line in lines for point in line])
@@ -90,7 +94,6 @@ def search_per_factor(
         if errors[centre] > to_beat + TIE:
             centre = min(errors, key=errors.get)
         elif all(errors[centre] - errors[winner] < min_gain for winner in winners):
-            break
+            return dict(zip(factors, centre)), errors[centre]
         else:
             centre = tuple(winner[axis] for axis, winner in enumerate(winners))
-    return dict(zip(factors, centre)), errors[centre]

@@ -33,6 +33,7 @@ def enrich_few(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def with_release_year(movies: DataFrame) -> DataFrame:
+    """Add the `release_year` that the title ends in."""
     return movies.withColumn("release_year", release_year())
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ratefold.operators.materialize import Measured, checkpoint
 
 BROADCAST_SETTING = "spark.ratefold.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # A key on more rows than this is hot, and is cut into slices of about this many rows.
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 100_000
-# Bounds the broadcast list of hot keys. A key outside it has at most this fraction of the rows.
+# Bounds the broadcast list of hot keys. A key outside it holds at most one row in this many.
 MAX_HOT_KEYS = 100_000
 
 
@@ -81,6 +81,7 @@ def join_null_safe(
 
 
 def count_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key with its number of rows, `n`."""
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratefold.operators.lookup import lookup
@@ -91,6 +91,6 @@ def repeat_rows(rows: DataFrame, name: str, first: Column, last: Column) -> Data
     return spread.withColumn(name, F.explode(numbers)).drop("_start")
 
 
-def _so_far(by: Sequence[str], order: SortKeys):
+def _so_far(by: Sequence[str], order: SortKeys) -> WindowSpec:
     window = Window.partitionBy(*by).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

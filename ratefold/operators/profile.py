@@ -26,6 +26,7 @@ def totals_by(ratings: DataFrame, *keys: str) -> DataFrame:
 
 
 def regroup(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add totals up by coarser keys."""
     return totals.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
 
 
@@ -52,6 +53,7 @@ def by_age(movie_year_totals: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def with_valid_age(rows: DataFrame) -> DataFrame:
+    """The rows whose movie is known to have been out when it was rated."""
     return rows.where("years_difference >= 0")
 
 

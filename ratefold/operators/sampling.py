@@ -95,6 +95,7 @@ def with_lots(rows: DataFrame, *seeds: int, id_column: str = "rating_id") -> Dat
 
 
 def without_lots(rows: DataFrame) -> DataFrame:
+    """Drop the columns that `with_lots` added."""
     return rows.drop(*(name for name in rows.columns if name.startswith(LOT_PREFIX)))
 
 

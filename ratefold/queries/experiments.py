@@ -20,6 +20,7 @@ from ratefold.sources.tables import Tables, small_frame
 
 
 def experiment_on(spark: SparkSession, data_dir: str) -> Experiment:
+    """A fresh experiment on the folder's ratings and movies."""
     tables = Tables(spark, data_dir)
     return Experiment(tables.ratings, tables.movies)
 

@@ -20,6 +20,7 @@ COMING_YEARS = (2024, 2025, 2026)
 
 
 def production_fit(spark: SparkSession, data_dir: str) -> ProductionFit:
+    """A fresh fit on all of the folder's ratings."""
     tables = Tables(spark, data_dir)
     return ProductionFit(tables.ratings, tables.movies)
 

@@ -13,6 +13,7 @@ from ratefold.queries.shared_sql import (
 
 
 def scored_requests(requests: str) -> str:
+    """`answers`: the requests with their effects and `pred`."""
     rows = f"""
 SELECT q.*, 0 AS variant, genres, release_year,
        as_of_year::BIGINT - release_year AS years_difference

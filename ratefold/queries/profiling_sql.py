@@ -61,6 +61,7 @@ FROM fits, noise WHERE grid_index IS NOT NULL""",
 
 
 def genre_means(rows: str) -> str:
+    """`genre_means`: count and mean of `rows` per genre, under both matching rules."""
     return f"""
 genre_means AS (
     SELECT genre, count(*) AS n_rating, avg(rating) AS mean_rating,

@@ -19,6 +19,7 @@ def statement(*parts: str) -> str:
 
 
 def with_features(name: str, source: str) -> str:
+    """`source` with its movie and its time features."""
     return f"""
 {name} AS MATERIALIZED (
     SELECT r.*, c.title, c.genres, c.release_year,
@@ -91,6 +92,7 @@ def score(name: str, model: str, rows: str, factors: dict[str, str] = FACTOR_COL
 
 
 def effects(model: str) -> str:
+    """A SELECT of all of a fitted model's effects, with levels as text."""
     return " UNION ALL ".join(
         f"SELECT '{factor}' AS factor, level::VARCHAR AS level, n, effect FROM {model}_{factor}"
         for factor in FACTOR_COLUMNS
