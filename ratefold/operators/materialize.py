@@ -4,18 +4,21 @@ The size is counted in the same pass that writes the rows. Later steps use it to
 a broadcast and a shuffle, or between one task and many, instead of trusting an estimate.
 """
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from ratefold.sources.scratch import ensure_checkpoint_folder, scratch_path
+from ratefold.sources.scratch import ScratchFolder, ensure_checkpoint_folder
 
 WORD_BYTES = 8
+OBSERVATION_WAIT_SECONDS = 30
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,12 @@ class Measured:
     n_rows: int
     n_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    folder: ScratchFolder | None = None
+
+    def release(self) -> None:
+        """Remove a staged table before the run ends. Nothing may read its rows afterwards."""
+        if self.folder:
+            self.folder.remove()
 
     def view(self, rows: DataFrame, added_words: int = 0) -> "Measured":
         """A filter or projection of these rows, each wider by at most `added_words` numbers."""
@@ -64,13 +73,27 @@ def stage(rows: DataFrame, **metrics: Column) -> Measured:
     and inside loops, where checkpoints would compound the optimizer's size estimates.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "staged")
+    folder = ScratchFolder(spark)
 
     def write_and_reopen(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        observed.write.parquet(folder.path)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    return replace(_observed(rows, metrics, write_and_reopen), folder=folder)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when it ends, not at some later garbage collection.
 
-    return _observed(rows, metrics, write_and_reopen)
+    A long chain of staged steps then needs the disk of its largest step, not that of all of them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _observed(
@@ -78,7 +101,20 @@ def _observed(
 ) -> Measured:
     observation = Observation()
     kept = keep(rows.observe(observation, *_aggregates(rows, metrics)))
-    return _measured(kept, dict(observation.get))
+    if _arrives(observation):
+        return _measured(kept, dict(observation.get))
+    return measure(kept, **metrics)
+
+
+def _arrives(observation: Observation) -> bool:
+    """Wait for observed values. They travel as a listener event, which a full queue drops."""
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    result = observation._jo.future()
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
 
 
 def _measured(rows: DataFrame, values: dict[str, Any]) -> Measured:

@@ -16,6 +16,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder in this run's scratch folder, which its maker may remove early."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = scratch_path(spark, "staged")
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        own = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint` usable in a session that was started without a folder."""
     if spark.sparkContext.getCheckpointDir() is None:
