@@ -13,6 +13,11 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its path with scheme and host."""
+        self._fs.mkdirs(self._path)
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names matching a glob pattern, in order."""
         matches = self._fs.globStatus(self._child(pattern)) or []
