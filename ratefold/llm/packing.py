@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.llm.rows import Columns, map_chunks
+from ratefold.llm.rows import Columns, map_chunks, share
 from ratefold.llm.tokens import TOKEN, Encoder, read_tokenizer
 
 SEQUENCES_PER_TASK_BITS = 36
@@ -46,18 +46,17 @@ def pack_documents(
     """
     if capacity < 1 or n_classes < 1:
         raise ValueError("capacity and n_classes must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encoder = share(docs.sparkSession, Encoder(read_tokenizer(tokenizer_path)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = packer = None
+        packer = None
         for batch in batches:
             if packer is None:
                 first_id = batch["task"][0].as_py() << SEQUENCES_PER_TASK_BITS
                 packer = HarmonicPacker(capacity, n_classes, max_waste, first_id)
-                encoder = Encoder(definition.value)
-            ids = encoder.encode(batch["text"])
-            for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                packer.add(doc_id, np.append(ids[row], TOKEN.type(end_id)))
+            encoded = encoder.value.encode(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                packer.add(doc_id, np.append(ids, TOKEN.type(end_id)))
             yield packer.take_closed()
         if packer is not None:
             packer.close_all()

@@ -1,23 +1,34 @@
-"""Token ids from a `tokenizers` file, encoding each distinct word of a task only once."""
+"""Token ids from a `tokenizers` file, computed by `tiktoken` wherever the two must agree."""
 
 import itertools
 import json
 import os
+import re
+import unicodedata
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from ratefold.llm.ragged import Ragged, strings
+from ratefold.llm.ragged import strings
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 48
-CLAUSE_MARKS = b",.;:!?"
-# Options by which a special token depends on the text around it.
-CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
+
+# The split pattern of byte-level BPE, and the bytes that its vocabularies spell as themselves.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# Settings of a tokenizer file that `tiktoken` has no counterpart for.
+MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+SPECIAL_TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
+
+LONG_TEXT_CHARS = 30_000
+ENDLESS_RUN = re.compile(r"(?<!\S)\S{2000}|(?<!\s)\s{2000}")
+BEYOND_LATIN = re.compile(r"[^\x00-ſ]")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,72 +37,68 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    Byte-level BPE never merges across the boundaries of its split pattern, so text can be cut
-    wherever such a boundary is certain. Other kinds of tokenizer are given whole texts.
+    For plain byte-level BPE, `tiktoken` gives the same ids six times faster. `tokenizers` itself
+    takes every other kind of tokenizer, texts with letters so new that the two libraries might
+    split them differently, and texts with endless runs, on which `tiktoken` stalls.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_words = _encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, column: pa.Array) -> Ragged:
+        self._definition = definition
+        self._vocabulary = _byte_level_vocabulary(json.loads(definition))
+
+    def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Null is empty."""
-        texts = Ragged.of_bytes(column)
-        cuts = _certain_boundaries(texts) if self._cuts_words else np.unique(texts.bounds)
-        distinct, words = Ragged(texts.values, cuts).distinct()
-        ids = self._encode_each(distinct.to_binary()).take(words)
-        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
-
-    def _encode_each(self, column: pa.Array) -> Ragged:
-        words = column.to_pylist()
-        ids = list(map(self._known.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for batch in itertools.batched(new, 2048):
-            texts = strings(column.take(list(batch)))
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(batch, encodings, strict=True):
-                ids[index] = np.array(encoding.ids, TOKEN).tobytes()
-        if len(self._known) < MAX_REMEMBERED_WORDS:
-            short = (index for index in new if len(words[index]) <= MAX_REMEMBERED_BYTES)
-            self._known.update((words[index], ids[index]) for index in short)
-        return Ragged.of_bytes(pa.array(ids, pa.large_binary()), TOKEN)
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    cut_at = set(f" \n{CLAUSE_MARKS.decode()}")
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            cut_at & set(token["content"]) or any(map(token.get, CONTEXT_OPTIONS))
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _certain_boundaries(texts: Ragged) -> np.ndarray:
-    """Offsets at which the split pattern cuts, whatever stands further left or right."""
-    data = texts.values
-    graphic = (data > 0x20) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    two_byte = (data >= 0xC3) & (data <= 0xDF)
-    opens_ink, closes_ink = graphic | two_byte, graphic.copy()
-    closes_ink[1:] |= two_byte[:-1] & (data[1:] >= 0x80)
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    newline = data == ord("\n")
-    mark = np.logical_or.reduce([data == byte for byte in CLAUSE_MARKS])
-
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = closes_ink[:-1] & (newline[1:] | (data[1:] == ord(" "))) | letter[:-1] & mark[1:]
-    cuts[2:-1] |= closes_ink[:-2] & newline[1:-1] & opens_ink[2:]
-    cuts[texts.bounds] = True
-    return np.flatnonzero(cuts)
+        return [
+            self._fast.encode_to_numpy(text, allowed_special="all")
+            if self._vocabulary and _is_ordinary(text)
+            else np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
+            for text in strings(column)
+        ]
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, **self._vocabulary)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _byte_level_vocabulary(definition: dict) -> dict | None:
+    """The vocabulary in the form of `tiktoken`, or None if that would not be the same tokenizer."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
+    if (
+        definition.get("normalizer")
+        or (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or splitter.get("add_prefix_space")
+        or not splitter.get("use_regex", True)
+        or any(map(model.get, MODEL_OPTIONS))
+        or any(token.get(option) for token in added for option in SPECIAL_TOKEN_OPTIONS)
+    ):
+        return None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    special = {token["content"]: token["id"] for token in added}
+    ordinary = {token: rank for token, rank in model["vocab"].items() if token not in special}
+    if len(ordinary) != 256 + len(merged) or any(a >= b for a, b in itertools.pairwise(merged)):
+        return None
+    stand_ins = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), start=256))
+    ranks = {token.translate(stand_ins).encode("latin-1"): rank for token, rank in ordinary.items()}
+    return {"mergeable_ranks": ranks, "special_tokens": special}
+
+
+def _is_ordinary(text: str) -> bool:
+    if not text or (len(text) > LONG_TEXT_CHARS and ENDLESS_RUN.search(text)):
+        return False
+    return all(map(_has_settled_class, set(BEYOND_LATIN.findall(text))))
+
+
+def _has_settled_class(character: str) -> bool:
+    """Whether every version of Unicode since 3.2 agrees on its being a letter or a number."""
+    now, then = unicodedata.category(character), unicodedata.ucd_3_2_0.category(character)
+    return now != "Cn" and (now[0] == then[0] or {now[0], then[0]}.isdisjoint("LN"))

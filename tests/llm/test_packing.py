@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -22,16 +22,17 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer_file(name):
     definition = read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], name)))
-    whole, by_words = Tokenizer.from_str(definition), Encoder(definition)
+    plain, encoder = Tokenizer.from_str(definition), Encoder(definition)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
+    @example([f"a{chr(point)}'s 1{chr(point)}  {chr(point)}" for point in range(0x3100)])
+    @example([" " * 40_000 + "x", "ab" * 20_000, "-" * 5_000])
     def agree(texts):
-        ids = by_words.encode(pa.array(texts))
-        expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids[row].tolist() for row in range(len(texts))] == expected
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
     agree()
 
