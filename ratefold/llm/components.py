@@ -1,12 +1,17 @@
 """Connected components: within a task for its own links, and across the cluster for all."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratefold.llm.packets import per_bucket
+from ratefold.llm.rows import Columns
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import Measured, stage
 
+LINKS_PER_BUCKET = 1 << 20
+
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links with the same components: from each node to the smallest that it reaches."""
@@ -25,10 +30,11 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def connected_components(links: DataFrame) -> Measured:
     """For links between `node` and `other`: each `node` with the smallest it reaches, as `root`.
 
-    The roots themselves get no row. Large-star and small-star steps alternate (Kiveris et al.,
-    2014), which takes few rounds even for long chains and never increases the number of links.
+    The roots themselves get no row. Bounded buckets of links are first reduced to stars. Then
+    large-star and small-star steps alternate (Kiveris et al., 2014), which takes few rounds even
+    for long chains and never increases the number of links.
     """
-    edges = stage(_downward(links.select("node", "other")))
+    edges = _contracted(stage(_downward(links.select("node", "other"))))
     while True:
         both_ways = edges.rows.union(edges.rows.select("other", "node"))
         least = _least_neighbours(both_ways)
@@ -48,6 +54,18 @@ def connected_components(links: DataFrame) -> Measured:
         least.release()
 
 
+def _contracted(edges: Measured) -> Measured:
+    def reduce(_: int, bucket: pa.Table) -> Columns:
+        nodes, roots = spanning_stars(bucket["node"].to_numpy(), bucket["other"].to_numpy())
+        return {"node": nodes, "other": roots}
+
+    bucket = F.pmod(F.xxhash64("node", "other"), F.lit(1 + edges.n_rows // LINKS_PER_BUCKET))
+    stars = per_bucket(edges.rows.withColumn("bucket", bucket), reduce, "node bigint, other bigint")
+    fewer = stage(stars.distinct())
+    edges.release()
+    return fewer
+
+
 def _downward(pairs: DataFrame) -> DataFrame:
     """Distinct edges, each from its larger `node` to its smaller `other`."""
     edges = pairs.toDF("a", "b").where("a != b")

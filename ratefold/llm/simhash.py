@@ -102,11 +102,11 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     entries = _entries(fingerprints.rows, masks)
     n_entries = fingerprints.n_rows * len(_first_masks(max_distance))
     fitting = []
-    while (crowded := _crowded_shards(entries)).n_rows:
+    while (crowded := _crowded_shards(entries, max_distance)).n_rows:
         shard, counts = ["mask", "value"], crowded.rows
         fitting.append(lookup(entries, crowded, shard, "left_anti", counts))
-        plans = stage(crowded.rows.select(*shard, _finer_masks(max_distance).alias("finer")))
-        finer = stage(_entries(lookup(entries, plans, shard, "inner", counts), "finer").distinct())
+        members = lookup(entries, crowded, shard, "inner", counts)
+        finer = stage(_entries(members, "finer").distinct())
         entries, n_entries = finer.rows, n_entries + finer.n_rows
     for earlier in fitting:
         entries = entries.unionByName(earlier)
@@ -180,9 +180,11 @@ def _entries(fingerprints: DataFrame, masks: Column | str) -> DataFrame:
     return masked.withColumn("value", F.expr("fingerprint & mask"))
 
 
-def _crowded_shards(entries: DataFrame) -> Measured:
+def _crowded_shards(entries: DataFrame, max_distance: int) -> Measured:
+    """The shards that are too large, each with the `finer` masks that replace its own."""
     sizes = entries.groupBy("mask", "value").agg(F.count("*").alias("n"))
-    return stage(sizes.where(F.col("n") > MAX_SHARD_SIZE))
+    crowded = sizes.where(F.col("n") > MAX_SHARD_SIZE)
+    return stage(crowded.withColumn("finer", _finer_masks(max_distance)))
 
 
 def _link_shards(

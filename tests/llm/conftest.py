@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ratefold.llm import repeats, rows, simhash, suffix_array
+from ratefold.llm import components, repeats, rows, simhash, suffix_array
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,7 @@ def any_scale(request, monkeypatch) -> None:
             (repeats, "SHARD_BYTES", 4_000),
             (repeats, "TEXT_BYTES_PER_SEED_BUCKET", 5_000),
             (repeats, "LOT_SUFFIXES", 12),
+            (components, "LINKS_PER_BUCKET", 20),
             (simhash, "MAX_SHARD_SIZE", 40),
             (simhash, "ENTRIES_PER_BUCKET", 300),
             (simhash, "PAIRS_PER_STEP", 200),

@@ -51,7 +51,7 @@ def test_any_differing_bytes_leave_a_shard_untouched(max_distance):
         assert any(not mask & sum(0xFF << 8 * at for at in differing) for mask in masks)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component(spark, any_scale):
     nodes = random.Random(3).sample(range(-500, 500), 60)
     pairs = [*itertools.pairwise(nodes), (900, 901)]
     links = small_frame(spark, pairs, "node bigint, other bigint")
