@@ -63,7 +63,7 @@ def cached(rows: DataFrame) -> Iterator[Measured]:
 def checkpoint(rows: DataFrame, **metrics: Column) -> Measured:
     """Keep an aggregate in the shared checkpoint folder: the quickest way to cut its lineage."""
     ensure_checkpoint_folder(rows.sparkSession)
-    return _observed(rows, metrics, lambda observed: observed.checkpoint())
+    return measure_while(rows, lambda observed: observed.checkpoint(), **metrics)
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Measured:
@@ -79,7 +79,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Measured:
         observed.write.parquet(folder.path)
         return spark.read.schema(rows.schema).parquet(folder.path)
 
-    return replace(_observed(rows, metrics, write_and_reopen), folder=folder)
+    return replace(measure_while(rows, write_and_reopen, **metrics), folder=folder)
 
 
 @contextmanager
@@ -96,9 +96,10 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _observed(
-    rows: DataFrame, metrics: Mapping[str, Column], keep: Callable[[DataFrame], DataFrame]
+def measure_while(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame], **metrics: Column
 ) -> Measured:
+    """Count the rows in the same pass in which `keep` stores them; it returns the stored rows."""
     observation = Observation()
     kept = keep(rows.observe(observation, *_aggregates(rows, metrics)))
     if _arrives(observation):

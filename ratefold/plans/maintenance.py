@@ -57,4 +57,5 @@ def _merge_newer(
         table.replace(offered, **properties)
         return
     with cached(offered) as batch:
-        table.upsert(newer_rows(batch, table.read(), table.keys, recency), **properties)
+        stored = table.read_buckets_of(batch.rows)
+        table.upsert(newer_rows(batch, stored, table.keys, recency), **properties)

@@ -1,42 +1,54 @@
 """Parquet outputs that a stopped job cannot damage.
 
-Every write goes to a new sub-folder, and then a small numbered manifest names the sub-folders that
-make up the table. Readers follow the newest manifest, so they see a write completely or not at
-all. Nothing is overwritten or deleted: `unused_folders` lists what a clean-up job may remove.
-A table has one writer at a time.
+Every write goes to a new sub-folder, and then a small numbered manifest commits it. Readers follow
+the newest manifest, so they see a write completely or not at all. A manifest does not grow with the
+number of writes. Nothing is overwritten or deleted: `unused_folders` lists what a clean-up job may
+remove. A table has one writer at a time.
 """
 
 import functools
+import itertools
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratefold.operators.lookup import join_null_safe
+from ratefold.operators.materialize import measure_while
 from ratefold.operators.ordering import latest_rows
 from ratefold.sources.files import Folder
 
-# Sets of changes that a keyed table gathers before they are folded into its base.
+DEFAULT_BUCKETS = 16
+# Sets of changes that a bucket gathers before they are folded together.
 MAX_PENDING_CHANGES = 16
+# A bucket's base is rewritten only once its changes have reached this share of its bytes.
+REWRITE_SHARE = 0.25
+
+BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. Version 0 stands for a table that has not been written yet."""
+    """One version of a table. Version 0 stands for a table that has not been written yet.
+
+    A plain table consists of the `folder` of every version from `first_version` on. A table with
+    `keys` consists of `layers`: for each key bucket its folders, later rows replacing earlier ones.
+    """
 
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    folder: str = ""
+    n_written: int = 0
+    first_version: int = 1
     schema: dict | None = None
-    # If there are keys, a row in a later folder replaces the earlier one with the same key.
+    partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    layers: list[list[str]] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
-    # The number of rows in the folder that this version added.
-    n_written: int = 0
 
 
 class StoredTable:
@@ -45,98 +57,183 @@ class StoredTable:
     Keyword arguments of a write are committed with its rows and come back as `properties`.
     """
 
-    keys: Sequence[str] = ()
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._manifests = Folder(spark, f"{path}/_manifests")
+        self._newest_seen: int | None = None
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The given or the newest version."""
-        name = _manifest_name(version) if version else self._manifests.last_name("*.json")
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
+        version = version or self._newest_version()
+        if not version:
+            return Manifest()
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
 
     def exists(self) -> bool:
-        return self.manifest().version > 0
+        return self._newest_version() > 0
 
     @property
     def properties(self) -> dict[str, Any]:
         return self.manifest().properties
 
+    def data_folders(self, version: int | None = None) -> list[str]:
+        """The Parquet folders behind the given or the newest version."""
+        manifest = self.manifest(version)
+        if manifest.keys:
+            names = sorted({name for layers in manifest.layers for name in layers})
+        else:
+            versions = range(manifest.first_version, manifest.version + 1)
+            names = [self.manifest(each).folder for each in versions]
+        return [f"{self.path}/{name}" for name in names]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of the given or the newest version. Later writes don't affect them."""
         manifest = self.manifest(version)
         if manifest.version == 0:
             raise FileNotFoundError(f"No finished table at {self.path}")
+        if manifest.keys:
+            return self._read_layers(manifest, dict(enumerate(manifest.layers)))
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        paths = [f"{self.path}/{folder}" for folder in manifest.folders]
-        if not manifest.keys or len(paths) == 1:
-            return reader.parquet(*paths)
-        base, *changes = map(reader.parquet, paths)
-        return _apply_changes(base, changes, manifest.keys)
+        paths = self.data_folders(manifest.version)
+        if manifest.partition_by:
+            return functools.reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self.read(self._commit(rows, properties, partition_by, keep_earlier=False))
+        version = self._newest_version()
+        fresh = Manifest(version, first_version=version + 1, partition_by=list(partition_by))
+        return self.read(self._publish(self._write(rows, fresh, properties)))
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
-        self._commit(rows, properties)
+        self._publish(self._write(rows, self.manifest(), properties))
 
     def compact(self) -> None:
-        """Rewrite the table as a single folder, which is the quickest to read."""
-        self.replace(self.read(), **self.properties)
+        """Rewrite the table as a single folder, partitioned as before: the quickest to read."""
+        manifest = self.manifest()
+        self.replace(self.read(), manifest.partition_by, **manifest.properties)
 
     def unused_folders(self) -> list[str]:
         """What only older versions, and writes that never finished, have left behind."""
-        current = self.manifest()
+        newest = self._newest_version()
+        used = set(self.data_folders(newest))
         return [
             f"{self.path}/{name}"
             for name in Folder(self.spark, self.path).names("v[0-9]*-*")
-            if name not in current.folders and int(name[1:].split("-")[0]) <= current.version
+            if f"{self.path}/{name}" not in used and int(name[1:].split("-")[0]) <= newest
         ]
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        properties: dict[str, Any],
-        partition_by: Sequence[str] = (),
-        keep_earlier: bool = True,
-    ) -> int:
-        current = self.manifest()
-        version = current.version + 1
-        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS n"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-
-        kept = current if keep_earlier else Manifest()
-        manifest = Manifest(
-            version=version,
-            folders=[*kept.folders, folder],
+    def _newest_version(self) -> int:
+        """The manifests are listed once. From then on, only the next number is looked for."""
+        if self._newest_seen is None:
+            name = self._manifests.last_name("*.json") or "0"
+            self._newest_seen = int(name.removesuffix(".json"))
+        while self._manifests.has(_manifest_name(self._newest_seen + 1)):
+            self._newest_seen += 1
+        return self._newest_seen
+
+    def _write(self, rows: DataFrame, before: Manifest, properties: dict[str, Any]) -> Manifest:
+        """Write a folder, and return the manifest that adds it to `before`."""
+        folder = f"v{before.version + 1}-{uuid.uuid4().hex[:12]}"
+
+        def write(counted: DataFrame) -> DataFrame:
+            columns = [BUCKET] if before.keys else before.partition_by
+            counted.write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
+            return self.spark.read.schema(counted.schema).parquet(f"{self.path}/{folder}")
+
+        placed = rows
+        if before.keys:
+            placed = rows.withColumn(BUCKET, _bucket(before)).hint("rebalance", BUCKET)
+        n_written = measure_while(placed, write).n_rows
+        filled = set(Folder(self.spark, f"{self.path}/{folder}").names(f"{BUCKET}=*"))
+        return replace(
+            before,
+            version=before.version + 1,
+            folder=folder,
+            n_written=n_written,
             schema=rows.schema.jsonValue(),
-            keys=list(self.keys or current.keys),
-            properties=kept.properties | properties,
-            n_written=written.get["n"],
+            layers=[
+                [*layers, folder] if f"{BUCKET}={bucket}" in filled else layers
+                for bucket, layers in enumerate(before.layers)
+            ],
+            properties=before.properties | properties,
         )
-        self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
-        return version
+
+    def _publish(self, manifest: Manifest) -> int:
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        return manifest.version
+
+    def _read_layers(self, manifest: Manifest, layers: dict[int, list[str]]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        paths = ([self._layer(name, bucket) for name in names] for bucket, names in layers.items())
+        tiers = [
+            self.spark.read.schema(schema).parquet(*filter(None, tier))
+            for tier in itertools.zip_longest(*paths)
+        ]
+        if not tiers:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
+        return _apply_changes(tiers[0], tiers[1:], manifest.keys) if tiers[1:] else tiers[0]
+
+    def _layer(self, folder: str, bucket: int) -> str:
+        return f"{self.path}/{folder}/{BUCKET}={bucket}"
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert writes the changed rows only, not the table."""
+    """A table with one row per key, in `n_buckets` buckets by the key's hash.
+
+    An upsert writes the changed rows only, and a bucket that it doesn't touch is neither read nor
+    rewritten. The number of buckets is fixed when the table is first written or replaced.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self._n_buckets = list(keys), n_buckets
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
+    ) -> DataFrame:
+        if partition_by:
+            raise ValueError("A keyed table is partitioned by its keys")
+        fresh = Manifest(self._newest_version(), keys=self.keys, layers=[[]] * self._n_buckets)
+        return self.read(self._publish(self._write(rows, fresh, properties)))
 
     def upsert(self, changes: DataFrame, **properties: Any) -> None:
         """Update or insert rows; `changes` has at most one for each key."""
+        if not self.exists():
+            self.replace(changes, **properties)
+            return
         self.append(changes, **properties)
-        if len(self.manifest().folders) > 1 + MAX_PENDING_CHANGES:
-            self.compact()
+        layers = self.manifest().layers
+        if due := [b for b, names in enumerate(layers) if len(names) > 1 + MAX_PENDING_CHANGES]:
+            self._fold(due)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those buckets into which the keys of `rows` fall."""
+        manifest = self.manifest()
+        buckets = rows.select(_bucket(manifest)).distinct().collect()
+        return self._read_layers(manifest, {b: manifest.layers[b] for (b,) in buckets})
+
+    def _fold(self, buckets: Collection[int]) -> None:
+        """Merge each bucket's changes into one set, or into its base if they have grown large."""
+        manifest = self.manifest()
+        kept, folded = list(manifest.layers), {}
+        for bucket in buckets:
+            names = manifest.layers[bucket]
+            base, *changes = (Folder(self.spark, self._layer(n, bucket)).size() for n in names)
+            n_kept = int(sum(changes) < REWRITE_SHARE * base)
+            kept[bucket], folded[bucket] = names[:n_kept], names[n_kept:]
+        rows = self._read_layers(manifest, folded)
+        self._publish(self._write(rows, replace(manifest, layers=kept), {}))
+
+
+def _bucket(manifest: Manifest) -> Column:
+    return F.pmod(F.xxhash64(*manifest.keys), F.lit(len(manifest.layers)))
 
 
 def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -23,8 +23,8 @@ from ratefold.sources.stored import KeyedTable, StoredTable
 from ratefold.streaming.sink import CATCH_UP, Follower, Trigger, deliver
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """The events that carry a rating, each once however often it is delivered.
+def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
+    """The rating and `columns` of each event that has a rating, however often it is delivered.
 
     Spark's streaming de-duplication has no map-side step, so a storm of copies of one event would
     all be sent to one task. Copies are therefore thinned out where they are read.
@@ -34,7 +34,8 @@ def distinct_events(feed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
 
-    thinned = rated(feed).mapInArrow(without_local_copies, feed.schema)
+    needed = rated(feed).select("event_id", "rating", *columns)
+    thinned = needed.mapInArrow(without_local_copies, needed.schema)
     return thinned.dropDuplicates(["event_id"])
 
 
@@ -58,7 +59,7 @@ def ingest_lines(
 def follow_movie_stats(feed: DataFrame, path: str, trigger: Trigger = CATCH_UP) -> Follower:
     """Keep each movie's rating count and mean current."""
     table = KeyedTable(feed.sparkSession, path, ["movie_id"])
-    stats = entity_stats(totals_by(distinct_events(feed), "movie_id"), "movie_id")
+    stats = entity_stats(totals_by(distinct_events(feed, "movie_id"), "movie_id"), "movie_id")
     return deliver(stats, table, table.upsert, trigger)
 
 
@@ -68,7 +69,7 @@ def follow_monthly_ratings(feed: DataFrame, path: str, trigger: Trigger = CATCH_
     table = KeyedTable(feed.sparkSession, path, list(month))
     is_late = F.unix_micros("received_at") > (F.col("ts") + SECONDS_PER_DAY) * 1_000_000
     months = (
-        distinct_events(feed.where("ts IS NOT NULL"))
+        distinct_events(feed.where("ts IS NOT NULL"), "ts", "received_at")
         .withColumns(month)
         .groupBy(*month)
         .agg(

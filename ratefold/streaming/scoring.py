@@ -57,7 +57,8 @@ def follow_daily_errors(
         )
 
     figures = ["sqrt(squared_error_sum / n) AS rmse", "error_sum / n AS mean_error"]
-    return deliver(distinct_events(feed), table, _accumulator(table, totals, figures), trigger)
+    events = distinct_events(feed, "user_id", "movie_id", "ts", "received_at")
+    return deliver(events, table, _accumulator(table, totals, figures), trigger)
 
 
 def follow_user_effects(
@@ -87,7 +88,8 @@ def follow_user_effects(
         )
 
     figures = [f"residual_sum / ({penalty} + n_log + n_feed) AS effect"]
-    return deliver(distinct_events(feed), table, _accumulator(table, totals, figures), trigger)
+    events = distinct_events(feed, "user_id", "movie_id")
+    return deliver(events, table, _accumulator(table, totals, figures), trigger)
 
 
 def _accumulator(
@@ -99,7 +101,8 @@ def _accumulator(
         with cached(batch) as events, cached(totals_of(events.rows)) as added:
             totals = added.rows
             if table.exists():
-                stored = rows_with_keys(table.read(), added, table.keys).select(*totals.columns)
+                nearby = table.read_buckets_of(totals)
+                stored = rows_with_keys(nearby, added, table.keys).select(*totals.columns)
                 sums = (F.sum(name).alias(name) for name in totals.drop(*table.keys).columns)
                 totals = totals.union(stored).groupBy(*table.keys).agg(*sums)
             table.upsert(totals.selectExpr("*", *figures), batch_id=batch_id)

@@ -2,7 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from ratefold.operators import materialize
 from ratefold.operators.materialize import stage
 from ratefold.plans.maintenance import CatalogTable, RatingMatrixTable
 from ratefold.queries import upkeep_sql
@@ -29,7 +31,7 @@ def test_replacing_leaves_earlier_versions_readable(spark, tmp_path):
     assert tuples(first) == [(1, "old")]
     assert tuples(table.read(version=2)) == [(1, "old"), (2, None)]
     assert tuples(table.read()) == [(3, "new")]
-    assert table.unused_folders() == [f"{table.path}/{name}" for name in table.manifest(2).folders]
+    assert table.unused_folders() == table.data_folders(2) and len(table.unused_folders()) == 2
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -47,14 +49,54 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
 
 def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=1), {}
     batches = [{0: "a", None: "b", 1: "c"}, {None: "d"}, {None: None, 2: "e"}, {}, {0: "f"}]
-    for number, changes in enumerate(batches):
+    for number, changes in enumerate([*batches, {2: "g"}]):
         table.upsert(pairs(spark, changes), number=number)
         expected |= changes
         assert tuples(StoredTable(spark, table.path).read()) == tuples(pairs(spark, expected))
         assert table.properties == {"number": number}
-    assert len(table.manifest().folders) == 2
+    assert len(table.data_folders()) == 2
+
+
+def test_compaction_keeps_the_partition_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(pairs(spark, {1: "dev", 2: "holdout"}), partition_by=["value"])
+    table.append(pairs(spark, {3: "dev"}))
+    table.compact()
+    (folder,) = table.data_folders()
+    assert tuples(spark.read.parquet(f"{folder}/value=dev")) == [(1,), (3,)]
+
+
+def test_commit_records_keep_their_size_over_forty_batches(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in range(40):
+        table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id=batch_id)
+    sizes = [record.stat().st_size for record in tmp_path.glob("_manifests/*.json")]
+    assert len(sizes) == 40 and max(sizes) - min(sizes) <= 3
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(n,) for n in range(40)]
+
+
+def test_a_one_key_batch_reads_its_bucket_and_rewrites_no_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=4)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    base = table.manifest().folder
+    for value in "abc":
+        table.upsert(pairs(spark, {7: value}))
+    layers = table.manifest().layers
+    assert sorted(map(len, layers)) == [1, 1, 1, 2] and {names[0] for names in layers} == {base}
+    nearby = table.read_buckets_of(pairs(spark, {7: None}))
+    assert len({name.split("/")[-2] for name in nearby.inputFiles()}) == 1
+    assert tuples(nearby.where("key = 7")) == [(7, "c")] and table.read().count() == 20_000
+
+
+def test_rows_are_counted_again_if_their_observed_size_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "OBSERVATION_WAIT_SECONDS", 0)
+    staged = stage(spark.range(5), total=F.sum("id"))
+    assert (staged.n_rows, staged.metrics) == (5, {"total": 10})
+    staged.release()
+    assert Folder(spark, staged.folder.path).names("*") == []
 
 
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
