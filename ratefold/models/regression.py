@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,13 @@ from ratefold.operators.materialize import Measured, checkpoint
 from ratefold.operators.matrix import PAIR
 from ratefold.operators.profile import totals_by
 
-# Hashing keeps the feature vector short however many genre names the catalogue has.
-GENRE_SLOTS = 256
-# Values are clipped to these ranges, so that one mistyped year cannot dominate the fit.
-YEAR_RANGES = {"release_year": (1880, 2100), "years_difference": (-1, 150)}
+# A typical value and spread of each. The arctangent keeps all years apart and in order, and yet
+# lets no mistyped one dominate the fit.
+YEAR_SCALES = {"release_year": (1990, 60), "years_difference": (10, 60)}
+ALL_GENRES = 2**31 - 1
 NUMERIC_FEATURES = [
     *(f"{key}_{part}" for key in PAIR for part in ("log_count", "lift")),
-    *(f"{name}_{part}" for name in YEAR_RANGES for part in ("scaled", "missing")),
+    *(f"{name}_{part}" for name in YEAR_SCALES for part in ("scaled", "missing")),
 ]
 
 
@@ -43,11 +43,9 @@ class FeatureRegression:
         if mu is None:
             return cls(None, totals, None)
         stages = [
-            HashingTF(inputCol="genre_names", outputCol="genre_flags", numFeatures=GENRE_SLOTS),
+            _genre_flags(examples),
             VectorAssembler(inputCols=[*NUMERIC_FEATURES, "genre_flags"], outputCol="features"),
-            LinearRegression(
-                labelCol="rating", predictionCol="pred", solver="normal", regParam=regularization
-            ),
+            LinearRegression(labelCol="rating", predictionCol="pred", regParam=regularization),
         ]
         training = _with_features(examples, totals, mu, leave_out_own=True)
         return cls(mu, totals, Pipeline(stages=stages).fit(training))
@@ -60,6 +58,15 @@ class FeatureRegression:
         return self.pipeline.transform(features).select(*examples.rows.columns, "pred")
 
 
+def _genre_flags(examples: Examples) -> Model:
+    """One flag for every genre of the catalogue, and an unused one, so that there is always one."""
+    catalog = examples.levels.rows if examples.levels else examples.rows
+    names = catalog.select(F.explode(genre_set())).distinct()
+    names = names.union(examples.spark.range(1).select(F.lit("")))
+    flags = CountVectorizer(inputCol="genre_names", outputCol="genre_flags", vocabSize=ALL_GENRES)
+    return flags.fit(names.select(F.array("col").alias("genre_names")))
+
+
 def _with_features(
     examples: Examples, totals: Mapping[str, Measured], mu: float, leave_out_own: bool
 ) -> DataFrame:
@@ -71,9 +78,8 @@ def _with_features(
         excess = f"(coalesce({key}_total, 0) - {own_total} - {n} * {double_sql(mu)})"
         features[f"{key}_log_count"] = f"log1p({n})"
         features[f"{key}_lift"] = f"{excess} / ({n} + {double_sql(DEFAULT_PENALTY)})"
-    for name, (low, high) in YEAR_RANGES.items():
-        clipped = f"least(greatest({name}, {low}), {high})"
-        features[f"{name}_scaled"] = f"({clipped} - {low}) / {high - low}"
+    for name, (centre, spread) in YEAR_SCALES.items():
+        features[f"{name}_scaled"] = f"coalesce(atan((double({name}) - {centre}) / {spread}), 0D)"
         features[f"{name}_missing"] = f"double({name} IS NULL)"
 
     named = {key: t.view(t.rows.toDF(key, f"{key}_n", f"{key}_total")) for key, t in totals.items()}
