@@ -13,8 +13,8 @@ from ratefold.functions.statistics import comparable
 from ratefold.operators.features import genre_labels
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import checkpoint
-from ratefold.operators.ordering import with_rank
 from ratefold.operators.profile import regroup
+from ratefold.operators.ranking import with_rank_by_value
 
 # Names are matched on this many leading characters before the whole name is compared.
 MATCHED_PREFIX = 24
@@ -56,7 +56,7 @@ def genre_means(movie_totals: DataFrame, movies: DataFrame) -> DataFrame:
 def ranking(means: DataFrame) -> DataFrame:
     """The genres of `genre_means` from worst (rank 1) to best, without the no-genre marker."""
     named = checkpoint(means.where(F.col("genre") != NO_GENRE).select("genre", "mean_rating"))
-    return with_rank(named.rows, [comparable("mean_rating"), "genre"], n_rows=named.n_rows)
+    return with_rank_by_value(named, "mean_rating", "genre")
 
 
 def yearly_stats(movie_year_totals: DataFrame, movies: DataFrame) -> DataFrame:

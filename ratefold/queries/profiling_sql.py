@@ -1,7 +1,7 @@
 """The results of `profiling`, stated in DuckDB SQL."""
 
 from ratefold.queries.features_sql import GENRE_LABELS
-from ratefold.queries.shared_sql import FACTS, histogram, statement
+from ratefold.queries.shared_sql import FACTS, histogram, ranked, statement
 
 
 def _stats(key: str) -> str:
@@ -176,9 +176,8 @@ GENRE_MEANS = statement(FACTS, genre_means("rated"), "FROM genre_means")
 GENRE_RANKING = statement(
     FACTS,
     genre_means("rated"),
-    """
-SELECT genre, mean_rating, row_number() OVER (ORDER BY round(mean_rating, 9), genre)::INT AS rank
-FROM genre_means WHERE genre != '(no genres listed)'""",
+    "SELECT genre, mean_rating, rank FROM "
+    + ranked("FROM genre_means WHERE genre != '(no genres listed)'", "mean_rating", "genre"),
 )
 
 GENRE_YEAR_STATS = statement(

@@ -1,7 +1,15 @@
 """The results of `recommending`, stated in DuckDB SQL by comparing all pairs."""
 
 from ratefold.queries.modelling_sql import SHRUNKEN_MOVIE_EFFECTS
-from ratefold.queries.shared_sql import FACTOR_COLUMNS, FACTS, FINAL, PRODUCTION, score, statement
+from ratefold.queries.shared_sql import (
+    FACTOR_COLUMNS,
+    FACTS,
+    FINAL,
+    PRODUCTION,
+    ranked,
+    score,
+    statement,
+)
 from ratefold.queries.upkeep_sql import RATING_MATRIX
 
 
@@ -9,32 +17,32 @@ def _lists(model: str, users: str, seen: str) -> str:
     movies = "SELECT *, 0 AS variant, 2024 - release_year AS years_difference FROM catalog"
     factors = {factor: effect for factor, effect in FACTOR_COLUMNS.items() if factor != "user_id"}
     return f"""{score("offers", model, movies, factors)},
-lists AS (
-    SELECT u.user_id, row_number() OVER (
-               PARTITION BY u.user_id ORDER BY round(o.pred, 9) DESC, o.movie_id)::INT AS rank,
-           o.movie_id, o.pred + coalesce(e.effect, 0) AS pred
+unrated AS (
+    SELECT u.user_id, o.movie_id, o.pred + coalesce(e.effect, 0) AS pred
     FROM (SELECT DISTINCT user_id FROM {users} WHERE user_id IS NOT NULL) u
     LEFT JOIN {model}_user_id e ON e.level = u.user_id
     CROSS JOIN offers o
     ANTI JOIN (FROM {seen} WHERE rating IS NOT NULL) s
-      ON s.user_id = u.user_id AND s.movie_id = o.movie_id
-    QUALIFY rank <= 10)"""
+      ON s.user_id = u.user_id AND s.movie_id = o.movie_id),
+lists AS (
+    SELECT user_id, rank, movie_id, pred
+    FROM {ranked("FROM unrated", "-pred", "movie_id", "user_id")} WHERE rank <= 10)"""
 
 
+_TITLED = f"""
+FROM ({SHRUNKEN_MOVIE_EFFECTS}) LEFT JOIN movies USING (movie_id) WHERE movie_id IS NOT NULL"""
+
 BEST_MOVIES = f"""
-SELECT row_number() OVER (ORDER BY round(effect, 9) DESC, movie_id)::INT AS rank,
-       movie_id, title, n, average_rating, effect
-FROM ({SHRUNKEN_MOVIE_EFFECTS}) LEFT JOIN movies USING (movie_id)
-WHERE movie_id IS NOT NULL QUALIFY rank <= 10"""
+SELECT rank, movie_id, title, n, average_rating, effect
+FROM {ranked(_TITLED, "-effect", "movie_id")} WHERE rank <= 10"""
+
+_BY_GENRE = f"FROM ({_TITLED}) JOIN movie_genres USING (movie_id)"
 
 BEST_MOVIES_BY_GENRE = statement(
     FACTS,
     f"""
-SELECT genre,
-       row_number() OVER (PARTITION BY genre ORDER BY round(effect, 9) DESC, movie_id)::INT AS rank,
-       movie_id, title, n, effect
-FROM ({SHRUNKEN_MOVIE_EFFECTS}) JOIN movies USING (movie_id) JOIN movie_genres USING (movie_id)
-QUALIFY rank <= 10""",
+SELECT genre, rank, movie_id, title, n, effect
+FROM {ranked(_BY_GENRE, "-effect", "movie_id", "genre")} WHERE rank <= 10""",
 )
 
 TOP_UNRATED = statement(PRODUCTION, _lists("model", "rated", "rated"), "FROM lists")
@@ -68,9 +76,7 @@ pairs AS (
     FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id != b.movie_id
     GROUP BY 1, 2
     HAVING n_common >= 20 AND min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating))""",
-    """
-SELECT movie_id, row_number() OVER (
-           PARTITION BY movie_id ORDER BY round(correlation, 9) DESC, neighbor_id)::INT AS rank,
-       neighbor_id, n_common, correlation
-FROM pairs QUALIFY rank <= 10""",
+    f"""
+SELECT movie_id, rank, neighbor_id, n_common, correlation
+FROM {ranked("FROM pairs", "-correlation", "neighbor_id", "movie_id")} WHERE rank <= 10""",
 )

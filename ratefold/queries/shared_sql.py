@@ -18,6 +18,15 @@ def statement(*parts: str) -> str:
     return f"WITH {','.join(parts[:-1])}\n{parts[-1]}"
 
 
+def ranked(rows: str, value: str, then: str, by: str = "NULL") -> str:
+    """`rows` with their `rank` per `by`: by rising `value`, where gaps up to 1e-9 are ties."""
+    rising = f"(PARTITION BY {by} ORDER BY {value})"
+    return f"""(
+    SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY tier, {then})::INT AS rank
+    FROM (SELECT *, count(*) FILTER (gap > 1e-9) OVER {rising} AS tier
+          FROM (SELECT *, {value} - lag({value}) OVER {rising} AS gap FROM ({rows}))))"""
+
+
 def with_features(name: str, source: str) -> str:
     """`source` with its movie and its time features."""
     return f"""
