@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ def check(spark: SparkSession, ratings: str, movies: str, output: str) -> DataFr
 
 def split(spark: SparkSession, ratings: str, movies: str, output: str) -> DataFrame:
     """Write the dev set and the hold-out."""
-    written, _ = prepare.prepare_dev_and_holdout(ratings, movies, Outputs(spark, output))
+    outputs = Outputs(spark, output)
+    written, _ = prepare.prepare_dev_and_holdout(ratings, movies, outputs)
+    print("The split ratings are in", *outputs.table("ratings").data_folders())
     return prepare.split_summary(written).orderBy("split")
 
 
@@ -35,11 +38,22 @@ def report(spark: SparkSession, ratings: str, movies: str, output: str) -> DataF
     return analysis.write_report(spark, ratings, movies, output).orderBy("section", "kind", "name")
 
 
-def query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
-    """Run one of the ready-made queries and store its result."""
+def query(
+    spark: SparkSession, name: str, tables: str, output: str, **stored: str | None
+) -> DataFrame:
+    """Run one of the ready-made queries, and keep its result and whatever else it writes."""
     module, _, function = name.rpartition(".")
     run = getattr(importlib.import_module(f"ratefold.queries.{module}"), function)
-    return StoredTable(spark, output).replace(run(spark, tables))
+    accepted = inspect.signature(run).parameters
+    paths = {option: path for option, path in stored.items() if path}
+    if unknown := paths.keys() - accepted:
+        raise SystemExit(f"{name} does not take --{unknown.pop()}")
+    if "output" in accepted:
+        paths["output"] = output
+    table = StoredTable(spark, output)
+    result = table.replace(run(spark, tables, **paths))
+    print("The result is in", *table.data_folders())
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
         if job is query:
             command.add_argument("name", help="for example profiling.genre_ranking")
             command.add_argument("--tables", required=True, help="folder of the Parquet tables")
+            command.add_argument("--splits", help="stored splits to use instead of drawing")
+            command.add_argument("--model", help="a saved model to use instead of fitting")
         else:
             command.add_argument("--ratings", required=True, help="user::movie::rating::time lines")
             command.add_argument("--movies", required=True, help="movie::title::genres lines")

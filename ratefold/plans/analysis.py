@@ -21,7 +21,7 @@ REPORT_SECTIONS = {
     "users": ["user_stats", "user_histograms"],
     "time": ["rating_by_year", "rating_by_month", "feature_ranges"],
     "release": ["rating_by_release_year", "release_year_trend"],
-    "age": ["rated_before_release", "rating_by_age", "age_trend"],
+    "age": ["rated_before_release", "first_rated_before_release", "rating_by_age", "age_trend"],
     "models": ["effect_histograms", "penalty_curve", "running_results", "leaderboard"],
 }
 
@@ -48,9 +48,11 @@ def write_report(
     outputs = Outputs.resumable(spark, output_folder, ratings_path, movies_path)
     tables = _analyse(ratings_path, movies_path, outputs)
     dev, movies = _dev(tables["ratings"]), tables["movies"]
+    too_early = tables["rated_before_release"].orderBy("rating_id")
     tables |= outputs.write_all(
         {
             "preview": lambda: profile.preview(dev, movies),
+            "first_rated_before_release": lambda: too_early.limit(profile.PREVIEW_ROWS),
             "feature_ranges": lambda: profile.feature_ranges(dev, movies),
             "movie_stats": lambda: profile.entity_stats(tables["movie_totals"], "movie_id"),
             "user_stats": lambda: profile.entity_stats(tables["user_totals"], "user_id"),

@@ -20,12 +20,17 @@ from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import small_frame
 
 EFFECT_BINS = 30
+DEV_PARTS = ("train", "validation", "dropped")
+# Stored splits carry these for other readers. Models take them from the catalogue and the time.
+DERIVED_COLUMNS = "title genres release_year years_difference rating_year rating_month".split()
 
 
 class Experiment:
     """The splits and models of one study. Each is computed when first needed, and only once.
 
-    If `ratings` has a `split` column of 'dev' and 'holdout' it is kept; otherwise one is drawn.
+    A `split` column of `ratings` is kept, and only what it leaves open is drawn. Its labels are
+    either 'dev' and 'holdout', or 'train', 'validation', 'dropped' and 'holdout'; others raise.
+
     The penalties start at 0, because the unpenalised model is the one the others are judged by.
     """
 
@@ -34,7 +39,7 @@ class Experiment:
     ):
         self.spark = ratings.sparkSession
         self.penalties = sorted({0.0, *map(float, penalties)})
-        self._ratings = ratings.drop("title", "genres")
+        self._ratings = ratings.drop(*DERIVED_COLUMNS)
         self._movies = movies
 
     @cached_property
@@ -51,10 +56,14 @@ class Experiment:
 
     @cached_property
     def train(self) -> Examples:
+        if self._stored_labels & set(DEV_PARTS):
+            return self._examples(self._stored("train"))
         return self._examples(self._validation_split.rest())
 
     @cached_property
     def validation(self) -> Examples:
+        if self._stored_labels & set(DEV_PARTS):
+            return self._examples(self._stored("validation"))
         return self._examples(self._validation_split.testable())
 
     @cached_property
@@ -118,13 +127,26 @@ class Experiment:
     def _examples(self, ratings: DataFrame) -> Examples:
         return Examples.of_ratings(without_lots(ratings), self.levels)
 
+    def _stored(self, *labels: str) -> DataFrame:
+        return self._ratings.where(self._ratings["split"].isin(*labels)).drop("split")
+
+    @cached_property
+    def _stored_labels(self) -> set[str]:
+        if "split" not in self._ratings.columns:
+            return set()
+        one_too_many = self._ratings.select("split").distinct().limit(len(DEV_PARTS) + 2)
+        labels = {label for (label,) in one_too_many.collect()}
+        if not (labels <= {"dev", "holdout"} or labels <= {*DEV_PARTS, "holdout"}):
+            raise ValueError(f"Unknown combination of split labels: {sorted(labels, key=str)}")
+        return labels
+
     @cached_property
     def _dev_and_holdout(self) -> tuple[DataFrame, DataFrame]:
-        ratings = self._ratings
-        if "split" in ratings.columns:
-            dev = with_lots(ratings.where("split = 'dev'").drop("split"), VALIDATION_SEED)
-            return dev, ratings.where("split = 'holdout'").drop("split")
-        split = Split.for_holdout(with_lots(ratings, HOLDOUT_SEED, VALIDATION_SEED))
+        if self._stored_labels & set(DEV_PARTS):
+            return self._stored(*DEV_PARTS), self._stored("holdout")
+        if "split" in self._ratings.columns:
+            return with_lots(self._stored("dev"), VALIDATION_SEED), self._stored("holdout")
+        split = Split.for_holdout(with_lots(self._ratings, HOLDOUT_SEED, VALIDATION_SEED))
         return split.rest_and_cold(), split.testable()
 
     @cached_property

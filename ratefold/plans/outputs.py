@@ -30,12 +30,15 @@ class Outputs:
         return cls(spark, folder, " ".join(_fingerprint(spark, path) for path in input_paths))
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Outputs":
-        """A new folder that lasts as long as this run."""
-        return cls(spark, scratch_path(spark, "outputs"))
+    def at(cls, spark: SparkSession, folder: str | None) -> "Outputs":
+        """The given folder, or without one a new folder that lasts as long as this run."""
+        return cls(spark, folder or scratch_path(spark, "outputs"))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        return StoredTable(self.spark, self.path(name))
 
     def is_finished(self, name: str) -> bool:
         written_for = self.table(name).properties.get("fingerprint")

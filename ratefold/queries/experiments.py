@@ -16,135 +16,153 @@ from ratefold.queries.modelling import (
     production_fit,
     saved_and_loaded,
 )
+from ratefold.sources.stored import StoredTable
 from ratefold.sources.tables import Tables, small_frame
 
 
-def experiment_on(spark: SparkSession, data_dir: str) -> Experiment:
-    """A fresh experiment on the folder's ratings and movies."""
+def experiment_on(spark: SparkSession, data_dir: str, splits: str | None = None) -> Experiment:
+    """A fresh experiment on the folder's movies, and on its ratings or on stored `splits`."""
     tables = Tables(spark, data_dir)
-    return Experiment(tables.ratings, tables.movies)
+    ratings = StoredTable(spark, splits).read() if splits else tables.ratings
+    return Experiment(ratings, tables.movies)
 
 
-def residual_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_effect(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The five unpenalised effects on train, each the mean residual left by those before."""
-    return fit(experiment_on(spark, data_dir).train, penalty=0).effects()
+    return fit(experiment_on(spark, data_dir, splits).train, penalty=0).effects()
 
 
-def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_histograms(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Histograms of the five unpenalised effects."""
-    return experiment.effect_histograms(fit(experiment_on(spark, data_dir).train, penalty=0))
+    study = experiment_on(spark, data_dir, splits)
+    return experiment.effect_histograms(fit(study.train, penalty=0))
 
 
-def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_ladder(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE of six nested models, from the plain mean to all five effects."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return evaluation.ladder(study.train, study.validation)
 
 
-def mean_only_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_only_error(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE of predicting the train mean for everything."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     mu = study.train.rows.agg(F.avg("rating")).scalar()
     scored = study.validation.rows.withColumn("pred", mu)
     return evaluation.error_summary(scored).select("n", "rmse")
 
 
-def error_up_to_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_up_to_movie(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE of the mean plus the movie effect."""
-    return _nested_error(experiment_on(spark, data_dir), MOVIE)
+    return _nested_error(experiment_on(spark, data_dir, splits), MOVIE)
 
 
-def error_up_to_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_up_to_user(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE once the user effect is added."""
-    return _nested_error(experiment_on(spark, data_dir), USER)
+    return _nested_error(experiment_on(spark, data_dir, splits), USER)
 
 
-def error_up_to_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_up_to_genres(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE once the effect of the genre string is added."""
-    return _nested_error(experiment_on(spark, data_dir), GENRES)
+    return _nested_error(experiment_on(spark, data_dir, splits), GENRES)
 
 
-def error_up_to_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_up_to_age(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE once the effect of the movie's age is added."""
-    return _nested_error(experiment_on(spark, data_dir), AGE)
+    return _nested_error(experiment_on(spark, data_dir, splits), AGE)
 
 
-def error_up_to_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_up_to_release_year(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Validation RMSE with all five unpenalised effects."""
-    return _nested_error(experiment_on(spark, data_dir), RELEASE_YEAR)
+    return _nested_error(experiment_on(spark, data_dir, splits), RELEASE_YEAR)
 
 
-def lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_grid(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE for each whole penalty from 0 to 10, with the best one marked."""
-    return experiment_on(spark, data_dir).penalty_curve()
+    return experiment_on(spark, data_dir, splits).penalty_curve()
 
 
-def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_lambda(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The penalty with the lowest validation RMSE, the smallest if several tie."""
-    return lambda_grid(spark, data_dir).where("is_best").select("lam", "rmse")
+    return lambda_grid(spark, data_dir, splits).where("is_best").select("lam", "rmse")
 
 
-def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_holdout_rmse(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The hold-out RMSE of the tuned model refitted on all of dev, with its settings."""
-    return experiment_on(spark, data_dir).final_result()
+    return experiment_on(spark, data_dir, splits).final_result()
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, splits: str | None = None, output: str | None = None
+) -> DataFrame:
     """The whole modelling job; returns the results of all eight models."""
-    return experiment_on(spark, data_dir).write_results(Outputs.temporary(spark))["leaderboard"]
+    study = experiment_on(spark, data_dir, splits)
+    return study.write_results(Outputs.at(spark, output))["leaderboard"]
 
 
-def final_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_predictions(
+    spark: SparkSession, data_dir: str, splits: str | None = None, output: str | None = None
+) -> DataFrame:
     """Save the final model, score the hold-out from the saved copy and write the predictions."""
-    study = experiment_on(spark, data_dir)
-    scored = saved_and_loaded(spark, study.final_model).predict(study.holdout)
+    study = experiment_on(spark, data_dir, splits)
+    scored = saved_and_loaded(spark, study.final_model, output).predict(study.holdout)
     predictions = scored.select(*RATING_COLUMNS, *EFFECT_COLUMNS, "pred")
-    return Outputs.temporary(spark).write("predictions", lambda: predictions)
+    return Outputs.at(spark, output).write("predictions", lambda: predictions)
 
 
-def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_errors(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The final model's error on each hold-out rating, for finding where it goes most wrong."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return study.final_model.residuals(study.holdout).selectExpr(
         "rating_id", "residual AS error", "residual * residual AS squared_error"
     )
 
 
-def rmse_by_unseen_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_unseen_policy(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Validation error when unseen levels add 0, and when they leave a row unscored."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return evaluation.unseen_policy_errors(fit(study.train, penalty=0), study.validation)
 
 
-def error_by_movie_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_movie_support(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Where shrinkage helps: validation error by how many train ratings the movie has."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return evaluation.errors_by_support(study.grid, study.validation, plain=0, shrunken=study.best)
 
 
-def factor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_ablation(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Validation RMSE with each factor left out, and with rating year or month added."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return evaluation.ablation(study.train, study.validation)
 
 
-def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_lambda(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """The penalty tuned by five-fold cross-validation on dev."""
-    return tuning.cross_validate(experiment_on(spark, data_dir).dev)
+    return tuning.cross_validate(experiment_on(spark, data_dir, splits).dev)
 
 
-def per_factor_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_factor_lambda_search(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """A separate penalty for each factor, such that no single change does better."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     penalties, rmse = tuning.search_per_factor(study.train, study.validation)
     names = ("lam_movie", "lam_user", "lam_genres", "lam_age", "lam_release_year")
     schema = ", ".join([*(f"{name} int" for name in names), "rmse double"])
     return small_frame(spark, [(*(int(penalties[factor]) for factor in FACTORS), rmse)], schema)
 
 
-def backfit_rmse_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfit_rmse_curve(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The errors over ten sweeps of refitting, showing what a single pass leaves unused."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     return backfit.error_curve(study.train, study.validation)
 
 
@@ -153,9 +171,9 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.yearly_backtest(production_fit(spark, data_dir).examples)
 
 
-def feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_regression(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Hold-out predictions of a general regression on movie, user, genre and time features."""
-    study = experiment_on(spark, data_dir)
+    study = experiment_on(spark, data_dir, splits)
     scored = FeatureRegression.fit(study.dev).predict(study.holdout)
     return scored.select("rating_id", "rating", "pred")
 

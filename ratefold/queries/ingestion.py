@@ -21,10 +21,12 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_movies(spark, Tables(spark, data_dir).unpack_lines("movie_lines"))
 
 
-def validate_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_input_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The lines of both files counted by fault, with the faulty ones set aside."""
     files = Tables(spark, data_dir).unpack_exports()
-    return prepare.check_lines(*files, Outputs.temporary(spark))
+    return prepare.check_lines(*files, Outputs.at(spark, output))
 
 
 def raw_movie_fields(spark: SparkSession, data_dir: str) -> DataFrame:

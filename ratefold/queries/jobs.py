@@ -7,31 +7,30 @@ from ratefold.operators.splits import HOLDOUT_SEED, Split
 from ratefold.plans import analysis, prepare
 from ratefold.plans.explore import explore
 from ratefold.plans.outputs import Outputs
-from ratefold.sources.scratch import scratch_path
 from ratefold.sources.tables import Tables
 
 
-def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_dev_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse and join both exports, write dev and the hold-out, and read them back."""
     files = Tables(spark, data_dir).unpack_exports()
-    ratings, _ = prepare.prepare_dev_and_holdout(*files, Outputs.temporary(spark))
+    ratings, _ = prepare.prepare_dev_and_holdout(*files, Outputs.at(spark, output))
     return ratings
 
 
-def explore_dev_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_dev_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all exploration tables of the dev set; returns its counts and means by section."""
     tables = Tables(spark, data_dir)
     dev = Split.for_holdout(with_lots(tables.ratings, HOLDOUT_SEED)).rest_and_cold()
-    return explore(dev, tables.movies, Outputs.temporary(spark))["statistics"]
+    return explore(dev, tables.movies, Outputs.at(spark, output))["statistics"]
 
 
-def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_full_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Everything from the two exports to the results of all eight models."""
     files = Tables(spark, data_dir).unpack_exports()
-    return analysis.run_analysis(spark, *files, scratch_path(spark, "analysis"))
+    return analysis.run_analysis(spark, *files, Outputs.at(spark, output).folder)
 
 
-def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every table and figure that a report on the two exports needs; returns their index."""
     files = Tables(spark, data_dir).unpack_exports()
-    return analysis.write_report(spark, *files, scratch_path(spark, "report"))
+    return analysis.write_report(spark, *files, Outputs.at(spark, output).folder)

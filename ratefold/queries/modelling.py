@@ -10,8 +10,8 @@ from ratefold.models.fitting import fit
 from ratefold.models.tuning import PENALTY_GRID
 from ratefold.operators.features import rated
 from ratefold.operators.profile import totals_by
+from ratefold.plans.outputs import Outputs
 from ratefold.plans.production import ProductionFit
-from ratefold.sources.scratch import scratch_path
 from ratefold.sources.tables import Tables
 
 RATING_COLUMNS = ("rating_id", "user_id", "movie_id", "rating")
@@ -25,16 +25,18 @@ def production_fit(spark: SparkSession, data_dir: str) -> ProductionFit:
     return ProductionFit(tables.ratings, tables.movies)
 
 
-def saved_and_loaded(spark: SparkSession, model: AdditiveModel) -> AdditiveModel:
-    """The model as a later run would find it."""
-    path = scratch_path(spark, "model")
+def saved_and_loaded(
+    spark: SparkSession, model: AdditiveModel, output: str | None = None
+) -> AdditiveModel:
+    """The model as a later run would find it under `model` in the output folder."""
+    path = Outputs.at(spark, output).path("model")
     model.save(path)
     return AdditiveModel.load(spark, path)
 
 
-def fit_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_regularized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the mean and five shrunken effects on all ratings, save them and list them."""
-    return saved_and_loaded(spark, production_fit(spark, data_dir).model).summary()
+    return saved_and_loaded(spark, production_fit(spark, data_dir).model, output).summary()
 
 
 def joint_ridge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +63,12 @@ def refreshed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return later.select("rating_id", "earlier_pred", "b_i", "b_u", "pred")
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """A prediction for every request, and how many of its levels the model has not seen."""
     fitted = production_fit(spark, data_dir)
     requests = Tables(spark, data_dir).read("score_requests")
-    scored = fitted.model.predict(Examples.of_requests(requests, fitted.levels))
+    predictor = AdditiveModel.load(spark, model) if model else fitted.model
+    scored = predictor.predict(Examples.of_requests(requests, fitted.levels))
     return scored.select(*requests.columns, "pred", "n_unseen")
 
 

@@ -49,10 +49,10 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.validation_split(dev).where("split != 'dropped'").select("rating_id", "split")
 
 
-def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all ratings with their features by split, and summarise what was written."""
     tables = Tables(spark, data_dir)
-    stored = prepare.store_splits(tables.ratings, tables.movies, Outputs.temporary(spark))
+    stored = prepare.store_splits(tables.ratings, tables.movies, Outputs.at(spark, output))
     return prepare.split_summary(stored)
 
 

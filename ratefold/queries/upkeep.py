@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratefold.operators.matrix import PAIR, latest_ratings
 from ratefold.plans.maintenance import CatalogTable, RatingMatrixTable
+from ratefold.plans.outputs import Outputs
 from ratefold.queries.modelling import production_fit, saved_and_loaded
 from ratefold.sources.delimited import read_movies
-from ratefold.sources.scratch import scratch_path
 from ratefold.sources.tables import Tables
 from ratefold.streaming import ratings, scoring
 
@@ -16,70 +16,87 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(Tables(spark, data_dir).ratings).drop("rating_id")
 
 
-def merge_feed_into_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored matrix of the log after the feed has been merged into it."""
     tables = Tables(spark, data_dir)
-    matrix = RatingMatrixTable(spark, scratch_path(spark, "matrix"))
+    matrix = RatingMatrixTable(spark, Outputs.at(spark, output).path("matrix"))
     matrix.load_log(tables.ratings)
     matrix.merge_events(tables.read("rating_feed"))
     source = "if(event_id IS NULL, 'log', 'feed') AS source"
     return matrix.read().selectExpr(*PAIR, "rating", "ts", source)
 
 
-def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_movie_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored catalogue after corrections and new movies have been applied to it."""
     tables = Tables(spark, data_dir)
-    catalog = CatalogTable(spark, scratch_path(spark, "catalog"))
+    catalog = CatalogTable(spark, Outputs.at(spark, output).path("catalog"))
     catalog.load_movies(tables.movies)
     catalog.merge_edits(tables.read("movie_edits"))
     return catalog.read().drop("edited_at")
 
 
-def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fact table after all rating files have been ingested as a stream."""
     ratings_path, movies_path = Tables(spark, data_dir).unpack_exports()
     movies = read_movies(spark, movies_path)
-    return ratings.ingest_lines(ratings_path, movies, scratch_path(spark, "facts")).result()
+    path = Outputs.at(spark, output).path("facts")
+    return ratings.ingest_lines(ratings_path, movies, path).result()
 
 
-def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each movie's rating count and mean once the feed is used up."""
     feed = Tables(spark, data_dir).stream("rating_feed")
-    return ratings.follow_movie_stats(feed, scratch_path(spark, "movie-stats")).result()
+    path = Outputs.at(spark, output).path("movie-stats")
+    return ratings.follow_movie_stats(feed, path).result()
 
 
-def stream_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Volume, mean and late arrivals per month of rating once the feed is used up."""
     feed = Tables(spark, data_dir).stream("rating_feed")
-    return ratings.follow_monthly_ratings(feed, scratch_path(spark, "months")).result()
+    path = Outputs.at(spark, output).path("months")
+    return ratings.follow_monthly_ratings(feed, path).result()
 
 
-def stream_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's latest rating of each movie once the feed is used up."""
     feed = Tables(spark, data_dir).stream("rating_feed")
-    return ratings.follow_rating_matrix(feed, scratch_path(spark, "matrix")).result()
+    path = Outputs.at(spark, output).path("matrix")
+    return ratings.follow_rating_matrix(feed, path).result()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The saved model's answers once the stream of requests is used up."""
     fitted = production_fit(spark, data_dir)
-    model, path = saved_and_loaded(spark, fitted.model), scratch_path(spark, "answers")
+    model = saved_and_loaded(spark, fitted.model, output)
+    path = Outputs.at(spark, output).path("answers")
     requests = Tables(spark, data_dir).stream("score_requests")
     return scoring.answer_requests(requests, model, fitted.levels, path).result()
 
 
-def stream_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_rmse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved model's daily error and cold-start load once the feed is used up."""
     fitted = production_fit(spark, data_dir)
-    model, path = saved_and_loaded(spark, fitted.model), scratch_path(spark, "daily-errors")
+    model = saved_and_loaded(spark, fitted.model, output)
+    path = Outputs.at(spark, output).path("daily-errors")
     feed = Tables(spark, data_dir).stream("rating_feed")
     days = scoring.follow_daily_errors(feed, model, fitted.levels, path).result()
     return days.select("received_day", "n", "n_cold", "rmse", "mean_error")
 
 
-def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved model's user effects, brought up to date with the whole feed."""
-    model = saved_and_loaded(spark, production_fit(spark, data_dir).model)
+    model = saved_and_loaded(spark, production_fit(spark, data_dir).model, output)
     feed = Tables(spark, data_dir).stream("rating_feed")
-    users = scoring.follow_user_effects(feed, model, scratch_path(spark, "user-effects")).result()
+    path = Outputs.at(spark, output).path("user-effects")
+    users = scoring.follow_user_effects(feed, model, path).result()
     return users.select("user_id", "n_log", "n_feed", "effect")

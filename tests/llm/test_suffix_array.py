@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from ratefold.llm import suffix_array
 from ratefold.sources.tables import small_frame

@@ -3,9 +3,18 @@ from pathlib import Path
 import pytest
 
 from ratefold import cli
-from ratefold.plans import analysis
+from ratefold.operators import splits
+from ratefold.plans import analysis, production
+from ratefold.plans.experiment import Experiment
 from ratefold.plans.outputs import Outputs
-from ratefold.queries import jobs, jobs_sql, profiling_sql
+from ratefold.queries import (
+    experiments_sql,
+    ingestion_sql,
+    jobs,
+    jobs_sql,
+    modelling_sql,
+    profiling_sql,
+)
 from ratefold.sources.files import Folder
 from ratefold.sources.stored import StoredTable
 from tests import made_up
@@ -28,6 +37,20 @@ def report(spark, exports, tmp_path_factory) -> Outputs:
     return Outputs(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def dev_dir(awkward_dir, tmp_path_factory) -> str:
+    """Typed tables that hold only the dev rows of the exports, as SQL finds them."""
+    prepared = made_up.run_sql(awkward_dir, jobs_sql.PREPARED_RATINGS).to_pylist()
+    movies = made_up.run_sql(awkward_dir, ingestion_sql.TYPED_MOVIES).to_pylist()
+    ratings = [
+        (number, row["user_id"], row["movie_id"], row["rating"], row["ts"])
+        for number, row in enumerate(prepared)
+        if row["split"] == "dev"
+    ]
+    tables = {"ratings": ratings, "movies": [tuple(movie.values()) for movie in movies]}
+    return made_up.write_tables(tmp_path_factory.mktemp("dev"), tables)
+
+
 def test_the_index_describes_the_written_tables(report):
     index = report.table("report_index").read().where("kind = 'table'").collect()
     names = [name for names in analysis.REPORT_SECTIONS.values() for name in names]
@@ -48,6 +71,27 @@ def test_quoted_figures_describe_dev_and_the_final_test(report, awkward_dir):
     assert last_two == pytest.approx(results["rmse"].to_pylist()[-2:])
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("movie_histograms", profiling_sql.MOVIE_HISTOGRAMS),
+        ("user_histograms", profiling_sql.USER_HISTOGRAMS),
+        ("genre_pair_density", profiling_sql.FACET_DENSITY),
+        ("genre_ranking", profiling_sql.GENRE_RANKING),
+        ("release_year_trend", profiling_sql.RELEASE_YEAR_TREND),
+        ("age_trend", profiling_sql.AGE_TREND),
+    ],
+    ids=["movies", "users", "density", "genres", "release", "age"],
+)
+def test_the_charts_show_dev_alone(report, dev_dir, name, sql):
+    assert_same_rows(report.table(name).read(), made_up.run_sql(dev_dir, sql))
+
+
+def test_the_first_impossible_dates_are_listed(report):
+    every = report.table("rated_before_release").read()
+    assert tuples(report.table("first_rated_before_release").read()) == tuples(every)[:6]
+
+
 def test_archived_lines_give_the_same_report(spark, awkward_dir, report):
     assert_same_rows(jobs.report_tables(spark, awkward_dir), report.table("report_index").read())
 
@@ -95,6 +139,30 @@ def test_a_query_from_the_command_line_is_stored(spark, awkward_dir, tmp_path):
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected)
 
 
+def test_later_runs_use_the_stored_splits_and_model(spark, awkward_dir, tmp_path, monkeypatch):
+    def run(name, *options):
+        output = str(tmp_path / name)
+        cli.main(["query", name, "--tables", awkward_dir, "--output", output, *options])
+        return output
+
+    stored_splits = run("splitting.write_splits") + "/splits"
+    stored_model = run("modelling.fit_regularized") + "/model"
+    monkeypatch.setattr(splits, "stratified_draw", None)
+    monkeypatch.setattr(production, "fit", None)
+    board = run("experiments.model_leaderboard", "--splits", stored_splits)
+    answers = run("modelling.predict_ratings", "--model", stored_model)
+    expected = {board: experiments_sql.LEADERBOARD, answers: modelling_sql.PREDICTED_REQUESTS}
+    for output, sql in expected.items():
+        assert_same_rows(StoredTable(spark, output).read(), made_up.run_sql(awkward_dir, sql))
+
+
+@pytest.mark.parametrize("label", ["'test'", "string(NULL)", "if(rating > 3, 'dev', 'train')"])
+def test_unknown_split_labels_are_refused(awkward, label):
+    labelled = awkward.ratings.selectExpr("*", f"{label} AS split")
+    with pytest.raises(ValueError, match="split labels"):
+        Experiment(labelled, awkward.movies).leaderboard()
+
+
 def test_splitting_twice_from_the_command_line_adds_nothing(spark, exports, tmp_path, capsys):
     ratings, movies = exports
     for _ in range(2):
@@ -102,6 +170,6 @@ def test_splitting_twice_from_the_command_line_adds_nothing(spark, exports, tmp_
     assert "holdout" in capsys.readouterr().out
     table = StoredTable(spark, f"{tmp_path}/ratings")
     assert table.read().count() == len(Path(exports[0]).read_text().splitlines())
-    (folder,) = table.manifest().folders
-    alone = spark.read.parquet(f"{table.path}/{folder}/split=holdout")
+    (folder,) = table.data_folders()
+    alone = spark.read.parquet(f"{folder}/split=holdout")
     assert tuples(alone) == tuples(table.read().where("split = 'holdout'").drop("split"))
