@@ -13,25 +13,23 @@ import pytest
 from ratefold.llm import queries, queries_sql
 from tests.llm import brute_force
 
+STATEMENTS = {
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.archived_pages: queries_sql.ARCHIVED_PAGES,
+}
+
 
 def table(folder: str, name: str) -> dict[int, dict]:
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
     return dict(sorted((next(iter(row.values())), row) for row in rows))
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
-        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
-    ],
-    ids=["benchmark_overlap", "archived_pages"],
-)
-def test_a_query_agrees_with_its_sql(spark, corpus_dir, query, sql):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_agrees_with_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "pages"):
             database.sql(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-        expected = Counter(database.sql(sql).fetchall())
+        expected = Counter(database.sql(STATEMENTS[query]).fetchall())
     assert Counter(map(tuple, query(spark, corpus_dir).collect())) == expected
 
 
