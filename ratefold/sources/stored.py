@@ -23,6 +23,7 @@ from ratefold.operators.materialize import measure_while
 from ratefold.operators.ordering import latest_rows
 from ratefold.sources.files import Folder
 
+BUCKETS_SETTING = "spark.ratefold.keyBuckets"
 DEFAULT_BUCKETS = 16
 # Sets of changes that a bucket gathers before they are folded together.
 MAX_PENDING_CHANGES = 16
@@ -190,10 +191,11 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int | None = None
     ):
         super().__init__(spark, path)
-        self.keys, self._n_buckets = list(keys), n_buckets
+        self.keys = list(keys)
+        self._n_buckets = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
