@@ -5,10 +5,11 @@ if several tie (Schleimer, Wilkerson and Aiken, 2003). A phrase runs from one an
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from ratefold.llm.ragged import MIXER, Ragged, hash_slices, run_bounds, window_starts
+from ratefold.llm.ragged import MIXER, Ragged, run_bounds
 
 GRAM_BYTES = 8
 
@@ -25,20 +26,38 @@ class Anchors:
 
 def find_anchors(texts: Ragged, n_grams: int, span_bytes: int) -> Anchors:
     """Anchor every span of `span_bytes` that fits in a text, among its first `n_grams` grams."""
-    spans = window_starts(texts.bounds, span_bytes).values
-    if not len(spans):
-        return Anchors(spans, spans, spans, spans)
+    if len(texts.values) < span_bytes:
+        return Anchors(*np.zeros((4, 0), np.int64))
     n_positions = len(texts.values) - GRAM_BYTES + 1
     grams = np.ndarray(n_positions, "<u8", np.ascontiguousarray(texts.values), strides=1)
-    least = (grams * MIXER) & np.uint64(0xFFFFFFFF << 32) | np.arange(n_positions, dtype=np.uint64)
+    least = grams * MIXER
+    # With the position as the low half of each hash, the minimum also tells where it stands.
+    least.view("<u4")[::2] = np.arange(n_positions, dtype=np.uint32)
     width = 1
     while width < n_grams:
         step = min(width, n_grams - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    chosen = least[spans]
-    runs = run_bounds(chosen)
-    at = (chosen[runs[:-1]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return Anchors(texts.row_at(at), at, spans[runs[:-1]], spans[runs[1:] - 1] + 1)
+    runs = run_bounds(least)
+    at = least.view("<u4")[2 * runs[:-1]].astype(np.int64)
+    rows = texts.row_at(at)
+    first = np.maximum(runs[:-1], texts.bounds[rows])
+    stop = np.minimum(runs[1:], texts.bounds[rows + 1] - span_bytes + 1)
+    return Anchors(*(values[first < stop] for values in (rows, at, first, stop)))
+
+
+class Fingerprints:
+    """A 64-bit Karp-Rabin hash of any slice of some bytes, from one pass over them."""
+
+    def __init__(self, data: np.ndarray):
+        self._powers = np.cumprod(np.broadcast_to(MIXER, len(data) + 1))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(data * self._powers[:-1], out=self._sums[1:])
+        self._unshift = np.uint64(pow(int(MIXER), -len(data), 1 << 64))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        shifted = (self._sums[ends] - self._sums[starts]) * self._powers[-1 - starts]
+        hashes = (shifted * self._unshift + (ends - starts).astype(np.uint64)) * MIXER
+        return hashes ^ (hashes >> np.uint64(32))
 
 
 class Phrases:
@@ -77,12 +96,16 @@ class Phrases:
 
     def lead_hashes(self) -> np.ndarray:
         """Of the bytes from the start of each anchor's first window up to the anchor."""
-        return hash_slices(self.texts.values, self.anchors.first, self.anchors.at)
+        return self._fingerprints.of(self.anchors.first, self.anchors.at)
 
     def contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """The range that each anchor's windows cover; shorter than a window if it has none."""
         ends = np.minimum(self.anchors.stop - 1 + self.window_bytes, self._text_ends)
         return self.anchors.first, ends
 
+    @cached_property
+    def _fingerprints(self) -> Fingerprints:
+        return Fingerprints(self.texts.values)
+
     def _hash_up_to(self, ends: np.ndarray) -> np.ndarray:
-        return hash_slices(self.texts.values, self.anchors.at, ends)
+        return self._fingerprints.of(self.anchors.at, ends)

@@ -30,7 +30,7 @@ from ratefold.llm.packets import (
     records,
     unpack,
 )
-from ratefold.llm.phrases import GRAM_BYTES, Phrases, find_anchors
+from ratefold.llm.phrases import GRAM_BYTES, Fingerprints, Phrases, find_anchors
 from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, attach, document_key, map_chunks
 from ratefold.llm.suffix_array import LOW_BITS, LOW_MASK, suffix_ranks
@@ -41,7 +41,7 @@ SORT_DEPTH = 9
 TEXT_BYTES_PER_SEED_BUCKET = 1 << 22
 SHARD_BYTES = 1 << 20
 # Neighbours are compared byte by byte in lots of about this many suffixes.
-LOT_SUFFIXES = 1 << 13
+LOT_SUFFIXES = 1 << 10
 
 # Verdicts that take the place of a lot's number.
 REPEATED, SCATTERED = -1, -2
@@ -155,7 +155,7 @@ def _seed_packets(batch: pa.RecordBatch, min_bytes: int, n_buckets: int) -> Colu
     texts = Ragged.of_bytes(batch["bytes"])
     seed_bytes = max(GRAM_BYTES, math.ceil(0.4 * min_bytes))
     anchors = find_anchors(texts, min_bytes - seed_bytes + 1, min_bytes)
-    hashes = ragged.hash_slices(texts.values, anchors.at, anchors.at + seed_bytes)
+    hashes = Fingerprints(texts.values).of(anchors.at, anchors.at + seed_bytes)
     _, first, group, counts = np.unique(hashes, True, True, True)
     seeds = records(
         SEED,
