@@ -1,4 +1,4 @@
-"""The command line: run a whole job on two delimited exports, or one query on typed tables."""
+"""The command line: whole jobs on delimited exports or on typed tables, and single queries."""
 
 import argparse
 import importlib
@@ -7,13 +7,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratefold.plans import analysis, prepare
+from ratefold.models.additive import AdditiveModel
+from ratefold.plans import analysis, prepare, staged
 from ratefold.plans.outputs import Outputs
+from ratefold.plans.refresh import refresh_model
 from ratefold.session import build_session
 from ratefold.sources.stored import StoredTable
+from ratefold.sources.tables import Tables
 
 SHOWN_ROWS = 50
 
+# A job requires those of these options that its function has as parameters.
+PATH_OPTIONS = {
+    "ratings": "user::movie::rating::time lines",
+    "movies": "movie::title::genres lines",
+    "tables": "folder of the Parquet tables",
+    "model": "the saved model to start from",
+    "output": "folder for what is written",
+}
+
 
 def check(spark: SparkSession, ratings: str, movies: str, output: str) -> DataFrame:
     """Count the faulty lines and set them aside."""
@@ -38,6 +50,30 @@ def report(spark: SparkSession, ratings: str, movies: str, output: str) -> DataF
     return analysis.write_report(spark, ratings, movies, output).orderBy("section", "kind", "name")
 
 
+def store(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Store train, validation, dropped and hold-out rows for later runs."""
+    inputs = Tables(spark, tables)
+    splits = prepare.store_splits(inputs.ratings, inputs.movies, Outputs(spark, output))
+    return prepare.split_summary(splits).orderBy("split")
+
+
+def train(spark: SparkSession, output: str) -> DataFrame:
+    """Audit dates, tune and save a model from the splits stored in the output folder."""
+    return staged.train(Outputs(spark, output)).orderBy("iteration")
+
+
+def score(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Answer the scoring requests from the model saved in the output folder."""
+    inputs = Tables(spark, tables)
+    return staged.score(inputs.read("score_requests"), inputs.movies, Outputs(spark, output))
+
+
+def refresh(spark: SparkSession, tables: str, model: str, output: str) -> DataFrame:
+    """Refit a saved model with the feed and the catalogue edits, and compare the two."""
+    old = AdditiveModel.load(spark, model)
+    return refresh_model(old, Tables(spark, tables), Outputs(spark, output))
+
+
 def query(
     spark: SparkSession, name: str, tables: str, output: str, **stored: str | None
 ) -> DataFrame:
@@ -66,16 +102,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratefold", description="Analyse a log of movie ratings.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (check, split, analyse, report, query):
+    for job in (check, split, analyse, report, store, train, score, refresh, query):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        for option, meaning in PATH_OPTIONS.items():
+            if option in inspect.signature(job).parameters:
+                command.add_argument(f"--{option}", required=True, help=meaning)
         if job is query:
             command.add_argument("name", help="for example profiling.genre_ranking")
-            command.add_argument("--tables", required=True, help="folder of the Parquet tables")
             command.add_argument("--splits", help="stored splits to use instead of drawing")
             command.add_argument("--model", help="a saved model to use instead of fitting")
-        else:
-            command.add_argument("--ratings", required=True, help="user::movie::rating::time lines")
-            command.add_argument("--movies", required=True, help="movie::title::genres lines")
-        command.add_argument("--output", required=True, help="folder for what is written")
     return parser

@@ -52,6 +52,14 @@ class AdditiveModel:
     penalties: Mapping[Factor, float]
     tables: Mapping[Factor, Measured]
 
+    @property
+    def penalty(self) -> float:
+        """The penalty that all factors share. Raises if they were tuned apart."""
+        first, *others = set(self.penalties.values())
+        if others:
+            raise ValueError("The factors of this model have different penalties")
+        return first
+
     def without(self, *factors: Factor) -> "AdditiveModel":
         """The same fit with some of its effects left out of predictions."""
         return replace(self, tables={f: t for f, t in self.tables.items() if f not in factors})

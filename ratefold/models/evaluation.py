@@ -1,13 +1,14 @@
 """Measuring models: every comparison fits its models together and scores them in one pass."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.functions.statistics import root_mean_square
+from ratefold.functions.statistics import double_sql, root_mean_square
 from ratefold.models.additive import (
     DEFAULT_PENALTY,
     FACTORS,
@@ -21,8 +22,12 @@ from ratefold.models.additive import (
 from ratefold.models.examples import Examples
 from ratefold.models.fitting import ModelFamily, Variant, fit_family, shared_penalty
 from ratefold.operators.features import rated
+from ratefold.operators.materialize import stage
 from ratefold.sources.tables import small_frame
 
+# The normal quantile of a two-sided 95% interval.
+Z_95 = 1.96
+
 
 class Errors(NamedTuple):
     """The number of scored rows, and one RMSE per prediction: None if there were no rows."""
@@ -100,6 +105,37 @@ def ladder(
     return small_frame(train.spark, rows, schema)
 
 
+def gain_intervals(scored: DataFrame, predictions: Sequence[str]) -> DataFrame:
+    """How much each prediction lowers the mean squared error of the one before, with 95% bounds.
+
+    A user's errors are not independent, so the standard error is clustered by user, null being one.
+    The gain is null without rows, and its bounds are null with fewer than two users.
+    """
+    gains = {
+        f"gain_{iteration}": f"pow(rating - {earlier}, 2) - pow(rating - {later}, 2)"
+        for iteration, (earlier, later) in enumerate(itertools.pairwise(predictions), start=1)
+    }
+    sums = (F.expr(f"sum({gain}) AS {name}") for name, gain in gains.items())
+    per_user = stage(
+        scored.groupBy("user_id").agg(F.expr("count(*) AS n"), *sums),
+        **{name: F.sum(name) for name in ("n", *gains)},
+    )
+    n, n_users = per_user.metrics["n"] or 0, per_user.n_rows
+    means = {name: per_user.metrics[name] / n if n else None for name in gains}
+    spreads = per_user.rows.selectExpr(
+        *(f"sum(pow({name} - n * {double_sql(mean)}, 2))" for name, mean in means.items())
+    ).first()
+    per_user.release()
+
+    ses = [math.sqrt(s * n_users / (n_users - 1)) / n if n_users > 1 else None for s in spreads]
+    steps = enumerate(zip(means.values(), ses), start=1)
+    rows = [(iteration, n, n_users, mean, se) for iteration, (mean, se) in steps]
+    schema = "iteration int, n bigint, n_users bigint, mse_gain double, se double"
+    gain, margin = F.col("mse_gain"), Z_95 * F.col("se")
+    bounds = {"lower": gain - margin, "upper": gain + margin}
+    return small_frame(scored.sparkSession, rows, schema).withColumns(bounds)
+
+
 def ablation(
     train: Examples,
     validation: Examples,

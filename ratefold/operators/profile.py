@@ -172,12 +172,14 @@ def rated_before_release(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating dated before its movie's release year."""
     dated = with_release_year(movies).select("movie_id", "title", "release_year")
     rows = enrich(ratings.select("rating_id", "movie_id", "ts"), dated, "inner")
-    return (
-        rows.withColumns(calendar_parts())
-        .withColumn("years_difference", movie_age())
-        .where("years_difference < 0")
-        .select("rating_id", "title", "release_year", "rating_year", "years_difference")
-    )
+    aged = rows.withColumns(calendar_parts()).withColumn("years_difference", movie_age())
+    return impossible_dates(aged)
+
+
+def impossible_dates(ratings: DataFrame) -> DataFrame:
+    """`rated_before_release` for ratings that already have their title and time features."""
+    too_early = ratings.where("years_difference < 0")
+    return too_early.select("rating_id", "title", "release_year", "rating_year", "years_difference")
 
 
 def movies_rated_before_release(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -42,6 +42,14 @@ class Experiment:
         self._ratings = ratings.drop(*DERIVED_COLUMNS)
         self._movies = movies
 
+    @classmethod
+    def of_stored_splits(cls, splits: DataFrame) -> "Experiment":
+        """A study of the four-way table of `store_splits` alone. Nothing is left to draw."""
+        study = cls(splits, splits.select("movie_id", "title", "genres").distinct())
+        if "split" not in splits.columns or "dev" in study._stored_labels:
+            raise ValueError(f"The split labels must be {', '.join(DEV_PARTS)} or holdout")
+        return study
+
     @cached_property
     def levels(self) -> Measured:
         return movie_levels(self._movies)
@@ -115,6 +123,11 @@ class Experiment:
         rows = zip(range(len(titles)), titles, rmses)
         return small_frame(self.spark, rows, "iteration int, factors string, rmse double")
 
+    def gain_intervals(self) -> DataFrame:
+        """What each added factor, and then the best penalty, gains on validation."""
+        steps = [*evaluation.ladder_predictions(self.grid, 0), self.grid.prediction(self.best)]
+        return evaluation.gain_intervals(self.grid.attach(self.validation), steps)
+
     def write_results(self, outputs: Outputs) -> dict[str, DataFrame]:
         """Write the penalty curve, the unpenalised effects' histograms and the leaderboard."""
         curve = outputs.write("penalty_curve", self.penalty_curve)

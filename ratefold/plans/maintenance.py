@@ -15,6 +15,8 @@ from ratefold.operators.matrix import PAIR, latest_ratings, newer_rows
 from ratefold.operators.ordering import latest_rows
 from ratefold.sources.stored import KeyedTable
 
+EDIT_RECENCY = ("edited_at", "edit_id")
+
 
 class RatingMatrixTable(KeyedTable):
     """Each user's latest rating of each movie. `event_id` is null for ratings from the log."""
@@ -39,15 +41,27 @@ class CatalogTable(KeyedTable):
         super().__init__(spark, path, ["movie_id"])
 
     def load_movies(self, movies: DataFrame) -> None:
-        unedited = ["bigint(NULL) AS edit_id", "timestamp(NULL) AS edited_at"]
-        self.replace(movies.selectExpr("movie_id", "title", "genres", *unedited))
+        self.replace(_unedited(movies))
 
     def merge_edits(self, edits: DataFrame, **properties: Any) -> None:
         """The latest edit replaces both title and genres, even with null."""
-        recency = ["edited_at", "edit_id"]
-        usable = edits.where("movie_id IS NOT NULL")
-        rows = usable.select("movie_id", "title", "genres", "edit_id", "edited_at")
-        _merge_newer(self, latest_rows(rows, self.keys, recency), recency, properties)
+        latest = latest_rows(_usable(edits), self.keys, EDIT_RECENCY)
+        _merge_newer(self, latest, EDIT_RECENCY, properties)
+
+
+def corrected_catalog(movies: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows that a `CatalogTable` of the movies has after the edits, for writing in one go."""
+    return latest_rows(_unedited(movies).union(_usable(edits)), ["movie_id"], EDIT_RECENCY)
+
+
+def _unedited(movies: DataFrame) -> DataFrame:
+    no_edit = ["bigint(NULL) AS edit_id", "timestamp(NULL) AS edited_at"]
+    return movies.selectExpr("movie_id", "title", "genres", *no_edit)
+
+
+def _usable(edits: DataFrame) -> DataFrame:
+    of_movies = edits.where("movie_id IS NOT NULL")
+    return of_movies.select("movie_id", "title", "genres", "edit_id", "edited_at")
 
 
 def _merge_newer(

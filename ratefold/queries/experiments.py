@@ -102,6 +102,13 @@ def model_leaderboard(
     return study.write_results(Outputs.at(spark, output))["leaderboard"]
 
 
+def model_gain_intervals(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
+    """Real gains or noise: what each factor and the penalty add on validation, with 95% bounds."""
+    return experiment_on(spark, data_dir, splits).gain_intervals()
+
+
 def final_model_predictions(
     spark: SparkSession, data_dir: str, splits: str | None = None, output: str | None = None
 ) -> DataFrame:

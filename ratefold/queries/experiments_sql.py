@@ -98,6 +98,34 @@ FROM tested""",
 
 LEADERBOARD = statement(FACTS, FINAL, LADDER, ALL_RESULTS)
 
+_NESTED_ERRORS = "".join(
+    f"""
+    SELECT {k} AS iteration, rating_id, user_id, rating - ({" + ".join(_TERMS[: k + 1])}) AS error
+    FROM plainly_scored UNION ALL"""
+    for k in range(len(_TERMS))
+)
+GAIN_INTERVALS = statement(
+    FACTS,
+    TUNING,
+    LADDER,
+    f"""
+errors AS MATERIALIZED ({_NESTED_ERRORS}
+    SELECT 6, rating_id, user_id, rating - pred FROM validated WHERE lam = (SELECT lam FROM best)),
+gains AS (
+    SELECT b.iteration, b.user_id, a.error ^ 2 - b.error ^ 2 AS gain,
+           avg(gain) OVER (PARTITION BY b.iteration) AS mean_gain
+    FROM errors a JOIN errors b ON a.rating_id = b.rating_id AND a.iteration + 1 = b.iteration),
+users AS (
+    SELECT iteration, mean_gain, count(*) AS n_rows, sum(gain - mean_gain) AS excess
+    FROM gains GROUP BY iteration, mean_gain, user_id)""",
+    """
+SELECT iteration::INT AS iteration, coalesce(sum(n_rows), 0)::BIGINT AS n,
+       count(n_rows) AS n_users, any_value(mean_gain) AS mse_gain,
+       if(n_users > 1, sqrt(sum(excess ^ 2) * n_users / (n_users - 1)) / n, NULL) AS se,
+       mse_gain - 1.96 * se AS lower, mse_gain + 1.96 * se AS upper
+FROM range(1, 7) steps(iteration) LEFT JOIN users USING (iteration) GROUP BY iteration""",
+)
+
 HOLDOUT_PREDICTIONS = statement(
     FACTS,
     FINAL,

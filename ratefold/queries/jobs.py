@@ -1,12 +1,14 @@
-"""The whole jobs, from preparation to the report."""
+"""The whole jobs, from preparation to the report and the yearly refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratefold.operators.sampling import with_lots
 from ratefold.operators.splits import HOLDOUT_SEED, Split
-from ratefold.plans import analysis, prepare
+from ratefold.plans import analysis, prepare, staged
 from ratefold.plans.explore import explore
 from ratefold.plans.outputs import Outputs
+from ratefold.plans.refresh import refresh_model
+from ratefold.queries.modelling import production_fit, saved_and_loaded
 from ratefold.sources.tables import Tables
 
 
@@ -34,3 +36,20 @@ def report_tables(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write every table and figure that a report on the two exports needs; returns their index."""
     files = Tables(spark, data_dir).unpack_exports()
     return analysis.write_report(spark, *files, Outputs.at(spark, output).folder)
+
+
+def staged_train_and_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the splits, tune and save a model from them, and answer the requests from that."""
+    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output)
+    prepare.store_splits(tables.ratings, tables.movies, outputs)
+    staged.train(outputs)
+    return staged.score(tables.read("score_requests"), tables.movies, outputs)
+
+
+def refresh_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the log's `model` and a `refreshed` one beside it; returns how every effect moved."""
+    outputs = Outputs.at(spark, output)
+    old = saved_and_loaded(spark, production_fit(spark, data_dir).model, outputs.folder)
+    return refresh_model(old, Tables(spark, data_dir), Outputs(spark, outputs.path("refreshed")))

@@ -1,8 +1,20 @@
 """The results of `jobs`, stated in DuckDB SQL."""
 
 from ratefold.queries.experiments_sql import ALL_RESULTS, LADDER
+from ratefold.queries.modelling_sql import MODEL_SUMMARY, scored_requests
 from ratefold.queries.profiling_sql import genre_means
-from ratefold.queries.shared_sql import FACTS, FEATURES, FINAL, HOLDOUT, TEXT_INPUT, statement
+from ratefold.queries.shared_sql import (
+    FACTS,
+    FEATURES,
+    FINAL,
+    HOLDOUT,
+    N_UNSEEN,
+    TEXT_INPUT,
+    effects,
+    fit,
+    statement,
+)
+from ratefold.queries.upkeep_sql import EDITED_CATALOG
 
 
 def _section(name: str, level: str, condition: str = "true") -> str:
@@ -37,3 +49,26 @@ FROM genre_means WHERE genre != '(no genres listed)'""",
 )
 
 LEADERBOARD_OF_EXPORTS = statement(TEXT_INPUT, FEATURES, FINAL, LADDER, ALL_RESULTS)
+
+TUNED_MODEL_ANSWERS = statement(
+    FACTS,
+    FINAL,
+    scored_requests("score_requests", "final"),
+    f"""
+SELECT request_id, (SELECT lam FROM best) AS lam, mu, pred, {N_UNSEEN} AS n_unseen FROM answers""",
+)
+
+_REFRESHED_SUMMARY = statement(
+    f"""
+log AS (FROM ratings UNION ALL BY NAME SELECT DISTINCT * FROM rating_feed),
+listing AS ({EDITED_CATALOG})""",
+    FEATURES,
+    fit("model", "SELECT *, 0 AS variant, 5 AS lam FROM facts"),
+    f"{effects('model')} UNION ALL SELECT 'mu', NULL, count(rating), avg(rating) FROM log",
+)
+EFFECT_CHANGES = f"""
+SELECT coalesce(a.factor, b.factor) AS factor, coalesce(a.level, b.level) AS level,
+       coalesce(a.n, 0) AS n_old, a.effect AS effect_old,
+       coalesce(b.n, 0) AS n_new, b.effect AS effect_new
+FROM ({MODEL_SUMMARY}) a FULL JOIN ({_REFRESHED_SUMMARY}) b
+  ON a.factor = b.factor AND a.level IS NOT DISTINCT FROM b.level"""

@@ -2,7 +2,7 @@
 
 from ratefold.queries.shared_sql import (
     EVENTS,
-    FACTOR_COLUMNS,
+    N_UNSEEN,
     PRODUCTION,
     RMSE,
     effects,
@@ -12,13 +12,13 @@ from ratefold.queries.shared_sql import (
 )
 
 
-def scored_requests(requests: str) -> str:
+def scored_requests(requests: str, model: str = "model") -> str:
     """`answers`: the requests with their effects and `pred`."""
     rows = f"""
 SELECT q.*, 0 AS variant, genres, release_year,
        as_of_year::BIGINT - release_year AS years_difference
 FROM {requests} q LEFT JOIN catalog USING (movie_id)"""
-    return score("answers", "model", rows)
+    return score("answers", model, rows)
 
 
 MODEL_SUMMARY = statement(
@@ -43,11 +43,10 @@ SELECT rating_id, avg(rating) OVER (PARTITION BY movie_id) AS earlier_pred, b_i,
 FROM scored WHERE rating IS NOT NULL""",
 )
 
-_N_UNSEEN = " + ".join(f"({effect} IS NULL)::INT" for effect in FACTOR_COLUMNS.values())
 PREDICTED_REQUESTS = statement(
     PRODUCTION,
     scored_requests("score_requests"),
-    f"SELECT request_id, user_id, movie_id, as_of_year, pred, {_N_UNSEEN} AS n_unseen FROM answers",
+    f"SELECT request_id, user_id, movie_id, as_of_year, pred, {N_UNSEEN} AS n_unseen FROM answers",
 )
 
 REQUEST_EFFECTS = statement(

@@ -11,6 +11,7 @@ FACTOR_COLUMNS = {
     "release_year": "b_rl",
 }
 RMSE = "sqrt(avg((rating - pred) ^ 2))"
+N_UNSEEN = " + ".join(f"({effect} IS NULL)::INT" for effect in FACTOR_COLUMNS.values())
 
 
 def statement(*parts: str) -> str:
