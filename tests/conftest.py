@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratefold import build_session
-from ratefold.models import recommend
+from ratefold.models import backfit, recommend
 from ratefold.operators import lookup, ordering, sampling, similarity, vector_search
 from ratefold.sources import delimited
 from ratefold.sources.tables import Tables
@@ -58,6 +58,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         (ordering, "ROWS_PER_TASK", 40),
         (sampling, "MAX_SCALE_VALUES", 3),
         (delimited, "CROWD_SIZE", 5),
+        (backfit, "CLASSES_PER_TASK", 10),
         (recommend, "HEAD_SIZE", 12),
         (similarity, "RATERS_PER_SHARD", 110),
         (similarity, "ENTRIES_PER_SHARD", 500),
