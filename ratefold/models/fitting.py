@@ -27,12 +27,14 @@ from ratefold.operators.materialize import Measured, checkpoint
 class Variant:
     """One model to fit. Factors without a penalty are left out of it.
 
-    `fitted_on` is a SQL condition that chooses its rows. `mu` defaults to their mean label.
+    `fitted_on` is a SQL condition that chooses its rows, and `label` is SQL for what it explains.
+    `mu` defaults to the mean label of those rows.
     """
 
     penalties: Mapping[Factor, float]
     fitted_on: str = "true"
     mu: float | None = None
+    label: str = "rating"
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ def fit_family(
     ratings = _Residuals(
         examples.rows.drop("rating_id").withColumn("n", F.lit(1)),
         counts=[f"if({variant.fitted_on}, n, NULL)" for variant in variants],
-        sums=[f"if({variant.fitted_on}, rating, NULL)" for variant in variants],
+        sums=[f"if({variant.fitted_on}, {variant.label}, NULL)" for variant in variants],
     )
     fitter = _Fitter(variants)
     fitter.fit_in_turn(leading, ratings)

@@ -1,20 +1,13 @@
 """Choosing the shrinkage penalty."""
 
-import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ratefold.models.additive import FACTORS, MOVIE, USER, Factor
-from ratefold.models.evaluation import family_errors, rmse_sql
+from ratefold.models.additive import FACTORS, Factor
+from ratefold.models.evaluation import family_errors
 from ratefold.models.examples import Examples
-from ratefold.models.fitting import Variant, fit_family, shared_penalty
-from ratefold.operators.sampling import fold_number
-from ratefold.sources.tables import small_frame
+from ratefold.models.fitting import Variant, fit_family
 
 PENALTY_GRID = tuple(float(penalty) for penalty in range(11))
-N_FOLDS, FOLD_SEED = 5, 3
 # Errors this close are a tie, which the smaller penalty wins.
 TIE = 1e-12
 
@@ -29,34 +22,6 @@ def best_position(rmses: Sequence[float | None]) -> int:
     return next(ties, 0)
 
 
-def cross_validate(
-    dev: Examples, penalties: Sequence[float] = PENALTY_GRID, n_folds: int = N_FOLDS
-) -> DataFrame:
-    """Mean and spread of the fold errors for each penalty.
-
-    All folds and penalties are one family. A row is scored only by the models that left its fold
-    out, and only if they have seen its user and its movie.
-    """
-    rows = dev.with_column("fold", fold_number(n_folds, FOLD_SEED)).staged()
-    variants = [
-        Variant(shared_penalty(penalty), f"fold != {fold}")
-        for fold in range(n_folds)
-        for penalty in penalties
-    ]
-    family = fit_family(rows, variants)
-    own = [f"fold * {len(penalties)} + {position}" for position in range(len(penalties))]
-    known = " AND ".join(f"{family.effect(f, own[0])} IS NOT NULL" for f in (USER, MOVIE))
-    errors = F.expr(f"array({', '.join(rmse_sql(family.prediction(v)) for v in own)}) AS rmses")
-    folds = family.attach(rows).where(known).groupBy("fold").agg(errors).collect()
-
-    per_penalty = [[fold.rmses[position] for fold in folds] for position in range(len(penalties))]
-    means = [statistics.fmean(rmses) if rmses else None for rmses in per_penalty]
-    spreads = [statistics.stdev(rmses) if len(rmses) > 1 else None for rmses in per_penalty]
-    marks = [position == best_position(means) for position in range(len(penalties))]
-    schema = "lam double, mean_rmse double, sd_rmse double, is_best boolean"
-    return small_frame(dev.spark, zip(penalties, means, spreads, marks), schema)
-
-
 def search_per_factor(
     train: Examples,
     validation: Examples,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.models import backfit, evaluation, tuning
+from ratefold.models import backfit, cross_validation, evaluation, tuning
 from ratefold.models.additive import AGE, FACTORS, GENRES, MOVIE, RELEASE_YEAR, USER, Factor
 from ratefold.models.fitting import fit
 from ratefold.models.regression import FeatureRegression
@@ -153,7 +153,7 @@ def cross_validated_lambda(
     spark: SparkSession, data_dir: str, splits: str | None = None
 ) -> DataFrame:
     """The penalty tuned by five-fold cross-validation on dev."""
-    return tuning.cross_validate(experiment_on(spark, data_dir, splits).dev)
+    return cross_validation.cross_validate(experiment_on(spark, data_dir, splits).dev)
 
 
 def per_factor_lambda_search(
