@@ -5,9 +5,9 @@
 3. Any two suffixes reach sampled positions after at most two symbols, so those ranks settle every
    comparison, and the remaining suffixes are merged in.
 
-Both sorts are sample sorts into buckets of bounded expected size. A triple so frequent that it
-becomes a splitter is named without being gathered, and equal suffixes are told apart by position,
-so no amount of repetition fills a bucket.
+Both sorts are sample sorts into buckets of about equal size. A triple frequent enough to crowd a
+bucket is named without being gathered, and equal suffixes are told apart by position, so no amount
+of repetition fills a bucket.
 """
 
 import math
@@ -23,8 +23,10 @@ from ratefold.llm.rows import Columns, map_chunks
 from ratefold.operators.materialize import Measured, stage
 
 BUCKET_RECORDS = 1 << 16
-# Bounds what is broadcast. Beyond this many buckets, they grow in size instead of in number.
-MAX_SPLITTERS = 1 << 20
+# Splitting at every record of a sample would make some buckets ten times as large as the average.
+SAMPLES_PER_BUCKET = 32
+# Bounds the sample and what is broadcast. Beyond this many buckets, they grow in size instead.
+MAX_SAMPLES = 1 << 20
 
 # A position is a string's number and an index in it; a name or rank is a bucket and a place in it.
 LOW_BITS = 32
@@ -80,30 +82,49 @@ def _with_sample_ranks(text: Measured, depth: int) -> Measured:
 
 def _name_triples(text: Measured) -> DataFrame:
     """The reduced strings: every sampled triple replaced by a name that sorts as it does."""
-    sample = _draw_splitters(text, _triples, text.n_bytes // 12, TRIPLE)
-    splitters = text.rows.sparkSession.sparkContext.broadcast(np.unique(sample["symbols"]))
+    sample, step = _draw_sample(text, _triples, text.n_bytes // 12, TRIPLE)
+    shared = text.rows.sparkSession.sparkContext.broadcast(_triple_splitters(sample, step))
 
     def send(number: int, symbols: np.ndarray) -> Columns:
         triples = _triples(number, symbols)
-        keys = np.ascontiguousarray(triples["symbols"])
-        place = splitters.value.searchsorted(keys) + splitters.value.searchsorted(keys, "right")
-        # An odd place means equal to a splitter. Those need not meet, so they stay apart by string.
-        return deal(triples, place << LOW_BITS | place % 2 * number)
+        places = _places(np.ascontiguousarray(triples["symbols"]), *shared.value)
+        # A frequent triple's place is its name, so those of each string stay in a bucket apart.
+        return deal(triples, np.where(places % 2, -1 - number, places))
 
     def name(bucket: int, packets: pa.Table) -> Columns:
         triples = unpack(packets, TRIPLE)
         keys = np.ascontiguousarray(triples["symbols"])
-        names = (bucket & ~LOW_MASK) + 1 + np.unique(keys, return_inverse=True)[1]
+        if bucket < 0:
+            names = (_places(keys, *shared.value) << LOW_BITS) + 1
+        else:
+            names = (bucket << LOW_BITS) + 1 + np.unique(keys, return_inverse=True)[1]
         names[keys.view(">i8")[::3] == 0] = 0
         return _return_to_strings(triples["position"], names)
 
     return _assemble(per_bucket(_per_string(text.rows, send), name))
 
 
+def _triple_splitters(sample: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The triples that end a bucket, and which of them would fill over a quarter of one alone."""
+    keys = np.sort(sample["symbols"])
+    distinct, counts = np.unique(keys, return_counts=True)
+    frequent = distinct[counts > max(1, step // 4)]
+    splitters = np.union1d(keys[step - 1 :: step], frequent)
+    return splitters, np.isin(splitters, frequent)
+
+
+def _places(keys: np.ndarray, splitters: np.ndarray, is_frequent: np.ndarray) -> np.ndarray:
+    """Numbers that sort as the keys do: odd for one frequent triple, even for a range of others."""
+    below = splitters.searchsorted(keys)
+    is_splitter = splitters.searchsorted(keys, "right") > below
+    return 2 * below + (is_splitter & np.append(is_frequent, False)[below])
+
+
 def _merge(sampled: Measured) -> DataFrame:
     """The ranks of all suffixes, from those of the sampled ones."""
-    sample = _draw_splitters(sampled, _suffixes, sampled.n_bytes // 13, SUFFIX)
-    splitters = sampled.rows.sparkSession.sparkContext.broadcast(_sorted_keys(sample))
+    sample, step = _draw_sample(sampled, _suffixes, sampled.n_bytes // 13, SUFFIX)
+    chosen = sample[_count_smaller(sample, _sorted_keys(sample)) % step == step - 1]
+    splitters = sampled.rows.sparkSession.sparkContext.broadcast(_sorted_keys(chosen))
 
     def send(number: int, symbols: np.ndarray, sample_ranks: np.ndarray) -> Columns:
         suffixes = _suffixes(number, symbols, sample_ranks)
@@ -177,19 +198,20 @@ def _sort_keys(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(">i8").view(f"S{8 * len(columns)}").ravel()
 
 
-def _draw_splitters(
+def _draw_sample(
     text: Measured, make: Callable[..., np.ndarray], n_records: int, dtype: np.dtype
-) -> np.ndarray:
-    """About one random record per bucket, out of about `n_records`."""
-    spacing = max(BUCKET_RECORDS, n_records / MAX_SPLITTERS)
-    if n_records <= spacing:
-        return np.zeros(0, dtype)
+) -> tuple[np.ndarray, int]:
+    """Random records out of about `n_records`, and how many of them stand for one bucket."""
+    if n_records <= BUCKET_RECORDS:
+        return np.zeros(0, dtype), 1
+    spacing = max(1, BUCKET_RECORDS / SAMPLES_PER_BUCKET, n_records / MAX_SAMPLES)
 
     def draw(number: int, *arrays: np.ndarray) -> Columns:
         items = make(number, *arrays)
         return packet(number, items[np.random.default_rng(number).random(len(items)) * spacing < 1])
 
-    return unpack(_per_string(text.rows, draw).where("length(payload) > 0").toArrow(), dtype)
+    drawn = _per_string(text.rows, draw).where("length(payload) > 0").toArrow()
+    return unpack(drawn, dtype), max(1, round(BUCKET_RECORDS / spacing))
 
 
 def _per_string(strings: DataFrame, compute: Callable[..., Columns]) -> DataFrame:

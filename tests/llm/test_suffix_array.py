@@ -36,5 +36,13 @@ def test_one_endlessly_repeated_symbol_is_spread_over_buckets(spark, monkeypatch
     assert np.bincount(ranks >> suffix_array.LOW_BITS).max() < 500
 
 
+def test_stretches_of_the_suffix_array_are_of_about_equal_size(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "BUCKET_RECORDS", 200)
+    strings = np.random.default_rng(3).integers(1, 1000, (60, 200)).tolist()
+    ranks = np.array([rank for rank, _ in ranked_suffixes(spark, strings, depth=3)])
+    sizes = np.bincount(ranks >> suffix_array.LOW_BITS)
+    assert len(sizes) > 40 and sizes.max() < 2 * np.median(sizes)
+
+
 def test_no_strings_have_no_ranks(spark):
     assert ranked_suffixes(spark, []) == []
