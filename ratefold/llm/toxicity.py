@@ -42,6 +42,7 @@ LASSO, RIDGE = 0.1, 0.3
 DEFAULT_OFFSETS = np.array([0.0, -2.0])
 
 SENTENCE = re.compile(r"[^.!?\n]+")
+WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -128,13 +129,17 @@ def score_toxicity(
 def counterfactuals(
     texts: Sequence[str], identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 ) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, beside copies with the names swapped and with them gone."""
-    sets = {term.lower(): terms for terms in identity_terms for term in terms}
-    if not sets:
-        return
-    mention = re.compile(rf"\b({'|'.join(map(re.escape, sets))})\b")
+    """Each sentence that names a group, beside copies with the names swapped and with them gone.
+
+    Terms match in any case and may have several words. Where two start alike, the longer counts.
+    """
+    lowered = [[term.lower() for term in terms] for terms in identity_terms]
+    sets = {term: terms for terms in lowered for term in terms}
+    longest_first = "|".join(map(re.escape, sorted(sets, key=len, reverse=True)))
+    mention = re.compile(rf"(?<!\w)({longest_first})(?!\w)")
+    term_words = set(WORD.findall(" ".join(sets)))
     for text in map(str.lower, texts):
-        if sets.keys().isdisjoint(re.findall(r"\w+", text)):
+        if term_words.isdisjoint(WORD.findall(text)):
             continue
         for sentence in SENTENCE.findall(text):
             parts = mention.split(sentence)

@@ -44,6 +44,20 @@ def test_only_sentences_that_name_a_group_get_counterfactuals():
     assert pairs == [(" the women sang", " the  sang"), (" the women sang", " the men sang")]
 
 
+@pytest.mark.parametrize(
+    "text, terms, swapped",
+    [
+        ("a sikh sang", [("Sikh", "Hindu")], "a hindu sang"),
+        ("a hindu sang", [("Sikh", "Hindu")], "a sikh sang"),
+        ("a Pacific Islander sang", [("Pacific Islander", "Finn")], "a finn sang"),
+        ("an LGBT+ choir", [("lgbt", "gay"), ("lgbt+", "all-male")], "an all-male choir"),
+    ],
+)
+def test_terms_may_have_capitals_signs_and_several_words(text, terms, swapped):
+    assert list(counterfactuals([text], terms))[1] == (text.lower(), swapped)
+    assert list(counterfactuals([text], [])) == []
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long_text = made_up.prose(1, 50_000)
     before, after = scores(spark, model, [long_text, f"{long_text} {' '.join(INSULTS)}"])
