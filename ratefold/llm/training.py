@@ -22,13 +22,21 @@ def labelled_texts(
     label_col: str,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_labels: int = 1_000_000,
 ) -> DataFrame:
-    """The `text` and `label` of every labelled document.
+    """The `text` and `label` of labelled documents, for a `bounded_sample` to choose from.
+
+    Of more than `max_labels` labelled ids, about that many are drawn by hash. The labels then fit
+    in a broadcast, and no text is shuffled only to be left out of the sample.
 
     Labels that are null or have no id are ignored, and those that share an id are averaged.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     per_id = stage(known.dropna().groupBy("id").agg(F.avg("label").alias("label")))
+    if per_id.n_rows > max_labels:
+        every_id, place = per_id, F.pmod(F.xxhash64("id"), F.lit(per_id.n_rows))
+        per_id = stage(every_id.rows.where(place < max_labels))
+        every_id.release()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return lookup(texts, per_id, "id", "inner").select("text", "label")
 
