@@ -14,6 +14,28 @@ from ratefold.llm.ragged import Ragged, run_bounds
 from ratefold.llm.rows import Columns, arrow_schema
 
 PACKETS = "bucket bigint, payload binary"
+# A prime, so that every bit of a hash helps to choose its slot.
+SIEVE_SLOTS = 1_048_573
+
+
+class Sieve:
+    """Thins out copies before a shuffle: lets each 64-bit hash through once, in fixed memory.
+
+    A hash passes again if another has since taken its slot. A new one is never held back.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(SIEVE_SLOTS, np.uint64)
+        # No slot may start with a hash that belongs in it.
+        self._slots[0] = 1
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        distinct, first = np.unique(hashes.astype(np.uint64), return_index=True)
+        slots = distinct % np.uint64(len(self._slots))
+        passed = np.zeros(len(hashes), bool)
+        passed[first] = self._slots[slots] != distinct
+        self._slots[slots] = distinct
+        return passed
 
 
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:

@@ -13,7 +13,7 @@ Phrases and the prefixes of adjacent suffixes are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ratefold.llm import ragged
 from ratefold.llm.packets import (
     PACKETS,
+    Sieve,
     deal,
     packet,
     per_bucket,
@@ -124,7 +125,8 @@ def _screened_passages(texts: DataFrame, min_bytes: int) -> Measured:
     n_buckets = 1 + measure(texts.select("bytes")).n_bytes // TEXT_BYTES_PER_SEED_BUCKET
 
     def send_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_seed_packets(batch, min_bytes, n_buckets) for batch in batches)
+        for seeds in needed_seeds(batches, min_bytes):
+            yield deal(seeds, seeds["hash"] % np.uint64(n_buckets))
 
     def keep_repeated(_: int, packets: pa.Table) -> Columns:
         seeds = unpack(packets, SEED)
@@ -150,34 +152,56 @@ def _screened_passages(texts: DataFrame, min_bytes: int) -> Measured:
     return shards
 
 
-def _seed_packets(batch: pa.RecordBatch, min_bytes: int, n_buckets: int) -> Columns:
+def needed_seeds(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[np.ndarray]:
+    """What one task must send for the screen, from chunks of `bytes` and `doc_hash`.
+
+    Two copies of a seed prove that it repeats, so only those go to its bucket. The ranges of all
+    other copies are joined and go by document, and a repeated row sends nothing.
+    """
+    documents, first_copies, second_copies = Sieve(), Sieve(), Sieve()
+    for batch in batches:
+        unseen = batch.filter(documents.passes(batch["doc_hash"].to_numpy()))
+        if unseen.num_rows:
+            seeds = _seeds(unseen, min_bytes)
+            needed = first_copies.passes(seeds["hash"])
+            needed[~needed] = second_copies.passes(seeds["hash"][~needed])
+            yield np.append(seeds.compress(needed), _known_repeats(seeds.compress(~needed)))
+
+
+def _seeds(batch: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     """One seed for each run of windows, with the range that those windows cover."""
     texts = Ragged.of_bytes(batch["bytes"])
     seed_bytes = max(GRAM_BYTES, math.ceil(0.4 * min_bytes))
     anchors = find_anchors(texts, min_bytes - seed_bytes + 1, min_bytes)
-    hashes = Fingerprints(texts.values).of(anchors.at, anchors.at + seed_bytes)
-    _, first, group, counts = np.unique(hashes, True, True, True)
-    seeds = records(
+    return records(
         SEED,
-        hash=hashes,
+        hash=Fingerprints(texts.values).of(anchors.at, anchors.at + seed_bytes),
         doc_hash=batch["doc_hash"].to_numpy()[anchors.rows],
         start=anchors.first - texts.bounds[anchors.rows],
         length=anchors.stop - 1 - anchors.first + min_bytes,
-        repeats=counts[group] > 1,
     )
-    # One copy per chunk meets its like. The others are known to repeat, and may go anywhere.
-    later_by = np.arange(len(hashes)) - first[group]
-    return deal(seeds, (hashes + later_by.astype(np.uint64)) % np.uint64(n_buckets))
+
+
+def _known_repeats(seeds: np.ndarray) -> np.ndarray:
+    doc_hashes, docs, starts, ends = _covered_ranges(seeds)
+    own = doc_hashes[docs]
+    return records(
+        SEED, hash=own.view(np.uint64), doc_hash=own, start=starts, length=ends - starts, repeats=1
+    )
 
 
 def _stretches(_: int, packets: pa.Table) -> Columns:
-    seeds = unpack(packets, SEED)
-    doc_hashes, docs = np.unique(seeds["doc_hash"], return_inverse=True)
-    docs, starts, ends = ragged.merge_ranges(docs, seeds["start"], seeds["start"] + seeds["length"])
+    doc_hashes, docs, starts, ends = _covered_ranges(unpack(packets, SEED))
     stretches = ragged.lists(docs, len(doc_hashes), ragged.structs(start=starts, end=ends))
     return {"doc_hash": doc_hashes, "stretches": stretches}
 
 
+def _covered_ranges(seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct documents; and of each joined range its document's index, start and end."""
+    doc_hashes, docs = np.unique(seeds["doc_hash"], return_inverse=True)
+    return doc_hashes, *ragged.merge_ranges(docs, seeds["start"], seeds["start"] + seeds["length"])
+
+
 class _Shard:
     """The passages that make up one string of the suffix array, cut into phrases."""
 

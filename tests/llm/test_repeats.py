@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratefold.llm.repeats import remove_repeats
+from ratefold.llm import packets
+from ratefold.llm.repeats import needed_seeds, remove_repeats
 from tests.llm import brute_force, made_up
 
 
@@ -70,3 +73,38 @@ def test_null_and_repeated_ids(spark):
 def test_tables_without_repeats_are_unchanged(spark, texts):
     found = remove_repeats(made_up.numbered(spark, texts)).orderBy("doc_id").collect()
     assert [row.kept_text for row in found] == texts
+
+
+def sent_by_one_task(rows: list[tuple[int, str]]) -> np.ndarray:
+    """The seeds of (document hash, text) rows that arrive in chunks of three."""
+    table = pa.table({"bytes": [t.encode() for _, t in rows], "doc_hash": [h for h, _ in rows]})
+    return np.concatenate(list(needed_seeds(table.to_batches(3), 100)))
+
+
+def test_a_passage_in_every_text_crowds_no_seed_bucket():
+    passage = made_up.prose(8, 300)
+    alone = sent_by_one_task([(0, passage)])
+    sent = sent_by_one_task([(doc_hash, passage) for doc_hash in range(300)])
+    assert len(sent) == 2 * len(alone) + 298
+    assert np.unique(sent["hash"], return_counts=True)[1].max() == 2
+    assert np.array_equal(sent_by_one_task([(0, passage)] * 300), alone)
+
+
+@pytest.mark.parametrize("n_slots", [2, 61, packets.SIEVE_SLOTS])
+def test_the_screen_misses_no_repeat_however_much_the_sieves_forget(monkeypatch, n_slots):
+    monkeypatch.setattr(packets, "SIEVE_SLOTS", n_slots)
+    texts = patchwork(9, 60, 100)
+    rows = list(enumerate(texts))
+    sent = np.append(sent_by_one_task(rows[::2]), sent_by_one_task(rows[1::2]))
+    _, groups, counts = np.unique(sent["hash"], return_inverse=True, return_counts=True)
+    suspect = {
+        (seed["doc_hash"], at)
+        for seed in sent[sent["repeats"] | (counts[groups] > 1)]
+        for at in range(seed["start"], seed["start"] + seed["length"] - 99)
+    }
+    places: dict[bytes, list[tuple[int, int]]] = {}
+    for doc, data in enumerate(map(str.encode, texts)):
+        for at in range(len(data) - 99):
+            places.setdefault(data[at : at + 100], []).append((doc, at))
+    repeated = {place for copies in places.values() if len(copies) > 1 for place in copies}
+    assert repeated and repeated <= suspect
