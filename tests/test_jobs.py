@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -140,13 +142,18 @@ def test_a_query_from_the_command_line_is_stored(spark, awkward_dir, tmp_path):
 
 
 def test_later_runs_use_the_stored_splits_and_model(spark, awkward_dir, tmp_path, monkeypatch):
-    def run(name, *options):
+    def in_own_process(arguments):
+        command = [sys.executable, "-m", "ratefold", *arguments]
+        subprocess.run(command, cwd=Path(cli.__file__).parents[1], check=True, timeout=300)
+
+    def run(name, *options, start=cli.main):
         output = str(tmp_path / name)
-        cli.main(["query", name, "--tables", awkward_dir, "--output", output, *options])
+        start(["query", name, "--tables", awkward_dir, "--output", output, *options])
         return output
 
-    stored_splits = run("splitting.write_splits") + "/splits"
-    stored_model = run("modelling.fit_regularized") + "/model"
+    # These applications have ended, and removed their scratch folders, before anything is read.
+    stored_splits = run("splitting.write_splits", start=in_own_process) + "/splits"
+    stored_model = run("modelling.fit_regularized", start=in_own_process) + "/model"
     monkeypatch.setattr(splits, "stratified_draw", None)
     monkeypatch.setattr(production, "fit", None)
     board = run("experiments.model_leaderboard", "--splits", stored_splits)
