@@ -4,8 +4,10 @@ Abuse often names a group, so a plain classifier learns that the name itself is
 labelled sentence that names a group is paired with copies that name another group or none, and the
 fit is penalised for scoring them differently.
 
-A text's features are its distinct words and their stems, damped by its length. Weights cannot be
-negative, so no harmless word can be used to excuse an abusive one.
+A text is as toxic as the worst of the overlapping windows that cover it, in fitting as in scoring,
+so its length neither dilutes abuse nor piles up weak evidence. A window's features are the counts
+of its words and their stems, damped by its length. Weights cannot be negative, so no harmless word
+can be used to excuse an abusive one.
 """
 
 import itertools
@@ -30,7 +32,9 @@ from ratefold.llm.words import alphanumeric_words, lowered_characters
 from ratefold.operators.materialize import stage
 
 SHORTEST_STEM, LONGEST_STEM = 3, 7
-# Evidence is divided by the square root of one plus the number of distinct words over this.
+# Windows overlap by half, so any passage of half this length lies whole in one of them.
+WINDOW_WORDS = 200
+# A window's evidence is divided by the square root of one plus its number of words over this.
 DAMPING_WORDS = 200
 
 # Only features this much likelier in toxic text are fitted, after adding some neutral sightings.
@@ -53,7 +57,9 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return linear.sigmoid(_design(texts, self.features).dot(self.weights))
+        windows, bounds = _window_design(texts, self.features)
+        margins = windows.dot(self.weights)
+        return linear.sigmoid(_pool(margins, bounds)[0])
 
 
 def fit_toxicity_model(
@@ -73,20 +79,31 @@ def fit_toxicity_model(
     features, log_ratios = _telling_features(sample.rows)
     shared = share(examples.sparkSession, features)
 
-    def design(texts: pa.Array) -> Columns:
-        return _design(texts, shared.value).to_columns()
+    def design(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            windows, bounds = _window_design(batch["text"], shared.value)
+            texts = ragged.owners_of(bounds)
+            yield {
+                "key": batch["key"].take(texts),
+                "place": np.arange(len(texts)) - bounds[texts],
+                "label": batch["label"].take(texts),
+            } | windows.to_columns()
 
     def swap_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             pairs = counterfactuals(ragged.strings(batch["text"]), identity_terms)
             for some in itertools.batched(pairs, 1000):
-                sides = (_design(pa.array(side), shared.value) for side in zip(*some, strict=True))
-                yield _difference(*sides).to_columns()
+                sides = map(pa.array, zip(*some, strict=True))
+                before, after = (_sentence_design(side, shared.value) for side in sides)
+                yield _difference(before, after).to_columns()
 
-    table = annotate(sample.rows, SPARSE_ROW, design, "text").drop("text").toArrow().sort_by("key")
+    schema = f"key bigint, place bigint, label double, {SPARSE_ROW}"
+    table = map_chunks(sample.rows.select("text", "key", "label"), schema, design).toArrow()
     swaps = map_chunks(sample.rows.select("text"), SPARSE_ROW, swap_changes).toArrow()
     sample.release()
-    texts, labels = SparseRows.from_table(table), table["label"].to_numpy()
+    table = table.sort_by([("key", "ascending"), ("place", "ascending")])
+    windows, bounds = SparseRows.from_table(table), ragged.run_bounds(table["key"].to_numpy())
+    labels, texts = table["label"].to_numpy()[bounds[:-1]], ragged.owners_of(bounds)
     in_fixed_order = swaps.sort_by([(name, "ascending") for name in swaps.column_names])
     changes = SparseRows.from_table(in_fixed_order)
 
@@ -95,11 +112,11 @@ def fit_toxicity_model(
     is_word = np.arange(len(scales)) < len(features)
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, slopes = linear.logistic_loss(texts.dot(scaled * scales), labels)
+        margins, shares = _pool(windows.dot(scaled * scales), bounds)
+        loss, slopes = linear.logistic_loss(margins, labels)
         gaps, drift = changes.dot(scaled * scales), scaled - default
-        gradient = texts.transposed_dot(slopes, len(scales)) + changes.transposed_dot(
-            2 * counterfactual_weight * gaps, len(scales)
-        )
+        gradient = windows.transposed_dot(slopes[texts] * shares, len(scales))
+        gradient = gradient + changes.transposed_dot(2 * counterfactual_weight * gaps, len(scales))
         loss += counterfactual_weight * gaps @ gaps
         loss += LASSO * scaled @ is_word + RIDGE / 2 * drift @ drift
         return loss, gradient * scales + LASSO * is_word + RIDGE * drift
@@ -151,12 +168,10 @@ def counterfactuals(
                 yield sentence, "".join(parts)
 
 
-def _sightings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """The distinct (text, word) pairs, and each word's feature hashes: its own and its stems'."""
+def _sightings(column: pa.Array) -> tuple[Ragged, Ragged]:
+    """Each text as word numbers, and each word's feature hashes: its own and its stems'."""
     words = alphanumeric_words(lowered_characters(column))
     vocabulary, word_ids = words.spellings.distinct()
-    pairs = np.sort(words.owners() << 32 | word_ids)
-    docs, word_ids = np.divmod(pairs[ragged.changes(pairs)], 1 << 32)
 
     n_stems = np.clip(vocabulary.lengths, SHORTEST_STEM - 1, LONGEST_STEM) - SHORTEST_STEM + 1
     slots = ragged.ranges(np.zeros_like(n_stems), n_stems + 1)
@@ -164,25 +179,54 @@ def _sightings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
     lengths = np.where(is_stem, slots.values + SHORTEST_STEM - 1, vocabulary.lengths[owners])
     starts = vocabulary.bounds[owners]
     hashes = ragged.hash_slices(vocabulary.values, starts, starts + lengths) + is_stem
-    return docs, word_ids, Ragged(hashes.view(np.int64), slots.bounds)
+    return Ragged(word_ids, words.bounds), Ragged(hashes.view(np.int64), slots.bounds)
+
+
+def _window_design(column: pa.Array, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """One row per window, and the bounds of each text's rows. Every text has at least one.
+
+    The last window is moved back to end with the text, so that it is as long as the others.
+    """
+    texts, hashes = _sightings(column)
+    spare, step = np.maximum(texts.lengths - WINDOW_WORDS, 0), WINDOW_WORDS // 2
+    places = ragged.ranges(np.zeros_like(spare), 1 + (spare + step - 1) // step)
+    owners = places.owners()
+    starts = texts.bounds[owners] + np.minimum(places.values * step, spare[owners])
+    ends = np.minimum(starts + WINDOW_WORDS, texts.bounds[owners + 1])
+    return _design(texts.values, starts, ends, hashes, features), places.bounds
 
 
-def _design(column: pa.Array, features: np.ndarray) -> SparseRows:
-    """One row per text: its damped counts of the `features`, its length term, and 1."""
-    docs, word_ids, hashes = _sightings(column)
+def _sentence_design(column: pa.Array, features: np.ndarray) -> SparseRows:
+    """One row per sentence, however long, so that it lines up with its counterfactual."""
+    texts, hashes = _sightings(column)
+    return _design(texts.values, texts.bounds[:-1], texts.bounds[1:], hashes, features)
+
+
+def _design(
+    word_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: Ragged, features: np.ndarray
+) -> SparseRows:
+    """One row per stretch of words: its damped counts of the `features`, its length term, and 1."""
     columns = pc.index_in(hashes.values, pa.array(features)).fill_null(-1).to_numpy()
     known = Ragged.of_lengths(columns[columns >= 0], ragged.sums(columns >= 0, hashes.bounds))
-    seen = known.take(word_ids)
-    rows, every_row = docs[seen.owners()], np.arange(len(column))
-    size = 1 + np.bincount(docs, minlength=len(column)) / DAMPING_WORDS
+    per_word = known.take(word_ids)
+    seen = ragged.slices(per_word.values, per_word.bounds[starts], per_word.bounds[ends])
+    rows, every_row = seen.owners(), np.arange(len(seen))
+    size = 1 + (ends - starts) / DAMPING_WORDS
     return SparseRows(
-        len(column),
+        len(seen),
         np.concatenate([rows, every_row, every_row]),
-        np.append(seen.values, np.repeat([len(features), len(features) + 1], len(column))),
-        np.concatenate([size[rows] ** -0.5, np.log(size), np.ones(len(column))]),
+        np.append(seen.values, np.repeat([len(features), len(features) + 1], len(seen))),
+        np.concatenate([size[rows] ** -0.5, np.log(size), np.ones(len(seen))]),
     )
 
 
+def _pool(margins: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's highest log-odds, and each window's share in them. Ties share equally."""
+    highest, texts = np.maximum.reduceat(margins, bounds[:-1]), ragged.owners_of(bounds)
+    is_worst = margins == highest[texts]
+    return highest, is_worst / ragged.sums(is_worst, bounds)[texts]
+
+
 def _difference(before: SparseRows, after: SparseRows) -> SparseRows:
     places = np.append(before.rows << 32 | before.columns, after.rows << 32 | after.columns)
     places, groups = np.unique(places, return_inverse=True)
@@ -196,7 +240,9 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            docs, word_ids, hashes = _sightings(batch["text"])
+            texts, hashes = _sightings(batch["text"])
+            pairs = np.sort(texts.owners() << 32 | texts.values)
+            docs, word_ids = np.divmod(pairs[ragged.changes(pairs)], 1 << 32)
             features, groups = np.unique(hashes.values, return_inverse=True)
             toxic = batch["label"].to_numpy()[docs]
             yield {"feature": features} | {

@@ -64,6 +64,39 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert before < 0.5 and after > 10 * before
 
 
+def abusive_prose(seed: int, count: int) -> str:
+    words = made_up.words(seed, count)
+    words[25::50] = [INSULTS[n % 4] for n in range(len(words[25::50]))]
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("count", [20_000, 200_000])
+def test_length_neither_clears_abuse_nor_condemns_clean_text(spark, model, count):
+    toxic, clean = scores(spark, model, [abusive_prose(1, count), made_up.prose(1, count)])
+    assert clean < 0.5 <= toxic
+
+
+def test_a_repeated_insult_counts_every_time(spark, model):
+    texts = ["blargh " * count + "ka " * (100 - count) for count in (1, 2, 3)]
+    once, twice, thrice = scores(spark, model, texts)
+    assert once < twice < thrice
+
+
+def test_padding_hides_an_abusive_passage_nowhere(spark, model):
+    words = made_up.words(5, 20_030)
+    places = [0, 98, 198, 10_000, len(words)]
+    texts = [" ".join([*words[:place], *INSULTS, *words[place:]]) for place in places]
+    assert min(scores(spark, model, texts)) >= 0.5
+
+
+def test_abuse_is_learned_from_the_ends_of_long_examples(spark):
+    toxic = [(f"{made_up.prose(n, 2000)} {abusive_prose(n, 150)}", 1.0) for n in range(30)]
+    clean = [(made_up.prose(n, 2150), 0.0) for n in range(100, 200)]
+    fitted = fit_toxicity_model(small_frame(spark, [*toxic, *clean], EXAMPLES))
+    high, low = scores(spark, fitted, [abusive_prose(999, 200_000), made_up.prose(999, 200_000)])
+    assert low < 0.5 <= high
+
+
 def test_odd_rows_are_scored_and_harmless(spark, any_scale, model):
     rows = [(None, text) for text in made_up.ODD_TEXTS * 2]
     docs = made_up.with_clashes(made_up.documents(spark, rows), "toxicity", "is_toxic")
