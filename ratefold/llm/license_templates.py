@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a license. A match must include every one of the `required` words."""
+    """A wording of a license. A match must include every one of the `required` words.
+
+    If the wording is an excerpt, coverage is measured against the `whole` text that it comes from.
+    """
 
     license_id: str
     text: str
     required: str = ""
+    whole: str = ""
 
 
 # SPDX identifiers, and the names under which notices cite those licenses.
@@ -42,34 +46,72 @@ LICENSE_NAMES = {
 NOTICE_OPENINGS = ["Licensed under", "Released under", "Distributed under"]
 OPTIONAL_IN_NAMES = {"a", "the", "version", "license", "license,"}
 
-# The standard texts and source-file headers of those licenses, as their stewards publish them.
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+# The standard texts as their stewards publish them. Their grant clauses are often quoted alone.
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+MIT = f"""{MIT_GRANT} THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
-BSD_2_CLAUSE = """Redistribution and use in source and binary forms, with or without modification,
+ISC = f"""{ISC_GRANT} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+BSD_2_GRANT = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-BSD_3_CLAUSE = f"""{BSD_2_CLAUSE} Neither the name of the copyright holder nor the names of its
+BSD_3_GRANT = f"""{BSD_2_GRANT} Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific
 prior written permission."""
 
-UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
-free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+BSD_2_CLAUSE = f"{BSD_2_GRANT} {BSD_DISCLAIMER}"
+BSD_3_CLAUSE = f"{BSD_3_GRANT} {BSD_DISCLAIMER}"
+
+UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone
+is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+UNLICENSE = f"""{UNLICENSE_GRANT} In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public
+domain. We make this dedication for the benefit of the public at large and to the detriment of our
+heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS
+IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+IN THE SOFTWARE. For more information, please refer to <https://unlicense.org/>"""
+
+# Source-file headers. Of the GNU ones, only the paragraph that names the license and its version.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -93,6 +135,15 @@ GNU_LICENSES = {
     "LGPL-3.0": ("Lesser General", "3"),
 }
 
+# The whole text, its grant clauses, and the words that a match must include.
+STANDARD_TEXTS = {
+    "BSD-2-Clause": (BSD_2_CLAUSE, BSD_2_GRANT, ""),
+    "BSD-3-Clause": (BSD_3_CLAUSE, BSD_3_GRANT, "endorse"),
+    "ISC": (ISC, ISC_GRANT, ""),
+    "MIT": (MIT, MIT_GRANT, ""),
+    "Unlicense": (UNLICENSE, UNLICENSE_GRANT, ""),
+}
+
 TEMPLATES = (
     *(
         Template(
@@ -109,11 +160,11 @@ TEMPLATES = (
         for license_id, (kind, version) in GNU_LICENSES.items()
     ),
     Template("Apache-2.0", APACHE_HEADER, "Apache"),
-    Template("BSD-2-Clause", BSD_2_CLAUSE),
-    Template("BSD-3-Clause", BSD_3_CLAUSE, "endorse"),
-    Template("ISC", ISC),
-    Template("MIT", MIT),
+    *(
+        Template(license_id, text, required, whole)
+        for license_id, (whole, grant, required) in STANDARD_TEXTS.items()
+        for text in (whole, grant)
+    ),
     Template("MPL-2.0", MPL_HEADER, "Mozilla"),
-    Template("Unlicense", UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

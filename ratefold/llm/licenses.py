@@ -40,6 +40,9 @@ def scan_licenses(
     aligned) and its `start` and `end` in characters. Case, punctuation and layout are ignored.
     Where matches overlap, the one that explains the most words with the fewest edits wins, and then
     the earlier template. A null or empty text has no matches. Repeated rows are each scanned.
+
+    An excerpt, such as a license's grant clauses without its disclaimer, matches if `min_coverage`
+    of the excerpt is aligned. Its `coverage` is still a share of the whole license, so it is lower.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -74,6 +77,8 @@ class LicenseScanner:
             _words(pa.array([template.required for template in templates], pa.string()))
         )
         self._needed = np.maximum(1, np.ceil(min_coverage * words.counts - 1e-9)).astype(np.int64)
+        wholes = [template.whole or template.text for template in templates]
+        self._whole_lengths = _words(pa.array(wholes, pa.string())).counts.tolist()
         # How often each template has each word; the last row stands for all unknown words.
         self._counts = np.zeros((len(self._vocabulary) + 1, len(templates)), np.int32)
         np.add.at(self._counts, (self._templates.values, words.owners()), 1)
@@ -130,7 +135,8 @@ class LicenseScanner:
             if len(pairs) >= needed and required <= {wording[place] for place, _ in pairs}:
                 first, last = start + pairs[0][1], start + pairs[-1][1]
                 edits = len(wording) + last + 1 - first - 2 * len(pairs)
-                yield _Match(edits - len(pairs), template, first, last, len(pairs) / len(wording))
+                coverage = len(pairs) / self._whole_lengths[template]
+                yield _Match(edits - len(pairs), template, first, last, coverage)
 
 
 def _words(column: pa.Array) -> Words:

@@ -43,6 +43,26 @@ def test_every_template_is_told_from_its_relatives(template):
     assert found_in(text) == [template.license_id]
 
 
+@pytest.mark.parametrize(
+    "license_id, text, end_of_grant, ending",
+    [
+        ("MIT", wording.MIT, "portions of the Software", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", wording.ISC, "in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", wording.BSD_2_CLAUSE, "with the distribution", "OF SUCH DAMAGE"),
+        ("BSD-3-Clause", wording.BSD_3_CLAUSE, "written permission", "OF SUCH DAMAGE"),
+        ("Unlicense", wording.UNLICENSE, "by any means", "unlicense.org"),
+    ],
+    ids=["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"],
+)
+def test_coverage_and_span_refer_to_the_whole_license(license_id, text, end_of_grant, ending):
+    text = " ".join(text.split())
+    grant = text[: text.index(end_of_grant) + len(end_of_grant)]
+    (whole,), (part,) = SCANNER.scan(pa.array([text, f"{grant}. {made_up.prose(1, 200)}"]))
+    assert whole["license_id"] == part["license_id"] == license_id
+    assert whole["coverage"] == 1 and text[: whole["end"]].endswith(ending)
+    assert 0.2 < part["coverage"] < 0.6 and part["end"] == len(grant)
+
+
 def test_edits_and_comment_marks_lower_coverage_without_hiding_a_license():
     edited = wording.MIT.replace("any person", "everybody").replace("merge, ", "").upper()
     text = "é " * 50 + textwrap.indent(textwrap.fill(edited), " * ") + " the end"
