@@ -21,10 +21,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The names matching a glob pattern, in order."""
         matches = self._fs.globStatus(self._child(pattern)) or []

@@ -7,10 +7,9 @@ remove. A table has one writer at a time.
 """
 
 import functools
-import itertools
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,16 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratefold.operators.lookup import join_null_safe
-from ratefold.operators.materialize import measure_while
-from ratefold.operators.ordering import latest_rows
+from ratefold.operators.materialize import cached, measure_while
 from ratefold.sources.files import Folder
 
 BUCKETS_SETTING = "spark.ratefold.keyBuckets"
 DEFAULT_BUCKETS = 16
-# Sets of changes that a bucket gathers before they are folded together.
-MAX_PENDING_CHANGES = 16
-# A bucket's base is rewritten only once its changes have reached this share of its bytes.
-REWRITE_SHARE = 0.25
 
 BUCKET = "key_bucket"
 
@@ -38,7 +32,7 @@ class Manifest:
     """One version of a table. Version 0 stands for a table that has not been written yet.
 
     A plain table consists of the `folder` of every version from `first_version` on. A table with
-    `keys` consists of `layers`: for each key bucket its folders, later rows replacing earlier ones.
+    `keys` has in `buckets` the one folder that holds each key bucket, or None for an empty bucket.
     """
 
     version: int = 0
@@ -48,7 +42,7 @@ class Manifest:
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
-    layers: list[list[str]] = field(default_factory=list)
+    buckets: list[str | None] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
 
@@ -69,7 +63,10 @@ class StoredTable:
         version = version or self._newest_version()
         if not version:
             return Manifest()
-        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        record = json.loads(self._manifests.read_text(_manifest_name(version)))
+        if record.pop("layers", None):
+            raise ValueError(f"{self.path} has the former layered format and must be built anew")
+        return Manifest(**record)
 
     def exists(self) -> bool:
         return self._newest_version() > 0
@@ -82,7 +79,7 @@ class StoredTable:
         """The Parquet folders behind the given or the newest version."""
         manifest = self.manifest(version)
         if manifest.keys:
-            names = sorted({name for layers in manifest.layers for name in layers})
+            names = sorted(set(filter(None, manifest.buckets)))
         else:
             versions = range(manifest.first_version, manifest.version + 1)
             names = [self.manifest(each).folder for each in versions]
@@ -94,7 +91,7 @@ class StoredTable:
         if manifest.version == 0:
             raise FileNotFoundError(f"No finished table at {self.path}")
         if manifest.keys:
-            return self._read_layers(manifest, dict(enumerate(manifest.layers)))
+            return self._read_buckets(manifest, range(len(manifest.buckets)))
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = self.data_folders(manifest.version)
         if manifest.partition_by:
@@ -110,7 +107,10 @@ class StoredTable:
         return self.read(self._publish(self._write(rows, fresh, properties)))
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
-        self._publish(self._write(rows, self.manifest(), properties))
+        manifest = self.manifest()
+        if manifest.keys:
+            raise ValueError(f"{self.path} has keys, so rows are added through a KeyedTable")
+        self._publish(self._write(rows, manifest, properties))
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, partitioned as before: the quickest to read."""
@@ -156,9 +156,9 @@ class StoredTable:
             folder=folder,
             n_written=n_written,
             schema=rows.schema.jsonValue(),
-            layers=[
-                [*layers, folder] if f"{BUCKET}={bucket}" in filled else layers
-                for bucket, layers in enumerate(before.layers)
+            buckets=[
+                folder if f"{BUCKET}={bucket}" in filled else earlier
+                for bucket, earlier in enumerate(before.buckets)
             ],
             properties=before.properties | properties,
         )
@@ -167,26 +167,19 @@ class StoredTable:
         self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         return manifest.version
 
-    def _read_layers(self, manifest: Manifest, layers: dict[int, list[str]]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        paths = ([self._layer(name, bucket) for name in names] for bucket, names in layers.items())
-        tiers = [
-            self.spark.read.schema(schema).parquet(*filter(None, tier))
-            for tier in itertools.zip_longest(*paths)
-        ]
-        if not tiers:
+    def _read_buckets(self, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
+        schema, folders = StructType.fromJson(manifest.schema), manifest.buckets
+        paths = [f"{self.path}/{folders[b]}/{BUCKET}={b}" for b in buckets if folders[b]]
+        if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls)
-        return _apply_changes(tiers[0], tiers[1:], manifest.keys) if tiers[1:] else tiers[0]
-
-    def _layer(self, folder: str, bucket: int) -> str:
-        return f"{self.path}/{folder}/{BUCKET}={bucket}"
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, in `n_buckets` buckets by the key's hash.
 
-    An upsert writes the changed rows only, and a bucket that it doesn't touch is neither read nor
+    An upsert writes the buckets that it touches to a new folder; the others are neither read nor
     rewritten. The number of buckets is fixed when the table is first written or replaced.
     """
 
@@ -202,7 +195,7 @@ class KeyedTable(StoredTable):
     ) -> DataFrame:
         if partition_by:
             raise ValueError("A keyed table is partitioned by its keys")
-        fresh = Manifest(self._newest_version(), keys=self.keys, layers=[[]] * self._n_buckets)
+        fresh = Manifest(self._newest_version(), keys=self.keys, buckets=[None] * self._n_buckets)
         return self.read(self._publish(self._write(rows, fresh, properties)))
 
     def upsert(self, changes: DataFrame, **properties: Any) -> None:
@@ -210,42 +203,24 @@ class KeyedTable(StoredTable):
         if not self.exists():
             self.replace(changes, **properties)
             return
-        self.append(changes, **properties)
-        layers = self.manifest().layers
-        if due := [b for b, names in enumerate(layers) if len(names) > 1 + MAX_PENDING_CHANGES]:
-            self._fold(due)
+        with cached(changes) as batch:
+            stored, keys = self.read_buckets_of(batch.rows), batch.rows.select(*self.keys)
+            unchanged = join_null_safe(stored, keys, self.keys, "left_anti")
+            merged = batch.rows.unionByName(unchanged)
+            self._publish(self._write(merged, self.manifest(), properties))
+
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        self.upsert(rows, **properties)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those buckets into which the keys of `rows` fall."""
         manifest = self.manifest()
         buckets = rows.select(_bucket(manifest)).distinct().collect()
-        return self._read_layers(manifest, {b: manifest.layers[b] for (b,) in buckets})
-
-    def _fold(self, buckets: Collection[int]) -> None:
-        """Merge each bucket's changes into one set, or into its base if they have grown large."""
-        manifest = self.manifest()
-        kept, folded = list(manifest.layers), {}
-        for bucket in buckets:
-            names = manifest.layers[bucket]
-            base, *changes = (Folder(self.spark, self._layer(n, bucket)).size() for n in names)
-            n_kept = int(sum(changes) < REWRITE_SHARE * base)
-            kept[bucket], folded[bucket] = names[:n_kept], names[n_kept:]
-        rows = self._read_layers(manifest, folded)
-        self._publish(self._write(rows, replace(manifest, layers=kept), {}))
+        return self._read_buckets(manifest, (bucket for (bucket,) in buckets))
 
 
 def _bucket(manifest: Manifest) -> Column:
-    return F.pmod(F.xxhash64(*manifest.keys), F.lit(len(manifest.layers)))
-
-
-def _apply_changes(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Only the changes are aggregated. While they are few, the base is merely filtered."""
-    numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-    changed = functools.reduce(DataFrame.unionByName, numbered)
-    unchanged = join_null_safe(base, changed.select(*keys), keys, "left_anti")
-    if len(changes) > 1:
-        changed = latest_rows(changed, keys, ["_order"])
-    return unchanged.unionByName(changed.drop("_order"))
+    return F.pmod(F.xxhash64(*manifest.keys), F.lit(len(manifest.buckets)))
 
 
 def _manifest_name(version: int) -> str:

@@ -8,7 +8,7 @@ from ratefold.operators import materialize
 from ratefold.operators.materialize import stage
 from ratefold.plans.maintenance import CatalogTable, RatingMatrixTable
 from ratefold.queries import upkeep_sql
-from ratefold.sources import scratch, stored
+from ratefold.sources import scratch
 from ratefold.sources.files import Folder
 from ratefold.sources.stored import KeyedTable, StoredTable
 from ratefold.sources.tables import small_frame
@@ -47,8 +47,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert tuples(table.read()) == [(1, "changed")]
 
 
-def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
+def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=1), {}
     batches = [{0: "a", None: "b", 1: "c"}, {None: "d"}, {None: None, 2: "e"}, {}, {0: "f"}]
     for number, changes in enumerate([*batches, {2: "g"}]):
@@ -56,7 +55,9 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path, monke
         expected |= changes
         assert tuples(StoredTable(spark, table.path).read()) == tuples(pairs(spark, expected))
         assert table.properties == {"number": number}
-    assert len(table.data_folders()) == 2
+        assert len(table.data_folders()) == 1
+    table.compact()
+    assert tuples(table.read()) == tuples(pairs(spark, expected))
 
 
 def test_compaction_keeps_the_partition_folders(spark, tmp_path):
@@ -77,20 +78,38 @@ def test_commit_records_keep_their_size_over_forty_batches(spark, tmp_path):
     assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(n,) for n in range(40)]
 
 
-def test_a_one_key_batch_reads_its_bucket_and_rewrites_no_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
+def test_a_one_key_batch_reads_its_bucket_and_rewrites_no_other(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=4)
     table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
     base = table.manifest().folder
     for value in "abc":
         table.upsert(pairs(spark, {7: value}))
-    layers = table.manifest().layers
-    assert sorted(map(len, layers)) == [1, 1, 1, 2] and {names[0] for names in layers} == {base}
+    newest = table.manifest()
+    assert sorted(newest.buckets) == [base, base, base, newest.folder]
     nearby = table.read_buckets_of(pairs(spark, {7: None}))
     assert len({name.split("/")[-2] for name in nearby.inputFiles()}) == 1
     assert tuples(nearby.where("key = 7")) == [(7, "c")] and table.read().count() == 20_000
 
 
+def test_a_keyed_table_stays_one_scan_with_commit_records_of_one_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=2)
+    table.replace(spark.range(100).selectExpr("id AS key", "'old' AS value"))
+    for value in "abc":
+        table.upsert(pairs(spark, {7: value}))
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == tuples(table.read())
+    _, *upserts = sorted(tmp_path.glob("_manifests/*.json"))
+    assert len({record.stat().st_size for record in upserts}) == 1
+
+
+def test_appending_to_a_keyed_table_loses_no_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=1)
+    table.replace(pairs(spark, {1: "kept"}))
+    table.append(pairs(spark, {2: "added"}))
+    with pytest.raises(ValueError, match="has keys"):
+        StoredTable(spark, table.path).append(pairs(spark, {3: "refused"}))
+    assert tuples(table.read()) == [(1, "kept"), (2, "added")]
+
+
 def test_rows_are_counted_again_if_their_observed_size_is_lost(spark, monkeypatch):
     monkeypatch.setattr(materialize, "OBSERVATION_WAIT_SECONDS", 0)
     staged = stage(spark.range(5), total=F.sum("id"))
