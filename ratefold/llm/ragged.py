@@ -61,6 +61,10 @@ class Ragged:
     def take(self, rows: np.ndarray) -> "Ragged":
         return slices(self.values, self.bounds[rows], self.bounds[rows + 1])
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """The same rows, with only their values from position `start` to before `end`."""
+        return Ragged(self.values[start:end], np.clip(self.bounds, start, end) - start)
+
     def distinct(self) -> tuple["Ragged", np.ndarray]:
         """The distinct rows in order of first appearance, and each row's index among them."""
         encoded = self.to_binary().dictionary_encode()

@@ -30,7 +30,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from chunks of the `inputs`.
 
-    Only the inputs go through Python. The first is the text, by whose size chunks are cut.
+    Only the inputs go through Python. The first is the text or vector, by whose size chunks are cut.
     """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
@@ -59,9 +59,10 @@ def map_chunks(
     return rows.mapInArrow(per_partition, schema)
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Consecutive slices of whole texts, each of about `CHUNK_BYTES` or of one long text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES
+def chunks(column: pa.Array) -> list[slice]:
+    """Consecutive slices of whole texts or vectors, each of about `CHUNK_BYTES` or one long row."""
+    length, unit = (pc.list_value_length, 8) if column.type.num_fields else (pc.binary_length, 1)
+    sizes = length(column).fill_null(0).to_numpy().astype(np.int64) * unit + ROW_OVERHEAD_BYTES
     bounds = run_bounds(np.cumsum(sizes) // CHUNK_BYTES).tolist()
     return [slice(start, end) for start, end in itertools.pairwise(bounds)]
 
@@ -72,12 +73,15 @@ def attach(
     """Add the other columns of `table`, which has one row per value of the `keys` expressions."""
     packed = _unused_name()
     keyed = rows.select(F.struct("*").alias(packed), *(key.alias(n) for n, key in keys.items()))
-    joined = lookup(keyed, table, list(keys), how)
-    added = {name: _unused_name() for name in joined.columns if name not in (packed, *keys)}
-    unpacked = joined.select(f"{packed}.*", *(F.col(n).alias(alias) for n, alias in added.items()))
-    return unpacked.withColumns({n: F.col(alias) for n, alias in added.items()}).drop(
-        *added.values()
-    )
+    return unboxed(lookup(keyed, table, list(keys), how).drop(*keys), packed)
+
+
+def unboxed(rows: DataFrame, box: str) -> DataFrame:
+    """The fields of the struct column `box`; the other columns follow, or replace their namesakes."""
+    aliases = {name: _unused_name() for name in rows.columns if name != box}
+    opened = rows.withColumnsRenamed(aliases).select(f"{box}.*", *aliases.values())
+    restored = {name: F.col(alias) for name, alias in aliases.items()}
+    return opened.withColumns(restored).drop(*aliases.values())
 
 
 def document_key(id_col: str, text_col: str) -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """Cutting a batch of texts into words, keeping where each word stood."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,11 @@ ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 NOT_ASCII_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 NOT_ASCII_SEPARATOR = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
+# Splitting takes tens of bytes per byte of text, so a long text is split this much at a time.
+SLICE_BYTES = 2 << 20
+# Where UTF-8 may be sliced without parting a word between white space.
+BEFORE_SPACE = re.compile(rb"\s")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -37,6 +44,18 @@ class Words:
         return owners_of(self.bounds)
 
 
+def text_slices(column: pa.Array, cut: re.Pattern[bytes]) -> Iterator[pa.Array]:
+    """The bytes of the texts, about `SLICE_BYTES` at a time and sliced only where `cut` matches.
+
+    Every slice has all the rows, each with its share of the bytes. There is at least one slice.
+    """
+    texts, start = Ragged.of_bytes(column), 0
+    while found := cut.search(texts.values, start + SLICE_BYTES):
+        yield texts.between(start, found.start()).to_binary()
+        start = found.start()
+    yield texts.between(start, len(texts.values)).to_binary()
+
+
 def split_words(texts: Ragged, in_word: np.ndarray) -> Words:
     """The longest runs, within one text, of the values for which `in_word` holds."""
     continues = np.append(False, in_word)
@@ -47,6 +66,11 @@ def split_words(texts: Ragged, in_word: np.ndarray) -> Words:
     return Words(spellings, starts, np.searchsorted(starts, texts.bounds))
 
 
+def spaced_words(texts: Ragged) -> Words:
+    """The runs of bytes between ASCII white space."""
+    return split_words(texts, NOT_ASCII_SPACE[texts.values])
+
+
 def ascii_lowered(column: pa.Array) -> Ragged:
     """UTF-8 bytes with A-Z in lower case and everything else as it is."""
     texts = Ragged.of_bytes(column)

@@ -1,8 +1,10 @@
 """The exact operators, written for clarity and for inputs that fit in memory."""
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Sequence
+from fractions import Fraction
 
 import xxhash
 
@@ -82,3 +84,37 @@ def quality_counts(text: str | None) -> dict:
         "n_repeat_words": len(repeated),
         "base_failed": len(words) < 10 or 100 * len(repeated) > 20 * len(words),
     }
+
+
+def runs(words: Sequence, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """Every run's start, length and period, by trying each period at each position."""
+    found = []
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for end in range(period, len(words) + 1):
+            if end < len(words) and words[end] == words[end - period]:
+                continue
+            if end - start >= max(min_words, min_repeats * period):
+                stretch = words[start:end]
+                if all(stretch[shorter:] != stretch[:-shorter] for shorter in range(1, period)):
+                    found.append((start, end - start, period))
+            start = end - period + 1
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: Sequence, found: Sequence[tuple[int, int, int]]) -> list:
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in dropped]
+
+
+def run_summary(words: Sequence[bytes]) -> tuple:
+    """The number of runs, the strongest with its exponent, and the two digests."""
+    found = runs(words)
+    best = max(found, key=lambda run: Fraction(run[1], run[2]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in found).encode()
+    return (
+        len(found),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        hashlib.sha256(listed).hexdigest(),
+        hashlib.sha256(b" ".join(collapsed(words, found))).hexdigest(),
+    )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ratefold.llm import components, repeats, rows, simhash, suffix_array
+from ratefold.llm import components, repeats, rows, simhash, suffix_array, words
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def any_scale(request, monkeypatch) -> None:
         request.getfixturevalue("large")
         for module, name, value in [
             (rows, "CHUNK_BYTES", 3_000),
+            (words, "SLICE_BYTES", 500),
             (suffix_array, "BUCKET_RECORDS", 150),
             (repeats, "SHARD_BYTES", 4_000),
             (repeats, "TEXT_BYTES_PER_SEED_BUCKET", 5_000),
