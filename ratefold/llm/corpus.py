@@ -34,6 +34,11 @@ class Corpus:
         """doc_id, quality, toxic"""
         return self._read("labels")
 
+    @property
+    def embeddings(self) -> DataFrame:
+        """vec_id, embedding, label"""
+        return self._read("embeddings")
+
     def training_examples(self, label_col: str) -> DataFrame:
         """The `text` and `label` of the labelled documents outside the held-out fold."""
         return labelled_texts(self.documents, self.labels.where(~held_out()), label_col)
