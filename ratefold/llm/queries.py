@@ -1,6 +1,6 @@
 """Each corpus operator with production settings, over a whole table of a `Corpus` folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.llm.corpus import Corpus
@@ -9,13 +9,17 @@ from ratefold.llm.extraction import extract_main_text, fit_block_classifier
 from ratefold.llm.language import fit_language_model, identify_language
 from ratefold.llm.licenses import scan_licenses
 from ratefold.llm.packing import pack_documents, unpack_pieces
+from ratefold.llm.periodic_runs import find_runs, strongest_run
 from ratefold.llm.quality import COUNTS, fit_quality_model, score_quality
 from ratefold.llm.repeats import remove_repeats
+from ratefold.llm.sharding import assign_shards, record_size
 from ratefold.llm.simhash import near_duplicate_groups
 from ratefold.llm.toxicity import fit_toxicity_model, score_toxicity
 from ratefold.llm.training import held_out
 from ratefold.llm.warc_reader import read_warc
 from ratefold.llm.warc_writer import resolve_revisits, write_warc
+from ratefold.llm.whitening import fit_whitening, fixed_point, identity_error, is_usable, whiten
+from ratefold.operators.materialize import stage
 from ratefold.sources.scratch import scratch_path
 
 
@@ -118,3 +122,89 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(Corpus(spark, data_dir).documents)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding, in steps of 1/256, on the four main axes of the distinct ones.
+
+    `deviation` is the exact squared distance from the mean times `n` squared. It is null where it
+    outgrows 64 bits, from some ten million vectors on; `squared_distance` is always there.
+    """
+    usable = Corpus(spark, data_dir).embeddings.where(is_usable("embedding"))
+    rows = usable.select("vec_id", fixed_point("embedding", 256).alias("embedding"))
+    distinct = stage(rows.select("embedding").distinct())
+    model = fit_whitening(distinct.rows, n_components=4)
+    error, deviation = identity_error(distinct.rows, model), _deviation(distinct.rows, model.n)
+    distinct.release()
+    per_component = (
+        whiten(rows, model)
+        .withColumn("deviation", deviation)
+        .select("vec_id", "deviation", "squared_distance", F.posexplode("whitened"))
+    )
+    return per_component.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+        "squared_distance",
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of about equal bytes, each of them one range of ids."""
+    checksum = F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32")
+    docs = Corpus(spark, data_dir).documents
+    sized = stage(docs.select("doc_id", record_size().alias("size"), checksum))
+    placed = assign_shards(sized.rows, n_shards=40, size=F.col("size"))
+    sized.release()
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "byte_offset",
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `run_summaries` of the corpus: which documents get stuck repeating themselves."""
+    return run_summaries(Corpus(spark, data_dir).documents)
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the most repeated, and digests of runs and the rest."""
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return (
+        find_runs(docs, min_repeats=4, min_words=6)
+        .withColumn("strongest", strongest_run("runs"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "strongest.*",
+            F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def _deviation(fitted: DataFrame, n: int) -> Column:
+    """The sum of `(n * x - S) ** 2` in integers, for the sums `S` of the `n` fitted vectors."""
+    totals = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(totals.collect())]).cast("array<bigint>")
+
+    def gap(x: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(x, F.lit(0)), F.lit(n)), total)
+
+    def add_square(total: Column, term: Column) -> Column:
+        return F.try_add(total, F.try_multiply(term, term))
+
+    exact = F.aggregate(F.zip_with("embedding", sums, gap), F.lit(0).cast("bigint"), add_square)
+    # Spark detects an overflow by an exception, which would be slow for every row of a large table.
+    return F.when(F.col("squared_distance") * float(n * n) < 2.0**64, exact)

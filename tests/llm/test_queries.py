@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -105,3 +106,29 @@ def test_near_duplicates_are_those_of_brute_force(spark, corpus_dir):
     groups = [[*docs][index] for index in brute_force.components(prints, 3)]
     rows = queries.near_duplicates(spark, corpus_dir).orderBy("doc_id").collect()
     assert rows == list(zip(docs, (f"{p:016x}" for p in prints), groups, strict=True))
+
+
+def test_whitened_embeddings_have_unit_covariance(spark, corpus_dir):
+    rows = queries.whitened_embeddings(spark, corpus_dir).sort("vec_id", "component").collect()
+    assert [row.vec_id for row in rows[::4]] == [*table(corpus_dir, "embeddings")]
+    whitened = np.reshape([row.whitened for row in rows], (-1, 4))
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(4), abs=1e-12)
+
+
+def test_shards_are_balanced_ranges_of_ids(spark, corpus_dir):
+    texts = {key: doc["text"].encode() for key, doc in table(corpus_dir, "documents").items()}
+    rows = queries.document_shards(spark, corpus_dir).sort("shard", "slot").collect()
+    expected = [(key, len(text) + 16, zlib.crc32(text), "bytes") for key, text in texts.items()]
+    assert [row[:4] for row in rows] == expected
+    sizes = [row.size for row in rows]
+    for shard in range(40):
+        own = [row for row in rows if row.shard == shard]
+        assert [row.slot for row in own] == [*range(len(own))]
+        assert abs(sum(row.size for row in own) - sum(sizes) / 40) <= max(sizes)
+
+
+def test_document_runs_are_those_of_brute_force(spark, sample_dir):
+    docs = table(sample_dir, "documents")
+    rows = queries.document_runs(spark, sample_dir).orderBy("doc_id").collect()
+    expected = [brute_force.run_summary(doc["text"].encode().split()) for doc in docs.values()]
+    assert [row[1:] for row in rows] == expected and any(row.n_runs for row in rows)
