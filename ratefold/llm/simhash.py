@@ -208,7 +208,9 @@ def _close_pairs(
     """Walk the posting lists of whole shards, tally, filter by count and verify."""
     size, print_bytes = len(prints), _bytes_of(prints)
     # A byte under the mask is shared by the whole shard: it is counted without walking its list.
-    given = _bytes_of(masks) == 0xFF
+    # Fewer than the minimum are counted so, since a pair must still meet in a list to be seen.
+    masked = _bytes_of(masks) == 0xFF
+    given = masked & (masked.cumsum(axis=1) < N_BYTES - max_distance)
     meetings = []
     for position in range(N_BYTES):
         listed = np.flatnonzero(~given[:, position])

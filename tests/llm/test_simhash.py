@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from ratefold.llm import simhash
@@ -20,6 +21,12 @@ def edited_copies() -> list[str | None]:
     return [*texts, texts[-1].upper(), texts[-1], made_up.prose(9, 20_000)]
 
 
+def roots_of(spark, prints: list[int], max_distance: int) -> list[int]:
+    table = measure(small_frame(spark, [(p,) for p in prints], "fingerprint bigint"))
+    roots = dict(connected_components(simhash.close_links(table, max_distance)).rows.collect())
+    return [roots.get(p, p) for p in prints]
+
+
 def test_fingerprints_and_groups_are_those_of_brute_force(spark, any_scale):
     texts = edited_copies()
     docs = made_up.with_clashes(made_up.numbered(spark, texts), "fingerprint", "component_id")
@@ -37,13 +44,35 @@ def test_no_link_is_lost_in_a_crowd_of_close_fingerprints(spark, any_scale, max_
     centre = rng.getrandbits(64)
     flips = (rng.sample(range(64), rng.randint(0, 2 * max_distance)) for _ in range(300))
     prints = sorted({(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips})
-    table = measure(small_frame(spark, [(p,) for p in prints], "fingerprint bigint"))
-    roots = dict(connected_components(simhash.close_links(table, max_distance)).rows.collect())
     expected = brute_force.components(prints, max_distance)
-    assert [roots.get(p, p) for p in prints] == [prints[index] for index in expected]
+    assert roots_of(spark, prints, max_distance) == [prints[index] for index in expected]
     assert 1 < len(set(expected)) < len(prints)
 
 
+@pytest.mark.parametrize("crowd_size", [200, 300])
+def test_a_pair_that_shares_only_the_bytes_of_its_crowd_is_linked(spark, crowd_size):
+    rng, pair = random.Random(4), [0x0123456789ABCDEF, 0x0927416789ABCDEF]
+    crowd = (rng.getrandbits(23) << 40 | pair[0] % 2**40 for _ in range(crowd_size))
+    prints = sorted({*pair, *crowd})
+    roots = roots_of(spark, prints, 3)
+    assert roots == [prints[index] for index in brute_force.components(prints, 3)]
+    assert roots[prints.index(pair[0])] == roots[prints.index(pair[1])]
+
+
+@pytest.mark.parametrize("max_distance", range(1, 8))
+@pytest.mark.parametrize("n_masked", range(8))
+def test_a_shard_gives_all_close_pairs_however_many_bytes_it_masks(n_masked, max_distance):
+    rng = random.Random(n_masked)
+    free = rng.sample(range(8), 8 - n_masked)
+    drawn = {sum(rng.choice([0, 1, 2]) << 8 * at for at in free) for _ in range(150)}
+    prints = np.array(sorted(drawn))
+    mask = np.uint64(sum(0xFF << 8 * at for at in range(8) if at not in free)).view(np.int64)
+    shard, masks = np.zeros(len(prints), np.int64), np.full(len(prints), mask)
+    found = zip(*simhash._close_pairs(shard, masks, prints, max_distance), strict=True)
+    pairs = itertools.combinations(prints, 2)
+    assert sorted(found) == [(a, b) for a, b in pairs if (a ^ b).bit_count() <= max_distance]
+
+
 @pytest.mark.parametrize("max_distance", range(8))
 def test_any_differing_bytes_leave_a_shard_untouched(max_distance):
     masks = simhash._first_masks(max_distance)
