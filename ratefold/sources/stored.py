@@ -25,14 +25,16 @@ BUCKETS_SETTING = "spark.ratefold.keyBuckets"
 DEFAULT_BUCKETS = 16
 
 BUCKET = "key_bucket"
+VERSION = "_version"
 
 
 @dataclass(frozen=True)
 class Manifest:
     """One version of a table. Version 0 stands for a table that has not been written yet.
 
-    A plain table consists of the `folder` of every version from `first_version` on. A table with
-    `keys` has in `buckets` the one folder that holds each key bucket, or None for an empty bucket.
+    A plain table consists of the `folder` of every version from `first_version` on. So does a log
+    of changes, which has `keys`. A bucketed table also has `buckets`: the one folder that holds each
+    key bucket, or None for an empty bucket.
     """
 
     version: int = 0
@@ -78,7 +80,7 @@ class StoredTable:
     def data_folders(self, version: int | None = None) -> list[str]:
         """The Parquet folders behind the given or the newest version."""
         manifest = self.manifest(version)
-        if manifest.keys:
+        if manifest.buckets:
             names = sorted(set(filter(None, manifest.buckets)))
         else:
             versions = range(manifest.first_version, manifest.version + 1)
@@ -90,13 +92,18 @@ class StoredTable:
         manifest = self.manifest(version)
         if manifest.version == 0:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        if manifest.keys:
+        if manifest.buckets:
             return self._read_buckets(manifest, range(len(manifest.buckets)))
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = self.data_folders(manifest.version)
         if manifest.partition_by:
             return functools.reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
+        rows = reader.parquet(*paths)
+        if manifest.keys and len(paths) > 1:
+            values = rows.drop(*manifest.keys).columns
+            latest = (F.max_by(name, VERSION).alias(name) for name in values)
+            rows = rows.groupBy(*manifest.keys).agg(*latest).select(*rows.columns)
+        return rows.drop(VERSION) if manifest.keys else rows
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
@@ -109,7 +116,7 @@ class StoredTable:
     def append(self, rows: DataFrame, **properties: Any) -> None:
         manifest = self.manifest()
         if manifest.keys:
-            raise ValueError(f"{self.path} has keys, so rows are added through a KeyedTable")
+            raise ValueError(f"{self.path} has keys, so rows must be upserted")
         self._publish(self._write(rows, manifest, properties))
 
     def compact(self) -> None:
@@ -141,12 +148,12 @@ class StoredTable:
         folder = f"v{before.version + 1}-{uuid.uuid4().hex[:12]}"
 
         def write(counted: DataFrame) -> DataFrame:
-            columns = [BUCKET] if before.keys else before.partition_by
+            columns = [BUCKET] if before.buckets else before.partition_by
             counted.write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
             return self.spark.read.schema(counted.schema).parquet(f"{self.path}/{folder}")
 
         placed = rows
-        if before.keys:
+        if before.buckets:
             placed = rows.withColumn(BUCKET, _bucket(before)).hint("rebalance", BUCKET)
         n_written = measure_while(placed, write).n_rows
         filled = set(Folder(self.spark, f"{self.path}/{folder}").names(f"{BUCKET}=*"))
@@ -180,7 +187,8 @@ class KeyedTable(StoredTable):
     """A table with one row per key, in `n_buckets` buckets by the key's hash.
 
     An upsert writes the buckets that it touches to a new folder; the others are neither read nor
-    rewritten. The number of buckets is fixed when the table is first written or replaced.
+    rewritten. That suits a table that is read often and merged into seldom, or is small. The number
+    of buckets is fixed when the table is first written or replaced.
     """
 
     def __init__(
@@ -219,6 +227,40 @@ class KeyedTable(StoredTable):
         return self._read_buckets(manifest, (bucket for (bucket,) in buckets))
 
 
+class ChangeLog(StoredTable):
+    """A table with one row per key, stored as the rows that each upsert changed.
+
+    An upsert reads nothing and writes only its own rows, which suits the many small batches of a
+    stream. A reader takes each key's newest row by one aggregate, until `compact` is next called.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: Any
+    ) -> DataFrame:
+        if partition_by:
+            raise ValueError("A log of changes is partitioned by its writes")
+        version = self._newest_version()
+        return self.read(self._log(rows, Manifest(version, first_version=version + 1), properties))
+
+    def upsert(self, changes: DataFrame, **properties: Any) -> None:
+        """Update or insert rows; `changes` has at most one for each key."""
+        before = self.manifest()
+        if before.version and (before.buckets or before.keys != self.keys):
+            raise ValueError(f"{self.path} is no log of changes by {self.keys}")
+        self._log(changes, before, properties)
+
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        self.upsert(rows, **properties)
+
+    def _log(self, rows: DataFrame, before: Manifest, properties: dict[str, Any]) -> int:
+        stamped = rows.withColumn(VERSION, F.lit(before.version + 1))
+        return self._publish(self._write(stamped, replace(before, keys=self.keys), properties))
+
+
 def _bucket(manifest: Manifest) -> Column:
     return F.pmod(F.xxhash64(*manifest.keys), F.lit(len(manifest.buckets)))
 

@@ -2,6 +2,9 @@
 
 The feed promises no limit on lateness or on redelivery, so no watermark is set: one would drop
 events. Redeliveries are recognised by `event_id`, which is all that the state keeps of an event.
+
+Each key's running figures live in Spark's state store, which hands on only the keys that a batch
+touched. Tables that grow with the feed store just those rows, so a batch costs what it holds.
 """
 
 from collections.abc import Iterator
@@ -16,23 +19,31 @@ from ratefold.functions.dates import SECONDS_PER_DAY, calendar_parts
 from ratefold.operators.features import rated
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import checkpoint
+from ratefold.operators.matrix import PAIR, latest_ratings
 from ratefold.operators.profile import entity_stats, totals_by
-from ratefold.plans.maintenance import RatingMatrixTable
 from ratefold.sources.delimited import LINE_SCHEMA, RATING_LAYOUT, parse_lines
-from ratefold.sources.stored import KeyedTable, StoredTable
+from ratefold.sources.stored import ChangeLog, KeyedTable, StoredTable
 from ratefold.streaming.sink import CATCH_UP, Follower, Trigger, deliver
 
+# How many event ids a task remembers. A prime, so that ids at even steps use all the slots.
+REMEMBERED_EVENTS = 1_048_573
+
 
 def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
     """The rating and `columns` of each event that has a rating, however often it is delivered.
 
     Spark's streaming de-duplication has no map-side step, so a storm of copies of one event would
-    all be sent to one task. Copies are therefore thinned out where they are read.
+    all be sent to one task. Copies are therefore thinned out in the task that reads them.
     """
 
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No slot starts with an id that belongs in it.
+        last_sent = np.arange(1, REMEMBERED_EVENTS + 1)
         for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+            ids, firsts = np.unique(batch["event_id"], return_index=True)
+            is_new = last_sent[ids % REMEMBERED_EVENTS] != ids
+            last_sent[ids % REMEMBERED_EVENTS] = ids
+            yield batch.take(firsts[is_new])
 
     needed = rated(feed).select("event_id", "rating", *columns)
     thinned = needed.mapInArrow(without_local_copies, needed.schema)
@@ -58,7 +69,7 @@ def ingest_lines(
 
 def follow_movie_stats(feed: DataFrame, path: str, trigger: Trigger = CATCH_UP) -> Follower:
     """Keep each movie's rating count and mean current."""
-    table = KeyedTable(feed.sparkSession, path, ["movie_id"])
+    table = ChangeLog(feed.sparkSession, path, ["movie_id"])
     stats = entity_stats(totals_by(distinct_events(feed, "movie_id"), "movie_id"), "movie_id")
     return deliver(stats, table, table.upsert, trigger)
 
@@ -82,6 +93,6 @@ def follow_monthly_ratings(feed: DataFrame, path: str, trigger: Trigger = CATCH_
 
 
 def follow_rating_matrix(feed: DataFrame, path: str, trigger: Trigger = CATCH_UP) -> Follower:
-    """Keep each user's latest rating of each movie current. The table itself is the only state."""
-    table = RatingMatrixTable(feed.sparkSession, path)
-    return deliver(feed, table, table.merge_events, trigger)
+    """Keep each user's latest rating of each movie current. A redelivery changes no maximum."""
+    table = ChangeLog(feed.sparkSession, path, PAIR)
+    return deliver(latest_ratings(feed, "event_id").drop("n_versions"), table, table.upsert, trigger)

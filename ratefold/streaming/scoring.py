@@ -1,7 +1,8 @@
 """Serving and monitoring a fitted model on streams.
 
 Scoring happens per batch, where the lookups can check sizes and spread hot keys as in any batch
-job. Running totals are added to the stored rows and committed together with the batch id.
+job. Daily totals are added to the few stored rows and committed together with the batch id. Totals
+per user are too many for that, and live in Spark's state store.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,10 @@ from ratefold.functions.dates import utc_date
 from ratefold.functions.statistics import double_sql
 from ratefold.models.additive import MOVIE, USER, AdditiveModel
 from ratefold.models.examples import Examples
+from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import Measured, cached
 from ratefold.operators.matrix import rows_with_keys
-from ratefold.sources.stored import KeyedTable, StoredTable
+from ratefold.sources.stored import ChangeLog, KeyedTable, StoredTable
 from ratefold.streaming.ratings import distinct_events
 from ratefold.streaming.sink import CATCH_UP, Follower, Trigger, deliver
 
@@ -67,29 +69,28 @@ def follow_user_effects(
     """Keep user effects current between refits, starting from those of the model.
 
     The mean and the movie effects stay fixed. The log isn't read again: a fitted effect and its
-    count give back the sum of residuals behind it.
+    count give back the sum of residuals behind it. Those totals enter the stream with its first
+    batch; each later one writes only the users who rated in it.
     """
-    table = KeyedTable(feed.sparkSession, path, ["user_id"])
-    penalty = double_sql(model.penalties[USER])
-    if not table.exists():
+    spark, penalty = feed.sparkSession, double_sql(model.penalties[USER])
+    table, start = ChangeLog(spark, path, ["user_id"]), StoredTable(spark, f"{path}/fitted")
+    if not start.exists():
         fitted = ["n AS n_log", "0L AS n_feed", f"effect * ({penalty} + n) AS residual_sum"]
-        table.replace(model.tables[USER].rows.selectExpr("user_id", *fitted, "effect"))
-    movie_model = model.without(*(factor for factor in model.tables if factor != MOVIE))
-
-    def totals(events: DataFrame) -> DataFrame:
-        return (
-            movie_model.residuals(Examples(events))
-            .groupBy("user_id")
-            .agg(
-                F.expr("0L AS n_log"),
-                F.expr("count(*) AS n_feed"),
-                F.expr("sum(residual) AS residual_sum"),
-            )
-        )
-
-    figures = [f"residual_sum / ({penalty} + n_log + n_feed) AS effect"]
-    events = distinct_events(feed, "user_id", "movie_id")
-    return deliver(events, table, _accumulator(table, totals, figures), trigger)
+        start.replace(model.tables[USER].rows.selectExpr("user_id", *fitted))
+    from_log = spark.readStream.schema(start.read().schema).parquet(*start.data_folders())
+
+    movies, events = model.tables[MOVIE], distinct_events(feed, "user_id", "movie_id")
+    residual = f"rating - {double_sql(model.mu)} - nvl(effect, 0) AS residual_sum"
+    from_feed = lookup(events, movies, "movie_id", key_counts=movies.rows).selectExpr(
+        "user_id", "0L AS n_log", "1L AS n_feed", residual
+    )
+    users = (
+        from_log.union(from_feed)
+        .groupBy("user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_log", "n_feed", "residual_sum")))
+        .selectExpr("*", f"residual_sum / ({penalty} + n_log + n_feed) AS effect")
+    )
+    return deliver(users, table, table.upsert, trigger)
 
 
 def _accumulator(

@@ -10,7 +10,7 @@ from ratefold.plans.maintenance import CatalogTable, RatingMatrixTable
 from ratefold.queries import upkeep_sql
 from ratefold.sources import scratch
 from ratefold.sources.files import Folder
-from ratefold.sources.stored import KeyedTable, StoredTable
+from ratefold.sources.stored import ChangeLog, KeyedTable, StoredTable
 from ratefold.sources.tables import small_frame
 from tests.compare import assert_same_rows, tuples
 from tests.made_up import run_sql
@@ -34,8 +34,9 @@ def test_replacing_leaves_earlier_versions_readable(spark, tmp_path):
     assert table.unused_folders() == table.data_folders(2) and len(table.unused_folders()) == 2
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+@pytest.mark.parametrize("kind", [KeyedTable, ChangeLog])
+def test_a_failed_write_changes_nothing(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, {1: "kept"}))
     value = "if(id = 7, raise_error('lost'), 'x') AS value"
     failing = spark.range(8).selectExpr("id AS key", value)
@@ -60,6 +61,32 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path):
     assert tuples(table.read()) == tuples(pairs(spark, expected))
 
 
+def test_a_log_of_changes_reads_as_the_newest_row_of_each_key(spark, tmp_path):
+    table, expected = ChangeLog(spark, str(tmp_path), ["key"]), {}
+    batches = [{0: "a", None: "b", 1: "c"}, {None: "d"}, {None: None, 2: "e"}, {}, {0: "f"}]
+    for number, changes in enumerate(batches):
+        table.upsert(pairs(spark, changes), number=number)
+        expected |= changes
+        if number == 2:
+            table.compact()
+        assert tuples(StoredTable(spark, table.path).read()) == tuples(pairs(spark, expected))
+        assert table.properties == {"number": number}
+    assert len(table.data_folders()) == len(table.unused_folders()) == 3
+    with pytest.raises(ValueError, match="no log of changes"):
+        ChangeLog(spark, table.path, ["value"]).upsert(pairs(spark, {}))
+
+
+def test_forty_small_batches_write_only_their_own_rows(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(200_000).selectExpr("id AS key", "0 AS batch"))
+    for batch in range(1, 41):
+        keys = spark.range(batch // 2, 200_000, 2_000, 1)
+        table.upsert(keys.selectExpr("id AS key", f"{batch} AS batch"))
+        assert table.manifest().n_written == 100
+    newest = dict(table.read().groupBy("batch").count().collect())
+    assert newest == {0: 197_900, 40: 100} | dict.fromkeys(range(1, 40, 2), 100)
+
+
 def test_compaction_keeps_the_partition_folders(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(pairs(spark, {1: "dev", 2: "holdout"}), partition_by=["value"])

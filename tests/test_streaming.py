@@ -72,8 +72,12 @@ def test_movie_stats_count_every_event_once(check):
     check("rating_feed", ratings.follow_movie_stats, upkeep_sql.FEED_MOVIE_STATS)
 
 
-def test_copies_are_thinned_before_they_reach_state_on_disk(awkward, tmp_path):
-    follower = ratings.follow_movie_stats(awkward.stream("rating_feed"), str(tmp_path))
+def test_copies_are_thinned_before_they_reach_state_on_disk(spark, awkward, tmp_path):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        follower = ratings.follow_movie_stats(awkward.stream("rating_feed"), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     follower.result()
     (progress,) = follower.query.recentProgress
     (state,) = (s for s in progress.stateOperators if s.operatorName == "dedupe")
@@ -108,3 +112,21 @@ def test_user_effects_continue_from_the_model(check, fitted):
         return scoring.follow_user_effects(feed, fitted.model, path)
 
     check("rating_feed", start, upkeep_sql.UPDATED_USER_EFFECTS)
+
+
+@pytest.mark.parametrize("job", ["movie stats", "matrix", "user effects"])
+def test_a_batch_writes_only_the_keys_that_it_touches(spark, fitted, tmp_path, job):
+    inbox, path = str(tmp_path / "inbox"), str(tmp_path / "table")
+    for batch, step in enumerate([1, 200, 200]):
+        ids = [f"{batch} * 20000 + id AS event_id", "id AS user_id", "id AS movie_id"]
+        events = spark.range(batch, 20_000, step, 1).selectExpr(*ids, "3D AS rating", "1L AS ts")
+        events.write.mode("append").parquet(inbox)
+    feed = spark.readStream.schema(SCHEMAS["rating_feed"]).option("maxFilesPerTrigger", 1)
+    start = {
+        "movie stats": ratings.follow_movie_stats,
+        "matrix": ratings.follow_rating_matrix,
+        "user effects": lambda rows, to: scoring.follow_user_effects(rows, fitted.model, to),
+    }[job]
+    follower = start(feed.parquet(inbox), path)
+    assert follower.result().count() == follower.table.manifest(1).n_written >= 20_000
+    assert [follower.table.manifest(version).n_written for version in (2, 3)] == [100, 100]
