@@ -31,6 +31,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def n_bytes(self, pattern: str) -> int:
+        """The total size of the files matching a glob pattern."""
+        return sum(match.getLen() for match in self._fs.globStatus(self._child(pattern)) or [])
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -40,13 +44,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a file that readers see either whole or not at all. It must not exist yet."""
-        draft, target = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file that this job has finished writing its final name, which must be free."""
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
             raise FileExistsError(f"{target} was written by another job")
 
     def new_temporary_child(self, prefix: str) -> str:
