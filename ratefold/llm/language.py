@@ -1,6 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,66 +12,87 @@ from pyspark.sql import functions as F
 
 from ratefold.llm import ragged
 from ratefold.llm.linear import count_hashed
+from ratefold.llm.packets import per_bucket
 from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, map_chunks, share
-from ratefold.llm.words import SPACE, lowered_characters, split_words
+from ratefold.llm.words import BEFORE_CHARACTER, SPACE, lowered_characters, text_slices
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 SMOOTHING = 0.1
-# Bounds the broadcast matrix at 128 MiB: 128 languages at 18 hash bits, or 512 at 16.
-MAX_MATRIX_CELLS = 1 << 25
+FEWEST_HASH_BITS = 12
+CELL = np.dtype("f4")
+# Scoring gathers this many cells of the matrix at a time.
+CELLS_PER_STEP = 1 << 20
+# A task hands its counts on after this many n-grams, so that 32 bits always hold them.
+NGRAMS_PER_TALLY = 1 << 31
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prior and one row of n-gram log-probabilities per language, in order of name."""
+    """One prior and one column of n-gram log-probabilities per language, in order of name."""
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    @property
+    def hash_bits(self) -> int:
+        return len(self.log_probabilities).bit_length() - 1
+
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return [UNDETERMINED] * len(column), np.zeros(len(column))
-        letters = _letters(column)
-        hash_bits = self.log_probabilities.shape[1].bit_length() - 1
-        scores = np.tile(self.log_priors[:, None], len(column))
-        for rows, hashes in ragged.ngram_hashes(letters, ORDERS):
-            counts = count_hashed(len(column), rows, hashes, hash_bits)
-            scores += [counts.dot(of_language) for of_language in self.log_probabilities]
-        posteriors = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        has_letters = letters.lengths > 0
-        best = np.where(has_letters, scores.argmax(axis=0), len(self.languages))
-        return [[*self.languages, UNDETERMINED][index] for index in best], posteriors * has_letters
+        scores = np.tile(self.log_priors, (len(column), 1))
+        has_letters = np.zeros(len(column), bool)
+        for _, rows, hashes in ragged.ngram_hashes(_letters(column), ORDERS):
+            counts = count_hashed(len(column), rows, hashes, self.hash_bits)
+            steps = np.arange(0, len(counts.rows), 1 + CELLS_PER_STEP // len(self.languages))
+            cuts = np.union1d(ragged.run_bounds(counts.rows), steps)
+            has_letters[counts.rows[cuts[:-1]]] = True
+            for start, end in itertools.pairwise(cuts.tolist()):
+                cells = self.log_probabilities.take(counts.columns[start:end], axis=0)
+                scores[counts.rows[start]] += counts.values[start:end] @ cells
+        posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        best = np.where(has_letters, np.take(self.languages, scores.argmax(axis=1)), UNDETERMINED)
+        return best.tolist(), posteriors * has_letters
 
 
 def fit_language_model(
-    docs: DataFrame, hash_bits: int = 18, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    hash_bits: int = 18,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    max_matrix_bytes: int = 256 << 20,
 ) -> LanguageModel:
-    """Count the n-grams of all documents whose language is not null. A null text adds none."""
+    """Count the n-grams of all whole documents whose language is not null. A null text adds none.
+
+    Every language is learned. The matrix is broadcast, so it stays within `max_matrix_bytes`: by
+    default 256 languages get all `hash_bits`, and each doubling of their number costs one. Only
+    more labels than fit at 12 bits, 16,384 by default, are refused. Repeated rows each count, and
+    an empty table gives a model that knows no language.
+    """
     examples = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     examples = examples.where("lang IS NOT NULL")
-    max_languages = MAX_MATRIX_CELLS >> hash_bits
-    sizes = dict(sorted(examples.groupBy("lang").count().limit(max_languages + 1).collect()))
-    if len(sizes) > max_languages:
-        raise ValueError(f"More than {max_languages} languages need fewer hash_bits")
-    languages, n_cells = list(sizes), len(sizes) << hash_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(n_cells, np.int64)
-        for batch in batches:
-            labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-            for rows, hashes in ragged.ngram_hashes(_letters(batch["text"]), ORDERS):
-                buckets = (hashes >> np.uint64(64 - hash_bits)).view(np.int64)
-                np.add.at(counts, (labels << hash_bits)[rows] | buckets, 1)
-        yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
-
-    totals = map_chunks(examples, "cell int, n bigint", count).groupBy("cell").sum("n").toArrow()
-    matrix = np.full((len(languages), 1 << hash_bits), SMOOTHING)
-    matrix.flat[totals.column(0).to_numpy()] += totals.column(1).to_numpy()
-    matrix = np.log(matrix / matrix.sum(axis=1, keepdims=True)).astype(np.float32)
+    max_cells = max_matrix_bytes // CELL.itemsize
+    max_labels = max_cells >> min(hash_bits, FEWEST_HASH_BITS)
+    sizes = dict(sorted(examples.groupBy("lang").count().limit(max_labels + 1).collect()))
+    if len(sizes) > max_labels:
+        raise ValueError(f"More than {max_labels} languages need a higher max_matrix_bytes")
+    languages = list(sizes)
+    hash_bits = min(hash_bits, (max_cells // max(1, len(languages))).bit_length() - 1)
+
+    def normalise(language: int, seen: pa.Table) -> Columns:
+        counts = SMOOTHING + np.bincount(seen["cell"], seen["n"], 1 << hash_bits)
+        cells = np.log(counts / counts.sum()).astype(CELL)
+        return {"language": [language], "cells": [cells.tobytes()]}
+
+    totals = _ngram_counts(examples, languages, hash_bits).withColumnRenamed("language", "bucket")
+    # A language whose texts have no letters finds every n-gram equally likely.
+    matrix = np.full((1 << hash_bits, len(languages)), -hash_bits * np.log(2), CELL)
+    for row in per_bucket(totals, normalise, "language int, cells binary").toLocalIterator():
+        matrix[:, row.language] = np.frombuffer(row.cells, CELL)
     return LanguageModel(languages, np.log(list(sizes.values())), matrix)
 
 
@@ -78,7 +100,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add `lang_pred`, from the whole text, and `lang_score`, its posterior probability.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model has
-    learned nothing. A tie goes to the first language by name. Repeated rows are each labelled.
+    learned nothing. A tie goes to the first language by name. Repeated rows are each labelled, an
+    empty table stays empty, and input columns with those two names are replaced. A very long text
+    is scored slice by slice, in fixed memory beside two copies of it.
     """
     shared = share(docs.sparkSession, model)
 
@@ -88,12 +112,43 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return annotate(docs, "lang_pred string, lang_score double", predict, text_col)
 
 
-def _letters(column: pa.Array) -> Ragged:
-    """Each text's runs of letters in lower case, with one space before, between and after them."""
-    characters = lowered_characters(column)
-    words = split_words(characters, np.strings.isalpha(characters.values.view("U1")))
-    spellings, has_words = words.spellings, words.counts > 0
-    text_bounds = spellings.bounds[words.bounds]
-    gaps = np.sort(np.append(spellings.bounds[:-1], text_bounds[1:][has_words]))
-    lengths = np.diff(text_bounds) + words.counts + has_words
-    return Ragged.of_lengths(np.insert(spellings.values, gaps, SPACE), lengths)
+def _ngram_counts(examples: DataFrame, languages: Sequence[str], hash_bits: int) -> DataFrame:
+    """For each `language` number and each `cell` that it was seen in, the number `n` of n-grams."""
+
+    def handed_on(counts: np.ndarray) -> Iterator[Columns]:
+        for language, own in enumerate(counts.reshape(-1, 1 << hash_bits)):
+            cells = np.flatnonzero(own)
+            yield {"language": np.full(len(cells), language), "cell": cells, "n": own[cells]}
+            own[cells] = 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts, n_held = np.zeros(len(languages) << hash_bits, np.uint32), 0
+        for batch in batches:
+            labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+            for _, rows, hashes in ragged.ngram_hashes(_letters(batch["text"]), ORDERS):
+                cells = (hashes >> np.uint64(64 - hash_bits)).view(np.int64)
+                np.add.at(counts, (labels << hash_bits)[rows] | cells, np.uint32(1))
+                if (n_held := n_held + len(rows)) >= NGRAMS_PER_TALLY:
+                    yield from handed_on(counts)
+                    n_held = 0
+        yield from handed_on(counts)
+
+    tallies = map_chunks(examples, "language int, cell int, n bigint", count)
+    return tallies.groupBy("language", "cell").agg(F.sum("n").alias("n"))
+
+
+def _letters(column: pa.Array) -> Iterator[Ragged]:
+    """In slices: each text's runs of letters in lower case, with a space around and between them."""
+    texts = Ragged.of_bytes(column)
+    closed = Ragged.of_lengths(np.insert(texts.values, texts.bounds[1:], SPACE), texts.lengths + 1)
+    has_begun, after_letter = np.zeros(len(column), bool), False
+    for part in text_slices(closed.to_binary(), BEFORE_CHARACTER):
+        characters = lowered_characters(part)
+        is_letter = np.append(after_letter, np.strings.isalpha(characters.values.view("U1")))
+        kept, after_letter = is_letter[1:] | is_letter[:-1], is_letter[-1]
+        symbols = np.where(is_letter[1:], characters.values, SPACE)[kept]
+        bounds = characters.bounds - np.flatnonzero(~kept).searchsorted(characters.bounds)
+        begins = (np.diff(bounds) > 0) & ~has_begun
+        has_begun |= begins
+        opened = np.insert(symbols, bounds[:-1][begins], SPACE)
+        yield Ragged.of_lengths(opened, np.diff(bounds) + begins)

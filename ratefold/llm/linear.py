@@ -40,6 +40,13 @@ class SparseRows:
             "values": Ragged(self.values[order].astype(np.float32), bounds).to_binary(),
         }
 
+    def plus(self, other: "SparseRows") -> "SparseRows":
+        """The sum of two matrices, with one entry per place and in order of row."""
+        places = np.append(self.rows << 32 | self.columns, other.rows << 32 | other.columns)
+        places, groups = np.unique(places, return_inverse=True)
+        values = np.bincount(groups, np.append(self.values, other.values))
+        return SparseRows(self.n_rows, *np.divmod(places, 1 << 32), values)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns] * self.values, self.n_rows)
 

@@ -1,5 +1,9 @@
 """Judging text quality: two fixed rules, then a calibrated classifier over hashed n-grams."""
 
+import io
+import itertools
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +16,20 @@ from ratefold.llm.linear import SPARSE_ROW, SparseRows
 from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, share
 from ratefold.llm.training import bounded_sample
-from ratefold.llm.words import NOT_ASCII_SPACE, opens_character, split_words
+from ratefold.llm.words import (
+    BEFORE_CHARACTER,
+    BEFORE_SPACE,
+    opens_character,
+    spaced_words,
+    text_slices,
+)
 
 HASH_BITS = 18
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (1, 2, 3)
 CALIBRATION_FOLDS = 3
 
-SYMBOLS = b"#*$%&|<>"
+IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -75,83 +85,112 @@ def score_quality(
 
     - `n_words`, `word_chars` (code points in words) and `n_symbols` (any of `#*$%&|<>`);
     - `n_dup_lines`: lines that have a word and equal an earlier line;
-    - `n_repeat_words`: words in five-word windows that occur more than once in the text;
+    - `n_repeat_words`: words in five-word windows that occur more than once in the text, as
+      far as their 64-bit hashes tell;
     - `base_failed`: fewer than 10 words, or more than a fifth of them repeated;
-    - `quality`, the probability of being good, and its `tier`: low, medium or high;
+    - `quality_score`, the probability of being good, and its `tier`: low, medium or high;
     - `kept`: passes the rules and reaches `keep_threshold`.
 
-    A null or empty text has no words and fails the rules. Repeated rows are each scored.
+    A null or empty text has no words and fails the rules. A score at a threshold reaches it.
+    Repeated rows are each scored, an empty table stays empty, and input columns with the names above
+    are replaced. A very long text takes about 60 bytes of memory per word.
     """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Columns:
         batch = _Batch(texts)
         margins = batch.features().dot(shared.value.weights) + shared.value.bias
-        return batch.counts() | {"quality": linear.sigmoid(margins)}
+        return batch.counts() | {"quality_score": linear.sigmoid(margins)}
 
-    schema = ", ".join([*(f"{name} bigint" for name in COUNTS), "quality double"])
+    schema = ", ".join([*(f"{name} bigint" for name in COUNTS), "quality_score double"])
     failed = F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     )
-    passes, excels = F.col("quality") >= keep_threshold, F.col("quality") >= high_threshold
+    passes, excels = (F.col("quality_score") >= least for least in (keep_threshold, high_threshold))
     tier = F.when(excels, "high").when(passes, "medium").otherwise("low")
     verdicts = {"base_failed": failed, "tier": tier, "kept": ~failed & passes}
     return annotate(docs, schema, score, text_col).withColumns(verdicts)
 
 
 class _Batch:
-    """Texts cut into words once, for the counts and for the features."""
+    """Texts cut into words once, for the counts and for the features.
 
-    def __init__(self, column: pa.Array):
-        self.column, self.texts = column, Ragged.of_bytes(column)
-        self.words = split_words(self.texts, NOT_ASCII_SPACE[self.texts.values])
-        self.vocabulary, self.word_ids = self.words.spellings.distinct()
+    All steps that take much memory per byte see one slice at a time. Of a whole text, only a 64-bit
+    hash per word and per window of words is kept.
+    """
 
-    def counts(self) -> dict[str, np.ndarray]:
-        spellings = self.words.spellings
-        is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    def __init__(self, column: pa.Array):
+        self._column, self._word_slices = column, []
+        self._n_words, self._word_chars, self._n_symbols = np.zeros((3, len(column)), np.int64)
+        for part in text_slices(column, BEFORE_SPACE):
+            words = spaced_words(Ragged.of_bytes(part))
+            vocabulary, word_ids = words.spellings.distinct()
+            self._word_slices.append(Ragged(vocabulary.hashes()[word_ids], words.bounds))
+            letters, bounds = words.spellings.values, words.spellings.bounds[words.bounds]
+            self._n_words += words.counts
+            self._word_chars += _count_flags(opens_character(letters), bounds)
+            self._n_symbols += _count_flags(IS_SYMBOL[letters], bounds)
+
+    def counts(self) -> dict[str, np.ndarray | list[int]]:
+        texts = self._column.cast(pa.large_binary()).fill_null(b"").to_pylist()
         return {
-            "n_words": self.words.counts,
-            "word_chars": ragged.sums(
-                opens_character(spellings.values), spellings.bounds[self.words.bounds]
-            ),
-            "n_symbols": ragged.sums(is_symbol[self.texts.values], self.texts.bounds),
-            "n_dup_lines": self._duplicate_lines(),
+            "n_words": self._n_words,
+            "word_chars": self._word_chars,
+            "n_symbols": self._n_symbols,
+            "n_dup_lines": [_duplicate_lines(text) for text in texts],
             "n_repeat_words": self._repeated_words(),
         }
 
     def features(self) -> SparseRows:
         """The square root of each n-gram's share among those of its kind and order."""
-        word_hashes = self.vocabulary.hashes()[self.word_ids]
-        # Every word that repeats the one before reads as the same ditto mark, whatever it is.
-        word_hashes[~ragged.changes(self.word_ids, self.words.owners())] = 0
-        families = [
-            *ragged.ngram_hashes(Ragged(word_hashes, self.words.bounds), WORD_ORDERS),
-            *ragged.ngram_hashes(Ragged.of_code_points(self.column), CHARACTER_ORDERS),
-        ]
+        characters = map(Ragged.of_code_points, text_slices(self._column, BEFORE_CHARACTER))
         entries = []
-        for rows, hashes in families:
-            counts = linear.count_hashed(len(self.texts), rows, hashes, HASH_BITS)
-            totals = np.bincount(counts.rows, counts.values)
-            shares = counts.values / totals[counts.rows]
-            entries.append((counts.rows, counts.columns, np.sqrt(shares)))
-        return SparseRows(len(self.texts), *map(np.concatenate, zip(*entries, strict=True)))
-
-    def _duplicate_lines(self) -> np.ndarray:
-        lines = split_words(self.texts, self.texts.values != ord("\n"))
-        words_before = self.words.starts.searchsorted
-        has_word = words_before(lines.ends) > words_before(lines.starts)
-        keys = np.sort((lines.owners() << 32 | lines.spellings.distinct()[1])[has_word])
-        return np.bincount(keys[~ragged.changes(keys)] >> 32, minlength=len(self.texts))
-
-    def _repeated_words(self) -> np.ndarray:
-        windows = ragged.window_starts(self.words.bounds, REPEAT_WINDOW_WORDS)
-        ids = self.word_ids.astype(np.int32)
-        names = ragged.name_windows(ids, windows.values, REPEAT_WINDOW_WORDS)
-        _, groups, sizes = np.unique(windows.owners() << 32 | names, False, True, True)
-        starts = windows.values[sizes[groups] > 1]
-        repeated = ragged.covered(starts, starts + REPEAT_WINDOW_WORDS, len(ids))
-        return ragged.sums(repeated, self.words.bounds)
+        for parts, orders in ((self._with_dittos(), WORD_ORDERS), (characters, CHARACTER_ORDERS)):
+            families: dict[int, SparseRows] = {}
+            for order, rows, hashes in ragged.ngram_hashes(parts, orders):
+                counts = linear.count_hashed(len(self._column), rows, hashes, HASH_BITS)
+                families[order] = families[order].plus(counts) if order in families else counts
+            for counts in families.values():
+                shares = counts.values / np.bincount(counts.rows, counts.values)[counts.rows]
+                entries.append((counts.rows, counts.columns, np.sqrt(shares)))
+        return SparseRows(len(self._column), *map(np.concatenate, zip(*entries, strict=True)))
+
+    def _with_dittos(self) -> Iterator[Ragged]:
+        """Every word that repeats the one before reads as the same ditto mark, whatever it is."""
+        hashes, owners = np.zeros(1, np.uint64), np.full(1, -1)
+        for part in self._word_slices:
+            hashes = np.append(hashes[-1], part.values)
+            owners = np.append(owners[-1], part.owners())
+            yield Ragged(part.values * ragged.changes(hashes, owners)[1:], part.bounds)
+
+    def _repeated_words(self) -> list[int]:
+        n_texts = len(self._column)
+        windows = Ragged.of_slices(
+            Ragged(hashes, rows.searchsorted(np.arange(n_texts + 1)))
+            for _, rows, hashes in ragged.ngram_hashes(self._word_slices, [REPEAT_WINDOW_WORDS])
+        )
+        return [_words_in_repeats(windows[text]) for text in range(n_texts)]
+
+
+def _count_flags(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    counts = (np.count_nonzero(flags[a:b]) for a, b in itertools.pairwise(bounds.tolist()))
+    return np.fromiter(counts, np.int64)
+
+
+def _duplicate_lines(text: bytes) -> int:
+    lines = Counter(io.BytesIO(text + b"\n"))
+    return sum(count - 1 for line, count in lines.items() if count > 1 and not line.isspace())
+
+
+def _words_in_repeats(windows: np.ndarray) -> int:
+    """How many words of one text lie in a window whose hash it has more than once."""
+    order = np.argsort(windows)
+    twins = np.flatnonzero(np.diff(windows[order]) == 0)
+    if not len(twins):
+        return 0
+    repeated = np.zeros(len(windows), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW_WORDS, bool)))
 
 
 def _fit(features: SparseRows, labels: np.ndarray, ridge: float) -> np.ndarray:

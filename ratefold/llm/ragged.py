@@ -1,7 +1,7 @@
 """Many sequences of different lengths in two numpy arrays, so that a batch is handled at once."""
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,12 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> "Ragged":
         return cls(values, bounds_of(lengths))
 
+    @classmethod
+    def of_slices(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """Whole rows from consecutive slices of them, as `between` gives."""
+        values, bounds = zip(*((part.values, part.bounds) for part in parts), strict=True)
+        return cls(np.concatenate(values), sum(bounds))
+
     @classmethod
     def of_bytes(cls, column: pa.Array, dtype: np.dtype | type = np.uint8) -> "Ragged":
         """The bytes of a string or binary column, read as `dtype`. Null is an empty row."""
@@ -136,15 +142,26 @@ def name_windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarr
     return Ragged(windows.ravel(), np.arange(len(starts) + 1) * width).distinct()[1]
 
 
-def ngram_hashes(rows: Ragged, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the row and the hash of every n-gram. The high bits are the best mixed."""
-    owners, hashes = rows.owners(), np.ones(len(rows.values) + 1, np.uint64)
-    for order in range(1, max(orders) + 1):
-        hashes = hashes[:-1]
-        hashes = ((hashes ^ (hashes >> np.uint64(29))) + rows.values[order - 1 :]) * MIXER
-        if order in orders:
-            inside = owners[: len(hashes)] == owners[order - 1 :]
-            yield owners[: len(hashes)][inside], hashes[inside]
+def ngram_hashes(
+    parts: Iterable[Ragged], orders: Sequence[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each slice of some rows and each order: that order, and every n-gram's row and hash.
+
+    An n-gram comes with the slice in which it ends. The high bits of a hash are the best mixed.
+    """
+    values, owners = np.zeros(0, np.uint8), np.zeros(0, np.int64)
+    for part in parts:
+        n_carried = min(len(values), max(orders) - 1)
+        values = np.append(values[len(values) - n_carried :], part.values)
+        owners = np.append(owners[len(owners) - n_carried :], part.owners())
+        hashes = np.ones(len(values) + 1, np.uint64)
+        for order in range(1, max(orders) + 1):
+            hashes = hashes[:-1]
+            hashes = ((hashes ^ (hashes >> np.uint64(29))) + values[order - 1 :]) * MIXER
+            if order in orders:
+                is_new = owners[: len(hashes)] == owners[order - 1 :]
+                is_new[: max(0, n_carried - order + 1)] = False
+                yield order, owners[: len(hashes)][is_new], hashes[is_new]
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

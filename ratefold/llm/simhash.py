@@ -10,17 +10,20 @@ in some shard. A shard that is too large is replaced by finer ones with the same
 """
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.llm import ragged
 from ratefold.llm.components import connected_components, spanning_stars
 from ratefold.llm.packets import per_bucket
+from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, attach, document_key
-from ratefold.llm.words import NOT_ASCII_SPACE, SPACE, ascii_lowered, split_words
+from ratefold.llm.words import BEFORE_SPACE, SPACE, ascii_lowered, spaced_words, text_slices
 from ratefold.operators.lookup import lookup, lookup_unskewed
 from ratefold.operators.materialize import Measured, stage
 
@@ -31,14 +34,17 @@ ENTRIES_PER_BUCKET = 1 << 16
 # Whole shards are tallied together until they could hold about this many pairs.
 PAIRS_PER_STEP = 1 << 18
 
-BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
+# For each byte value and bit: 1 if it is set, else -1.
+VOTES_OF_BYTE = 2 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text_col: str = "text") -> DataFrame:
     """Add the 64-bit `fingerprint`: the bits set in more than half of the shingles' XXH64.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words is one
-    shingle; a null text or one without words has fingerprint 0.
+    shingle; a null text or one without words has fingerprint 0, and a tied vote gives a 0 bit.
+    A very long text votes slice by slice, in fixed memory beside its own. Repeated rows stay
+    repeated, an empty table stays empty, and an input column named `fingerprint` is replaced.
     """
 
     def compute(texts: pa.Array) -> Columns:
@@ -59,6 +65,9 @@ def near_duplicate_groups(
     Fingerprints link when they differ in at most `max_distance` bits, and `component_id` is the
     smallest integer id reachable over links. All texts without words form one group. Repeated rows
     stay repeated. Null ids are ignored in the minimum, so only a group without any id has none.
+
+    An empty table gives no rows. Other input columns are ignored and not returned, so that no text
+    has to move: `doc_id` and `doc_hash` are the `document_key` by which to attach the groups.
     """
     rows, roots = _fingerprint_groups(docs, shingle_words, max_distance, id_col, text_col)
     per_root = roots.rows.groupBy("root").agg(
@@ -77,7 +86,10 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`: one with the smallest id."""
+    """Keep exactly one row of each of the `near_duplicate_groups`: one with the smallest id.
+
+    Equal ids are settled by a hash of the text. All columns stay as they are, whatever their names.
+    """
     rows, roots = _fingerprint_groups(docs, shingle_words, max_distance, id_col, text_col)
     key = document_key(id_col, text_col)
     firsts = roots.rows.groupBy("root").agg(F.min("first").alias("first"))
@@ -116,23 +128,37 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
 
 
 def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
-    texts = ascii_lowered(column)
-    words = split_words(texts, NOT_ASCII_SPACE[texts.values])
-    spaced = np.insert(words.spellings.values, words.spellings.bounds[1:], SPACE)
-    offsets = words.spellings.bounds + np.arange(len(words.starts) + 1)
-
-    widths = np.clip(words.counts, 1, shingle_words)
-    shingles = ragged.ranges(words.bounds[:-1], words.bounds[1:] - widths + 1)
-    docs, firsts = shingles.owners(), shingles.values
-    ends = offsets[firsts + widths[docs]] - 1
-    hash_bytes = _bytes_of(ragged.hash_slices(spaced, offsets[firsts], ends, HASH_SEED))
-
-    majority = np.zeros((len(texts), N_BYTES, 8), bool)
-    for position in range(N_BYTES):
-        counts = np.bincount(docs * 256 + hash_bytes[:, position], minlength=len(texts) * 256)
-        votes = counts.reshape(-1, 256) @ BITS_OF_BYTE
-        majority[:, position] = 2 * votes > shingles.lengths[:, None]
-    return np.packbits(majority, bitorder="little").view("<i8")
+    balances = np.zeros((len(column), N_BYTES, 8), np.int64)
+    for docs, hashes in _shingle_hashes(column, shingle_words):
+        hash_bytes = _bytes_of(hashes)
+        for position in range(N_BYTES):
+            counts = np.bincount(docs * 256 + hash_bytes[:, position], minlength=len(column) * 256)
+            balances[:, position] += counts.reshape(-1, 256) @ VOTES_OF_BYTE
+    return np.packbits(balances > 0, bitorder="little").view("<i8")
+
+
+def _shingle_hashes(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the hash of every shingle, slice by slice. Each slice hands on its last words."""
+    counts, docs = np.zeros(len(column), np.int64), np.zeros(0, np.int64)
+    spaced = Ragged.of_lengths(np.zeros(0, np.uint8), [])
+    for part in text_slices(column, BEFORE_SPACE):
+        words = spaced_words(ascii_lowered(part))
+        counts += words.counts
+        last = np.arange(max(0, len(docs) - width + 1), len(docs))
+        carried, new = spaced.take(last), words.spellings
+        spaced = Ragged.of_lengths(
+            np.append(carried.values, np.insert(new.values, new.bounds[1:], SPACE)),
+            np.append(carried.lengths, new.lengths + 1),
+        )
+        docs = np.append(docs[last], words.owners())
+        firsts = np.flatnonzero(docs[: max(0, len(docs) - width + 1)] == docs[width - 1 :])
+        starts, ends = spaced.bounds[firsts], spaced.bounds[firsts + width] - 1
+        yield docs[firsts], ragged.hash_slices(spaced.values, starts, ends, HASH_SEED)
+
+    short = np.flatnonzero((counts > 0) & (counts < width))
+    texts = column.take(short).cast(pa.large_binary()).to_pylist()
+    hashes = (xxhash.xxh64_intdigest(b" ".join(text.lower().split()), HASH_SEED) for text in texts)
+    yield short, np.fromiter(hashes, np.uint64)
 
 
 def _fingerprint_groups(

@@ -19,8 +19,11 @@ NOT_ASCII_SEPARATOR = np.array([byte > 127 or bytes([byte]).isalnum() for byte i
 
 # Splitting takes tens of bytes per byte of text, so a long text is split this much at a time.
 SLICE_BYTES = 2 << 20
-# Where UTF-8 may be sliced without parting a word between white space.
+# Where UTF-8 may be sliced without parting a character, or a word of each kind.
+BEFORE_CHARACTER = re.compile(rb"[^\x80-\xbf]")
 BEFORE_SPACE = re.compile(rb"\s")
+BEFORE_ASCII_SEPARATOR = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
+BEFORE_PAUSE = re.compile(r"[\s,;:/]|、|。|，".encode())
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,13 @@
 import math
+import random
 import re
+import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from ratefold.llm import language
+from ratefold.llm import language, words
 from ratefold.sources.tables import small_frame
 from tests.llm import made_up
 
@@ -75,6 +78,39 @@ def test_empty_tables(spark, model):
     assert language.identify_language(docs.limit(0), model).collect() == []
 
 
+def invented_text(number: int, seed: int) -> str:
+    """Words of a made-up language, which has its own few syllables."""
+    own, rng = random.Random(number), random.Random(f"{number}/{seed}")
+    syllables = ["".join(own.choices(string.ascii_lowercase, k=3)) for _ in range(12)]
+    return " ".join("".join(rng.choices(syllables, k=2)) for _ in range(40))
+
+
+@pytest.mark.parametrize(("max_matrix_bytes", "hash_bits"), [(256 << 20, 18), (8 << 20, 13)])
+def test_two_hundred_languages_are_learned_within_the_budget(spark, max_matrix_bytes, hash_bits):
+    known, unseen = (
+        small_frame(spark, [(invented_text(n, seed), f"x{n}") for n in range(200)], EXAMPLES)
+        for seed in range(2)
+    )
+    fitted = language.fit_language_model(known.coalesce(2), max_matrix_bytes=max_matrix_bytes)
+    assert fitted.hash_bits == hash_bits and fitted.log_probabilities.nbytes <= max_matrix_bytes
+    found = language.identify_language(unseen.coalesce(1), fitted).collect()
+    assert len(found) == 200 and all(row.lang_pred == row.lang for row in found)
+
+
+def test_slices_steps_and_early_tallies_change_nothing(spark, monkeypatch):
+    examples = small_frame(spark, SENTENCES, EXAMPLES).coalesce(1)
+    texts = pa.array([*made_up.ODD_TEXTS, "in", "die"])
+    whole = language.fit_language_model(examples, hash_bits=12)
+    names, posteriors = whole.predict(texts)
+    monkeypatch.setattr(words, "SLICE_BYTES", 1)
+    monkeypatch.setattr(language, "NGRAMS_PER_TALLY", 50)
+    monkeypatch.setattr(language, "CELLS_PER_STEP", 5)
+    sliced = language.fit_language_model(examples, hash_bits=12)
+    assert (sliced.log_probabilities == whole.log_probabilities).all()
+    assert sliced.predict(texts)[0] == names
+    assert sliced.predict(texts)[1] == pytest.approx(posteriors, rel=1e-9)
+
+
 def test_a_matrix_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="hash_bits"):
-        language.fit_language_model(small_frame(spark, SENTENCES, EXAMPLES), hash_bits=24)
+    with pytest.raises(ValueError, match="max_matrix_bytes"):
+        language.fit_language_model(small_frame(spark, SENTENCES, EXAMPLES), max_matrix_bytes=2**15)

@@ -1,9 +1,13 @@
+import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from ratefold.llm import linear
+from ratefold.llm import linear, quality, ragged, words
 from ratefold.llm.quality import fit_quality_model, score_quality
 from ratefold.llm.training import bounded_sample, labelled_texts
 from ratefold.sources.tables import small_frame
@@ -36,11 +40,43 @@ def test_counts_and_rules_are_those_of_brute_force(spark, any_scale, model):
     for row, text in zip(found, texts, strict=True):
         expected = brute_force.quality_counts(text)
         assert {name: row[name] for name in expected} == expected
-        assert 0 <= row.quality <= 1 and row.kept == (row.quality >= 0.5 and not row.base_failed)
+        assert 0 <= row.quality_score <= 1 and row.quality == "mine"
+        assert row.kept == (row.quality_score >= 0.5 and not row.base_failed)
     assert [row.base_failed for row in found[-3:]] == [True, False, False]
     assert made_up.keeps_clashes(found)
 
 
+def plain_score(text: str, model: quality.QualityModel) -> float:
+    """The probability from one n-gram at a time."""
+
+    def cell(gram: list[int]) -> int:
+        state = 1
+        for symbol in gram:
+            state = ((state ^ state >> 29) + symbol) * int(ragged.MIXER) % 2**64
+        return state >> 64 - quality.HASH_BITS
+
+    pairs = itertools.pairwise([None, *text.encode().split()])
+    word_hashes = [xxhash.xxh64_intdigest(word) * (word != before) for before, word in pairs]
+    families = [(word_hashes, n) for n in quality.WORD_ORDERS]
+    families += [([*map(ord, text)], n) for n in quality.CHARACTER_ORDERS]
+    margin = model.bias
+    for symbols, n in families:
+        counts = Counter(cell(symbols[i : i + n]) for i in range(len(symbols) - n + 1))
+        total = counts.total()
+        margin += sum(float(model.weights[c]) * math.sqrt(k / total) for c, k in counts.items())
+    return 1 / (1 + math.exp(-margin))
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 37, words.SLICE_BYTES])
+def test_scores_are_those_of_plain_counting_however_sliced(spark, monkeypatch, model, slice_bytes):
+    monkeypatch.setattr(words, "SLICE_BYTES", slice_bytes)
+    texts = [*made_up.ODD_TEXTS, "so so so", "so so", *dict(good_and_junk(range(2000, 2006)))]
+    for row in score_quality(made_up.numbered(spark, texts).coalesce(1), model).collect():
+        expected = brute_force.quality_counts(row.text)
+        assert {name: row[name] for name in expected} == expected
+        assert row.quality_score == pytest.approx(plain_score(row.text or "", model), rel=1e-9)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     found = score_quality(small_frame(spark, good_and_junk(range(1000, 1120)), EXAMPLES), model)
     assert {(row.label, row.kept, row.tier) for row in found.collect()} == {
@@ -54,7 +90,7 @@ def test_probabilities_match_how_often_noisy_labels_agree(spark):
     noisy = [(text, abs(y - (rng.random() < 0.2))) for text, y in good_and_junk(range(1500))]
     fitted = fit_quality_model(small_frame(spark, noisy, EXAMPLES))
     found = score_quality(small_frame(spark, good_and_junk(range(5000, 5300)), EXAMPLES), fitted)
-    means = dict(found.groupBy("label").avg("quality").collect())
+    means = dict(found.groupBy("label").avg("quality_score").collect())
     assert means == {0: pytest.approx(0.2, abs=0.06), 1: pytest.approx(0.8, abs=0.06)}
 
 

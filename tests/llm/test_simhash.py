@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratefold.llm import simhash
@@ -38,6 +39,15 @@ def test_fingerprints_and_groups_are_those_of_brute_force(spark, any_scale):
     assert len(set(groups)) < len(set(fingerprints))
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 40])
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_slicing_changes_no_fingerprint(monkeypatch, slice_bytes, width):
+    monkeypatch.setattr("ratefold.llm.words.SLICE_BYTES", slice_bytes)
+    texts = [*made_up.ODD_TEXTS, *(made_up.prose(n, n) for n in range(9))]
+    found = simhash._fingerprints(pa.array(texts), width).view(np.uint64)
+    assert found.tolist() == [brute_force.simhash(text, width) for text in texts]
+
+
 @pytest.mark.parametrize("max_distance", [1, 3])
 def test_no_link_is_lost_in_a_crowd_of_close_fingerprints(spark, any_scale, max_distance):
     rng = random.Random(2)
