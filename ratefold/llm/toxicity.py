@@ -14,11 +14,10 @@ import itertools
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from ratefold.llm.linear import SPARSE_ROW, SparseRows
 from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, map_chunks, share
 from ratefold.llm.training import bounded_sample
-from ratefold.llm.words import alphanumeric_words, lowered_characters
+from ratefold.llm.words import BEFORE_PAUSE, alphanumeric_words, lowered_characters, text_slices
 from ratefold.operators.materialize import stage
 
 SHORTEST_STEM, LONGEST_STEM = 3, 7
@@ -40,7 +39,6 @@ DAMPING_WORDS = 200
 # Only features this much likelier in toxic text are fitted, after adding some neutral sightings.
 MIN_LOG_RATIO = 0.4
 NEUTRAL_SIGHTINGS = 10
-MAX_FEATURES = 100_000
 LASSO, RIDGE = 0.1, 0.3
 # Where the length term and the bias settle if the examples say nothing about them.
 DEFAULT_OFFSETS = np.array([0.0, -2.0])
@@ -51,16 +49,26 @@ WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the features with these hashes, then for the length term and the bias."""
+    """Weights for the features with these sorted hashes, then for the length term and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        windows, bounds = _window_design(texts, self.features)
-        margins = windows.dot(self.weights)
+        words = Ragged.of_slices(map(self._word_weights, text_slices(texts, BEFORE_PAUSE)))
+        starts, ends, bounds = _windows(words)
+        # Every second sum runs from the start of a window to its end.
+        cuts = np.stack([starts, ends], axis=1).ravel()
+        evidence = np.add.reduceat(np.append(words.values, 0), cuts)[::2] * (ends > starts)
+        size = 1 + (ends - starts) / DAMPING_WORDS
+        margins = evidence / np.sqrt(size) + self.weights[-2] * np.log(size) + self.weights[-1]
         return linear.sigmoid(_pool(margins, bounds)[0])
 
+    def _word_weights(self, column: pa.Array) -> Ragged:
+        texts, known = _word_features(column, self.features)
+        per_spelling = np.bincount(known.owners(), self.weights[known.values], len(known))
+        return Ragged(per_spelling[texts.values], texts.bounds)
+
 
 def fit_toxicity_model(
     examples: DataFrame,
@@ -73,7 +81,8 @@ def fit_toxicity_model(
 
     The loss is the cross-entropy plus `counterfactual_weight` times the squared change in log-odds
     under each swap. Features are scaled by their naive Bayes ratio (Wang and Manning, 2012), which
-    lets a few dozen toxic examples suffice. Without toxic examples, nothing is toxic.
+    lets a few dozen toxic examples suffice. Every feature that two toxic texts of the sample favour
+    is fitted, however many there are. Without toxic examples, nothing is toxic.
     """
     sample = bounded_sample(examples.select("text", "label"), max_rows, max_bytes)
     features, log_ratios = _telling_features(sample.rows)
@@ -103,21 +112,16 @@ def fit_toxicity_model(
     sample.release()
     table = table.sort_by([("key", "ascending"), ("place", "ascending")])
     windows, bounds = SparseRows.from_table(table), ragged.run_bounds(table["key"].to_numpy())
-    labels, texts = table["label"].to_numpy()[bounds[:-1]], ragged.owners_of(bounds)
     in_fixed_order = swaps.sort_by([(name, "ascending") for name in swaps.column_names])
-    changes = SparseRows.from_table(in_fixed_order)
+    labels, changes = table["label"].to_numpy()[bounds[:-1]], SparseRows.from_table(in_fixed_order)
+    penalised_loss = _penalised_loss(windows, bounds, labels, changes, counterfactual_weight)
 
     scales = np.append(log_ratios**2, [1, 4])
     default = np.append(np.zeros(len(features)), DEFAULT_OFFSETS) / scales
     is_word = np.arange(len(scales)) < len(features)
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        margins, shares = _pool(windows.dot(scaled * scales), bounds)
-        loss, slopes = linear.logistic_loss(margins, labels)
-        gaps, drift = changes.dot(scaled * scales), scaled - default
-        gradient = windows.transposed_dot(slopes[texts] * shares, len(scales))
-        gradient = gradient + changes.transposed_dot(2 * counterfactual_weight * gaps, len(scales))
-        loss += counterfactual_weight * gaps @ gaps
+        (loss, gradient), drift = penalised_loss(scaled * scales), scaled - default
         loss += LASSO * scaled @ is_word + RIDGE / 2 * drift @ drift
         return loss, gradient * scales + LASSO * is_word + RIDGE * drift
 
@@ -132,7 +136,8 @@ def score_toxicity(
     """Add `toxicity`, a probability from the whole text, and `is_toxic`: it reaches `threshold`.
 
     A null or empty text has no evidence against it and gets the lowest scores. Repeated rows are
-    each scored, alike.
+    each scored, alike; an empty table stays empty; input columns with those two names are replaced.
+    A very long text is read in slices, and takes 16 bytes of memory per word.
     """
     shared = share(docs.sparkSession, model)
 
@@ -168,6 +173,22 @@ def counterfactuals(
                 yield sentence, "".join(parts)
 
 
+def _penalised_loss(
+    windows: SparseRows, bounds: np.ndarray, labels: np.ndarray, changes: SparseRows, penalty: float
+) -> linear.Objective:
+    """The cross-entropy of each text's worst window, plus `penalty` times the squared `changes`."""
+    texts = ragged.owners_of(bounds)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins, shares = _pool(windows.dot(weights), bounds)
+        (loss, slopes), gaps = linear.logistic_loss(margins, labels), changes.dot(weights)
+        gradient = windows.transposed_dot(slopes[texts] * shares, len(weights))
+        gradient = gradient + changes.transposed_dot(2 * penalty * gaps, len(weights))
+        return loss + penalty * gaps @ gaps, gradient
+
+    return objective
+
+
 def _sightings(column: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text as word numbers, and each word's feature hashes: its own and its stems'."""
     words = alphanumeric_words(lowered_characters(column))
@@ -182,32 +203,43 @@ def _sightings(column: pa.Array) -> tuple[Ragged, Ragged]:
     return Ragged(word_ids, words.bounds), Ragged(hashes.view(np.int64), slots.bounds)
 
 
-def _window_design(column: pa.Array, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """One row per window, and the bounds of each text's rows. Every text has at least one.
+def _word_features(column: pa.Array, features: np.ndarray) -> tuple[Ragged, Ragged]:
+    """Each text as word numbers, and each word's places among the sorted `features`."""
+    texts, hashes = _sightings(column)
+    places = features.searchsorted(hashes.values)
+    known = (np.append(features, 0)[places] == hashes.values) & (places < len(features))
+    return texts, Ragged.of_lengths(places[known], ragged.sums(known, hashes.bounds))
+
+
+def _windows(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's start and end, and the bounds of each text's windows: at least one.
 
     The last window is moved back to end with the text, so that it is as long as the others.
     """
-    texts, hashes = _sightings(column)
     spare, step = np.maximum(texts.lengths - WINDOW_WORDS, 0), WINDOW_WORDS // 2
     places = ragged.ranges(np.zeros_like(spare), 1 + (spare + step - 1) // step)
     owners = places.owners()
     starts = texts.bounds[owners] + np.minimum(places.values * step, spare[owners])
-    ends = np.minimum(starts + WINDOW_WORDS, texts.bounds[owners + 1])
-    return _design(texts.values, starts, ends, hashes, features), places.bounds
+    return starts, np.minimum(starts + WINDOW_WORDS, texts.bounds[owners + 1]), places.bounds
+
+
+def _window_design(column: pa.Array, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """One row per window, and the bounds of each text's rows."""
+    texts, known = _word_features(column, features)
+    starts, ends, bounds = _windows(texts)
+    return _design(texts.values, starts, ends, known, len(features)), bounds
 
 
 def _sentence_design(column: pa.Array, features: np.ndarray) -> SparseRows:
     """One row per sentence, however long, so that it lines up with its counterfactual."""
-    texts, hashes = _sightings(column)
-    return _design(texts.values, texts.bounds[:-1], texts.bounds[1:], hashes, features)
+    texts, known = _word_features(column, features)
+    return _design(texts.values, texts.bounds[:-1], texts.bounds[1:], known, len(features))
 
 
 def _design(
-    word_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: Ragged, features: np.ndarray
+    word_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: Ragged, n_features: int
 ) -> SparseRows:
-    """One row per stretch of words: its damped counts of the `features`, its length term, and 1."""
-    columns = pc.index_in(hashes.values, pa.array(features)).fill_null(-1).to_numpy()
-    known = Ragged.of_lengths(columns[columns >= 0], ragged.sums(columns >= 0, hashes.bounds))
+    """One row per stretch of words: its damped counts of the features, its length term, and 1."""
     per_word = known.take(word_ids)
     seen = ragged.slices(per_word.values, per_word.bounds[starts], per_word.bounds[ends])
     rows, every_row = seen.owners(), np.arange(len(seen))
@@ -215,7 +247,7 @@ def _design(
     return SparseRows(
         len(seen),
         np.concatenate([rows, every_row, every_row]),
-        np.append(seen.values, np.repeat([len(features), len(features) + 1], len(seen))),
+        np.append(seen.values, np.repeat([n_features, n_features + 1], len(seen))),
         np.concatenate([size[rows] ** -0.5, np.log(size), np.ones(len(seen))]),
     )
 
@@ -228,15 +260,13 @@ def _pool(margins: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _difference(before: SparseRows, after: SparseRows) -> SparseRows:
-    places = np.append(before.rows << 32 | before.columns, after.rows << 32 | after.columns)
-    places, groups = np.unique(places, return_inverse=True)
-    values = np.bincount(groups, np.append(before.values, -after.values))
-    changed = np.abs(values) > 1e-9
-    return SparseRows(before.n_rows, *np.divmod(places[changed], 1 << 32), values[changed])
+    gaps = before.plus(replace(after, values=-after.values))
+    changed = np.abs(gaps.values) > 1e-9
+    return SparseRows(gaps.n_rows, gaps.rows[changed], gaps.columns[changed], gaps.values[changed])
 
 
 def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic texts favour, and the logarithm of how much."""
+    """The features that toxic texts favour, in order, and the logarithm of how much."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -258,7 +288,6 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     prior = NEUTRAL_SIGHTINGS / (toxic + clean)
     ratio = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
     telling = counts.rows.where("toxic >= 2").select("feature", ratio.alias("ratio"))
-    best = telling.where(F.col("ratio") > MIN_LOG_RATIO).orderBy(F.desc("ratio"), "feature")
-    table = best.limit(MAX_FEATURES).toArrow()
+    table = telling.where(F.col("ratio") > MIN_LOG_RATIO).toArrow().sort_by("feature")
     counts.release()
     return table["feature"].to_numpy(), table["ratio"].to_numpy()

@@ -1,7 +1,15 @@
 """The insults here are nonsense words, and all sentences are made up for these tests."""
 
+import math
+import re
+
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
+from ratefold.llm import toxicity
+from ratefold.llm import words as splitting
 from ratefold.llm.toxicity import counterfactuals, fit_toxicity_model, score_toxicity
 from ratefold.sources.tables import small_frame
 from tests.llm import made_up
@@ -28,6 +36,66 @@ def scores(spark, model, texts) -> list[float]:
     return [row.toxicity for row in found]
 
 
+def feature_hashes(word: str) -> list[int]:
+    stems = [word[:n] for n in range(3, 8) if n <= len(word)]
+    own, *of_stems = (xxhash.xxh64_intdigest(part.encode("utf-32-le")) for part in [word, *stems])
+    return np.array([own, *(h + 1 for h in of_stems)], np.uint64).view(np.int64).tolist()
+
+
+def random_model(texts: list[str]) -> toxicity.ToxicityModel:
+    seen = {h for word in re.findall(r"\w+", " ".join(texts).lower()) for h in feature_hashes(word)}
+    features = np.array(sorted(seen)[::2])
+    weights = np.random.default_rng(1).random(len(features)) / 50
+    return toxicity.ToxicityModel(features, np.append(weights, [-0.7, -2]))
+
+
+def plain_margin(text: str | None, model: toxicity.ToxicityModel) -> float:
+    """The log-odds of the worst window, from one word at a time."""
+    weights = dict(zip(model.features.tolist(), model.weights, strict=False))
+    words = re.findall(r"\w+", (text or "").lower())
+    evidence = [sum(weights.get(h, 0) for h in feature_hashes(word)) for word in words]
+    last, size = max(0, len(words) - 200), 1 + min(len(words), 200) / 200
+    worst = max(sum(evidence[start : start + 200]) for start in [*range(0, last, 100), last])
+    return worst / math.sqrt(size) + model.weights[-2] * math.log(size) + model.weights[-1]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 300, splitting.SLICE_BYTES])
+def test_scores_are_those_of_plain_windows_however_sliced(monkeypatch, slice_bytes):
+    monkeypatch.setattr(splitting, "SLICE_BYTES", slice_bytes)
+    texts = [made_up.prose(n, n).title() for n in (0, 1, 199, 200, 201, 300, 777)] + ["ka,lo。ka"]
+    model = random_model(texts)
+    expected = [1 / (1 + math.exp(-plain_margin(text, model))) for text in [None, *texts, None]]
+    assert model.probabilities(pa.array([None, *texts, None])) == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_loss_and_its_gradient_are_those_of_the_plain_formula():
+    texts = [f"{made_up.prose(n, 90 * n)}. The women and the muslim sang." for n in range(6)]
+    pairs, labels = list(counterfactuals(texts)), np.arange(6) % 2
+    model = random_model([*texts, *(swapped for _, swapped in pairs)])
+
+    def plain_loss(weights: np.ndarray) -> float:
+        own = toxicity.ToxicityModel(model.features, weights)
+        margins = np.array([plain_margin(text, own) for text in texts])
+        gaps = [plain_margin(before, own) - plain_margin(after, own) for before, after in pairs]
+        return np.log1p(np.exp(margins * (1 - 2 * labels))).sum() + 30 * np.square(gaps).sum()
+
+    windows = toxicity._window_design(pa.array(texts), model.features)
+    sides = [pa.array(side) for side in zip(*pairs, strict=True)]
+    changes = toxicity._difference(*(toxicity._sentence_design(s, model.features) for s in sides))
+    loss, gradient = toxicity._penalised_loss(*windows, labels, changes, 30)(model.weights)
+    assert loss == pytest.approx(plain_loss(model.weights))
+    for step in np.random.default_rng(2).normal(0, 1e-7, (3, len(gradient))):
+        rise = plain_loss(model.weights + step) - plain_loss(model.weights - step)
+        assert gradient @ step == pytest.approx(rise / 2, rel=1e-5)
+
+
+def test_any_number_of_telling_features_is_kept(spark):
+    toxic, clean = (" ".join(f"{n:06}{mark}" for n in range(60_000)) for mark in "xy")
+    sample = small_frame(spark, [(toxic, 1.0), (clean, 0.0)] * 4, EXAMPLES).coalesce(2)
+    features, _ = toxicity._telling_features(sample)
+    assert len(features) == 120_000
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, biased, model):
     neutral = [f"Muslim {made_up.prose(n, 9)}." for n in range(1000, 1020)]
     swapped = [text.replace("Muslim", "Christian") for text in neutral]
