@@ -1,100 +1,152 @@
-"""An Aho-Corasick automaton (1975) over integer symbols, held in arrays and run in many lanes.
+"""An Aho-Corasick automaton (1975) for all windows of some sequences, run in many lanes at once.
 
-With words as symbols it has a sixth of the states of one over characters, at 16 bytes each, so the
-automaton of a large benchmark can still be broadcast.
+Written out, the trie of ten-symbol windows has some eight states for every symbol of the sequences.
+Here its paths are the sequences themselves. A state is a depth and the first place where its string
+occurs; the next symbol there is one of its edges, and only the other edges, at most one per place,
+are stored. The failure link drops a string's first symbol, and so leads to the next place. That
+takes 28 bytes per symbol whatever the width, which lets one automaton hold a large benchmark.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 
+from ratefold.llm import ragged
 from ratefold.llm.ragged import Ragged
 
-ROOT = 0
 UNKNOWN = -1
-SYMBOL_BITS = 32
-LANE_SYMBOLS = 128
+# Closes each sequence, and equals no symbol of any text.
+FENCE = -2
+NONE = -1
+LANE_SYMBOLS = 64
 
 
-@dataclass(frozen=True)
 class Automaton:
-    """States are numbered by depth, and state `i + 1` is where the `i`-th of the `edges` leads.
+    """The patterns are every `width` consecutive symbols of a sequence, and all shorter sequences.
 
-    `fail` is the state of the longest proper suffix that is in the trie. `accept` is the nearest
-    state along those links, itself included, at which a pattern ends, or the root.
+    A pattern's name is a number that equal patterns share.
     """
 
-    edges: np.ndarray
-    fail: np.ndarray
-    accept: np.ndarray
-    first_state_of_depth: np.ndarray
-
-    @classmethod
-    def build(cls, patterns: Ragged) -> tuple["Automaton", np.ndarray]:
-        """The automaton of non-empty patterns, and the state at which each of them ends."""
-        edges, fail, firsts = np.zeros(0, np.int64), np.zeros(1, np.int32), [ROOT]
-        states, lengths = np.zeros(len(patterns), np.int64), patterns.lengths
-        for depth in range(lengths.max(initial=0)):
-            longer = np.flatnonzero(lengths > depth)
-            steps = states[longer] << SYMBOL_BITS | patterns.values[patterns.bounds[longer] + depth]
-            new_edges, children = np.unique(steps, return_inverse=True)
-            parents, symbols = np.divmod(new_edges, 1 << SYMBOL_BITS)
-            firsts.append(len(fail))
-            states[longer] = len(fail) + children
-            fail = np.append(fail, _step(edges, fail, fail[parents], symbols))
-            edges = np.append(edges, new_edges)
-
-        accept = np.zeros(len(fail), np.int32)
-        accept[states] = states
-        for _ in firsts:
-            accept = np.where(accept == ROOT, accept[fail], accept)
-        return cls(edges, fail, accept, np.array(firsts)), states
+    def __init__(self, sequences: Ragged, width: int):
+        self.width = width
+        self._symbols = np.append(np.insert(sequences.values, sequences.bounds[1:], FENCE), FENCE)
+        self._symbols = self._symbols.astype(np.int32)
+        self._alphabet = int(sequences.values.max(initial=0)) + 1
+        self._starts = sequences.bounds + np.arange(len(sequences) + 1)
+        self._grow_trie()
+        self._link_short_patterns()
+
+    def patterns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and the name of every pattern."""
+        lengths = np.diff(self._starts) - 1
+        widths = np.clip(lengths, 1, self.width)
+        places = ragged.ranges(self._starts[:-1], self._starts[1:] - widths)
+        owners = places.owners()
+        return owners, self._names(self._first(places.values, widths[owners]), widths[owners])
 
     def matches(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every occurrence of every pattern within a text: its start, its end and its state."""
-        states = self.accept[self._run(texts)]
-        last = np.flatnonzero(states)
-        states = states[last]
-        found = [(last, states)]
-        while len(last):
-            shorter = self.accept[self.fail[states]]
-            last, states = last[shorter != ROOT], shorter[shorter != ROOT]
-            found.append((last, states))
-        last, states = np.concatenate(found, axis=1)
-        depths = np.searchsorted(self.first_state_of_depth, states, "right") - 1
-        return last + 1 - depths, last + 1, states
-
-    def _run(self, texts: Ragged) -> np.ndarray:
-        """The state after each symbol.
+        """Every occurrence of every pattern within a text: its start, its end and its name."""
+        places, depths = self._run(texts)
+        last = np.flatnonzero(depths == self.width)
+        found = [(last, self._names(places[last], depths[last]))]
+        last = np.flatnonzero(depths)
+        outputs = self._longest_ending[places[last] + depths[last]]
+        while len(last := last[outputs != NONE]):
+            outputs = outputs[outputs != NONE]
+            names = self._short_names[outputs]
+            within = names % (self.width + 1) <= depths[last]
+            found.append((last[within], names[within]))
+            outputs = self._next_shorter[outputs]
+        last, names = np.concatenate(found, axis=1)
+        return last + 1 - names % (self.width + 1), last + 1, names
+
+    def _grow_trie(self) -> None:
+        """Follow the string from every place, one depth at a time, until it is the first so spelt.
+
+        There it forks off the path of its `_parent`, with which it has `_shared` symbols in common.
+        """
+        places = np.flatnonzero(self._symbols != FENCE).astype(np.int32)
+        self._parent, self._shared = np.zeros((2, len(self._symbols)), np.int32)
+        edges, targets = [], []
+        for depth in range(self.width):
+            places = places[self._symbols[places + depth] != FENCE]
+            steps = self._edges(self._parent[places], depth, self._symbols[places + depth])
+            steps, firsts, groups = np.unique(steps, return_index=True, return_inverse=True)
+            leaders = places[firsts]
+            owners = self._parent[leaders]
+            forks = self._symbols[owners + depth] != self._symbols[leaders + depth]
+            edges.append(steps[forks])
+            targets.append(leaders[forks])
+            paths = np.where(forks, leaders, owners)[groups]
+            places, paths = places[paths != places], paths[paths != places]
+            self._parent[places], self._shared[places] = paths, depth + 1
+        # Depth leads in an edge's number, so they are in order. The last ends every search.
+        self._forks = np.concatenate([*edges, [np.iinfo(np.int64).max]])
+        self._fork_targets = np.concatenate(targets)
+
+    def _link_short_patterns(self) -> None:
+        """The output links: the longest short pattern that ends at each place, and in each other."""
+        lengths = np.diff(self._starts) - 1
+        short = np.flatnonzero((lengths > 0) & (lengths < self.width))
+        places = self._first(self._starts[short], lengths[short])
+        self._short_names = np.unique(self._names(places, lengths[short]))
+        places, lengths = np.divmod(self._short_names, self.width + 1)
+        self._next_shorter = np.full(len(places), NONE, np.int32)
+        self._longest_ending = np.full(len(self._symbols), NONE, np.int32)
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            self._next_shorter[own] = self._longest_ending[places[own] + length]
+            pattern_at = np.full(len(self._symbols), NONE, np.int32)
+            pattern_at[places[own]] = own
+            starts = np.arange(len(self._symbols) - length, dtype=np.int32)
+            ending = pattern_at[self._first(starts, np.broadcast_to(length, len(starts)))]
+            np.copyto(self._longest_ending[length:], ending, where=ending != NONE)
+
+    def _run(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """The place and the depth of the state after each symbol.
 
         A state depends on no more symbols than the longest pattern has. So the stream is cut into
         lanes that start that much early, and all lanes advance together.
         """
-        run_up = len(self.first_state_of_depth) - 1
-        stream = np.insert(texts.values, texts.bounds[:-1], UNKNOWN)
+        known = np.where(texts.values < self._alphabet, texts.values, UNKNOWN)
+        stream = np.insert(known, texts.bounds[:-1], UNKNOWN)
         n_lanes = len(stream) // LANE_SYMBOLS + 1
-        padding = (run_up, n_lanes * LANE_SYMBOLS - len(stream))
+        padding = (self.width, n_lanes * LANE_SYMBOLS - len(stream))
         padded = np.pad(stream, padding, constant_values=UNKNOWN)
-        states, visited = np.zeros(n_lanes, np.int32), []
-        for step in range(run_up + LANE_SYMBOLS):
-            states = _step(self.edges, self.fail, states, padded[step::LANE_SYMBOLS][:n_lanes])
+        states, visited = np.zeros((2, n_lanes), np.int32), []
+        for step in range(self.width + LANE_SYMBOLS):
+            states = self._step(*states, padded[step::LANE_SYMBOLS][:n_lanes])
             visited.append(states)
-        in_order = np.stack(visited[run_up:], axis=1).ravel()[: len(stream)]
-        return np.delete(in_order, texts.bounds[:-1] + np.arange(len(texts)))
-
-
-def _step(
-    edges: np.ndarray, fail: np.ndarray, states: np.ndarray, symbols: np.ndarray
-) -> np.ndarray:
-    """Read one symbol in each lane, following failure links until an edge takes it."""
-    targets = np.zeros(len(states), np.int32)
-    lanes = np.flatnonzero(symbols != UNKNOWN)
-    states = states[lanes].astype(np.int64)
-    while len(lanes) and len(edges):
-        wanted = states << SYMBOL_BITS | symbols[lanes]
-        slots = np.searchsorted(edges, wanted)
-        taken = edges.take(slots, mode="clip") == wanted
-        targets[lanes[taken]] = slots[taken] + 1
-        falls_back = ~taken & (states != ROOT)
-        lanes, states = lanes[falls_back], fail[states[falls_back]].astype(np.int64)
-    return targets
+        in_order = np.stack(visited[self.width :], axis=2).reshape(2, -1)[:, : len(stream)]
+        return (np.delete(part, texts.bounds[:-1] + np.arange(len(texts))) for part in in_order)
+
+    def _step(self, places: np.ndarray, depths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Read one symbol in each lane, following failure links until an edge takes it."""
+        reached = np.zeros((2, len(symbols)), np.int32)
+        lanes = np.flatnonzero(symbols != UNKNOWN)
+        places, depths, symbols = places[lanes], depths[lanes], symbols[lanes]
+        while len(lanes):
+            wanted = self._edges(places, depths, symbols)
+            slots = self._forks.searchsorted(wanted)
+            forks = self._forks[slots] == wanted
+            places[forks] = self._fork_targets[slots[forks]]
+            taken = (self._symbols[places + depths] == symbols) & (depths < self.width)
+            reached[:, lanes[taken]] = places[taken], depths[taken] + 1
+            failed = np.flatnonzero(~taken & (depths > 0))
+            lanes, depths, symbols = lanes[failed], depths[failed] - 1, symbols[failed]
+            places = self._first(places[failed] + 1, depths)
+        return reached
+
+    def _first(self, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """The first place of each string of `depths` symbols from `places`; 0 for the root."""
+        places = np.where(depths > 0, places, 0)
+        later = np.flatnonzero(depths)
+        while len(later := later[self._shared[places[later]] >= depths[later]]):
+            places[later] = self._parent[places[later]]
+        return places
+
+    def _edges(self, places: np.ndarray, depths: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+        return (np.int64(len(self._symbols)) * depths + places) * self._alphabet + symbols
+
+    def _names(self, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        return places * np.int64(self.width + 1) + depths

@@ -4,27 +4,35 @@ Texts are normalised to their words: runs of ASCII letters, digits and non-ASCII
 A-Z in lower case. Case, punctuation and spacing therefore hide nothing.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import functools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.llm import ragged
 from ratefold.llm.automaton import UNKNOWN, Automaton
 from ratefold.llm.ragged import Ragged
-from ratefold.llm.rows import Columns, annotate, share
+from ratefold.llm.rows import Columns, annotate, attach, document_key, share
 from ratefold.llm.words import (
+    BEFORE_ASCII_SEPARATOR,
     NOT_ASCII_SEPARATOR,
     Words,
     ascii_lowered,
     opens_character,
     split_words,
+    text_slices,
 )
-from ratefold.operators.materialize import measure, stage
+from ratefold.operators.materialize import Measured, measure, stage
+
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What the automaton and the list of each window's item take for a word, beside its spelling.
+BYTES_PER_WORD = 40
+WORDS_PER_STEP = 1 << 19
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 REPORT = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
@@ -35,10 +43,11 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     *,
+    id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    max_benchmark_bytes: int = 8 << 20,
+    max_automaton_bytes: int = 512 << 20,
 ) -> DataFrame:
     """Mark every word that lies in an occurrence of `window_words` consecutive words of an item.
 
@@ -49,96 +58,132 @@ def find_contamination(
     - `hit_spans`: the runs of hit words, as `start` and `end` in characters of the original text;
     - `item_ids`: the distinct ids of the items found, as sorted strings.
 
-    A null text has no words, in a document or an item. An item without an id hits but isn't listed.
-    Repeated items count once; repeated documents are each reported.
+    A null text has no words, in a document or an item. An item without an id hits but isn't listed,
+    and items that share a window are all listed. Repeated items count once; repeated documents are
+    each reported. No items give no hits, and no documents no rows. Input columns with the names
+    above are replaced. A very long text is read in slices, and takes about 50 bytes per word.
 
-    The automaton takes about 30 times the size of the benchmark. One larger than
-    `max_benchmark_bytes` is taken in parts of that size, with a scan for each and the same result.
+    The automaton takes about eight times the size of the benchmark, in the driver and in every
+    Python worker, so the default `max_automaton_bytes` holds some 60 MB of items. Beyond it, the
+    items are taken in parts with the same result: each reads `docs` again and keeps only its hits.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     item_texts = F.explode(F.array(*item_text_cols)).alias("text")
     listed = benchmark.select(F.col(item_id_col).cast("string").alias("item_id"), item_texts)
-    items = measure(listed)
-    n_parts = 1 + items.n_bytes // max_benchmark_bytes
+    items = measure(listed, n_words=F.sum(F.regexp_count("text", F.lit(WORD))))
+    n_bytes = items.n_bytes + BYTES_PER_WORD * (items.metrics["n_words"] or 0)
+    n_parts = 1 + n_bytes // max_automaton_bytes
 
-    spans, item_ids = F.array().cast(SPANS), F.array().cast("array<string>")
-    for part in range(n_parts):
+    def index_of(part: int) -> Broadcast:
         own = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        index = share(docs.sparkSession, _Benchmark.of(own.distinct().toArrow(), window_words))
+        return share(docs.sparkSession, _Benchmark(own.distinct().toArrow(), window_words))
+
+    if n_parts == 1:
+        return _scanned(docs, index_of(0), text_col)
+    key = document_key(id_col, text_col)
+    texts = docs.select(*key.values(), text_col).toDF(*key, "text")
+    known = _hits_by_document(texts, map(index_of, range(1, n_parts)))
+    return _scanned(attach(docs, known, key), index_of(0), text_col, "hit_spans", "item_ids")
+
+
+def _scanned(docs: DataFrame, index: Broadcast, text_col: str, *known: Column | str) -> DataFrame:
+    def scan(*columns: pa.Array) -> Columns:
+        return index.value.scan(*columns)
 
-        def scan(*columns: pa.Array, index=index) -> Columns:
-            return index.value.scan(*columns)
+    known = known or (F.array().cast(SPANS), F.array().cast("array<string>"))
+    reported = annotate(docs, REPORT, scan, text_col, *known)
+    return reported.withColumn("contaminated", F.col("n_hit") > 0)
 
-        docs = annotate(stage(docs).rows if part else docs, REPORT, scan, text_col, spans, item_ids)
-        spans, item_ids = F.col("hit_spans"), F.col("item_ids")
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+
+def _hits_by_document(texts: DataFrame, indexes: Iterator[Broadcast]) -> Measured:
+    """The `hit_spans` and `item_ids` that any of the indexes finds, holding one of them at a time."""
+    key, found, parts = texts.drop("text").columns, ["hit_spans", "item_ids"], []
+    for index in indexes:
+        hits = _scanned(texts, index, "text").where("contaminated")
+        parts.append(stage(hits.select(*key, *found).distinct()))
+        index.destroy()
+    every_hit = functools.reduce(DataFrame.union, (part.rows for part in parts))
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in found)
+    merged = stage(every_hit.groupBy(*key).agg(*lists))
+    for part in parts:
+        part.release()
+    return merged
 
 
-@dataclass(frozen=True)
 class _Benchmark:
-    """The automaton of all windows; `window_items` are the items of the sorted `window_states`."""
-
-    vocabulary: pa.Array
-    automaton: Automaton
-    window_states: np.ndarray
-    window_items: np.ndarray
-    item_ids: list[str | None]
-
-    @classmethod
-    def of(cls, items: pa.Table, window_words: int) -> "_Benchmark":
-        _, words = _normalised(items["text"].combine_chunks())
-        vocabulary, symbols = words.spellings.distinct()
-        widths = np.clip(words.counts, 1, window_words)
-        starts = ragged.ranges(words.bounds[:-1], words.bounds[1:] - widths + 1)
-        owners = starts.owners()
-        windows = ragged.slices(symbols, starts.values, starts.values + widths[owners])
-        automaton, states = Automaton.build(windows)
-        states, owners = _distinct_pairs(states, owners)
-        return cls(vocabulary.to_binary(), automaton, states, owners, items["item_id"].to_pylist())
+    """The automaton of all windows, and the items that have each window."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        counts, spellings = np.zeros(items.num_rows, np.int64), []
+        for _, words in _normalised(items["text"].combine_chunks()):
+            counts += words.counts
+            spellings.append(words.spellings.to_binary())
+        encoded = pa.concat_arrays(spellings).dictionary_encode()
+        spellings.clear()
+        self._vocabulary, self._item_ids = encoded.dictionary, items["item_id"].to_pylist()
+        symbols = Ragged.of_lengths(encoded.indices.to_numpy(), counts)
+        self._automaton = Automaton(symbols, window_words)
+        owners, names = self._automaton.patterns()
+        order = np.argsort(names)
+        self._window_names, self._window_items = names[order], owners.astype(np.int32)[order]
 
     def scan(self, column: pa.Array, known_spans: pa.Array, known_ids: pa.Array) -> Columns:
-        """The report for these texts, added to what earlier parts of the benchmark have found."""
-        texts, words = _normalised(column)
-        symbols = pc.index_in(words.spellings.to_binary(), self.vocabulary).fill_null(UNKNOWN)
-        starts, ends, states = self.automaton.matches(Ragged(symbols.to_numpy(), words.bounds))
-        docs = words.owners()
-        item_ids = self._items_by_text(docs[starts], states, known_ids)
-
-        characters = ragged.bounds_of(opens_character(texts.values))
-        origins = characters[texts.bounds]
-        word_starts, word_ends = characters[words.starts], characters[words.ends]
+        """The report for these texts, added to what other parts of the benchmark have found."""
+        texts, word_starts, word_ends, origins = self._read(column)
+        found = [set(ids or ()) for ids in known_ids.to_pylist()]
         shifts = origins[pc.list_parent_indices(known_spans).to_numpy()]
-        known_starts, known_ends = (
-            np.searchsorted(word_starts, offsets.to_numpy() + shifts)
-            for offsets in known_spans.flatten().flatten()
-        )
-        starts, ends = np.append(starts, known_starts), np.append(ends, known_ends)
-        hit_docs, starts, ends = ragged.merge_ranges(docs[starts], starts, ends)
+        offsets = known_spans.flatten().flatten()
+        hits = [[word_starts.searchsorted(own.to_numpy() + shifts) for own in offsets]]
+        for docs, starts, ends, names in self._matches(texts):
+            hits.append(ragged.merge_ranges(docs, starts, ends)[1:])
+            for doc, item in self._items_by_text(docs, names):
+                found[doc].add(self._item_ids[item])
+
+        starts, ends = np.concatenate(hits, axis=1)
+        docs, starts, ends = ragged.merge_ranges(texts.row_at(starts), starts, ends)
         spans = ragged.structs(
-            start=word_starts[starts] - origins[hit_docs],
-            end=word_ends[ends - 1] - origins[hit_docs],
+            start=word_starts[starts] - origins[docs], end=word_ends[ends - 1] - origins[docs]
         )
         return {
-            "n_words": words.counts,
-            "n_hit": np.bincount(hit_docs, ends - starts, len(texts)).astype(np.int64),
-            "hit_spans": ragged.lists(hit_docs, len(texts), spans),
-            "item_ids": item_ids,
+            "n_words": texts.lengths,
+            "n_hit": np.bincount(docs, ends - starts, len(texts)).astype(np.int64),
+            "hit_spans": ragged.lists(docs, len(texts), spans),
+            "item_ids": [sorted(ids - {None}) for ids in found],
         }
 
-    def _items_by_text(self, docs: np.ndarray, states: np.ndarray, known: pa.Array) -> list:
-        docs, states = _distinct_pairs(docs, states)
-        first, stop = (np.searchsorted(self.window_states, states, s) for s in ("left", "right"))
-        items = ragged.slices(self.window_items, first, stop)
-        found = [set(ids) for ids in known.to_pylist()]
-        for doc, item in zip(*_distinct_pairs(docs[items.owners()], items.values), strict=True):
-            found[doc].add(self.item_ids[item])
-        return [sorted(ids - {None}) for ids in found]
-
-
-def _normalised(column: pa.Array) -> tuple[Ragged, Words]:
-    texts = ascii_lowered(column)
-    return texts, split_words(texts, NOT_ASCII_SEPARATOR[texts.values])
+    def _read(self, column: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as symbols; and where each word starts and ends, and each text starts.
+
+        Those positions count the characters of all the texts laid end to end.
+        """
+        symbols, starts, ends, origins = [], [], [], np.zeros(len(column) + 1, np.int64)
+        for texts, words in _normalised(column):
+            numbers = pc.index_in(words.spellings.to_binary(), self._vocabulary).fill_null(UNKNOWN)
+            symbols.append(Ragged(numbers.to_numpy(), words.bounds))
+            extra_bytes_before = np.flatnonzero(~opens_character(texts.values)).searchsorted
+            for positions, offsets in ((starts, words.starts), (ends, words.ends)):
+                positions.append(origins[-1] + offsets - extra_bytes_before(offsets))
+            origins += texts.bounds - extra_bytes_before(texts.bounds)
+        return Ragged.of_slices(symbols), np.concatenate(starts), np.concatenate(ends), origins
+
+    def _matches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, first word, end and name of every window found, in overlapping stretches."""
+        for first in range(0, len(texts.values), WORDS_PER_STEP):
+            stretch = texts.between(first, first + WORDS_PER_STEP + self._automaton.width - 1)
+            starts, ends, names = self._automaton.matches(stretch)
+            yield stretch.row_at(starts), first + starts, first + ends, names
+
+    def _items_by_text(self, docs: np.ndarray, names: np.ndarray) -> Iterator[tuple[int, int]]:
+        docs, firsts = _distinct_pairs(docs, self._window_names.searchsorted(names))
+        stops = self._window_names.searchsorted(self._window_names[firsts], "right")
+        items = ragged.slices(self._window_items, firsts, stops)
+        return zip(*_distinct_pairs(docs[items.owners()], items.values), strict=True)
+
+
+def _normalised(column: pa.Array) -> Iterator[tuple[Ragged, Words]]:
+    for texts in map(ascii_lowered, text_slices(column, BEFORE_ASCII_SEPARATOR)):
+        yield texts, split_words(texts, NOT_ASCII_SEPARATOR[texts.values])
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ratefold.llm import components, repeats, rows, simhash, suffix_array, words
+from ratefold.llm import components, decontamination, repeats, rows, simhash, suffix_array, words
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def any_scale(request, monkeypatch) -> None:
         for module, name, value in [
             (rows, "CHUNK_BYTES", 3_000),
             (words, "SLICE_BYTES", 500),
+            (decontamination, "WORDS_PER_STEP", 997),
             (suffix_array, "BUCKET_RECORDS", 150),
             (repeats, "SHARD_BYTES", 4_000),
             (repeats, "TEXT_BYTES_PER_SEED_BUCKET", 5_000),

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratefold.llm import decontamination, words
 from ratefold.llm.automaton import Automaton
 from ratefold.llm.decontamination import find_contamination
 from ratefold.llm.ragged import Ragged
@@ -35,30 +36,41 @@ def as_ragged(rows: list[list[int]]) -> Ragged:
     return Ragged.of_lengths(np.array(sum(rows, []), np.int64), [len(row) for row in rows])
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=200, deadline=None)
 @given(
-    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=5), max_size=8),
-    st.lists(st.lists(st.integers(-1, 2), max_size=200), max_size=4),
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=8),
+    st.lists(st.lists(st.integers(-1, 3), max_size=200), max_size=4),
+    st.integers(1, 7),
 )
-def test_the_automaton_finds_every_occurrence(patterns, texts):
-    automaton, states = Automaton.build(as_ragged(patterns))
-    stream = as_ragged(texts)
+def test_the_automaton_finds_every_occurrence(sequences, texts, width):
+    automaton = Automaton(as_ragged(sequences), width)
+    windows = [
+        (number, tuple(sequence[start : start + width]))
+        for number, sequence in enumerate(sequences)
+        for start in range(max(bool(sequence), len(sequence) - width + 1))
+    ]
+    owners, names = automaton.patterns()
+    named = {(pattern, name) for (_, pattern), name in zip(windows, names, strict=True)}
+    assert owners.tolist() == [number for number, _ in windows]
+    assert len(named) == len(dict(named)) == len(set(names))
+
+    stream = as_ragged([*texts, *sequences, sum(sequences, [])])
     expected = {
-        (origin + start, origin + start + len(pattern), state)
-        for origin, text in zip(stream.bounds, texts, strict=False)
-        for pattern, state in zip(patterns, states, strict=True)
-        for start in range(len(text))
-        if text[start : start + len(pattern)] == pattern
+        (origin + start, origin + start + len(pattern), name)
+        for row, origin in enumerate(stream.bounds[:-1])
+        for pattern, name in named
+        for start in range(len(stream[row]))
+        if tuple(stream[row][start : start + len(pattern)]) == pattern
     }
     assert sorted(zip(*automaton.matches(stream), strict=True)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_benchmark_bytes", [1 << 20, 400])
-def test_the_report_is_that_of_brute_force(spark, any_scale, max_benchmark_bytes):
+@pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 1_500])
+def test_the_report_is_that_of_brute_force(spark, any_scale, max_automaton_bytes):
     rows = [*enumerate(TEXTS), (None, TEXTS[-2]), (None, TEXTS[-2])]
     docs = made_up.with_clashes(made_up.documents(spark, rows), "hit_spans", "item_ids", "n_hit")
     benchmark = small_frame(spark, ITEMS, "item_id bigint, text string")
-    found = find_contamination(docs, benchmark, max_benchmark_bytes=max_benchmark_bytes).collect()
+    found = find_contamination(docs, benchmark, max_automaton_bytes=max_automaton_bytes).collect()
     for row in found:
         expected = brute_force.contamination(row.text, ITEMS)
         assert {name: row[name] for name in expected} == expected
@@ -66,6 +78,36 @@ def test_the_report_is_that_of_brute_force(spark, any_scale, max_benchmark_bytes
     assert ["10", "2", "3"] in [row.item_ids for row in found]
 
 
+def test_windows_are_found_across_slices_and_steps(spark, monkeypatch):
+    monkeypatch.setattr(words, "SLICE_BYTES", 9)
+    monkeypatch.setattr(decontamination, "WORDS_PER_STEP", 7)
+    benchmark = small_frame(spark, ITEMS, "item_id bigint, text string")
+    docs = made_up.numbered(spark, TEXTS[:-1]).coalesce(1)
+    for row in find_contamination(docs, benchmark).collect():
+        expected = brute_force.contamination(row.text, ITEMS)
+        assert {name: row[name] for name in expected} == expected
+
+
+def test_a_25_mb_benchmark_takes_one_scan_and_no_copy(spark, tmp_path):
+    word = "conv(pmod(xxhash64(id, i), 1 + pmod(xxhash64(i, id), 90000)) + 2000000, 10, 36)"
+    text = f"array_join(transform(sequence(1, 100), i -> {word}), ' ') AS text"
+    benchmark = spark.range(0, 42_000, 1, 8).selectExpr("id AS item_id", text)
+    quotes = benchmark.where("item_id IN (0, 41999)").selectExpr("substring(text, 61, 60) AS text")
+    quotes.coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, benchmark)
+    assert found.inputFiles() == docs.inputFiles()
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(10, ["0"]), (10, ["41999"])]
+
+
+def test_parts_of_a_benchmark_keep_no_text(spark, monkeypatch):
+    staged, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda rows: staged.append(rows) or stage(rows))
+    benchmark = small_frame(spark, ITEMS, "item_id bigint, text string")
+    find_contamination(made_up.numbered(spark, TEXTS[:-1]), benchmark, max_automaton_bytes=2_500)
+    assert staged and not any("text" in rows.columns for rows in staged)
+
+
 def test_questions_and_answers_have_windows_of_their_own(spark):
     benchmark = small_frame(spark, [("q", "a b c", "d e")], "item_id string, q string, a string")
     docs = made_up.numbered(spark, ["A, b, c", "b c d", "(d e)"])
