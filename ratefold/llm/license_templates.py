@@ -1,6 +1,10 @@
-"""The wording by which licenses are recognised: one-line notices and standard license texts."""
+"""The wording by which licenses are recognised: whole texts, source-file headers and notices."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
+
+TEXT, HEADER, NOTICE = "text", "header", "notice"
 
 
 @dataclass(frozen=True)
@@ -8,43 +12,76 @@ class Template:
     """A wording of a license. A match must include every one of the `required` words.
 
     If the wording is an excerpt, coverage is measured against the `whole` text that it comes from.
+    If it starts with an `opening` of two or more words, the rest is a name. A match then has all
+    of its words except `FILLERS`, and nothing but fillers in between.
     """
 
     license_id: str
+    kind: str
     text: str
     required: str = ""
     whole: str = ""
+    opening: str = ""
+
 
+# In texts and templates alike, the words of each line count as its first, and these are skipped.
+EQUIVALENTS = [
+    "license licence licenses licences",
+    "licensed licenced released distributed available provided published offered",
+]
+VERSION_WORDS = "version v"
 
-# SPDX identifiers, and the names under which notices cite those licenses.
-LICENSE_NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+OPENINGS = ["Licensed under", "modify it under", "governed by", "subject to"]
+TAG_OPENING = "SPDX-License-Identifier:"
+FILLERS = """a an the terms conditions of license GNU open source software either only any later
+and or"""
+# After one name, these introduce another. Before an opening, the negation cancels the notice.
+CONJUNCTIONS = "and or"
+NEGATION = "not"
+
+# SPDX identifiers of the GNU licenses: their version, their acronym and how they are spelt out.
+GNU_LICENSES = {
+    "GPL-1.0": ("1", "GPL", ["General"]),
+    "GPL-2.0": ("2", "GPL", ["General"]),
+    "GPL-3.0": ("3", "GPL", ["General"]),
+    "LGPL-2.0": ("2", "LGPL", ["Library General", "Lesser General"]),
+    "LGPL-2.1": ("2.1", "LGPL", ["Lesser General", "Library General"]),
+    "LGPL-3.0": ("3", "LGPL", ["Lesser General", "Library General"]),
+    "AGPL-3.0": ("3", "AGPL", ["Affero General"]),
+}
+# The conditions that Creative Commons licenses add to attribution, and their versions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+# Other SPDX identifiers, and the names under which notices cite those licenses.
+OTHER_NAMES = {
+    "0BSD": ["the Zero-Clause BSD License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
-    ],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
-    "CC0-1.0": ["CC0 1.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "Artistic-1.0-Perl": ["the Perl Artistic License"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License", "the 4-Clause BSD License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0"],
+    "EPL-1.0": ["the Eclipse Public License 1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT No Attribution License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "Zlib": ["the zlib License"],
 }
-NOTICE_OPENINGS = ["Licensed under", "Released under", "Distributed under"]
-OPTIONAL_IN_NAMES = {"a", "the", "version", "license", "license,"}
 
 # The standard texts as their stewards publish them. Their grant clauses are often quoted alone.
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -54,17 +91,17 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
-MIT = f"""{MIT_GRANT} THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
 PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
 CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies."""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies."""
 
-ISC = f"""{ISC_GRANT} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
 REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
 SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
 DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
@@ -78,9 +115,12 @@ Redistributions in binary form must reproduce the above copyright notice, this l
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-BSD_3_GRANT = f"""{BSD_2_GRANT} Neither the name of the copyright holder nor the names of its
-contributors may be used to endorse or promote products derived from this software without specific
-prior written permission."""
+BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission."""
+
+BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the"""
 
 BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
 ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
@@ -92,6 +132,10 @@ LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
 ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 DAMAGE."""
 
+MIT = f"{MIT_GRANT} {MIT_DISCLAIMER}"
+ISC = f"{ISC_GRANT} {ISC_DISCLAIMER}"
+BSD_3_GRANT = f"{BSD_2_GRANT} {BSD_ENDORSEMENT}"
+BSD_4_GRANT = f"{BSD_2_GRANT} {BSD_ADVERTISING} {BSD_ENDORSEMENT}"
 BSD_2_CLAUSE = f"{BSD_2_GRANT} {BSD_DISCLAIMER}"
 BSD_3_CLAUSE = f"{BSD_3_GRANT} {BSD_DISCLAIMER}"
 
@@ -111,7 +155,7 @@ AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTIO
 OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
 IN THE SOFTWARE. For more information, please refer to <https://unlicense.org/>"""
 
-# Source-file headers. Of the GNU ones, only the paragraph that names the license and its version.
+# Source-file headers.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -123,48 +167,130 @@ MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pub
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
-GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
-of the License, or (at your option) any later version."""
+GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {kind} Public License as published by the Free Software Foundation, either version
+{version} of the License"""
 
-GNU_LICENSES = {
-    "AGPL-3.0": ("Affero General", "3"),
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-}
+GNU_OPTION = f"{GNU_GRANT}, or (at your option) any later version."
 
-# The whole text, its grant clauses, and the words that a match must include.
-STANDARD_TEXTS = {
-    "BSD-2-Clause": (BSD_2_CLAUSE, BSD_2_GRANT, ""),
-    "BSD-3-Clause": (BSD_3_CLAUSE, BSD_3_GRANT, "endorse"),
-    "ISC": (ISC, ISC_GRANT, ""),
-    "MIT": (MIT, MIT_GRANT, ""),
-    "Unlicense": (UNLICENSE, UNLICENSE_GRANT, ""),
-}
+GNU_HEADER = f"""{GNU_OPTION} This program is distributed in the hope that it will be useful, but
+WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+PARTICULAR PURPOSE. See the GNU {{kind}} Public License for more details."""
 
-TEMPLATES = (
-    *(
-        Template(
-            license_id,
-            f"{opening} {name}",
-            " ".join(word for word in name.lower().split() if word not in OPTIONAL_IN_NAMES),
-        )
-        for license_id, names in LICENSE_NAMES.items()
-        for name in names
-        for opening in NOTICE_OPENINGS
+# Where the Affero license departs from GPL-3.0: from which words, up to which, and what it says.
+AFFERO_PASSAGES = [
+    ("GNU GENERAL", "Copyright", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    (
+        "The GNU General",
+        "The licenses for most",
+        """The GNU Affero General Public License is a free, copyleft license for software and other
+        kinds of works, specifically designed to ensure cooperation with the community in the case
+        of network server software.""",
     ),
-    *(
-        Template(license_id, GNU_HEADER.format(kind, version), f"{kind} {version}")
-        for license_id, (kind, version) in GNU_LICENSES.items()
+    ("We, the Free Software", "When we speak", ""),
+    (
+        "To protect your rights",
+        "The precise terms",
+        """Developers that use our General Public Licenses protect your rights with two steps: (1)
+        assert copyright on the software, and (2) offer you this License which gives you legal
+        permission to copy, distribute and/or modify the software. A secondary benefit of defending
+        all users' freedom is that improvements made in alternate versions of the program, if they
+        receive widespread use, become available for other developers to incorporate. Many
+        developers of free software are heartened and encouraged by the resulting cooperation.
+        However, in the case of software used on network servers, this result may fail to come
+        about. The GNU General Public License permits making a modified version and letting the
+        public access it on a server without ever releasing its source code to the public. The GNU
+        Affero General Public License is designed specifically to ensure that, in such cases, the
+        modified source code becomes available to the community. It requires the operator of a
+        network server to provide the source code of the modified version running there to the users
+        of that server. Therefore, public use of a modified version, on a publicly accessible
+        server, gives the public access to the source code of the modified version. An older
+        license, called the Affero General Public License and published by Affero, was designed to
+        accomplish similar goals. This is a different license, not a version of the Affero GPL, but
+        Affero has released a new version of the Affero GPL which permits relicensing under this
+        license.""",
     ),
-    Template("Apache-2.0", APACHE_HEADER, "Apache"),
-    *(
-        Template(license_id, text, required, whole)
-        for license_id, (whole, grant, required) in STANDARD_TEXTS.items()
-        for text in (whole, grant)
+    (
+        "13. Use with",
+        "Notwithstanding",
+        """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding
+        any other provision of this License, if you modify the Program, your modified version must
+        prominently offer all users interacting with it remotely through a computer network (if your
+        version supports such interaction) an opportunity to receive the Corresponding Source of
+        your version by providing access to the Corresponding Source from a network server at no
+        charge, through some standard or customary means of facilitating copying of software. This
+        Corresponding Source shall include the Corresponding Source for any work covered by version
+        3 of the GNU General Public License that is incorporated pursuant to the following
+        paragraph.""",
     ),
-    Template("MPL-2.0", MPL_HEADER, "Mozilla"),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-)
+]
+
+# The short licenses: the whole text, its grant clauses, and the words that a match must include.
+SHORT_TEXTS = {
+    "BSD-2-Clause": (BSD_2_CLAUSE, BSD_2_GRANT, "reproduce"),
+    "BSD-3-Clause": (BSD_3_CLAUSE, BSD_3_GRANT, "endorse"),
+    "BSD-4-Clause": (f"{BSD_4_GRANT} {BSD_DISCLAIMER}", BSD_4_GRANT, "advertising mentioning"),
+    "ISC": (ISC, ISC_GRANT, "with fee appear"),
+    "MIT": (MIT, MIT_GRANT, "deal"),
+    "Unlicense": (UNLICENSE, UNLICENSE_GRANT, "unencumbered"),
+}
+# These are two of the above without their one condition.
+UNCONDITIONAL_TEXTS = {
+    "0BSD": f"{ISC_GRANT.partition(', provided')[0]}. {ISC_DISCLAIMER}",
+    "MIT-0": f"{MIT_GRANT.partition(', subject')[0]}. {MIT_DISCLAIMER}",
+}
+
+
+def long_texts() -> dict[str, str]:
+    """The published texts in the folder `license_texts`, by identifier, and the Affero variant."""
+    files = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=str)
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+    affero = texts["GPL-3.0"]
+    for first_words, next_words, passage in AFFERO_PASSAGES:
+        start = affero.index(first_words)
+        affero = f"{affero[:start]}{passage} {affero[affero.index(next_words, start) :]}"
+    return texts | {"AGPL-3.0": affero}
+
+
+def _texts() -> Iterator[Template]:
+    for license_id, (whole, grant, required) in SHORT_TEXTS.items():
+        yield from (Template(license_id, TEXT, text, required, whole) for text in (whole, grant))
+    for license_id, text in UNCONDITIONAL_TEXTS.items():
+        yield Template(license_id, TEXT, text, "granted")
+    for license_id, text in long_texts().items():
+        yield Template(license_id, TEXT, text)
+
+
+def _headers() -> Iterator[Template]:
+    yield Template("Apache-2.0", HEADER, APACHE_HEADER, "Apache 2.0")
+    yield Template("MPL-2.0", HEADER, MPL_HEADER, "Mozilla 2.0")
+    for license_id, (version, _, kinds) in GNU_LICENSES.items():
+        for kind in kinds:
+            forms = (GNU_HEADER, GNU_OPTION, GNU_GRANT)
+            texts = [form.format(kind=kind, version=version) for form in forms]
+            for text in texts:
+                yield Template(license_id, HEADER, text, f"{kind} {version}", whole=texts[0])
+
+
+def _names() -> dict[str, list[str]]:
+    names = dict(OTHER_NAMES)
+    for license_id, (version, acronym, kinds) in GNU_LICENSES.items():
+        spelt_out = (f"the GNU {kind} Public License, version {version}" for kind in kinds)
+        names[license_id] = [*spelt_out, f"the {acronym}v{version}"]
+    for letters, words in CC_CONDITIONS.items():
+        for version in CC_VERSIONS:
+            forms = ("a Creative Commons {1} {2}", "Creative Commons {0} {2}")
+            names[f"CC-{letters}-{version}"] = [f.format(letters, words, version) for f in forms]
+    return names
+
+
+def _notices() -> Iterator[Template]:
+    yield Template("LicenseRef-All-Rights-Reserved", NOTICE, "All rights reserved")
+    for license_id, names in _names().items():
+        yield Template(license_id, NOTICE, f"{TAG_OPENING} {license_id}", opening=TAG_OPENING)
+        for name in [*names, license_id]:
+            for opening in OPENINGS:
+                yield Template(license_id, NOTICE, f"{opening} {name}", opening=opening)
+
+
+TEMPLATES = (*_texts(), *_headers(), *_notices())

@@ -1,31 +1,48 @@
-"""Finding license texts and notices in documents by patience alignment with templates.
+"""Finding license texts, headers and notices in documents by patience alignment with templates.
 
-Aligning every template with every stretch of text would be wasted on most. A match needs most of a
-template's words close together, so only stretches that have them are aligned.
+A text or header is aligned with overlapping windows of the document, and a notice with the words
+from its opening on. Of overlapping matches, the one with the most intact word triples wins.
+
+Aligning everything would be wasted on most windows. The triples that a window shares with a
+template bound what its alignment can score, so windows are taken best first, and skipped if too
+few of those triples lie outside the matches already chosen. The result is the same.
 """
 
+import heapq
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ratefold.llm import ragged
-from ratefold.llm.license_templates import TEMPLATES, Template
-from ratefold.llm.patience import Pair, align
-from ratefold.llm.ragged import Ragged
+from ratefold.llm.license_templates import (
+    CONJUNCTIONS,
+    FILLERS,
+    NEGATION,
+    TEMPLATES,
+    TEXT,
+    Template,
+)
+from ratefold.llm.license_words import Vocabulary
+from ratefold.llm.patience import align, closest_stretch
 from ratefold.llm.rows import Columns, annotate, share
-from ratefold.llm.words import Words, alphanumeric_words, lowered_characters
 
-# A match may be this much longer than its template, for names, numbering and comment marks.
+EXCERPT = "excerpt"
+# An excerpt of this many words identifies a longer license.
+EXCERPT_WORDS = 400
+# A window is this much longer than its template, for names, numbering and comment marks.
 MAX_STRETCH = 1.3
 # Windows are aligned this share of a template apart, and are longer by as much.
 WINDOW_STEP = 0.1
+# A notice's name, with all its filler words, ends within this many words.
+NAME_WORDS = 24
 
-MATCH = "license_id: string, coverage: double, start: bigint, end: bigint"
+MATCH = "license_id: string, coverage: double, start: bigint, end: bigint, kind: string"
 
 
 def scan_licenses(
@@ -36,13 +53,19 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: every match in the whole text, in order.
 
-    A match has its `license_id`, its `coverage` (the share of the template's words that were
-    aligned) and its `start` and `end` in characters. Case, punctuation and layout are ignored.
-    Where matches overlap, the one that explains the most words with the fewest edits wins, and then
-    the earlier template. A null or empty text has no matches. Repeated rows are each scanned.
+    A match has its `license_id`, its `start` and `end` in characters, its `kind`, and its
+    `coverage`: the share of that kind's whole wording that was aligned. The kinds are
+
+    - `text`: at least `min_coverage` of the license itself;
+    - `excerpt`: that much of its grant clauses, or of 400 consecutive words of a long license;
+    - `header`: that much of the paragraph that applies it to a source file;
+    - `notice`: its name after words such as "licensed under", or in an SPDX tag.
 
-    An excerpt, such as a license's grant clauses without its disclaimer, matches if `min_coverage`
-    of the excerpt is aligned. Its `coverage` is still a share of the whole license, so it is lower.
+    Case, punctuation, layout and the spelling of versions are ignored. A bare mention is no match.
+    Matches never overlap: the better one wins, and in a tie the earlier template. A null or empty
+    text has no matches. Repeated rows are each scanned, an empty table stays empty, and an input
+    column named `licenses` is replaced. A very long text is read in slices, and takes about 40
+    bytes of memory per word.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -54,107 +77,201 @@ def scan_licenses(
     return annotate(docs, f"licenses array<struct<{MATCH}>>", scan, text_col)
 
 
-@dataclass(frozen=True, order=True)
-class _Match:
-    """Sorts best first. `first` and `last` are word positions."""
+def longest_match(matches: Column | str) -> Column:
+    """The match over the most characters: the first of equals, or null."""
+    ranked = F.transform(matches, lambda m: F.struct(m.start - m.end, m.start, m.alias("match")))
+    return F.array_min(ranked)["match"]
+
 
-    cost: int
-    template: int
+@dataclass(frozen=True)
+class Match:
+    """`first` and `last` are word positions. Of rival matches, the higher `score` wins."""
+
+    license_id: str
+    kind: str
+    coverage: float
     first: int
     last: int
-    coverage: float
+    score: float
+
+
+@dataclass(frozen=True)
+class Wording:
+    """A template as word numbers."""
+
+    license_id: str
+    kind: str
+    words: list[int]
+    required: list[int]
+    n_whole: int
+    n_opening: int
+    min_coverage: float
+
+    @property
+    def min_words(self) -> int:
+        return math.ceil(self.min_coverage * min(len(self.words), EXCERPT_WORDS) - 1e-9)
+
+    @property
+    def min_triples(self) -> int:
+        return max(1, self.min_words // 3)
+
+    @property
+    def step(self) -> int:
+        return math.ceil(WINDOW_STEP * len(self.words))
+
+    @property
+    def window(self) -> int:
+        return int(MAX_STRETCH * len(self.words)) + self.step
+
+    def in_window(self, text: np.ndarray, start: int) -> Match | None:
+        """The match of a text or header in the window from `start` on."""
+        pairs = closest_stretch(align(self.words, text[start : start + self.window].tolist()))
+        if len(pairs) < self.min_words:
+            return None
+        own, theirs = np.array(pairs).T
+        n_triples = np.count_nonzero((own[2:] - own[:-2] == 2) & (theirs[2:] - theirs[:-2] == 2))
+        is_faithful = len(pairs) >= self.min_coverage * (own[-1] + 1 - own[0]) - 1e-9
+        has_required = set(self.required) <= {self.words[place] for place in own}
+        if not (n_triples >= self.min_triples and is_faithful and has_required):
+            return None
+        return self._match(len(pairs), start + theirs[0], start + theirs[-1], n_triples)
+
+    def cited(self, opening: list[int], rest: list[int], fillers: set[int]) -> Match | None:
+        """The match of a notice that goes on with `rest`, in positions from the start of that."""
+        words = opening + rest
+        telling = [place for place, word in enumerate(words) if word not in fillers]
+        if len(telling) < len(self.required):
+            return None
+        n_trailing = self.words[::-1].index(self.required[-1])
+        pairs = align(self.words, words[: telling[len(self.required) - 1] + 1 + n_trailing])
+        if not {place for _, place in pairs}.issuperset(telling[: len(self.required)]):
+            return None
+        # The name with more telling words wins, and then the wording with fewer edits.
+        score = len(self.required) + (2 * len(pairs) - len(self.words)) / (4 * NAME_WORDS)
+        return self._match(len(pairs), -len(opening), pairs[-1][1] - len(opening), score)
+
+    def _match(self, n_aligned: int, first: int, last: int, score: float) -> Match:
+        coverage = n_aligned / self.n_whole
+        kind = EXCERPT if self.kind == TEXT and coverage < self.min_coverage else self.kind
+        return Match(self.license_id, kind, coverage, int(first), int(last), score)
 
 
 class LicenseScanner:
-    """The templates as sequences of word numbers."""
+    """The templates, with an index of their word triples and of the openings of notices."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._license_ids = [template.license_id for template in templates]
-        words = _words(pa.array([template.text for template in templates], pa.string()))
-        self._vocabulary = words.spellings.distinct()[0].to_binary()
-        self._templates = self._numbered(words)
-        self._required = self._numbered(
-            _words(pa.array([template.required for template in templates], pa.string()))
-        )
-        self._needed = np.maximum(1, np.ceil(min_coverage * words.counts - 1e-9)).astype(np.int64)
-        wholes = [template.whole or template.text for template in templates]
-        self._whole_lengths = _words(pa.array(wholes, pa.string())).counts.tolist()
-        # How often each template has each word; the last row stands for all unknown words.
-        self._counts = np.zeros((len(self._vocabulary) + 1, len(templates)), np.int32)
-        np.add.at(self._counts, (self._templates.values, words.owners()), 1)
+        special = [FILLERS, CONJUNCTIONS, NEGATION]
+        self.vocabulary = Vocabulary([*special, *(t.text for t in templates)])
+        self._fillers, self._conjunctions, self._negation = map(set, self.vocabulary.lists(special))
+        self.passages: list[Wording] = []
+        self._notices: dict[tuple[int, ...], list[Wording]] = defaultdict(list)
+        parts = (part for t in templates for part in (t.text, t.required, t.whole, t.opening))
+        numbered = itertools.batched(self.vocabulary.lists([*parts]), 4)
+        for template, (words, required, whole, opening) in zip(templates, numbered, strict=True):
+            if len(words) < 3:
+                raise ValueError(f"A template of {template.license_id} has fewer than three words")
+            if opening:
+                required = [word for word in words if word not in self._fillers]
+            sizes = len(whole or words), len(opening), min_coverage
+            wording = Wording(template.license_id, template.kind, words, required, *sizes)
+            (self._notices[tuple(words[:2])] if opening else self.passages).append(wording)
+
+        triples = [self._ngrams(np.array(wording.words), 3)[1] for wording in self.passages]
+        self._triples = np.unique(np.concatenate([np.zeros(0, np.int64), *triples]))
+        self._has_triple = np.array([np.isin(self._triples, own) for own in triples])
+        self._openings = np.sort([a * self.vocabulary.size + b for a, b in self._notices])
 
     def scan(self, column: pa.Array) -> list[list[dict]]:
-        characters = lowered_characters(column)
-        words = alphanumeric_words(characters)
-        texts, word_ends = self._numbered(words), words.ends
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
-        possible = self._has_enough_words(texts)
-        for doc in np.flatnonzero(possible.any(axis=1)):
-            templates = np.flatnonzero(possible[doc]).tolist()
-            matches = [match for t in templates for match in self._matches(texts[doc], t)]
-            first_word, origin = words.bounds[doc], characters.bounds[doc]
+        texts = self.vocabulary.read(column)
+        words, found = texts.words, [[] for _ in range(len(column))]
+        hits, triples = self._known(words.values, 3, self._triples)
+        openings, _ = self._known(words.values, 2, self._openings)
+        for doc in np.union1d(words.row_at(hits), words.row_at(openings)):
+            text, (origin, end) = words[doc], words.bounds[doc : doc + 2]
+            own, taken = slice(*hits.searchsorted([origin, end - 2])), np.zeros(len(text), bool)
+            matches = [*self._best_passages(text, hits[own] - origin, triples[own], taken)]
+            for opening in openings[slice(*openings.searchsorted([origin, end - 1]))] - origin:
+                matches += (match for match in self.notices_at(text, opening) if _take(match, taken))
             found[doc] = [
                 {
-                    "license_id": self._license_ids[match.template],
+                    "license_id": match.license_id,
                     "coverage": match.coverage,
-                    "start": words.starts[first_word + match.first] - origin,
-                    "end": word_ends[first_word + match.last] - origin,
+                    "start": int(texts.starts[origin + match.first]),
+                    "end": int(texts.ends[origin + match.last]),
+                    "kind": match.kind,
                 }
-                for match in _best_without_overlap(matches)
+                for match in sorted(matches, key=lambda match: match.first)
             ]
         return found
 
-    def _numbered(self, words: Words) -> Ragged:
-        numbers = pc.index_in(words.spellings.to_binary(), self._vocabulary).fill_null(-1)
-        return Ragged(numbers.to_numpy(), words.bounds)
-
-    def _has_enough_words(self, texts: Ragged) -> np.ndarray:
-        """Per text and template: whether coverage could be reached if order didn't matter."""
-        known = np.flatnonzero(texts.values >= 0)
-        pairs = texts.row_at(known) << 32 | texts.values[known]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        docs, numbers = np.divmod(pairs, 1 << 32)
-        usable = np.minimum(self._counts[numbers], counts.astype(np.int32)[:, None])
-        firsts = ragged.run_bounds(docs)[:-1]
-        enough = np.zeros((len(texts), len(self._needed)), bool)
-        enough[docs[firsts]] = np.add.reduceat(usable, firsts) >= self._needed
-        return enough
-
-    def _matches(self, text: np.ndarray, template: int) -> Iterator[_Match]:
-        wording, needed = self._templates[template].tolist(), self._needed[template]
-        required = set(self._required[template].tolist())
-        span, step = int(MAX_STRETCH * len(wording)), math.ceil(WINDOW_STEP * len(wording))
-        hits = np.flatnonzero(self._counts[text, template])
-        dense = hits[: len(hits) - needed + 1]
-        dense = dense[hits[needed - 1 :] - dense < span]
-        for start in (np.unique(dense // step) * step).tolist():
-            window = text[start : start + span + step - 1].tolist()
-            if not required.issubset(window):
-                continue
-            pairs = _densest(align(wording, window), span)
-            if len(pairs) >= needed and required <= {wording[place] for place, _ in pairs}:
-                first, last = start + pairs[0][1], start + pairs[-1][1]
-                edits = len(wording) + last + 1 - first - 2 * len(pairs)
-                coverage = len(pairs) / self._whole_lengths[template]
-                yield _Match(edits - len(pairs), template, first, last, coverage)
-
-
-def _words(column: pa.Array) -> Words:
-    return alphanumeric_words(lowered_characters(column))
-
-
-def _densest(pairs: list[Pair], span: int) -> list[Pair]:
-    """The most aligned words that lie within `span` words of the text."""
-    places = np.array([place for _, place in pairs], np.int64)
-    stops = np.searchsorted(places, places + span)
-    first = int(np.argmax(stops - np.arange(len(pairs)))) if pairs else 0
-    return pairs[first : stops[first]] if pairs else []
-
-
-def _best_without_overlap(matches: list[_Match]) -> list[_Match]:
-    chosen, taken = [], set()
-    for match in sorted(set(matches)):
-        if taken.isdisjoint(own := range(match.first, match.last + 1)):
-            taken.update(own)
-            chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first)
+    def notices_at(self, text: np.ndarray, place: int) -> Iterator[Match]:
+        """The license named by an opening at this place, and any that follow after "and" or "or"."""
+        wordings = self._notices.get(tuple(text[place : place + 2].tolist()))
+        if not wordings or (place and text[place - 1] in self._negation):
+            return
+        opening = text[place : place + wordings[0].n_opening].tolist()
+        first, start = place, place + len(opening)
+        while True:
+            rest = text[start : start + NAME_WORDS].tolist()
+            present = {*opening, *rest}
+            possible = (wording for wording in wordings if present.issuperset(wording.required))
+            matches = filter(None, (w.cited(opening, rest, self._fillers) for w in possible))
+            best = max(matches, key=lambda match: match.score, default=None)
+            lead = itertools.takewhile(self._fillers.__contains__, rest)
+            if not best or (first == start and self._conjunctions.isdisjoint(lead)):
+                return
+            yield replace(best, first=first, last=start + best.last)
+            first = start = start + best.last + 1
+
+    def _best_passages(
+        self, text: np.ndarray, hits: np.ndarray, triples: np.ndarray, taken: np.ndarray
+    ) -> Iterator[Match]:
+        """The queue holds windows under the bound of their score, and matches under their score."""
+        queue = sorted(self._promising_windows(hits, triples))
+        while queue:
+            _, number, start, entry = heapq.heappop(queue)
+            if isinstance(entry, Match):
+                if _take(entry, taken):
+                    yield entry
+            elif np.count_nonzero(~taken[entry]) >= self.passages[number].min_triples:
+                if match := self.passages[number].in_window(text, start):
+                    heapq.heappush(queue, (-match.score, number, start, match))
+
+    def _promising_windows(self, hits: np.ndarray, triples: np.ndarray) -> Iterator[tuple]:
+        if not len(hits):
+            return
+        distinct, counts = np.unique(triples, return_counts=True)
+        totals = (self._has_triple[:, distinct] @ counts).tolist()
+        for number, (wording, total) in enumerate(zip(self.passages, totals, strict=True)):
+            if total and total >= wording.min_triples:
+                own, step = hits[self._has_triple[number, triples]], wording.step
+                reach = np.unique(own // step)[:, None] - np.arange(wording.window // step + 1)
+                starts = np.unique(reach[reach >= 0]) * step
+                firsts, stops = own.searchsorted([starts, starts + wording.window - 2])
+                for i in np.flatnonzero(stops - firsts >= wording.min_triples):
+                    bound = min(stops[i] - firsts[i], len(wording.words) - 2)
+                    yield -bound, number, starts[i], own[firsts[i] : stops[i]]
+
+    def _ngrams(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where `n` known words stand in a row, and one number for those words."""
+        known, size = words >= 0, max(0, len(words) - n + 1)
+        places = np.flatnonzero(np.logical_and.reduce([known[i : i + size] for i in range(n)]))
+        numbers = np.zeros(len(places), np.int64)
+        for i in range(n):
+            numbers = numbers * self.vocabulary.size + words[i:][places]
+        return places, numbers
+
+    def _known(self, words: np.ndarray, n: int, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the n-grams of a sorted index occur, and which of them."""
+        places, numbers = self._ngrams(words, n)
+        entries = index.searchsorted(numbers)
+        listed = np.append(index, -1)[entries] == numbers
+        return places[listed], entries[listed]
+
+
+def _take(match: Match, taken: np.ndarray) -> bool:
+    """Mark a match's words as taken, unless any of them already is."""
+    own = taken[match.first : match.last + 1]
+    if is_free := not own.any():
+        own[:] = True
+    return is_free

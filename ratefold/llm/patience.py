@@ -35,6 +35,18 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     return sorted(matched)
 
 
+def closest_stretch(pairs: Sequence[Pair]) -> Sequence[Pair]:
+    """An alignment without its stray ends: a pair earns 2, and a word skipped on either side -1."""
+    best, stretch, first, total = 0, slice(0), 0, 0
+    for index, pair in enumerate(pairs):
+        total -= sum(pair) - sum(pairs[index - 1]) - 2 if index else 0
+        if total < 0:
+            first, total = index, 0
+        if (total := total + 2) >= best:
+            best, stretch = total, slice(first, index + 1)
+    return pairs[stretch]
+
+
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     """A longest subsequence whose second elements increase, by patience sorting."""
     tops: list[int] = []

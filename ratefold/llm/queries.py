@@ -7,7 +7,8 @@ from ratefold.llm.corpus import Corpus
 from ratefold.llm.decontamination import find_contamination
 from ratefold.llm.extraction import extract_main_text, fit_block_classifier
 from ratefold.llm.language import fit_language_model, identify_language
-from ratefold.llm.licenses import scan_licenses
+from ratefold.llm.license_templates import TEXT
+from ratefold.llm.licenses import EXCERPT, longest_match, scan_licenses
 from ratefold.llm.packing import pack_documents, unpack_pieces
 from ratefold.llm.periodic_runs import find_runs, strongest_run
 from ratefold.llm.quality import COUNTS, fit_quality_model, score_quality
@@ -59,7 +60,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     model = fit_quality_model(corpus.training_examples("quality"))
     scored = score_quality(corpus.documents, model)
-    return scored.select("doc_id", *COUNTS, "base_failed", "kept", "quality", "tier")
+    return scored.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score", "tier")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,20 +75,42 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document states, and where its best covered, longest match lies."""
-    ranked = "transform(licenses, m -> struct(m.coverage, m.end - m.start, m))"
-    best = F.expr(f"array_max({ranked}).m")
+def main_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and its longest match; the first, if several tie."""
     license_ids = F.array_sort(F.array_distinct("licenses.license_id"))
-    return scan_licenses(Corpus(spark, data_dir).documents).select(
+    scanned = scan_licenses(Corpus(spark, data_dir).documents)
+    return scanned.withColumn("main", longest_match("licenses")).select(
         "doc_id",
-        best["license_id"].alias("license"),
-        *(best[name].alias(name) for name in ("coverage", "start", "end")),
+        F.col("main.license_id").alias("license"),
+        *(f"main.{name}" for name in ("kind", "coverage", "start", "end")),
         F.size("licenses").cast("bigint").alias("n_matches"),
         F.array_join(license_ids, ",").alias("licenses"),
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document and license in it, or one with a null license if it has none.
+
+    `text_coverage` is the most of the license's own text that one match covers, so it is 0 for a
+    license that is only named. The other columns describe the longest match of that license.
+    """
+    own = F.filter("licenses", lambda match: match.license_id == F.col("license_id"))
+    texts = F.filter("own", lambda match: match.kind.isin(TEXT, EXCERPT))
+    return (
+        scan_licenses(Corpus(spark, data_dir).documents.select("doc_id", "text"))
+        .withColumn("license_id", F.explode_outer(F.array_distinct("licenses.license_id")))
+        .withColumn("own", own)
+        .withColumn("main", longest_match("own"))
+        .select(
+            "doc_id",
+            "license_id",
+            F.coalesce(F.array_max(texts["coverage"]), F.lit(0.0)).alias("text_coverage"),
+            F.size("own").cast("bigint").alias("n_matches"),
+            *(f"main.{name}" for name in ("kind", "coverage", "start", "end")),
+        )
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out documents."""
     docs = Corpus(spark, data_dir).documents

@@ -1,4 +1,5 @@
 import itertools
+import random
 import textwrap
 
 import pyarrow as pa
@@ -7,11 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ratefold.llm import license_templates as wording
+from ratefold.llm import queries
 from ratefold.llm.licenses import LicenseScanner, scan_licenses
 from ratefold.llm.patience import align, longest_increasing
 from tests.llm import made_up
 
 SCANNER = LicenseScanner(wording.TEMPLATES, 0.8)
+LONG_TEXTS = wording.long_texts()
+NOTICE = ("CC-BY-NC-4.0", 1.0, 0, 27, "notice")
 
 
 def found_in(text: str) -> list[str]:
@@ -37,10 +41,106 @@ def test_common_words_are_aligned_within_the_gaps_between_anchors():
     assert align(template, text) == [(0, 1), (2, 3), (4, 5), (6, 7), (8, 9)]
 
 
-@pytest.mark.parametrize("template", wording.TEMPLATES, ids=lambda template: template.license_id)
-def test_every_template_is_told_from_its_relatives(template):
-    text = f"{made_up.prose(1, 40)}\n{template.text}\n{made_up.prose(2, 40)}"
-    assert found_in(text) == [template.license_id]
+@pytest.mark.parametrize("license_id", sorted({t.license_id for t in wording.TEMPLATES}))
+def test_every_template_is_told_from_its_relatives(license_id):
+    for template in wording.TEMPLATES:
+        if template.license_id == license_id:
+            text = f"{made_up.prose(1, 40)}\n{template.text}\n{made_up.prose(2, 40)}"
+            assert found_in(text) == [license_id], template.text
+
+
+def damaged(text: str, seed: int, share: float) -> str:
+    """A copy corrupted on purpose: words are dropped, replaced and added."""
+    rng = random.Random(seed)
+    edits = (rng.choice(["", "zor", f"{word} ste"]) for word in text.split())
+    pairs = zip(text.split(), edits, strict=True)
+    return " ".join(edit if rng.random() < share else word for word, edit in pairs)
+
+
+@pytest.mark.parametrize("license_id", LONG_TEXTS)
+def test_a_long_license_is_one_match_over_its_whole_text(license_id):
+    text = LONG_TEXTS[license_id]
+    copies = [text, damaged(text, 1, 0.05), f"{text[: len(text) // 2]} {made_up.prose(1, 500)}"]
+    (whole,), (edited,), (half,) = SCANNER.scan(pa.array(copies))
+    assert {match["license_id"] for match in (whole, edited, half)} == {license_id}
+    assert [match["kind"] for match in (whole, edited, half)] == ["text", "text", "excerpt"]
+    assert whole["coverage"] == 1 and 0.93 < edited["coverage"] < 1 and 0.4 < half["coverage"] < 0.6
+    assert not any(map(str.isalnum, text[: whole["start"]] + text[whole["end"] :]))
+
+
+def test_related_licenses_in_one_file_are_told_apart():
+    license_ids = [*LONG_TEXTS, "GPL-3.0", "GPL-3.0", "LGPL-2.1", "GPL-2.0"]
+    assert found_in("\n".join(LONG_TEXTS[name] for name in license_ids)) == license_ids
+
+
+@pytest.mark.parametrize(
+    ("text", "license_ids"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)", "GPL-2.0 BSD-3-Clause"),
+        ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"),
+        ("This project is licensed under the terms of the MIT license.", "MIT"),
+        ("Licensed under MIT. The authors thank MIT.", "MIT"),
+        ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        ("released under GPLv2", "GPL-2.0"),
+        ("made available under the GNU LGPL, v. 2.1", "LGPL-2.1"),
+        ("Dual licenced under the MIT and GPL Version 2 licences", "MIT GPL-2.0"),
+        ("Text is available under the CC BY-SA 3.0 license", "CC-BY-SA-3.0"),
+        ("Licensed under the MIT License. Apache 2.0 was considered.", "MIT"),
+        ("It is not licensed under the MIT License.", ""),
+        ("Unlike the GNU Affero General Public License, Version 3.0, it is short.", ""),
+        ("Licensed under the GNU General Public License, version 2.5", ""),
+    ],
+)
+def test_notices_name_their_own_licenses_and_no_other(text, license_ids):
+    assert found_in(text) == license_ids.split()
+
+
+def plain_scan(text: str) -> list[tuple]:
+    """Align every template with every window, and try a notice at every word."""
+    numbered = SCANNER.vocabulary.read(pa.array([text]))
+    words, chosen = numbered.words[0], []
+    passages = (p.in_window(words, s) for p in SCANNER.passages for s in range(0, len(words), p.step))
+    notices = (match for place in range(len(words)) for match in SCANNER.notices_at(words, place))
+    for match in [*sorted(filter(None, passages), key=lambda match: -match.score), *notices]:
+        if all(match.last < other.first or other.last < match.first for other in chosen):
+            chosen.append(match)
+    return [
+        (m.license_id, m.coverage, numbered.starts[m.first], numbered.ends[m.last], m.kind)
+        for m in sorted(chosen, key=lambda match: match.first)
+    ]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_screened_and_sliced_scan_equals_a_plain_one(monkeypatch, seed):
+    rng, parts = random.Random(seed), []
+    passages = [template for template in wording.TEMPLATES if not template.opening]
+    for template in [*rng.sample(passages, 6), *rng.sample(wording.TEMPLATES, 3)]:
+        copy = damaged(template.text[: rng.randint(2_000, 5_000)], seed, rng.choice([0, 0.1, 0.25]))
+        parts += [copy, made_up.prose(seed, rng.choice([0, 30]))]
+    expected = plain_scan(text := " ".join(parts))
+    monkeypatch.setattr("ratefold.llm.words.SLICE_BYTES", 700)
+    _, found, _ = SCANNER.scan(pa.array(["Licensed under", text, "the MIT License"]))
+    assert [tuple(match.values()) for match in found] == expected and len(expected) > 2
+
+
+def test_queries_report_the_longest_match_and_the_first_of_equals(spark, tmp_path):
+    texts = [
+        "Licensed under MIT; licensed under ISC",
+        f"All rights reserved. Licensed under MIT. {wording.MIT_GRANT}",
+        None,
+    ]
+    made_up.numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    main = queries.main_licenses(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [row[1:3] for row in main] == [("MIT", "notice"), ("MIT", "excerpt"), (None, None)]
+    each = queries.document_licenses(spark, str(tmp_path)).sort("doc_id", "license_id").collect()
+    assert [row[:4] for row in each] == [
+        (0, "ISC", 0, 1),
+        (0, "MIT", 0, 1),
+        (1, "LicenseRef-All-Rights-Reserved", 0, 1),
+        (1, "MIT", pytest.approx(0.53, abs=0.01), 2),
+        (2, None, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -95,6 +195,6 @@ def test_odd_rows_repeated_rows_and_no_rows(spark, any_scale):
     rows = [(None, text) for text in [*made_up.ODD_TEXTS, *["Licensed under CC BY-NC 4.0."] * 2]]
     docs = made_up.with_clashes(made_up.documents(spark, rows), "licenses")
     found = scan_licenses(docs).collect()
-    assert [row.licenses for row in found if row.licenses] == [[("CC-BY-NC-4.0", 1.0, 0, 27)]] * 2
+    assert [row.licenses for row in found if row.licenses] == [[NOTICE]] * 2
     assert len(found) == len(rows) and made_up.keeps_clashes(found)
     assert scan_licenses(docs.limit(0)).collect() == []

@@ -10,8 +10,10 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from ratefold.llm import queries, queries_sql
+from ratefold.llm.tokens import read_tokenizer
 from tests.llm import brute_force
 
 STATEMENTS = {
@@ -41,6 +43,19 @@ def test_packing_pads_little(spark, corpus_dir):
     assert n_tokens > 0.98 * 1024 * len({piece.sequence_id for piece in pieces})
 
 
+def test_the_checksum_of_a_piece_is_that_of_its_ids(spark, sample_dir):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    ids = {
+        doc_id: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0]
+        for doc_id, doc in table(sample_dir, "documents").items()
+    }
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    assert {piece.doc_id: piece.doc_tokens for piece in pieces} == {i: len(ids[i]) for i in ids}
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
+
+
 def test_quality_verdicts_follow_held_out_labels(spark, corpus_dir):
     labels = table(corpus_dir, "labels")
     judged = [
@@ -74,7 +89,7 @@ def test_license_lines_are_found_where_they_stand(spark, corpus_dir):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
         "MIT": "MIT License",
     }
-    for row in queries.document_licenses(spark, corpus_dir).collect():
+    for row in queries.main_licenses(spark, corpus_dir).collect():
         text = docs[row.doc_id]["text"]
         assert row.licenses == ",".join(name for name, words in telltales.items() if words in text)
         assert not row.n_matches or telltales[row.license] in text[row.start : row.end]
