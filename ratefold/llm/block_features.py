@@ -2,151 +2,78 @@
 
 import math
 import re
+from typing import NamedTuple
 
 import numpy as np
 
-from ratefold.llm.html_blocks import HEADING_TAGS, Element, Page
+from ratefold.llm.html_blocks import HEADING_TAGS, Page
+from ratefold.llm.page_outline import FURNITURE, LANDMARK, NAMED, RECORD, VAGUELY_NAMED, Outline
 
-LAYOUT_FEATURES = (
-    "bias",
-    "log_length",
-    "link_share",
-    "ends_sentence",
-    "is_heading",
-    "sounds_like_notice",
-    "in_densest_container",
-)
-MARKUP_FEATURES = ("in_furniture", "in_content", "beside_content")
-FEATURES = LAYOUT_FEATURES + MARKUP_FEATURES
-
-# Tags, and words in classes, ids and roles, by which pages mark their article and all else.
-CONTENT_TAGS = frozenset("article main".split())
-CONTENT_NAMES = frozenset("article articlebody content entry hentry main post story".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr header legal login masthead menu
-    menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall popup
-    promo promotion recommended related replies reply respond responses search share sharing sidebar
-    signup social sponsor sponsored subscribe subscription tags toolbar topbar trending
-    widget""".split()
-)
-# A class such as `has-sidebar` or `tag-social` describes an element without naming it.
-DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
-HEADER_NAMES = frozenset(["header"])
-
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOTICE = re.compile(
     r"©|\b(?:all rights reserved|copyright|cookies|privacy policy|terms of (?:use|service)"
     r"|subscribe|newsletter|sign (?:in|up)|log in|advertisement|sponsored|share (?:this|on))\b"
 )
 NOTICE_CHARS = 250
 SENTENCE_ENDS = tuple(".!?…。\"”)")
-PARAGRAPH_TAGS = HEADING_TAGS | {"blockquote", "dd", "dt", "li", "p", "pre"}
 
-PLAIN, CONTENT, FURNITURE, HEADER = range(4)
+
+class Features(NamedTuple):
+    """The terms of place are those of `Outline`."""
+
+    bias: float
+    log_length: float
+    link_share: float
+    ends_sentence: float
+    is_heading: float
+    sounds_like_notice: float
+    under_readers_heading: float
+    is_headline: float
+    in_core_or_article: float
+    in_article: float
+    in_flow: float
+    amid_flow: float
+    after_flow: float
+    box_prose_share: float
+    box_link_share: float
+    in_record: float
+    in_landmark: float
+    named_as_furniture: float
+    vaguely_named: float
 
 
 def block_features(page: Page) -> np.ndarray:
-    """One row of `FEATURES` per block."""
-    in_furniture, in_content = _regions(page)
-    has_content = any(in_content[b.element] and not in_furniture[b.element] for b in page.blocks)
-    in_densest = _in_densest_container(page, in_furniture)
-    rows = [
-        (
-            1,
-            math.log1p(min(len(block.text), 1000) / 30),
-            block.link_share,
-            block.text.endswith(SENTENCE_ENDS),
-            page.elements[page.elements[block.element].block].tag in HEADING_TAGS,
-            len(block.text) <= NOTICE_CHARS and bool(NOTICE.search(block.text.lower())),
-            in_densest[block.element],
-            in_furniture[block.element],
-            in_content[block.element],
-            has_content and not in_content[block.element],
+    """One row of `Features` per block."""
+    outline, rows = Outline(page), []
+    paragraphs = [
+        number
+        for number, block in enumerate(page.blocks)
+        if outline.in_flow[block.element] and block.link_share < 0.5
+        if not (outline.marks[block.element] & FURNITURE or outline.block_is_from_readers[number])
+    ] or [len(page.blocks)]
+    for number, block in enumerate(page.blocks):
+        text, element, marks = block.text, block.element, outline.marks[block.element]
+        in_flow, in_article = outline.in_flow[element], outline.in_article[element]
+        box = outline.box[page.elements[element].block] or page.elements[element].block
+        features = Features(
+            bias=1,
+            log_length=math.log1p(min(len(text), 1000) / 30),
+            link_share=block.link_share,
+            ends_sentence=text.endswith(SENTENCE_ENDS),
+            is_heading=outline.tag_of_block[number] in HEADING_TAGS,
+            sounds_like_notice=len(text) <= NOTICE_CHARS and bool(NOTICE.search(text.lower())),
+            under_readers_heading=outline.block_is_from_readers[number],
+            is_headline=number == outline.headline,
+            in_core_or_article=in_flow or in_article or outline.in_core[element],
+            in_article=in_article,
+            in_flow=in_flow,
+            amid_flow=paragraphs[0] < number < paragraphs[-1],
+            after_flow=number > paragraphs[-1],
+            box_prose_share=outline.prose[box] / (1 + outline.prose[0]),
+            box_link_share=outline.links[box] / (outline.links[box] + outline.prose[box]),
+            in_record=bool(marks & RECORD),
+            in_landmark=bool(marks & LANDMARK),
+            named_as_furniture=bool(marks & NAMED),
+            vaguely_named=bool(marks & VAGUELY_NAMED),
         )
-        for block in page.blocks
-    ]
-    return np.array(rows, np.float64).reshape(-1, len(FEATURES))
-
-
-def _role(element: Element) -> int:
-    if element.tag in ("html", "body"):
-        return PLAIN
-    words = {element.tag} if element.tag == "header" else set()
-    for name in element.names.split():
-        parts = [part.lower() for part in NAME_WORD.findall(name)]
-        if DESCRIBING_WORDS.isdisjoint(parts):
-            words.update(parts)
-    if furniture := words & FURNITURE_NAMES:
-        return HEADER if furniture == HEADER_NAMES else FURNITURE
-    if element.tag in FURNITURE_TAGS:
-        return FURNITURE
-    return CONTENT if element.tag in CONTENT_TAGS or words & CONTENT_NAMES else PLAIN
-
-
-def _regions(page: Page) -> tuple[list[bool], list[bool]]:
-    """For each element, whether the markup puts it in the page's furniture, and in its content."""
-    elements = page.elements
-    roles = [_role(element) for element in elements]
-    prose, titles = [0.0] * len(elements), [int(e.tag == "h1") for e in elements]
-    marks = [int(role == CONTENT) for role in roles]
-    mains = [int(element.tag == "main") for element in elements]
-    for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    for index in range(len(elements) - 1, 0, -1):
-        for totals in (prose, titles, marks, mains):
-            totals[elements[index].parent] += totals[index]
-
-    in_furniture, in_content = [False] * len(elements), [False] * len(elements)
-    for index, element in enumerate(elements[1:], 1):
-        role, parent = roles[index], element.parent
-        if role in (FURNITURE, HEADER):
-            # A form around the whole page, or a menu that was never closed, is only a wrapper.
-            wraps_page = mains[index] or (
-                titles[index]
-                and prose[index] > prose[0] / 2
-                and (marks[index] or not marks[0])
-                and (role == FURNITURE or marks[index])
-            )
-            heads_article = role == HEADER and in_content[parent] and (
-                titles[index] or elements[parent].tag == "article"
-            )
-            role = PLAIN if wraps_page or heads_article else FURNITURE
-        in_furniture[index] = in_furniture[parent] or role == FURNITURE
-        in_content[index] = in_content[parent] or role == CONTENT
-    return in_furniture, in_content
-
-
-def _in_densest_container(page: Page, in_furniture: list[bool]) -> list[bool]:
-    """For each element, whether it lies in the one whose own paragraphs hold the most prose."""
-    elements = page.elements
-    scores, titles = [0.0] * len(elements), []
-    for block in page.blocks:
-        if not in_furniture[block.element]:
-            own = elements[block.element].block
-            container = elements[own].parent
-            weight = len(block.text) * (1 - block.link_share)
-            if elements[own].tag not in PARAGRAPH_TAGS:
-                scores[own] += weight
-                weight *= 0.75
-            scores[container] += weight
-            scores[elements[container].parent] += weight / 2 * (container > 0)
-            if elements[own].tag == "h1":
-                titles.append(container)
-    for container in set(titles):
-        scores[container] *= 3
-    best = max(range(len(elements)), key=scores.__getitem__)
-
-    # An article's headline often stands one or two levels above its paragraphs.
-    above_titles = {*titles, *(elements[container].parent for container in titles)}
-    parent = elements[best].parent
-    for candidate in (best, parent, elements[parent].parent):
-        if candidate in above_titles and elements[candidate].tag not in ("", "html", "body"):
-            best = candidate
-            break
-    inside = [False] * len(elements)
-    for index in range(best, len(elements)):
-        inside[index] = index == best or inside[elements[index].parent]
-    return inside
+        rows.append(features)
+    return np.array(rows, np.float64).reshape(-1, len(Features._fields))

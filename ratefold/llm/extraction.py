@@ -6,6 +6,8 @@ that make parting them cost something. The maximum flow then finds the cheapest
 whole page, which keeps a short line inside an article and drops a long one inside a menu.
 """
 
+import itertools
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -15,28 +17,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.llm import linear
-from ratefold.llm.block_features import FEATURES, LAYOUT_FEATURES, block_features
+from ratefold.llm.block_features import Features, block_features
 from ratefold.llm.html_blocks import Page, parse_page
 from ratefold.llm.min_cut import source_side
-from ratefold.llm.ragged import Ragged, strings
+from ratefold.llm.patience import align
+from ratefold.llm.ragged import Ragged, bounds_of, strings, sums
 from ratefold.llm.rows import Columns, annotate
 from ratefold.llm.training import bounded_sample
 
 # Log-odds of being content that each feature adds, before any fitting.
-PRIOR_WEIGHTS = {
-    "bias": -3.0,
-    "log_length": 0.6,
-    "link_share": -6.0,
-    "ends_sentence": 0.5,
-    "is_heading": 0.5,
-    "sounds_like_notice": -2.0,
-    "in_densest_container": 4.5,
-    "in_furniture": -16.0,
-    "in_content": 2.5,
-    "beside_content": -1.5,
-}
-# The ridge penalty per example that holds fitted layout weights near the prior ones.
-PRIOR_STRENGTH = 0.2
+PRIOR_WEIGHTS = Features(
+    bias=-4.0,
+    log_length=0.4,
+    link_share=-4.0,
+    ends_sentence=0.5,
+    is_heading=0.5,
+    sounds_like_notice=-2.0,
+    under_readers_heading=-5.5,
+    is_headline=6.0,
+    in_core_or_article=4.0,
+    in_article=1.5,
+    in_flow=3.0,
+    amid_flow=0.5,
+    after_flow=-2.0,
+    box_prose_share=1.0,
+    box_link_share=-2.5,
+    in_record=-3.5,
+    in_landmark=-8.0,
+    named_as_furniture=-7.0,
+    vaguely_named=-3.0,
+)
+# The ridge penalty per example that holds fitted weights near the prior ones. Labels that pages
+# give themselves are trusted less than true ones.
+PRIOR_STRENGTH, SELF_LABELLED_PRIOR_STRENGTH = 0.002, 0.2
 
 # What it costs, in log-odds, to part consecutive blocks and blocks under one parent.
 ADJACENCY_COST = 0.8
@@ -49,49 +62,57 @@ CAPACITY_UNITS = 1000
 class BlockClassifier:
     """Logistic regression over `block_features`."""
 
-    weights: np.ndarray = field(
-        default_factory=lambda: np.array([PRIOR_WEIGHTS[name] for name in FEATURES])
-    )
+    weights: np.ndarray = field(default_factory=lambda: np.array(PRIOR_WEIGHTS))
+
+    def log_odds(self, page: Page) -> np.ndarray:
+        """Of each block's being content, judged alone."""
+        return block_features(page) @ self.weights
+
+    def label(self, page: Page) -> list[bool]:
+        """Which blocks are content in the cheapest labelling of the whole page."""
+        # Of the two costs, -log p and -log (1 - p), only their difference decides the cut.
+        surplus = np.rint(self.log_odds(page) * CAPACITY_UNITS).astype(np.int64).tolist()
+        return source_side(surplus, smoothness_edges(page))
 
     def main_text(self, source: str) -> str:
         page = parse_page(source)
-        # Of the two costs, -log p and -log (1 - p), only their difference decides the cut.
-        log_odds = block_features(page) @ self.weights
-        surplus = np.rint(log_odds * CAPACITY_UNITS).astype(np.int64).tolist()
-        is_content = source_side(surplus, _smoothness_edges(page))
-        return " ".join(b.text for b, kept in zip(page.blocks, is_content, strict=True) if kept)
+        return " ".join(block.text for block in itertools.compress(page.blocks, self.label(page)))
 
 
 def fit_block_classifier(
-    pages: DataFrame, html_col: str = "html", max_pages: int = 2_000, max_bytes: int = 16 << 20
+    pages: DataFrame,
+    html_col: str = "html",
+    max_pages: int = 2_000,
+    max_bytes: int = 16 << 20,
+    truth_col: str | None = None,
 ) -> BlockClassifier:
-    """Fit the layout weights to a `bounded_sample` of pages, without any labels made by hand.
+    """Fit all weights to the blocks of a `bounded_sample` of pages.
 
-    Pages that mark their article, as with `<article>` or `<main>`, label their own blocks. What
-    those blocks look like then guides the pages that mark nothing. Without such pages, the prior
-    weights stay.
+    With `truth_col`, a block is content if it aligns with its page's true main text; pages whose
+    truth is null are left out. Without it, pages that mark their article label those blocks that
+    leave no doubt: its running text, and what lies outside it or in a landmark. What these look
+    like then guides all other blocks. If no block gets a label, the prior weights stay.
     """
-    n_layout, prior = len(LAYOUT_FEATURES), BlockClassifier().weights
+    prior = BlockClassifier().weights
+    known = pages.where(F.isnotnull(truth_col)) if truth_col else pages
+    pairs = F.to_json(F.array(html_col, truth_col or F.lit(None))).alias("text")
 
-    def describe(sources: pa.Array) -> Columns:
-        return {"blocks": [block_features(parse_page(s)).tobytes() for s in strings(sources)]}
+    def describe(examples: pa.Array) -> Columns:
+        return {"blocks": [_labelled_blocks(*json.loads(e)).tobytes() for e in strings(examples)]}
 
-    sample = bounded_sample(pages.select(F.col(html_col).alias("text")), max_pages, max_bytes)
+    sample = bounded_sample(known.select(pairs), max_pages, max_bytes)
     table = annotate(sample.rows, "blocks binary", describe, "text").drop("text").toArrow()
     sample.release()
     blocks = Ragged.of_bytes(table.sort_by("key")["blocks"].combine_chunks(), np.float64).values
-    blocks = blocks.reshape(-1, len(prior))
-    blocks = blocks[blocks[:, n_layout:].any(axis=1)]
-    layout, (in_furniture, in_content, _) = blocks[:, :n_layout], blocks[:, n_layout:].T
-    strength = PRIOR_STRENGTH * len(blocks)
+    blocks = blocks.reshape(-1, len(prior) + 1)
+    features, labels = blocks[:, :-1], blocks[:, -1]
+    strength = len(blocks) * (PRIOR_STRENGTH if truth_col else SELF_LABELLED_PRIOR_STRENGTH)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, slopes = linear.logistic_loss(layout @ weights, in_content * (1 - in_furniture))
-        drift = weights - prior[:n_layout]
-        return loss + strength / 2 * drift @ drift, slopes @ layout + strength * drift
+        (loss, slopes), drift = linear.logistic_loss(features @ weights, labels), weights - prior
+        return loss + strength / 2 * drift @ drift, slopes @ features + strength * drift
 
-    fitted = linear.minimize(objective, prior[:n_layout])
-    return BlockClassifier(np.append(fitted, prior[n_layout:]))
+    return BlockClassifier(linear.minimize(objective, prior))
 
 
 def extract_main_text(
@@ -101,7 +122,9 @@ def extract_main_text(
 
     Character references are decoded and white space within a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text. A block whose two labellings cost the
-    same is left out. Repeated rows are each extracted.
+    same is left out. Repeated rows are each extracted, an empty table stays empty, and an input
+    column named `text` is replaced. A very long page is cut as a whole, and takes about 2 KB of
+    memory per block beside a few copies of its text.
     """
     classifier = classifier or BlockClassifier()
 
@@ -111,7 +134,8 @@ def extract_main_text(
     return annotate(pages, "text string", extract, html_col)
 
 
-def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
+def smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
+    """Pairs of blocks, and what it costs to label them differently."""
     elements = page.elements
     parents = [elements[elements[block.element].block].parent for block in page.blocks]
     last_child: dict[int, int] = {}
@@ -124,6 +148,29 @@ def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
         last_child[parent] = index
 
 
+def _labelled_blocks(source: str | None, truth: str | None) -> np.ndarray:
+    """The features of the blocks that have a label, each followed by it."""
+    page = parse_page(source or "")
+    features = block_features(page)
+    if truth is not None:
+        return np.column_stack([features, _share_in_truth(page, truth) > 0.5])
+    has = Features(*(features > 0.5).T)
+    is_content = has.in_article & has.in_flow & ~has.named_as_furniture & ~has.box_link_share
+    is_content &= ~has.under_readers_heading
+    is_boilerplate = has.in_landmark | ~(has.in_core_or_article | has.is_headline)
+    labelled = (is_content != is_boilerplate) & has.in_article.any()
+    return np.column_stack([features, is_content])[labelled]
+
+
+def _share_in_truth(page: Page, truth: str) -> np.ndarray:
+    """How much of each block is matched when the page's words are aligned with the true ones."""
+    words = [block.text.split() for block in page.blocks]
+    lengths = np.array([len(own) for own in words], np.int64)
+    matched = np.zeros(lengths.sum(), bool)
+    matched[[place for place, _ in align([*itertools.chain(*words)], truth.split())]] = True
+    return sums(matched, bounds_of(lengths)) / lengths
+
+
 def _dom_distance(page: Page, a: int, b: int) -> int:
     """The steps from one element to another; all that are far apart count as equally far."""
     distance = 0

@@ -34,15 +34,19 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in RAW_TEXT_TAGS}
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 
 @dataclass(slots=True)
 class Element:
-    """`parent` and `block`, the nearest block element around or at this one, are indices."""
+    """`parent` and `block`, the nearest block element around or at this one, are indices.
+
+    Its `names` are its `classes`, its id and its item property.
+    """
 
     tag: str
+    classes: str
     names: str
+    role: str
     parent: int
     block: int
     depth: int
@@ -94,7 +98,7 @@ class _PageBuilder:
     """The stack of open elements, and the text of the block being read."""
 
     def __init__(self):
-        self.page = Page([Element("", "", 0, 0, 0, in_link=False, hidden=False)], [])
+        self.page = Page([Element("", "", "", "", 0, 0, 0, in_link=False, hidden=False)], [])
         self._stack = [0]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -113,11 +117,11 @@ class _PageBuilder:
             return
         elements = self.page.elements
         index, parent = len(elements), elements[self._stack[-1]]
-        names, hidden = _read_attributes(attributes) if attributes else ("", False)
+        *naming, hidden = _read_attributes(attributes) if attributes else ("", "", "", False)
         elements.append(
             Element(
                 tag,
-                names,
+                *naming,
                 self._stack[-1],
                 index if tag in BLOCK_TAGS else parent.block,
                 len(self._stack),
@@ -180,16 +184,12 @@ class _PageBuilder:
             self._depths[self.page.elements[self._stack.pop()].tag].pop()
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """What an element calls itself, and whether it is hidden."""
-    names, hidden = [], False
-    for name, *spellings in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(spellings)
-        if name in NAMING_ATTRIBUTES:
-            names.append(value)
-        elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
-            hidden = True
-    return " ".join(names), hidden
+def _read_attributes(attributes: str) -> tuple[str, str, str, bool]:
+    """An element's classes, names and role, and whether it is hidden."""
+    given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    names = " ".join(given[name] for name in ("class", "id", "itemprop") if name in given)
+    hidden = "hidden" in given or bool(INVISIBLE_STYLE.search(given.get("style", "")))
+    return given.get("class", ""), names, given.get("role", "").lower(), hidden
 
 
 def _decoded(raw: str) -> str:

@@ -2,16 +2,24 @@
 
 import itertools
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratefold.llm.corpus import Corpus
-from ratefold.llm.extraction import BlockClassifier, extract_main_text, fit_block_classifier
+from ratefold.llm.extraction import (
+    CAPACITY_UNITS,
+    PRIOR_WEIGHTS,
+    BlockClassifier,
+    extract_main_text,
+    fit_block_classifier,
+    smoothness_edges,
+)
 from ratefold.llm.html_blocks import parse_page
 from ratefold.llm.min_cut import source_side
 from ratefold.sources.tables import small_frame
-from tests.llm import made_up
+from tests.llm import made_up, made_up_pages
 
 FIRST, SECOND, ASIDE = (f"{made_up.prose(seed, 45)}." for seed in range(3))
 BODY = f"<p>{FIRST}</p><p>Yes.</p><h2>Part two</h2><p>{SECOND}</p>"
@@ -37,6 +45,25 @@ LAYOUTS = {
         {BODY}{LINKS}</div><div class=footer>Contact</div></form>""",
     "menu never closed": f"<nav>{LINKS}<article><h1>Headline</h1>{BODY}</article><footer>Bye",
     "bare": f"<h1>Headline</h1>{BODY}",
+    **{
+        f"section named {name}": f"""<nav>{LINKS}</nav><article><h1>Headline</h1><p>{FIRST}</p>
+        <p>Yes.</p><section id="{name}"><h2>Part two</h2><p>{SECOND}</p></section></article>"""
+        for name in ("discussion", "related-work", "binary-search")
+    },
+    "title above a post open to comments": f"""<nav>{LINKS}</nav><h1>Headline</h1>
+        <article class="post comments-open">{BODY}</article><footer>{ASIDE}</footer>""",
+    "body that may be shared": f"""<article><h1>Headline</h1>
+        <div class="entry-content share-enabled">{BODY}</div></article><aside>{ASIDE}</aside>""",
+    "form around a lesser heading": f"""<form><nav>{LINKS}</nav><article><h2>Headline</h2>{BODY}
+        </article></form><div>© Nobody</div>""",
+    "nameless comments after the article": f"""<main><article><h1>Headline</h1>{BODY}</article>
+        <section><h2>3 Comments</h2>{COMMENT * 3}</section></main>""",
+    "nameless comments in the flow": f"""<main><h1>Headline</h1>{BODY}
+        <section><h2>3 Comments</h2>{f"<p>{ASIDE}</p>" * 3}</section></main>""",
+    "column beside the post": f"""<div id="main"><div class="col-8"><h1>Headline</h1>{BODY}</div>
+        <div class="col-4"><h3>About</h3><p>{ASIDE}</p></div></div>""",
+    "column between title and post": f"""<div id="main"><h1>Headline</h1><div class="row">
+        <div class="col-4"><p>{ASIDE}</p></div><div class="col-8">{BODY}</div></div></div>""",
 }
 
 
@@ -73,6 +100,47 @@ def test_neighbours_keep_a_block_that_would_not_stand_alone(classifier):
     assert classifier.main_text(f"<article>{link}</article>") == ""
 
 
+def test_neighbours_save_a_paragraph_with_a_misleading_name(classifier):
+    page = parse_page(f"<article><p>{FIRST}<p class=cookie-step>Bake it.<p>{SECOND}</article>")
+    assert classifier.log_odds(page)[1] < 0 and classifier.label(page) == [True] * 3
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_no_labelling_of_a_page_is_cheaper(seed):
+    page = parse_page(made_up_pages.page(seed)[0])
+    del page.blocks[10:]
+    weights = np.random.default_rng(seed).normal(0, 0.7, len(PRIOR_WEIGHTS))
+    classifier, edges = BlockClassifier(weights), [*smoothness_edges(page)]
+    chances = 1 / (1 + np.exp(-classifier.log_odds(page)))
+
+    def cost(labels) -> float:
+        parted = sum(price for a, b, price in edges if labels[a] != labels[b])
+        return parted / CAPACITY_UNITS - np.log(np.where(labels, chances, 1 - chances)).sum()
+
+    cheapest = min(map(cost, itertools.product([False, True], repeat=len(page.blocks))))
+    assert cost(classifier.label(page)) == pytest.approx(cheapest, abs=0.005)
+
+
+def share_of_exact_pages(classifier: BlockClassifier, pages: list[tuple[str, str]]) -> float:
+    return np.mean([classifier.main_text(source) == article for source, article in pages])
+
+
+def test_random_layouts_give_exactly_their_articles(classifier):
+    assert share_of_exact_pages(classifier, [*map(made_up_pages.page, range(5000, 5400))]) >= 0.95
+
+
+def test_true_texts_teach_what_a_site_means_by_its_markup(spark):
+    def with_aside(seed: int) -> tuple[str, str]:
+        first, note, last = (f"{made_up.prose(3 * seed + n, 30)}." for n in range(3))
+        article = f"<article><p>{first}</p><div class=sidebar>{note}</div><p>{last}</p></article>"
+        return f"<nav>{LINKS}</nav>{article}<footer>{ASIDE}</footer>", f"{first} {note} {last}"
+
+    known, unseen = [*map(with_aside, range(30)), (BODY, None)], [*map(with_aside, range(30, 40))]
+    examples = small_frame(spark, known, "html string, truth string")
+    assert share_of_exact_pages(BlockClassifier(), unseen) == 0
+    assert share_of_exact_pages(fit_block_classifier(examples, truth_col="truth"), unseen) == 1
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
