@@ -6,9 +6,11 @@ record to where its successor would start. Pointer jumping from offset 0 finds t
 first within each range, which carries every link to the point where it leaves the range, and then
 across the ranges in a logarithmic number of joins. Only records on that chain are read.
 
-Tasks open the files through `pyarrow.fs`, so executors need its driver for the store in question.
+Ranges are fetched through `pyarrow.fs`. On a store that only Spark can open, its own reader hands
+each file to one task, which takes the ranges in turn.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.llm.rows import Columns, map_chunks
-from ratefold.llm.warc_format import decode_records, open_stretch
+from ratefold.llm.warc_folder import ARCHIVE_FILES, finished_files
+from ratefold.llm.warc_format import Stretch, decode_records, open_stretch
 from ratefold.operators.materialize import Measured, stage
 
 RANGES_PER_TASK = 4
@@ -40,9 +43,18 @@ def read_warc(
     The columns are `path`, `offset`, `record_type`, `record_id`, `target_uri`, all `headers` with
     names in lower case, and the `payload`, which excludes the head of an HTTP message.
 
-    Empty files and folders give no rows. A chain that stops before the end of its file raises an
-    error, unless `allow_damage` is set: then the records before the break are returned.
+    Empty files and folders give no rows, a missing header gives null, and repeated records are each
+    returned. An archive whose writing was stopped raises an error. So do a missing file and a chain
+    that stops before the end of its file, unless `allow_damage` is set: then the records before the
+    break are returned.
+
+    A task holds one range and one whole record, however long. Where only Spark can open the store,
+    it holds a whole file, which Spark limits to 2 GiB, and a broken chain shows only when read.
     """
+    path = finished_files(spark, path, allow_damage)
+    if not _can_fetch_ranges(_files(spark, path)):
+        read = functools.partial(_read_files, range_bytes=range_bytes, allow_damage=allow_damage)
+        return map_chunks(_files(spark, path).select("content", "path"), RECORDS, read)
     links = candidate_links(spark, path, range_bytes)
     entries = _chain_entries(links)
     if not allow_damage:
@@ -57,8 +69,7 @@ def candidate_links(spark: SparkSession, path: str, range_bytes: int) -> Measure
 
     An exit is the first offset on a record's chain that is not a candidate in the same range.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = listing.load(path).selectExpr("path", "length AS size").where("size > 0")
+    files = _files(spark, path).selectExpr("path", "length AS size")
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
     ends = F.least("size", F.col("start") + range_bytes)
     ranges = stage(files.withColumn("start", starts).withColumn("end", ends))
@@ -69,13 +80,35 @@ def candidate_links(spark: SparkSession, path: str, range_bytes: int) -> Measure
     return links
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", ARCHIVE_FILES)
+    return listing.load(path).where("length > 0")
+
+
+def _can_fetch_ranges(files: DataFrame) -> bool:
+    """Tried in a task, since executors may lack a library or a permission that the driver has."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in _rows(batches):
+            try:
+                with open_stretch(row["path"], 0, 1):
+                    continue
+            except (OSError, pa.ArrowException) as error:
+                yield {"error": [str(error)]}
+
+    return not map_chunks(files.select("path").limit(1), "error string", probe).collect()
+
+
 def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
+    for row in _rows(batches):
         with open_stretch(row["path"], row["start"], row["end"]) as stretch:
-            offsets, successors = np.array([*stretch.candidates()], np.int64).reshape(-1, 2).T
-        *_, last = _pointer_doublings(offsets, successors)
-        found = {"offsets": offsets, "successors": successors, "exits": successors[last]}
-        yield {name: [value] for name, value in (row | found).items()}
+            yield {name: [value] for name, value in (row | _links(stretch)).items()}
+
+
+def _links(stretch: Stretch) -> dict[str, np.ndarray]:
+    offsets, successors = np.array([*stretch.candidates()], np.int64).reshape(-1, 2).T
+    *_, last = _pointer_doublings(offsets, successors)
+    return {"offsets": offsets, "successors": successors, "exits": successors[last]}
 
 
 def _pointer_doublings(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
@@ -112,29 +145,58 @@ def _require_whole_chains(links: Measured, entries: DataFrame) -> None:
     ends = entries.groupBy("path").agg(F.max("exit").alias("exit"))
     broken = files.join(ends, "path", "left").fillna(0).where("exit != size").first()
     if broken:
-        raise ValueError(f"{broken.path} has no whole record at offset {broken.exit}")
+        raise _broken_chain(broken.path, broken.exit)
+
+
+def _broken_chain(path: str, offset: int) -> ValueError:
+    return ValueError(f"{path} has no whole record at offset {offset}")
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        offsets, successors = np.array(row["offsets"]), np.array(row["successors"])
-        reachable = offsets == row["offset"]
-        for pointers in _pointer_doublings(offsets, successors):
-            reachable[pointers[reachable]] = True
-        chain = zip(offsets[reachable].tolist(), successors[reachable].tolist(), strict=True)
+    for row in _rows(batches):
         with open_stretch(row["path"], row["start"], row["end"]) as stretch:
-            found = [
-                (offset, record)
-                for offset, successor in chain
-                for record in decode_records(stretch.read(offset, successor - offset))
-            ]
-        headers = [record.headers for _, record in found]
-        yield {
-            "path": [row["path"]] * len(found),
-            "offset": [offset for offset, _ in found],
-            "record_type": [fields.get("warc-type") for fields in headers],
-            "record_id": [fields.get("warc-record-id") for fields in headers],
-            "target_uri": [fields.get("warc-target-uri") for fields in headers],
-            "headers": headers,
-            "payload": [record.payload for _, record in found],
-        }
+            yield _reachable_records(stretch, row["path"], row, row["offset"])
+
+
+def _read_files(
+    batches: Iterator[pa.RecordBatch], range_bytes: int, allow_damage: bool
+) -> Iterator[Columns]:
+    """Each range starts where the chain left the one before."""
+    for content, path in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        file, entry = pa.BufferReader(content.as_buffer()), 0
+        while entry < file.size():
+            stretch = Stretch(file, entry, min(entry + range_bytes, file.size()))
+            links = _links(stretch)
+            if entry not in links["offsets"]:
+                break
+            yield _reachable_records(stretch, path.as_py(), links, entry)
+            entry = int(links["exits"][0])
+        if entry != file.size() and not allow_damage:
+            raise _broken_chain(path.as_py(), entry)
+
+
+def _reachable_records(stretch: Stretch, path: str, links: dict, entry: int) -> Columns:
+    offsets, successors = np.array(links["offsets"]), np.array(links["successors"])
+    reachable = offsets == entry
+    for pointers in _pointer_doublings(offsets, successors):
+        reachable[pointers[reachable]] = True
+    chain = zip(offsets[reachable].tolist(), successors[reachable].tolist(), strict=True)
+    found = [
+        (offset, record)
+        for offset, successor in chain
+        for record in decode_records(stretch.read(offset, successor - offset))
+    ]
+    headers = [record.headers for _, record in found]
+    return {
+        "path": [path] * len(found),
+        "offset": [offset for offset, _ in found],
+        "record_type": [fields.get("warc-type") for fields in headers],
+        "record_id": [fields.get("warc-record-id") for fields in headers],
+        "target_uri": [fields.get("warc-target-uri") for fields in headers],
+        "headers": headers,
+        "payload": [record.payload for _, record in found],
+    }
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

@@ -1,6 +1,5 @@
 """Archiving pages as WARC files in which every distinct payload is stored once."""
 
-import itertools
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -10,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.llm.rows import Columns, map_chunks
-from ratefold.llm.warc_format import encode_record, header_safe, locate
+from ratefold.llm.warc_folder import Completion, require_vacant, store_archive
+from ratefold.llm.warc_format import BLANK_LINE, encode_record, header_safe
 from ratefold.operators.lookup import lookup
 from ratefold.operators.materialize import stage
-from ratefold.sources.files import Folder
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+# A gzip member ends with the high byte of its length, which is this below 16 MiB.
+MEMBER_ENDING = b"\x00"
 
 # The digits of Spark's base 32, and those of RFC 4648.
 SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -34,22 +35,22 @@ def write_warc(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
-) -> DataFrame:
-    """Write one record per row into the folder `path`; returns each file's `name` and `n_records`.
+    max_records_per_file: int = 10_000,
+) -> Completion:
+    """Write one record per row, as WARC files in the returned sub-folder of `path`.
 
     Of the pages with the same payload of at least `min_revisit_bytes`, the one with the largest id
     is the `response`, and the others are `revisit` records that refer to it.
 
     Null html is the empty payload. A null id or url leaves its header out, and a null id is smaller
     than any other. Rows that repeat both id and payload give repeated records of the same type.
+    An empty table gives an archive without records, and other columns are ignored, whatever their
+    names. A very long page is one record, and takes a few times its size in memory.
 
-    The folder must hold no archive yet. Each task publishes its file by renaming it when complete,
-    so a task that is repeated replaces its own file.
+    The files go through Spark's own writer, so any store will do and lost tasks are repeated. The
+    folder must hold no finished archive. One that was stopped is never read, and may be rerun.
     """
-    folder = Folder(pages.sparkSession, path)
-    if folder.names("*.{warc,warc.gz}"):
-        raise FileExistsError(f"{path} already holds archives")
-    uri = folder.create()
+    require_vacant(pages.sparkSession, path)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
@@ -69,25 +70,19 @@ def write_warc(
         F.col("page_id").cast("string"),
         _base32(F.col("sha1")).alias("digest"),
         F.when(is_revisit, F.col("original").cast("string")).alias("original"),
-        F.spark_partition_id().alias("task"),
     )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if (first := next(batches, None)) is None:
-            return
-        filesystem, directory = locate(uri)
-        name = f"part-{first['task'][0].as_py():05d}.warc" + ".gz" * compress
-        draft, n_records = f"{directory}/_draft-{uuid.uuid4().hex}", 0
-        with filesystem.open_output_stream(draft, compression=None) as file:
-            for batch in itertools.chain([first], batches):
-                file.write(b"".join(_record(page, stamp, compress) for page in batch.to_pylist()))
-                n_records += batch.num_rows
-        filesystem.move(draft, f"{directory}/{name}")
-        yield {"name": [name], "n_records": [n_records]}
-
-    files = stage(map_chunks(planned, "name string, n_records bigint", write))
+    ending, suffix = (MEMBER_ENDING, ".warc.gz") if compress else (BLANK_LINE, ".warc")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            encoded = (_record(page, stamp, compress) for page in batch.to_pylist())
+            yield {"record": [record[: -len(ending)] for record in encoded]}
+
+    records = map_chunks(planned, "record binary", encode)
+    completion = store_archive(records, path, ending, suffix, max_records_per_file)
     copied.release()
-    return files.rows
+    return completion
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -134,7 +129,17 @@ def _record(page: dict, stamp: str, compress: bool) -> bytes:
         headers["WARC-Profile"] = REVISIT_PROFILE
         headers["WARC-Refers-To"] = _record_id(page["original"], page["digest"])
     head = HTTP_HEAD.format(len(page["payload"])).encode()
-    return encode_record(headers, head if is_revisit else head + page["payload"], compress)
+    record = encode_record(headers, head if is_revisit else head + page["payload"], compress)
+    if compress and not record.endswith(MEMBER_ENDING):
+        # The writer ends every row alike, so a huge record is followed by a small note on it.
+        note = {
+            "WARC-Type": "metadata",
+            "WARC-Record-ID": _record_id(page["page_id"], f"note/{page['digest']}"),
+            "WARC-Date": stamp,
+            "WARC-Refers-To": headers["WARC-Record-ID"],
+        }
+        record += encode_record(note, b"", compress)
+    return record
 
 
 def _record_id(page_id: str | None, digest: str) -> str:

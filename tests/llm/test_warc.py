@@ -2,12 +2,16 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
-from ratefold.llm.warc_format import encode_record
+from ratefold.llm import queries
+from ratefold.llm.warc_format import decode_records, encode_record
 from ratefold.llm.warc_reader import candidate_links, read_warc
 from ratefold.llm.warc_writer import resolve_revisits, write_warc
+from ratefold.sources.files import Folder
 from ratefold.sources.tables import small_frame
 from tests.llm import made_up
 
@@ -40,7 +44,11 @@ def test_pages_survive_the_round_trip(spark, any_scale, tmp_path, compress):
     ]
     folder = str(tmp_path / "new folder")
     pages = made_up.with_clashes(small_frame(spark, rows, PAGES), "sha1").coalesce(2)
-    assert sum(row.n_records for row in write_warc(pages, folder, compress=compress).collect()) == 9
+    written = write_warc(pages, folder, compress=compress, max_records_per_file=3)
+    files = [file.read_bytes() for file in Path(folder, written.folder).glob("part-*.warc*")]
+    assert (written.n_files, written.n_bytes) == (len(files), sum(map(len, files)))
+    plain = b"".join(map(gzip.decompress, files) if compress else files)
+    assert len(files) >= 3 and len([*decode_records(plain)]) == 9
 
     records = read_warc(spark, folder, range_bytes=2_000)
     originals = [7, None, None, 7, 3, None, None, None, None]
@@ -88,7 +96,59 @@ def test_a_broken_chain_is_an_error_unless_allowed(spark, tmp_path):
 
 
 def test_no_pages_and_empty_files_give_no_records(spark, tmp_path):
-    assert write_warc(small_frame(spark, [], PAGES), str(tmp_path)).collect() == []
+    assert write_warc(small_frame(spark, [], PAGES), str(tmp_path)).n_bytes == 0
     assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
-    (tmp_path / "empty.warc").touch()
-    assert read_warc(spark, str(tmp_path)).collect() == []
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "empty.warc").touch()
+    assert read_warc(spark, str(tmp_path / "other")).collect() == []
+
+
+def test_a_very_long_page_survives_the_round_trip(spark, tmp_path):
+    long_page = made_up.prose(1, 10_000) * 240
+    pages = small_frame(spark, [(1, None, long_page), (2, None, "next")], PAGES).coalesce(1)
+    write_warc(pages, str(tmp_path))
+    found = resolve_revisits(read_warc(spark, str(tmp_path))).orderBy("page_id").collect()
+    assert [row[1:3] for row in found] == [digest(long_page), digest("next")]
+    assert found[0].payload_bytes > 16 << 20
+
+
+def test_a_stopped_write_is_never_read_and_can_be_rerun(spark, tmp_path, monkeypatch):
+    pages = small_frame(spark, [(n, None, f"page {n}") for n in range(4)], PAGES).coalesce(2)
+    publish = Folder.publish
+
+    def stop_halfway(folder, draft, name):
+        if name.startswith("part-00001"):
+            raise OSError("stopped")
+        publish(folder, draft, name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "publish", stop_halfway)
+        write_warc(pages, str(tmp_path))
+    (half,) = tmp_path.glob("*/part-*.warc.gz")
+    for folder in (tmp_path, half.parent):
+        with pytest.raises(FileNotFoundError, match="never finished"):
+            read_warc(spark, str(folder))
+
+    written = write_warc(pages, str(tmp_path))
+    assert read_warc(spark, str(tmp_path)).count() == 4
+    (tmp_path / written.folder / "part-00001.warc.gz").write_bytes(b"")
+    with pytest.raises(ValueError, match="but is now"):
+        read_warc(spark, str(tmp_path))
+
+
+def test_a_store_that_only_spark_can_open(spark, sample_dir, tmp_path, monkeypatch):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    mounted = "viewfs://archives/mounted"
+    monkeypatch.setattr("ratefold.sources.scratch._shared_folder", lambda _: f"{mounted}/scratch")
+    found = queries.archived_pages(spark, sample_dir).orderBy("page_id").collect()
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet").orderBy("page_id").collect()
+    assert [row[:3] for row in found] == [(page.page_id, *digest(page.html)) for page in pages]
+
+    # The quoted records and the damage are made up for this test.
+    outer = b"".join(record(f"outer {n}", record("inner") * n) for n in range(6))
+    (tmp_path / "cut.warc").write_bytes(outer + record("cut")[:-3])
+    records = read_warc(spark, f"{mounted}/cut.warc", 300, allow_damage=True).collect()
+    assert [row.record_id for row in records] == [f"outer {n}" for n in range(6)]
+    with pytest.raises(PythonException, match=f"offset {len(outer)}"):
+        read_warc(spark, mounted).collect()
