@@ -4,18 +4,22 @@ A Spark row costs far more than a record of twenty bytes. A packet holds all the
 piece of work sends to one bucket; Spark partitions, shuffles and groups the packets as usual.
 """
 
-from collections.abc import Callable
+import functools
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratefold.llm.ragged import Ragged, run_bounds
+from ratefold.llm.ragged import MIXER, Ragged, run_bounds
 from ratefold.llm.rows import Columns, arrow_schema
 
 PACKETS = "bucket bigint, payload binary"
 # A prime, so that every bit of a hash helps to choose its slot.
 SIEVE_SLOTS = 1_048_573
+# A piece of work has some 60,000 records. Dealt more widely than this, packets lose their point.
+MAX_FAN_OUT = 2048
 
 
 class Sieve:
@@ -38,6 +42,59 @@ class Sieve:
         return passed
 
 
+class Route:
+    """The way that records of one type take to about `n_buckets` buckets, from as many senders.
+
+    Dealt directly, a packet would hold ever fewer records as the data grows. Beyond `MAX_FAN_OUT`
+    buckets they go through relays: each gathers, from a group of senders, the records for a share
+    of the buckets, and deals them on. There are as many relays as buckets, so they are no larger.
+    """
+
+    def __init__(self, dtype: np.dtype, n_buckets: int):
+        self._addressed = np.dtype([("bucket", "i8"), ("item", f"V{dtype.itemsize}")])
+        self._n_buckets = max(1, n_buckets)
+        self._n_relays = max(0, math.ceil(math.log(self._n_buckets, MAX_FAN_OUT)) - 1)
+        self._fan_out = math.ceil(self._n_buckets ** (1 / (self._n_relays + 1)))
+
+    def deal(self, items: np.ndarray, buckets: np.ndarray) -> Columns:
+        """The packets that start each item on the way to its bucket."""
+        if not self._n_relays:
+            return deal(items, buckets)
+        opaque = items.view(self._addressed["item"])
+        return self._hop(1, records(self._addressed, bucket=buckets, item=opaque))
+
+    def relayed(self, packets: DataFrame) -> DataFrame:
+        """What `deal` made, as packets for the buckets themselves."""
+
+        def relay(hop: int, _: int, gathered: pa.Table) -> Columns:
+            return self._hop(hop, unpack(gathered, self._addressed))
+
+        for hop in range(2, self._n_relays + 2):
+            packets = per_bucket(packets, functools.partial(relay, hop))
+        return packets
+
+    def _hop(self, hop: int, addressed: np.ndarray) -> Columns:
+        if hop > self._n_relays:
+            return deal(addressed["item"], addressed["bucket"])
+        hashes = (addressed["bucket"].astype(np.uint64) * MIXER >> np.uint64(32)).astype(np.int64)
+        n_shares = self._fan_out**hop
+        # The sum is the same in any order, so a task that is repeated joins the same group.
+        group = int(hashes.sum()) % math.ceil(self._n_buckets / n_shares)
+        return deal(addressed, group * n_shares + hashes % n_shares)
+
+
+def pooled(parts: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarray]:
+    """The same records in fewer arrays: all but the last have at least `n_records`."""
+    held: list[np.ndarray] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= n_records:
+            yield np.concatenate(held)
+            held.clear()
+    if held:
+        yield np.concatenate(held)
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """Records from their columns. The first field must be an array."""
     packed = np.zeros(len(next(iter(fields.values()))), dtype)

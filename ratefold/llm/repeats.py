@@ -20,26 +20,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratefold.llm import ragged
+from ratefold.llm import ragged, words
 from ratefold.llm.packets import (
     PACKETS,
+    Route,
     Sieve,
-    deal,
     packet,
     per_bucket,
     per_bucket_of_both,
+    pooled,
     records,
     unpack,
 )
 from ratefold.llm.phrases import GRAM_BYTES, Fingerprints, Phrases, find_anchors
 from ratefold.llm.ragged import Ragged
 from ratefold.llm.rows import Columns, annotate, attach, document_key, map_chunks
-from ratefold.llm.suffix_array import LOW_BITS, LOW_MASK, suffix_ranks
+from ratefold.llm.suffix_array import LOW_BITS, LOW_MASK, route_between, suffix_ranks
 from ratefold.operators.materialize import Measured, measure, prompt_shuffle_cleanup, stage
 
 SHORTEST_WINDOW = 2 * GRAM_BYTES
 SORT_DEPTH = 9
 TEXT_BYTES_PER_SEED_BUCKET = 1 << 22
+SEEDS_PER_DEAL = 1 << 18
 SHARD_BYTES = 1 << 20
 # Neighbours are compared byte by byte in lots of about this many suffixes.
 LOT_SUFFIXES = 1 << 10
@@ -75,7 +77,8 @@ def remove_repeats(
 
     A null text has no bytes and a null `kept_text`. Null ids come last. Rows that share id and text
     are one document and get the same result; those that share only the id are ordered by a hash
-    of the text.
+    of the text. An empty table stays empty, and input columns with the three names are replaced.
+    A very long text is screened in slices; its repeated part takes some 40 times its size in memory.
     """
     spans = repeated_spans(docs, min_bytes, id_col, text_col)
     marked = attach(docs, spans, _ordered_key(id_col, text_col))
@@ -93,17 +96,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int, id_col: str, text_col: str)
     def symbols(shard: int, passages: pa.Table) -> Columns:
         return packet(shard, _Shard(passages, min_bytes).phrases.symbols())
 
-    def neighbours(shard: int, passages: pa.Table, ranks: pa.Table) -> Columns:
-        return _Shard(passages, min_bytes).in_suffix_order(shard, unpack(ranks, np.int64))
-
     def contexts(_: int, passages: pa.Table, verdicts: pa.Table) -> Columns:
         return _Shard(passages, min_bytes).contexts(unpack(verdicts, VERDICT))
 
     with prompt_shuffle_cleanup(docs.sparkSession):
         shards = _screened_passages(texts, min_bytes)
         order = suffix_ranks(per_bucket(shards.rows, symbols), SORT_DEPTH)
-        suffix_array = per_bucket_of_both(shards.rows, order.rows, neighbours)
-        compared = stage(per_bucket(suffix_array, _compare_neighbours))
+        compared = stage(_verdicts(shards.rows, order, min_bytes))
         order.release()
         schema = f"{SPANS}, bucket bigint, bytes binary"
         judged = stage(per_bucket_of_both(shards.rows, compared.rows, contexts, schema))
@@ -115,6 +114,21 @@ def repeated_spans(docs: DataFrame, min_bytes: int, id_col: str, text_col: str)
     return spans
 
 
+def _verdicts(shards: DataFrame, order: Measured, min_bytes: int) -> DataFrame:
+    """Send the suffixes to their stretch of the suffix array, and each verdict back to its shard."""
+    outward, back = route_between(order, NEIGHBOUR), route_between(order, VERDICT)
+
+    def send(shard: int, passages: pa.Table, packets: pa.Table) -> Columns:
+        ranks = unpack(packets, np.int64)
+        return outward.deal(*_Shard(passages, min_bytes).in_suffix_order(shard, ranks))
+
+    def compare(stretch: int, packets: pa.Table) -> Columns:
+        return back.deal(*_compare_neighbours(stretch, unpack(packets, NEIGHBOUR)))
+
+    suffix_array = outward.relayed(per_bucket_of_both(shards, order.rows, send))
+    return back.relayed(per_bucket(suffix_array, compare))
+
+
 def _ordered_key(id_col: str, text_col: str) -> dict:
     key = document_key(id_col, text_col)
     return key | {"doc_id": F.coalesce(key["doc_id"], F.lit(LAST_ID))}
@@ -123,21 +137,23 @@ def _ordered_key(id_col: str, text_col: str) -> dict:
 def _screened_passages(texts: DataFrame, min_bytes: int) -> Measured:
     """The stretches of text whose windows have a repeated seed, in shards of about equal size."""
     n_buckets = 1 + measure(texts.select("bytes")).n_bytes // TEXT_BYTES_PER_SEED_BUCKET
+    route = Route(SEED, n_buckets)
 
     def send_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for seeds in needed_seeds(batches, min_bytes):
-            yield deal(seeds, seeds["hash"] % np.uint64(n_buckets))
+        for seeds in pooled(needed_seeds(batches, min_bytes), SEEDS_PER_DEAL):
+            yield route.deal(seeds, seeds["hash"] % np.uint64(n_buckets))
 
     def keep_repeated(_: int, packets: pa.Table) -> Columns:
         seeds = unpack(packets, SEED)
         _, group, counts = np.unique(seeds["hash"], return_inverse=True, return_counts=True)
         repeated = seeds[seeds["repeats"] | (counts[group] > 1)]
-        return deal(repeated, repeated["doc_hash"] % n_buckets)
+        return route.deal(repeated, repeated["doc_hash"] % n_buckets)
 
-    seeds = map_chunks(texts.select("bytes", "doc_hash"), PACKETS, send_seeds)
+    seeds = route.relayed(map_chunks(texts.select("bytes", "doc_hash"), PACKETS, send_seeds))
+    by_document = route.relayed(per_bucket(seeds, keep_repeated))
     schema = "doc_hash bigint, stretches array<struct<start: int, end: int>>"
     size = F.expr("sum(aggregate(stretches, 0L, (total, s) -> total + s.end - s.start))")
-    suspects = stage(per_bucket(per_bucket(seeds, keep_repeated), _stretches, schema), size=size)
+    suspects = stage(per_bucket(by_document, _stretches, schema), size=size)
 
     # Shards follow the document hash, so that positions break ties between ids as that hash does.
     n_shards = 1 + (suspects.metrics["size"] or 0) // SHARD_BYTES
@@ -161,25 +177,26 @@ def needed_seeds(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[
     documents, first_copies, second_copies = Sieve(), Sieve(), Sieve()
     for batch in batches:
         unseen = batch.filter(documents.passes(batch["doc_hash"].to_numpy()))
-        if unseen.num_rows:
-            seeds = _seeds(unseen, min_bytes)
+        for seeds in _seeds(unseen, min_bytes):
             needed = first_copies.passes(seeds["hash"])
             needed[~needed] = second_copies.passes(seeds["hash"][~needed])
             yield np.append(seeds.compress(needed), _known_repeats(seeds.compress(~needed)))
 
 
-def _seeds(batch: pa.RecordBatch, min_bytes: int) -> np.ndarray:
-    """One seed for each run of windows, with the range that those windows cover."""
+def _seeds(batch: pa.RecordBatch, min_bytes: int) -> Iterator[np.ndarray]:
+    """One seed for each run of windows, with the range that those windows cover; slice by slice."""
     texts = Ragged.of_bytes(batch["bytes"])
     seed_bytes = max(GRAM_BYTES, math.ceil(0.4 * min_bytes))
-    anchors = find_anchors(texts, min_bytes - seed_bytes + 1, min_bytes)
-    return records(
-        SEED,
-        hash=Fingerprints(texts.values).of(anchors.at, anchors.at + seed_bytes),
-        doc_hash=batch["doc_hash"].to_numpy()[anchors.rows],
-        start=anchors.first - texts.bounds[anchors.rows],
-        length=anchors.stop - 1 - anchors.first + min_bytes,
-    )
+    for skipped in range(0, len(texts.values), words.SLICE_BYTES):
+        part = texts.between(skipped, skipped + words.SLICE_BYTES + min_bytes - 1)
+        anchors = find_anchors(part, min_bytes - seed_bytes + 1, min_bytes)
+        yield records(
+            SEED,
+            hash=Fingerprints(part.values).of(anchors.at, anchors.at + seed_bytes),
+            doc_hash=batch["doc_hash"].to_numpy()[anchors.rows],
+            start=skipped + anchors.first - texts.bounds[anchors.rows],
+            length=anchors.stop - 1 - anchors.first + min_bytes,
+        )
 
 
 def _known_repeats(seeds: np.ndarray) -> np.ndarray:
@@ -209,8 +226,8 @@ class _Shard:
         self.passages = passages.sort_by(_ascending("doc_hash", "doc_id", "start"))
         self.phrases = Phrases(Ragged.of_bytes(self.passages["bytes"].combine_chunks()), min_bytes)
 
-    def in_suffix_order(self, shard: int, ranks: np.ndarray) -> Columns:
-        """Send every anchor that has windows to its stretch of the suffix array."""
+    def in_suffix_order(self, shard: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every anchor that has windows, and its stretch of the suffix array."""
         neighbours = records(
             NEIGHBOUR,
             place=ranks & LOW_MASK,
@@ -222,7 +239,7 @@ class _Shard:
         )
         starts, ends = self.phrases.contexts()
         has_windows = ends - starts >= self.phrases.window_bytes
-        return deal(neighbours[has_windows], ranks[has_windows] >> LOW_BITS)
+        return neighbours[has_windows], ranks[has_windows] >> LOW_BITS
 
     def contexts(self, verdicts: np.ndarray) -> Columns:
         """Where the judged anchors' windows lie, with the bytes of those not yet settled."""
@@ -248,9 +265,8 @@ class _Shard:
         }
 
 
-def _compare_neighbours(stretch: int, packets: pa.Table) -> Columns:
-    """Judge one stretch of the suffix array by comparing each suffix with the one before it."""
-    suffixes = unpack(packets, NEIGHBOUR)
+def _compare_neighbours(stretch: int, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare each suffix of one stretch with the one before it: the verdicts, and their shards."""
     suffixes = suffixes.take(np.lexsort([suffixes["position"], suffixes["place"]]))
     same_core = np.cumsum(ragged.changes(suffixes["core"])) - 1
     same_prefix = np.cumsum(ragged.changes(same_core, suffixes["prefix"]))
@@ -268,7 +284,7 @@ def _compare_neighbours(stretch: int, packets: pa.Table) -> Columns:
     judged = ~earliest | ((rivals > 1) | (lots == SCATTERED))[same_core]
     positions = suffixes["position"][judged]
     verdicts = np.where(earliest, lots[same_core], REPEATED)[judged]
-    return deal(records(VERDICT, anchor=positions & LOW_MASK, lot=verdicts), positions >> LOW_BITS)
+    return records(VERDICT, anchor=positions & LOW_MASK, lot=verdicts), positions >> LOW_BITS
 
 
 def _removed_ranges(judged: DataFrame, min_bytes: int) -> DataFrame:

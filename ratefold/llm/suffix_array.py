@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.llm.packets import PACKETS, deal, packet, per_bucket, records, unpack
+from ratefold.llm.packets import PACKETS, Route, packet, per_bucket, records, unpack
 from ratefold.llm.rows import Columns, map_chunks
 from ratefold.operators.materialize import Measured, stage
 
@@ -67,6 +67,12 @@ def suffix_ranks(strings: DataFrame, depth: int | None = None) -> Measured:
     return ranks
 
 
+def route_between(strings: Measured, dtype: np.dtype) -> Route:
+    """The way of records from the strings to the buckets that sort their suffixes, or back."""
+    n_symbols = strings.n_bytes // (8 * (len(strings.rows.columns) - 1))
+    return Route(dtype, max(strings.n_rows, n_symbols // BUCKET_RECORDS))
+
+
 def _with_sample_ranks(text: Measured, depth: int) -> Measured:
     """Each string beside the `sample` ranks of its suffixes at 1 and 2 modulo 3. Frees `text`."""
     sample_ranks, deeper = _name_triples(text), None
@@ -84,12 +90,13 @@ def _name_triples(text: Measured) -> DataFrame:
     """The reduced strings: every sampled triple replaced by a name that sorts as it does."""
     sample, step = _draw_sample(text, _triples, text.n_bytes // 12, TRIPLE)
     shared = text.rows.sparkSession.sparkContext.broadcast(_triple_splitters(sample, step))
+    outward, back = route_between(text, TRIPLE), route_between(text, PLACED)
 
     def send(number: int, symbols: np.ndarray) -> Columns:
         triples = _triples(number, symbols)
         places = _places(np.ascontiguousarray(triples["symbols"]), *shared.value)
         # A frequent triple's place is its name, so those of each string stay in a bucket apart.
-        return deal(triples, np.where(places % 2, -1 - number, places))
+        return outward.deal(triples, np.where(places % 2, -1 - number, places))
 
     def name(bucket: int, packets: pa.Table) -> Columns:
         triples = unpack(packets, TRIPLE)
@@ -99,9 +106,10 @@ def _name_triples(text: Measured) -> DataFrame:
         else:
             names = (bucket << LOW_BITS) + 1 + np.unique(keys, return_inverse=True)[1]
         names[keys.view(">i8")[::3] == 0] = 0
-        return _return_to_strings(triples["position"], names)
+        return _return_to_strings(back, triples["position"], names)
 
-    return _assemble(per_bucket(_per_string(text.rows, send), name))
+    named = per_bucket(outward.relayed(_per_string(text.rows, send)), name)
+    return _assemble(back.relayed(named))
 
 
 def _triple_splitters(sample: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,17 +133,19 @@ def _merge(sampled: Measured) -> DataFrame:
     sample, step = _draw_sample(sampled, _suffixes, sampled.n_bytes // 13, SUFFIX)
     chosen = sample[_count_smaller(sample, _sorted_keys(sample)) % step == step - 1]
     splitters = sampled.rows.sparkSession.sparkContext.broadcast(_sorted_keys(chosen))
+    outward, back = route_between(sampled, SUFFIX), route_between(sampled, PLACED)
 
     def send(number: int, symbols: np.ndarray, sample_ranks: np.ndarray) -> Columns:
         suffixes = _suffixes(number, symbols, sample_ranks)
-        return deal(suffixes, _count_smaller(suffixes, splitters.value))
+        return outward.deal(suffixes, _count_smaller(suffixes, splitters.value))
 
     def rank(bucket: int, packets: pa.Table) -> Columns:
         suffixes = unpack(packets, SUFFIX)
         ranks = (bucket << LOW_BITS) + 1 + _count_smaller(suffixes, _sorted_keys(suffixes))
-        return _return_to_strings(suffixes["position"], ranks)
+        return _return_to_strings(back, suffixes["position"], ranks)
 
-    return _assemble(per_bucket(_per_string(sampled.rows, send), rank))
+    ranked = per_bucket(outward.relayed(_per_string(sampled.rows, send)), rank)
+    return _assemble(back.relayed(ranked))
 
 
 def _sampled_indices(length: int) -> np.ndarray:
@@ -226,8 +236,8 @@ def _per_string(strings: DataFrame, compute: Callable[..., Columns]) -> DataFram
     return map_chunks(strings.select(*arrays, "bucket"), PACKETS, each)
 
 
-def _return_to_strings(positions: np.ndarray, values: np.ndarray) -> Columns:
-    return deal(records(PLACED, position=positions, value=values), positions >> LOW_BITS)
+def _return_to_strings(route: Route, positions: np.ndarray, values: np.ndarray) -> Columns:
+    return route.deal(records(PLACED, position=positions, value=values), positions >> LOW_BITS)
 
 
 def _assemble(placed: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ def test_the_removed_bytes_are_those_of_brute_force(spark, any_scale, window):
     assert made_up.keeps_clashes(found)
 
 
+def test_records_that_go_through_relays_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr("ratefold.llm.suffix_array.BUCKET_RECORDS", 150)
+    for name in ("SHARD_BYTES", "TEXT_BYTES_PER_SEED_BUCKET"):
+        monkeypatch.setattr(f"ratefold.llm.repeats.{name}", 3_000)
+    texts = patchwork(1, 50, 100)
+    found = remove_repeats(made_up.numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed_spans for row in found] == brute_force.repeated_spans(texts, 100)
+
+
 def test_the_edges_of_the_rule(spark):
     passage = "".join(random.Random(3).choices("abcdefgh", k=100))
     long_text = made_up.prose(4, 200_000)
