@@ -1,4 +1,4 @@
-"""Operators that turn web pages and raw documents into training data for language models.
+"""Operators that turn web pages, documents and embeddings into training data for language models.
 
 Every operator works on whole texts and takes its column names as arguments. Those that add columns
 keep all others; an input column with the name of an added one is replaced. A task's memory follows

@@ -85,7 +85,7 @@ class Automaton:
         self._fork_targets = np.concatenate(targets)
 
     def _link_short_patterns(self) -> None:
-        """The output links: the longest short pattern that ends at each place, and in each other."""
+        """The output links: the longest short pattern that ends at each place and in each one."""
         lengths = np.diff(self._starts) - 1
         short = np.flatnonzero((lengths > 0) & (lengths < self.width))
         places = self._first(self._starts[short], lengths[short])
@@ -145,7 +145,9 @@ class Automaton:
             places[later] = self._parent[places[later]]
         return places
 
-    def _edges(self, places: np.ndarray, depths: np.ndarray | int, symbols: np.ndarray) -> np.ndarray:
+    def _edges(
+        self, places: np.ndarray, depths: np.ndarray | int, symbols: np.ndarray
+    ) -> np.ndarray:
         return (np.int64(len(self._symbols)) * depths + places) * self._alphabet + symbols
 
     def _names(self, places: np.ndarray, depths: np.ndarray) -> np.ndarray:

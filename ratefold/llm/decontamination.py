@@ -63,7 +63,7 @@ def find_contamination(
     each reported. No items give no hits, and no documents no rows. Input columns with the names
     above are replaced. A very long text is read in slices, and takes about 50 bytes per word.
 
-    The automaton takes about eight times the size of the benchmark, in the driver and in every
+    The automaton takes up to eight times the size of the benchmark, in the driver and in every
     Python worker, so the default `max_automaton_bytes` holds some 60 MB of items. Beyond it, the
     items are taken in parts with the same result: each reads `docs` again and keeps only its hits.
     """
@@ -97,7 +97,7 @@ def _scanned(docs: DataFrame, index: Broadcast, text_col: str, *known: Column |
 
 
 def _hits_by_document(texts: DataFrame, indexes: Iterator[Broadcast]) -> Measured:
-    """The `hit_spans` and `item_ids` that any of the indexes finds, holding one of them at a time."""
+    """The `hit_spans` and `item_ids` that any of the indexes finds, holding one at a time."""
     key, found, parts = texts.drop("text").columns, ["hit_spans", "item_ids"], []
     for index in indexes:
         hits = _scanned(texts, index, "text").where("contaminated")

@@ -1,8 +1,8 @@
 """Eigenvectors of a scatter matrix by pivoted Cholesky and one-sided Jacobi (Veselić, Hari, 1989).
 
 If `A = L Lᵀ`, rotating the columns of `L` leaves that product as it is. Once they are orthogonal,
-each is an eigenvector of `A` times the root of its eigenvalue. Small eigenvalues keep their relative
-accuracy even beside huge ones (Demmel and Veselić, 1992), and whitening divides by them.
+each is an eigenvector of `A` times the root of its eigenvalue. Small eigenvalues keep their
+relative accuracy even beside huge ones (Demmel and Veselić, 1992), and whitening divides by them.
 """
 
 from collections.abc import Iterator

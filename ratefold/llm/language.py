@@ -138,7 +138,7 @@ def _ngram_counts(examples: DataFrame, languages: Sequence[str], hash_bits: int)
 
 
 def _letters(column: pa.Array) -> Iterator[Ragged]:
-    """In slices: each text's runs of letters in lower case, with a space around and between them."""
+    """In slices: each text's runs of letters in lower case, between single spaces."""
     texts = Ragged.of_bytes(column)
     closed = Ragged.of_lengths(np.insert(texts.values, texts.bounds[1:], SPACE), texts.lengths + 1)
     has_begun, after_letter = np.zeros(len(column), bool), False

@@ -41,7 +41,8 @@ class Vocabulary:
                 for spelling in equivalents.get(word, [word, *versions]):
                     numbers.setdefault(spelling, self.size)
                 self.size += 1
-        self._spellings = pa.array([word.encode(CODE_POINTS) for word in numbers], pa.large_binary())
+        spellings = [word.encode(CODE_POINTS) for word in numbers]
+        self._spellings = pa.array(spellings, pa.large_binary())
         self._numbers = np.array([*numbers.values(), UNKNOWN], np.int32)
 
     def read(self, column: pa.Array) -> NumberedTexts:

@@ -191,7 +191,7 @@ class LicenseScanner:
             own, taken = slice(*hits.searchsorted([origin, end - 2])), np.zeros(len(text), bool)
             matches = [*self._best_passages(text, hits[own] - origin, triples[own], taken)]
             for opening in openings[slice(*openings.searchsorted([origin, end - 1]))] - origin:
-                matches += (match for match in self.notices_at(text, opening) if _take(match, taken))
+                matches += (m for m in self.notices_at(text, opening) if _take(m, taken))
             found[doc] = [
                 {
                     "license_id": match.license_id,
@@ -205,7 +205,7 @@ class LicenseScanner:
         return found
 
     def notices_at(self, text: np.ndarray, place: int) -> Iterator[Match]:
-        """The license named by an opening at this place, and any that follow after "and" or "or"."""
+        """The license named by an opening at this place, and any that a conjunction adds."""
         wordings = self._notices.get(tuple(text[place : place + 2].tolist()))
         if not wordings or (place and text[place - 1] in self._negation):
             return

@@ -17,7 +17,8 @@ FURNITURE = LANDMARK | NAMED
 # The tags and ARIA roles of a page's furniture.
 LANDMARK_TAGS = frozenset("aside dialog footer form menu nav search".split())
 LANDMARK_ROLES = frozenset(
-    "alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    """alertdialog banner complementary contentinfo dialog form menu menubar navigation
+    search""".split()
 )
 # Words in classes and ids. The vague ones name parts of articles about as often as furniture.
 ARTICLE_NAMES = frozenset("article articlebody entry hentry post story".split())
@@ -33,7 +34,12 @@ VAGUE_NAMES = frozenset(
     related reply responses search share sharing social subscription tags trending""".split()
 )
 # A name gives the first of these marks for which it has a word.
-NAMES = {NAMED: FURNITURE_NAMES, VAGUELY_NAMED: VAGUE_NAMES, ARTICLE: ARTICLE_NAMES, MAIN: MAIN_NAMES}
+NAMES = {
+    NAMED: FURNITURE_NAMES,
+    VAGUELY_NAMED: VAGUE_NAMES,
+    ARTICLE: ARTICLE_NAMES,
+    MAIN: MAIN_NAMES,
+}
 # A class such as `has-sidebar` or `tag-social` describes an element without naming it.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -58,9 +64,10 @@ BONUSES = {ARTICLE: 3, MAIN: 1.5, TITLED: 3}
 class Outline:
     """Lists by element, or by block where so named.
 
-    The `core` is the element whose own paragraphs weigh most. Blocks are `in_flow` if only sections,
-    lists and the like lie between them and the core, an element just like it, or a wrapper that also
-    holds the headline. A `box` is the outermost element that sets a block apart from those.
+    The `core` is the element whose own paragraphs weigh most. The spine is the core, the elements
+    just like it, and its wrappers up to the article or the headline. An element is `in_flow` if
+    only sections, lists and the like part it from the spine, and its `box` is the outermost element
+    off the spine that is no such section.
     """
 
     def __init__(self, page: Page):
@@ -81,8 +88,8 @@ class Outline:
         self.prose, self.links = [0.0] * size, [0.0] * size
         self._first, self._last = [len(self._blocks)] * size, [-1] * size
         for number, block in enumerate(self._blocks):
-            own, n_link_chars = self._elements[block.element].block, len(block.text) * block.link_share
-            self._add(own, len(block.text) - n_link_chars, n_link_chars, number, number)
+            own, links = self._elements[block.element].block, len(block.text) * block.link_share
+            self._add(own, len(block.text) - links, links, number, number)
         for index in range(size - 1, 0, -1):
             if self._last[index] >= 0:
                 totals = self.prose[index], self.links[index], self._first[index], self._last[index]
@@ -113,11 +120,13 @@ class Outline:
         return marks
 
     def _has_byline(self, first: int, last: int) -> bool:
-        return self.tag_of_block[first] not in ("h1", "h2") and any(
-            len(self._blocks[number].text) < BYLINE_CHARS and self._blocks[number].text[-1] not in ".!?"
-            for number in (first, last)
-            if self.tag_of_block[number] != "h3" or self._blocks[number].link_share
-        )
+        opens_section = self.tag_of_block[first] in ("h1", "h2")
+        return not opens_section and (self._is_byline(first) or self._is_byline(last))
+
+    def _is_byline(self, number: int) -> bool:
+        block = self._blocks[number]
+        is_subheading = self.tag_of_block[number] == "h3" and not block.link_share
+        return len(block.text) < BYLINE_CHARS and block.text[-1] not in ".!?" and not is_subheading
 
     def _readers_sections(self) -> list[bool]:
         """From a heading such as "3 comments" to the end of its parent, or a heading as high."""
@@ -158,8 +167,9 @@ class Outline:
             factors[index], before = factors[element.parent], seen[element.parent]
             seen[index] = before | own
             if own:
+                new = own & ~before
                 factors[index] *= math.prod(f for mark, f in DISCOUNTS.items() if mark & own)
-                factors[index] *= math.prod(f for mark, f in BONUSES.items() if mark & own & ~before)
+                factors[index] *= math.prod(f for mark, f in BONUSES.items() if mark & new)
         return factors
 
     def _containers(self) -> list[int]:
@@ -184,40 +194,43 @@ class Outline:
         ]
         titles = [number for number in headings if self.tag_of_block[number] == "h1"]
         candidates = titles or [number for number in headings if start - 2 <= number <= start]
-        return min(candidates, key=lambda number: (number < start, abs(number - start)), default=None)
+        return min(candidates, key=lambda at: (at < start, abs(at - start)), default=None)
 
-    def _trace_flow(self) -> None:
-        elements, core = self._elements, self._elements[self.core]
+    def _article_and_scope(self) -> tuple[int | None, int]:
+        """The marked article around the core, if any; and the outermost element of the spine."""
         articles = [index for index in self._path if self._own_marks[index] & ARTICLE]
         start = self._first[self.core] if self.headline is None else self.headline
         frame = max(index for index in self._path if self._first[index] <= start)
         # The innermost article that holds the headline too, or else the widest below the headline.
         article = max((i for i in articles if i <= frame), default=min(articles, default=None))
-        spans_page = elements[frame].tag in ("", "html", "body")
-        scope = min(self.core if spans_page else frame, self.core if article is None else article)
+        if self._elements[frame].tag in ("", "html", "body"):
+            frame = self.core
+        return article, frame if article is None else min(frame, article)
 
-        size = len(elements)
+    def _trace_flow(self) -> None:
+        (article, scope), core = self._article_and_scope(), self._elements[self.core]
+        size = len(self._elements)
         self.in_article, self.in_core, self.in_flow, in_scope = ([False] * size for _ in range(4))
         self.box = [0] * size
-        for index, element in enumerate(elements):
-            parent, style = element.parent, (element.tag, element.classes)
+        for index, element in enumerate(self._elements):
+            parent = element.parent
             in_scope[index] = index == scope or in_scope[parent]
-            is_twin = (
-                style == (core.tag, core.classes)
-                and element.tag in ("div", "section")
-                and in_scope[index]
-                and (element.classes or parent == core.parent)
-            )
+            is_twin = in_scope[index] and _are_twins(element, core)
             is_spine = is_twin or (in_scope[index] and index in self._path)
-            runs_on = element.tag in FLOW_TAGS or element.tag not in BLOCK_TAGS
-            is_paragraph = style == self._paragraph_style and self._first[index] == self._last[index]
             self.in_article[index] = index == article or self.in_article[parent]
-            self.in_core[index] = bool(index == self.core or is_twin or self.in_core[parent])
-            self.in_flow[index] = bool(is_spine or (self.in_flow[parent] and (runs_on or is_paragraph)))
+            self.in_core[index] = index == self.core or is_twin or self.in_core[parent]
+            self.in_flow[index] = is_spine or (self.in_flow[parent] and self._runs_on(index))
             is_section = self.in_flow[index] and element.tag == "section"
             if not (is_spine or is_section or index in self._path):
                 self.box[index] = self.box[parent] or index
 
+    def _runs_on(self, index: int) -> bool:
+        """Whether an element continues the text around it, as do the core's own paragraphs."""
+        element, is_one_block = self._elements[index], self._first[index] == self._last[index]
+        if element.tag in FLOW_TAGS or element.tag not in BLOCK_TAGS:
+            return True
+        return is_one_block and (element.tag, element.classes) == self._paragraph_style
+
     def _ancestors(self, index: int) -> list[int]:
         found = []
         while index:
@@ -228,6 +241,12 @@ class Outline:
         return self._elements[self._elements[block.element].block]
 
 
+def _are_twins(a: Element, b: Element) -> bool:
+    """Whether two containers look like parts of one text: of one class, or nameless siblings."""
+    is_alike = a.tag == b.tag and a.tag in ("div", "section") and a.classes == b.classes
+    return is_alike and (bool(a.classes) or a.parent == b.parent)
+
+
 def _marks(element: Element, title: str, in_content: bool) -> int:
     """What an element's own tag, role and names say.
 
@@ -239,8 +258,8 @@ def _marks(element: Element, title: str, in_content: bool) -> int:
         words = [word.lower() for word in NAME_WORD.findall(name)]
         is_anchor = name not in element.classes and words == NAME_WORD.findall(title.lower())
         if DESCRIBING_WORDS.isdisjoint(words) and not is_anchor:
-            unlisted = NAMED * ("header" in words and not in_content)
-            named |= next((m for m, known in NAMES.items() if not known.isdisjoint(words)), unlisted)
+            listed = (mark for mark, known in NAMES.items() if not known.isdisjoint(words))
+            named |= next(listed, NAMED * ("header" in words and not in_content))
     if named & NAMED and named & ARTICLE:
         named = named & ~NAMED | VAGUELY_NAMED
     is_landmark = element.tag in LANDMARK_TAGS or (element.tag == "header" and not in_content)

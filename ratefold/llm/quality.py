@@ -92,8 +92,8 @@ def score_quality(
     - `kept`: passes the rules and reaches `keep_threshold`.
 
     A null or empty text has no words and fails the rules. A score at a threshold reaches it.
-    Repeated rows are each scored, an empty table stays empty, and input columns with the names above
-    are replaced. A very long text takes about 60 bytes of memory per word.
+    Repeated rows are each scored, an empty table stays empty, and input columns with the names
+    above are replaced. A very long text takes about 60 bytes of memory per word.
     """
     shared = share(docs.sparkSession, model)
 

@@ -202,7 +202,10 @@ def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summaries(docs: DataFrame) -> DataFrame:
     """Per document: how many runs it has, the most repeated, and digests of runs and the rest."""
-    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+
     return (
         find_runs(docs, min_repeats=4, min_words=6)
         .withColumn("strongest", strongest_run("runs"))
@@ -211,7 +214,7 @@ def run_summaries(docs: DataFrame) -> DataFrame:
             F.size("runs").cast("bigint").alias("n_runs"),
             "strongest.*",
             F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
-            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
             F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
         )
     )

@@ -78,7 +78,7 @@ def remove_repeats(
     A null text has no bytes and a null `kept_text`. Null ids come last. Rows that share id and text
     are one document and get the same result; those that share only the id are ordered by a hash
     of the text. An empty table stays empty, and input columns with the three names are replaced.
-    A very long text is screened in slices; its repeated part takes some 40 times its size in memory.
+    A very long text is screened in slices; its repeated part takes some 40 bytes per byte.
     """
     spans = repeated_spans(docs, min_bytes, id_col, text_col)
     marked = attach(docs, spans, _ordered_key(id_col, text_col))
@@ -115,7 +115,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int, id_col: str, text_col: str)
 
 
 def _verdicts(shards: DataFrame, order: Measured, min_bytes: int) -> DataFrame:
-    """Send the suffixes to their stretch of the suffix array, and each verdict back to its shard."""
+    """Send the suffixes to their stretch of the suffix array, and each verdict to its shard."""
     outward, back = route_between(order, NEIGHBOUR), route_between(order, VERDICT)
 
     def send(shard: int, passages: pa.Table, packets: pa.Table) -> Columns:

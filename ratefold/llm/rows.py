@@ -30,7 +30,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from chunks of the `inputs`.
 
-    Only the inputs go through Python. The first is the text or vector, by whose size chunks are cut.
+    Only the inputs go through Python. Chunks are cut by the size of the first, a text or a vector.
     """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
@@ -77,7 +77,7 @@ def attach(
 
 
 def unboxed(rows: DataFrame, box: str) -> DataFrame:
-    """The fields of the struct column `box`; the other columns follow, or replace their namesakes."""
+    """The fields of the struct column `box`; other columns follow, or replace their namesakes."""
     aliases = {name: _unused_name() for name in rows.columns if name != box}
     opened = rows.withColumnsRenamed(aliases).select(f"{box}.*", *aliases.values())
     restored = {name: F.col(alias) for name, alias in aliases.items()}

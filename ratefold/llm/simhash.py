@@ -138,7 +138,7 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _shingle_hashes(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the hash of every shingle, slice by slice. Each slice hands on its last words."""
+    """The text and the hash of every shingle, slice by slice; each hands on its last words."""
     counts, docs = np.zeros(len(column), np.int64), np.zeros(0, np.int64)
     spaced = Ragged.of_lengths(np.zeros(0, np.uint8), [])
     for part in text_slices(column, BEFORE_SPACE):

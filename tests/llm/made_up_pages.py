@@ -1,4 +1,4 @@
-"""Invented web pages in many layouts, each with its true main text. Nothing here is real content."""
+"""Invented web pages in many layouts, each with its true main text. Nothing here is real."""
 
 import random
 import re

@@ -100,7 +100,11 @@ def plain_scan(text: str) -> list[tuple]:
     """Align every template with every window, and try a notice at every word."""
     numbered = SCANNER.vocabulary.read(pa.array([text]))
     words, chosen = numbered.words[0], []
-    passages = (p.in_window(words, s) for p in SCANNER.passages for s in range(0, len(words), p.step))
+    passages = (
+        passage.in_window(words, start)
+        for passage in SCANNER.passages
+        for start in range(0, len(words), passage.step)
+    )
     notices = (match for place in range(len(words)) for match in SCANNER.notices_at(words, place))
     for match in [*sorted(filter(None, passages), key=lambda match: -match.score), *notices]:
         if all(match.last < other.first or other.last < match.first for other in chosen):
