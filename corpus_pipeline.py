@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given. Null texts, null or repeated ids, empty
-tables and extra columns are handled as each operator's docstring says.
+All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +17,23 @@ from ratefold.operators.materialize import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the corpus's labels, calls toxic. Null texts stay."""
+    """Drop what a classifier, fitted to the corpus's labels, calls toxic.
+
+    Null and empty texts stay, and a score of exactly 0.5 goes. A very long text is judged by its
+    worst window. Repeated rows share one verdict. An empty table stays empty, and extra columns
+    pass through whatever their names.
+    """
     model = fit_toxicity_model(Corpus(spark, sf_dir).training_examples("toxic"))
     return score_toxicity(_boxed(docs), model).where(~F.col("is_toxic")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies. All texts without words are one group."""
+    """Keep the first of each group of near copies.
+
+    Null and empty texts are one group, and a null id comes last. Of repeated rows one stays; a hash
+    of the text settles equal ids. A very long text is fingerprinted whole. An empty table stays
+    empty, and extra columns pass through whatever their names.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -32,6 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every passage of 100 bytes or more that occurred before, and update `n_chars`.
 
     A document of which the cuts leave nothing is dropped; one that was null or empty stays so.
+    A null id comes last, a hash of the text settles equal ids, and repeated rows are cut alike. A
+    very long text is searched whole. An empty table stays empty, and extra columns pass through
+    whatever their names.
     """
     cut = remove_repeats(_boxed(docs), min_bytes=100)
     is_cut = F.size("removed_spans") > 0
@@ -44,13 +56,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item. Null texts stay."""
+    """Drop documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts stay. A very long text is scanned whole, and repeated rows share one
+    verdict. An empty table stays empty, an empty benchmark drops nothing, and extra columns pass
+    through whatever their names.
+    """
     checked = find_contamination(_boxed(docs), Corpus(spark, sf_dir).benchmark, window_words=10)
     return checked.where(~F.col("contaminated")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its `token_ids`, and its place in a 1024-token sequence."""
+    """One row per piece of a document: its `token_ids`, and its place in a 1024-token sequence.
+
+    A null or empty text is the end id alone, and a very long one is cut into many pieces. Rows with
+    null or repeated ids are each packed, and equal lengths in order of arrival. An empty table
+    gives no pieces. Extra columns are left out, whatever their names.
+    """
     pieces = unpack_pieces(pack_documents(docs, capacity=1024))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
