@@ -33,8 +33,8 @@ class Manifest:
     """One version of a table. Version 0 stands for a table that has not been written yet.
 
     A plain table consists of the `folder` of every version from `first_version` on. So does a log
-    of changes, which has `keys`. A bucketed table also has `buckets`: the one folder that holds each
-    key bucket, or None for an empty bucket.
+    of changes, which has `keys`. A bucketed table also has `buckets`: the one folder that holds
+    each key bucket, or None for an empty bucket.
     """
 
     version: int = 0

@@ -95,4 +95,5 @@ def follow_monthly_ratings(feed: DataFrame, path: str, trigger: Trigger = CATCH_
 def follow_rating_matrix(feed: DataFrame, path: str, trigger: Trigger = CATCH_UP) -> Follower:
     """Keep each user's latest rating of each movie current. A redelivery changes no maximum."""
     table = ChangeLog(feed.sparkSession, path, PAIR)
-    return deliver(latest_ratings(feed, "event_id").drop("n_versions"), table, table.upsert, trigger)
+    latest = latest_ratings(feed, "event_id").drop("n_versions")
+    return deliver(latest, table, table.upsert, trigger)
