@@ -4,6 +4,7 @@ import itertools
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from ratefold.operators.materialize import Measured
 # Vectorised steps need tens of bytes per byte of text, so they see about this much at a time.
 CHUNK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 128
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -59,6 +61,17 @@ def map_chunks(
     return rows.mapInArrow(per_partition, schema)
 
 
+@contextmanager
+def chunk_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send Python a chunk at a time, so that both sides reuse small buffers."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def chunks(column: pa.Array) -> list[slice]:
     """Consecutive slices of whole texts or vectors, each of about `CHUNK_BYTES` or one long row."""
     length, unit = (pc.list_value_length, 8) if column.type.num_fields else (pc.binary_length, 1)

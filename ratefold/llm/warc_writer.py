@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.llm.rows import Columns, map_chunks
+from ratefold.llm.rows import Columns, chunk_sized_batches, map_chunks
 from ratefold.llm.warc_folder import Completion, require_vacant, store_archive
 from ratefold.llm.warc_format import BLANK_LINE, encode_record, header_safe
 from ratefold.operators.lookup import lookup
@@ -80,7 +80,8 @@ def write_warc(
             yield {"record": [record[: -len(ending)] for record in encoded]}
 
     records = map_chunks(planned, "record binary", encode)
-    completion = store_archive(records, path, ending, suffix, max_records_per_file)
+    with chunk_sized_batches(pages.sparkSession):
+        completion = store_archive(records, path, ending, suffix, max_records_per_file)
     copied.release()
     return completion
 
