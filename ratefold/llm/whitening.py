@@ -53,8 +53,10 @@ class Whitening:
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is there, and all its entries are finite numbers."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return F.coalesce(finite, F.lit(False))
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    # Unlike a lambda, these searches are compiled. One that meets a null entry gives null.
+    nan, high, low = (F.array_contains(entries, value) for value in (np.nan, np.inf, -np.inf))
+    return F.coalesce(~(nan | high | low), F.lit(False))
 
 
 def fixed_point(vector: Column | str, steps_per_unit: int) -> Column:
