@@ -43,8 +43,10 @@ SORT_DEPTH = 9
 TEXT_BYTES_PER_SEED_BUCKET = 1 << 22
 SEEDS_PER_DEAL = 1 << 18
 SHARD_BYTES = 1 << 20
-# Neighbours are compared byte by byte in lots of about this many suffixes.
-LOT_SUFFIXES = 1 << 10
+# Neighbours are compared byte by byte in lots of about this many suffixes: small, so that every
+# task gets several. Those with one core stay in one lot, up to this many.
+LOT_SUFFIXES = 1 << 7
+MAX_RIVALS = 1 << 10
 
 # Verdicts that take the place of a lot's number.
 REPEATED, SCATTERED = -1, -2
@@ -279,7 +281,7 @@ def _compare_neighbours(stretch: int, suffixes: np.ndarray) -> tuple[np.ndarray,
     # on in the next stretch or be too long for a lot: then it is scattered by window instead.
     rivals = np.bincount(same_core[earliest])
     lots = (stretch << LOW_BITS) + np.cumsum(rivals * (rivals > 1)) // LOT_SUFFIXES
-    lots[rivals > LOT_SUFFIXES] = SCATTERED
+    lots[rivals > MAX_RIVALS] = SCATTERED
     lots[[0, -1]] = SCATTERED
     judged = ~earliest | ((rivals > 1) | (lots == SCATTERED))[same_core]
     positions = suffixes["position"][judged]

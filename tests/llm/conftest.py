@@ -24,6 +24,7 @@ def any_scale(request, monkeypatch) -> None:
             (repeats, "SHARD_BYTES", 4_000),
             (repeats, "TEXT_BYTES_PER_SEED_BUCKET", 5_000),
             (repeats, "LOT_SUFFIXES", 12),
+            (repeats, "MAX_RIVALS", 12),
             (components, "LINKS_PER_BUCKET", 20),
             (simhash, "MAX_SHARD_SIZE", 40),
             (simhash, "ENTRIES_PER_BUCKET", 300),
