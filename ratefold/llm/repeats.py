@@ -34,7 +34,14 @@ from ratefold.llm.packets import (
 )
 from ratefold.llm.phrases import GRAM_BYTES, Fingerprints, Phrases, find_anchors
 from ratefold.llm.ragged import Ragged
-from ratefold.llm.rows import Columns, annotate, attach, document_key, map_chunks
+from ratefold.llm.rows import (
+    Columns,
+    annotate,
+    attach,
+    chunk_sized_batches,
+    document_key,
+    map_chunks,
+)
 from ratefold.llm.suffix_array import LOW_BITS, LOW_MASK, route_between, suffix_ranks
 from ratefold.operators.materialize import Measured, measure, prompt_shuffle_cleanup, stage
 
@@ -101,7 +108,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int, id_col: str, text_col: str)
     def contexts(_: int, passages: pa.Table, verdicts: pa.Table) -> Columns:
         return _Shard(passages, min_bytes).contexts(unpack(verdicts, VERDICT))
 
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with prompt_shuffle_cleanup(docs.sparkSession), chunk_sized_batches(docs.sparkSession):
         shards = _screened_passages(texts, min_bytes)
         order = suffix_ranks(per_bucket(shards.rows, symbols), SORT_DEPTH)
         compared = stage(_verdicts(shards.rows, order, min_bytes))
