@@ -30,8 +30,9 @@ FURNITURE_NAMES = frozenset(
     respond sidebar signup sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 VAGUE_NAMES = frozenset(
-    """alert banner dialog disclaimer discussion foot legal notice overlay promotion recommended
-    related reply responses search share sharing social subscription tags trending""".split()
+    """alert author banner bio dialog disclaimer discussion foot legal notice overlay promotion
+    recommended related reply responses search share sharing social subscription tags
+    trending""".split()
 )
 # A name gives the first of these marks for which it has a word.
 NAMES = {
@@ -56,6 +57,8 @@ FLOW_TAGS = HEADING_TAGS | frozenset(
 )
 # An author's name or a date is shorter than this.
 BYLINE_CHARS = 60
+# A table cell with more prose than this is a column of the layout.
+CELL_CHARS = 500
 # In the search for the article, prose counts this many times where it has these marks.
 DISCOUNTS = {LANDMARK: 0.1, NAMED: 0.15, VAGUELY_NAMED: 0.5, RECORD: 0.2}
 BONUSES = {ARTICLE: 3, MAIN: 1.5, TITLED: 3}
@@ -148,17 +151,23 @@ class Outline:
         """The core, and the tag and classes of the paragraphs that hold most of its prose."""
         containers, styles = self._containers(), defaultdict(Counter)
         homes = [containers[self._elements[block.element].block] for block in self._blocks]
-        titled = {home for home, tag in zip(homes, self.tag_of_block, strict=True) if tag == "h1"}
-        factors = self._prose_factors(titled)
+        titles = (home for home, tag in zip(homes, self.tag_of_block, strict=True) if tag == "h1")
+        factors = self._prose_factors({self._past_header(home) for home in titles})
         for number, (block, home) in enumerate(zip(self._blocks, homes, strict=True)):
             own, prose = self._own(block), (BYLINE_CHARS + len(block.text)) * (1 - block.link_share)
-            discount = DISCOUNTS[RECORD] if self.block_is_from_readers[number] else 1
+            is_aside = self.block_is_from_readers[number] or self._past_header(home) != home
+            discount = DISCOUNTS[RECORD] if is_aside else 1
             styles[home][own.tag, own.classes] += prose * factors[block.element] * discount
         if not styles:
             return 0, ("", "")
         core = max(styles, key=lambda container: styles[container].total())
         return core, styles[core].most_common(1)[0][0]
 
+    def _past_header(self, index: int) -> int:
+        """The element itself, or what it heads if it is a header."""
+        element = self._elements[index]
+        return element.parent if element.tag == "header" else index
+
     def _prose_factors(self, titled: set[int]) -> list[float]:
         """Every discount on the way down to an element applies, but each bonus only once."""
         factors, seen = [1.0] * len(self._elements), [0] * len(self._elements)
@@ -176,12 +185,14 @@ class Outline:
         """For each element, the nearest at or above it that is more than a paragraph or section."""
         containers = [0]
         for index, element in enumerate(self._elements[1:], 1):
-            has_several = self._first[index] < self._last[index]
             is_apart = element.tag in BLOCK_TAGS and element.tag not in FLOW_TAGS
             is_marked = self._own_marks[index] & (ARTICLE | MAIN)
-            contains = has_several and (is_apart or is_marked or element.tag == "td")
-            is_article = element.tag == "article"
-            containers.append(index if contains or is_article else containers[element.parent])
+            if self._first[index] < self._last[index]:
+                contains = is_apart or is_marked or element.tag == "td"
+            else:
+                is_column = element.tag == "td" and self.prose[index] > CELL_CHARS
+                contains = is_column or (is_apart and is_marked)
+            containers.append(index if contains else containers[element.parent])
         return containers
 
     def _find_headline(self) -> int | None:
@@ -209,13 +220,14 @@ class Outline:
 
     def _trace_flow(self) -> None:
         (article, scope), core = self._article_and_scope(), self._elements[self.core]
-        size = len(self._elements)
+        size, is_one_block = len(self._elements), self._first[self.core] == self._last[self.core]
         self.in_article, self.in_core, self.in_flow, in_scope = ([False] * size for _ in range(4))
         self.box = [0] * size
         for index, element in enumerate(self._elements):
             parent = element.parent
             in_scope[index] = index == scope or in_scope[parent]
-            is_twin = in_scope[index] and _are_twins(element, core)
+            is_near = in_scope[index] or (is_one_block and parent == core.parent and core.classes)
+            is_twin = bool(is_near) and _are_twins(element, core)
             is_spine = is_twin or (in_scope[index] and index in self._path)
             self.in_article[index] = index == article or self.in_article[parent]
             self.in_core[index] = index == self.core or is_twin or self.in_core[parent]

@@ -62,6 +62,34 @@ LAYOUTS = {
         <section><h2>3 Comments</h2>{f"<p>{ASIDE}</p>" * 3}</section></main>""",
     "column beside the post": f"""<div id="main"><div class="col-8"><h1>Headline</h1>{BODY}</div>
         <div class="col-4"><h3>About</h3><p>{ASIDE}</p></div></div>""",
+    "blog": f"""<header class="site-header"><p>{ASIDE}</p></header><div id="content"><main>
+        <article class="post-7 hentry category-social"><header class="entry-header">
+        <h1 class="entry-title">Headline</h1></header><div class="entry-content">{BODY}</div>
+        <div class="author-bio"><h3>The author</h3><p>{ASIDE}</p></div>
+        <footer class="entry-footer">Filed away</footer></article></main>
+        <div id="secondary"><section class="widget"><p>{ASIDE}</p></section></div></div>""",
+    "manual": f"""<div class="document"><div class="body" role="main"><div class="section">
+        <h1>Headline</h1><p>{FIRST}</p><p>Yes.</p><div class="section" id="part-two">
+        <h2>Part two</h2><p>{SECOND}</p></div></div></div><div class="toc">{LINKS}</div></div>""",
+    "lead above a split body": f"""<main><header><h1>Headline</h1><p>{FIRST}</p></header>
+        <div class="row"><div class="copy"><p>Yes.</p><h2>Part two</h2></div></div>
+        <div class="promo"><p>{ASIDE}</p></div>
+        <div class="row"><div class="copy"><p>{SECOND}</p></div></div></main>""",
+    "paragraphs as divisions": f"""<div>{LINKS}</div><div id="a"><h1>Headline</h1>
+        {BODY.replace("<p>", '<div class="story-text">').replace("</p>", "</div>")}</div>
+        <div id="b"><div>{ASIDE}</div></div>""",
+    "one block": f"""<div>{LINKS}</div><div id="content">Headline<br>{FIRST}<br>Yes.<br>
+        <b>Part two</b><br>{SECOND}</div><div>{ASIDE}</div>""",
+    "one cell": f"""<table><tr><td>{LINKS}<td>Headline<br>{FIRST}<br>Yes.<br>Part two<br>{SECOND}
+        <td>{ASIDE}</table>""",
+    "teasers": f"""<main><article><h1>Headline</h1>{BODY}</article><div><h2>Read next</h2>
+        {f"<article><h3><a href=/>Other</a></h3><p>{ASIDE}</p></article>" * 4}</div></main>""",
+    "list of comments": f"""<div><h1>Headline</h1>{BODY}<h3>2 thoughts on this</h3>
+        <ol>{f"<li>{COMMENT}" * 2}</ol></div>""",
+    "long sidebar": f"""<div id="main"><div class="col-8"><h1>Headline</h1>{BODY}</div>
+        <div class="col-4">{f"<p>{ASIDE}</p>" * 5}</div></div>""",
+    "column beside bare paragraphs": f"""<div id="main"><h1>Headline</h1>{BODY}
+        <div class="col-4"><h3>About</h3><p>{ASIDE}</p></div></div>""",
     "column between title and post": f"""<div id="main"><h1>Headline</h1><div class="row">
         <div class="col-4"><p>{ASIDE}</p></div><div class="col-8">{BODY}</div></div></div>""",
 }
