@@ -23,6 +23,7 @@ from ratefold.llm.words import (
     NOT_ASCII_SEPARATOR,
     Words,
     ascii_lowered,
+    numbered_words,
     opens_character,
     split_words,
     text_slices,
@@ -115,14 +116,9 @@ class _Benchmark:
     """The automaton of all windows, and the items that have each window."""
 
     def __init__(self, items: pa.Table, window_words: int):
-        counts, spellings = np.zeros(items.num_rows, np.int64), []
-        for _, words in _normalised(items["text"].combine_chunks()):
-            counts += words.counts
-            spellings.append(words.spellings.to_binary())
-        encoded = pa.concat_arrays(spellings).dictionary_encode()
-        spellings.clear()
-        self._vocabulary, self._item_ids = encoded.dictionary, items["item_id"].to_pylist()
-        symbols = Ragged.of_lengths(encoded.indices.to_numpy(), counts)
+        slices = _normalised(items["text"].combine_chunks())
+        symbols, self._vocabulary = numbered_words(words for _, words in slices)
+        self._item_ids = items["item_id"].to_pylist()
         self._automaton = Automaton(symbols, window_words)
         owners, names = self._automaton.patterns()
         order = np.argsort(names)

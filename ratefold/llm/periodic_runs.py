@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratefold.llm import ragged
 from ratefold.llm.ragged import MIXER, Ragged
 from ratefold.llm.rows import Columns, annotate
-from ratefold.llm.words import BEFORE_SPACE, spaced_words, text_slices
+from ratefold.llm.words import BEFORE_SPACE, numbered_words, spaced_words, text_slices
 
 FEWEST_REPEATS = 4
 # A power of two. Below it, one comparison per period is cheaper than a scale of minimizers.
@@ -52,7 +52,8 @@ def find_runs(
         raise ValueError(f"min_repeats must be at least {FEWEST_REPEATS}")
 
     def search(column: pa.Array) -> Columns:
-        texts, vocabulary = _numbered_words(column)
+        parts = map(Ragged.of_bytes, text_slices(column, BEFORE_SPACE))
+        texts, vocabulary = numbered_words(map(spaced_words, parts))
         starts, ends, periods = runs_in(texts, min_repeats, min_words)
         owners = texts.row_at(starts)
         runs = ragged.structs(
@@ -105,17 +106,6 @@ def runs_in(
     return starts[primitive] - n_fences, ends[primitive] - n_fences, periods[primitive]
 
 
-def _numbered_words(column: pa.Array) -> tuple[Ragged, pa.Array]:
-    """The texts as word numbers, and the spelling of each number."""
-    counts, spellings = np.zeros(len(column), np.int64), []
-    for part in text_slices(column, BEFORE_SPACE):
-        words = spaced_words(Ragged.of_bytes(part))
-        counts += words.counts
-        spellings.append(words.spellings.to_binary())
-    encoded = pa.concat_arrays(spellings).dictionary_encode()
-    return Ragged.of_lengths(encoded.indices.to_numpy(), counts), encoded.dictionary
-
-
 def _periodic_stretches(symbols: np.ndarray, longest_period: int) -> Iterator[np.ndarray]:
     """Starts, ends and periods of stretches that cannot be extended. All runs are among them."""
     for period in range(1, min(FIRST_SCALE, longest_period + 1)):

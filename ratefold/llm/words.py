@@ -1,7 +1,7 @@
 """Cutting a batch of texts into words, keeping where each word stood."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +74,13 @@ def spaced_words(texts: Ragged) -> Words:
     return split_words(texts, NOT_ASCII_SPACE[texts.values])
 
 
+def numbered_words(slices: Iterable[Words]) -> tuple[Ragged, pa.Array]:
+    """Whole texts as word numbers, from the words of their slices; and each number's spelling."""
+    spellings, bounds = zip(*((s.spellings.to_binary(), s.bounds) for s in slices), strict=True)
+    encoded = pa.concat_arrays(spellings).dictionary_encode()
+    return Ragged(encoded.indices.to_numpy(), sum(bounds)), encoded.dictionary
+
+
 def ascii_lowered(column: pa.Array) -> Ragged:
     """UTF-8 bytes with A-Z in lower case and everything else as it is."""
     texts = Ragged.of_bytes(column)
