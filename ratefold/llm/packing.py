@@ -44,7 +44,8 @@ def pack_documents(
 
     A null or empty text is the end id alone. Rows with null or repeated ids are packed like any,
     and equal lengths in order of arrival. An empty table gives no sequences. Other columns are
-    ignored, whatever their names. A very long text is tokenized whole, and all its ids are held.
+    ignored, whatever their names. A very long text is tokenized in slices, as `Encoder` describes,
+    and all its ids are held.
     """
     if capacity < 1 or n_classes < 1:
         raise ValueError("capacity and n_classes must be positive")

@@ -5,6 +5,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -30,6 +31,11 @@ LONG_TEXT_CHARS = 30_000
 ENDLESS_RUN = re.compile(r"(?<!\S)\S{2000}|(?<!\s)\s{2000}")
 BEYOND_LATIN = re.compile(r"[^\x00-ſ]")
 
+# Tokenizing can take hundreds of bytes per character, so a long text goes this much at a time.
+SLICE_CHARS = 250_000
+# Places where the split pattern ends a piece whatever follows: no token reaches across them.
+PIECE_END = re.compile(r"(?<=\S)[ \n]|(?<=[0-9A-Za-zぁ-ん一-龥])[,/、。，]")
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition at `path`; by default the byte-level one in the folder `TOKENIZER_DIR`."""
@@ -42,6 +48,9 @@ class Encoder:
     For plain byte-level BPE, `tiktoken` gives the same ids six times faster. `tokenizers` itself
     takes every other kind of tokenizer, texts with letters so new that the two libraries might
     split them differently, and texts with endless runs, on which `tiktoken` stalls.
+
+    Under plain byte-level BPE a long text is sliced between pieces, which changes no id, and each
+    slice goes to the library that suits it. Other tokenizers take every text whole.
     """
 
     def __init__(self, definition: str):
@@ -50,12 +59,25 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Null is empty."""
-        return [
-            self._fast.encode_to_numpy(text, allowed_special="all")
-            if self._vocabulary and _is_ordinary(text)
-            else np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
-            for text in strings(column)
-        ]
+        return [np.concatenate([*map(self._ids, self._slices(text))]) for text in strings(column)]
+
+    def _slices(self, text: str) -> Iterator[str]:
+        start = 0
+        while self._can_slice and (cut := PIECE_END.search(text, start + SLICE_CHARS)):
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self._vocabulary and _is_ordinary(text):
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN)
+
+    @cached_property
+    def _can_slice(self) -> bool:
+        return bool(self._vocabulary) and not any(
+            map(PIECE_END.search, self._vocabulary["special_tokens"])
+        )
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:

@@ -1,3 +1,4 @@
+import json
 import os
 from collections import defaultdict
 from pathlib import Path
@@ -9,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ratefold.llm import tokens
 from ratefold.llm.packing import pack_documents, unpack_pieces
 from ratefold.llm.tokens import TOKEN, Encoder, read_tokenizer
 from tests.llm import made_up
@@ -37,6 +39,39 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer_file(name):
     agree()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_slicing_at_every_possible_place_changes_no_id(monkeypatch, name):
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 1)
+    definition = read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], name)))
+    plain, encoder = Tokenizer.from_str(definition), Encoder(definition)
+
+    @settings(max_examples=600, deadline=None)
+    @given(st.lists(st.sampled_from([*TRICKY, *"/_、。，の"]) | st.characters(codec="utf-8")))
+    @example([f"{chr(point)}  {chr(point)}\n\n{chr(point)},。" for point in range(0x3100)])
+    def agree(parts):
+        (ids,) = encoder.encode(pa.array(["".join(parts)]))
+        assert ids.tolist() == plain.encode("".join(parts), add_special_tokens=False).ids
+
+    agree()
+
+
+def test_a_special_token_is_never_sliced(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 1)
+    definition = read_tokenizer().replace("<|endoftext|>", "<|end of text|>")
+    (special,) = json.loads(definition)["added_tokens"]
+    (ids,) = Encoder(definition).encode(pa.array([special["content"]]))
+    assert ids.tolist() == [special["id"]]
+
+
+@pytest.mark.parametrize("unit", ["some words ", "日本語の文。", "1,2,", "line\n"])
+def test_no_library_sees_a_long_text_whole(monkeypatch, tokenizer, unit):
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 1000)
+    encoder, text = Encoder(read_tokenizer()), unit * 5000
+    assert max(map(len, encoder._slices(text))) <= 1000 + len(unit)
+    (ids,) = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_pieces_rebuild_every_document_and_tile_every_sequence(spark, any_scale, tokenizer):
     texts = [*made_up.ODD_TEXTS, *(made_up.prose(n, n) for n in [*range(0, 400, 7), 60_000])]
     docs = made_up.with_clashes(made_up.numbered(spark, texts), "pieces", "length")
