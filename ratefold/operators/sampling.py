@@ -5,17 +5,20 @@ tickets of each stratum. Only the ticket at which each stratum is cut has to be
 membership is a filter on the row itself, so the ratings are never sorted or shuffled.
 
 A ticket's leading digits, its *lot*, decide for all but a few rows. `with_lots` stores them, so
-that jobs with many passes hash each row once.
+that jobs with many passes hash each row once, and counts the labels while it writes. A draw from
+that pool then takes one pass, and leaves the label counts for the next draw from its rest.
 """
 
 import bisect
 import itertools
+import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.statistics import double_sql
@@ -29,7 +32,8 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 MAX_SCALE_VALUES = 1_000
 # How far from its expected place a cut is first looked for, in standard deviations.
 SEARCH_WIDTH = 7
-LOT_DIGITS = 7
+# Few enough for Parquet to store a lot in twelve bits.
+LOT_DIGITS = 3
 LOT_PREFIX = "_lot_"
 
 
@@ -42,36 +46,66 @@ class Stratum(NamedTuple):
     n: int
 
 
+class Pool(NamedTuple):
+    """Rows to draw from. `counts` has the number with each non-null `label`, if that is known."""
+
+    rows: DataFrame
+    label: str = "rating"
+    counts: Counter[float] | None = None
+
+    @classmethod
+    def of(cls, rows: "DataFrame | Pool", label: str) -> "Pool":
+        if isinstance(rows, DataFrame):
+            return cls(rows, label)
+        return rows if rows.label == label else cls(rows.rows, label)
+
+    def union(self, other: "Pool") -> "Pool":
+        known = self.label == other.label and None not in (self.counts, other.counts)
+        counts = self.counts + other.counts if known else None
+        return Pool(self.rows.unionByName(other.rows), self.label, counts)
+
+
 class Draw(NamedTuple):
-    """A finished stratified draw, as expressions that any copy of the rows can evaluate."""
+    """A finished draw: expressions that any copy of the rows can evaluate, and the rows left."""
 
     stratum: Column
     drawn: Column
+    rest: Pool
 
 
 def stratified_draw(
-    rows: DataFrame, share: float, seed: int, label: str = "rating", id_column: str = "rating_id"
+    rows: DataFrame | Pool,
+    share: float,
+    seed: int,
+    label: str = "rating",
+    id_column: str = "rating_id",
 ) -> Draw:
     """Draw exactly `ceil(share * n)` rows of each quartile stratum; null labels are never drawn."""
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    strata = [stratum for stratum in find_strata(rows, label) if stratum.n > 0]
+    rows, _, counts = pool = _counted(Pool.of(rows, label))
+    strata = [stratum for stratum in _strata(pool) if stratum.n > 0]
     if not strata:
-        return Draw(F.lit(None).cast("int"), F.lit(False))
+        return Draw(F.lit(None).cast("int"), F.lit(False), pool)
 
     number = _per_stratum(strata, label, lambda stratum: stratum.number)
     ticket, stored_lot = _ticket(seed, id_column), f"{LOT_PREFIX}{seed}"
     lot = f"`{stored_lot}`" if stored_lot in rows.columns else _lot(seed, id_column)
-    entries = rows.selectExpr(f"{number} AS stratum", f"{lot} AS lot", f"{ticket} AS ticket")
-    cuts = _find_cuts(entries, strata, share, SEARCH_WIDTH)
+    value = "0D" if counts is None else f"double(`{label}`)"
+    entries = rows.selectExpr(
+        f"{number} AS stratum", f"{value} AS value", f"{lot} AS lot", f"{ticket} AS ticket"
+    )
+    cuts, taken = _find_cuts(entries, strata, share, SEARCH_WIDTH)
     if len(cuts) < len(strata):
-        cuts = _find_cuts(entries, strata, share, math.inf)
+        cuts, taken = _find_cuts(entries, strata, share, math.inf)
 
     # Binary literals need no quoting, whatever characters an id has.
     cut = _per_stratum(strata, label, lambda stratum: f"X'{cuts[stratum.number].encode().hex()}'")
     lots = [int(found[:LOT_DIGITS], 16) for found in cuts.values()]
     up_to_cut = f"{lot} <= {max(lots)} AND ({lot} < {min(lots)} OR binary({ticket}) <= {cut})"
-    return Draw(F.expr(number), F.expr(f"`{label}` IS NOT NULL AND {up_to_cut}"))
+    drawn = F.expr(f"`{label}` IS NOT NULL AND {up_to_cut}")
+    left = counts - taken if counts and taken <= counts else None
+    return Draw(F.expr(number), drawn, Pool(rows.where(~drawn), label, left))
 
 
 def stable_draw(
@@ -88,10 +122,27 @@ def fold_number(n_folds: int, seed: int, id_column: str = "rating_id") -> Column
     return F.expr(f"int(bigint(conv(left({_hash(seed, id_column)}, 8), 16, 10)) % {n_folds})")
 
 
-def with_lots(rows: DataFrame, *seeds: int, id_column: str = "rating_id") -> DataFrame:
+def with_lots(
+    rows: DataFrame, *seeds: int, label: str = "rating", id_column: str = "rating_id"
+) -> Pool:
     """Stage the rows with their lots for these seeds. Draws give the same rows, only faster."""
     lots = {f"{LOT_PREFIX}{seed}": F.expr(_lot(seed, id_column)) for seed in seeds}
-    return stage(rows.withColumns(lots)).rows
+    return staged_pool(rows.withColumns(lots), label)
+
+
+def staged_pool(rows: DataFrame, label: str = "rating") -> Pool:
+    """Stage the rows, and count their labels in the same pass if those form a scale.
+
+    The sketch that counts them is exact until it overflows, and each overflow takes more from its
+    total than it adds to the listed values. So counts that add up to all labels are exact.
+    """
+    listed = MAX_SCALE_VALUES + 1
+    sketch = F.expr(f"to_json(approx_top_k(double(`{label}`), {listed}, {10 * listed}))")
+    staged = stage(rows, values=sketch, n_labelled=F.count(F.expr(f"`{label}`")))
+    found = (entry for entry in json.loads(staged.metrics["values"] or "[]") if "item" in entry)
+    counts = Counter({float(entry["item"]): entry["count"] for entry in found})
+    is_exact = len(counts) <= MAX_SCALE_VALUES and counts.total() == staged.metrics["n_labelled"]
+    return Pool(staged.rows, label, counts if is_exact else None)
 
 
 def without_lots(rows: DataFrame) -> DataFrame:
@@ -101,13 +152,26 @@ def without_lots(rows: DataFrame) -> DataFrame:
 
 def find_strata(rows: DataFrame, label: str = "rating") -> list[Stratum]:
     """Cut the non-null labels at their distinct exact quartiles."""
-    values = rows.selectExpr(f"double(`{label}`) AS value").where("value IS NOT NULL")
-    scale = count_keys(values, "value").limit(MAX_SCALE_VALUES + 1).collect()
-    if not scale:
-        return []
-    if len(scale) <= MAX_SCALE_VALUES:
-        return _strata_of_scale(sorted(scale))
+    return _strata(_counted(Pool(rows, label)))
 
+
+def _values(pool: Pool) -> DataFrame:
+    return pool.rows.selectExpr(f"double(`{pool.label}`) AS value").where("value IS NOT NULL")
+
+
+def _counted(pool: Pool) -> Pool:
+    """The pool with its label counts, unless there are too many labels for a scale."""
+    if pool.counts is not None:
+        return pool
+    scale = count_keys(_values(pool), "value").limit(MAX_SCALE_VALUES + 1).collect()
+    return pool._replace(counts=Counter(dict(scale))) if len(scale) <= MAX_SCALE_VALUES else pool
+
+
+def _strata(pool: Pool) -> list[Stratum]:
+    if pool.counts is not None:
+        return _strata_of_scale(pool.counts) if pool.counts else []
+
+    values = _values(pool)
     quartiles = exact_quantiles(values, "value", {f"q{i}": p for i, p in enumerate(QUARTILES)})
     strata = _strata_between(quartiles.first())
     number = _per_stratum(strata, "value", lambda stratum: stratum.number)
@@ -115,17 +179,18 @@ def find_strata(rows: DataFrame, label: str = "rating") -> list[Stratum]:
     return [stratum._replace(n=sizes.get(stratum.number, 0)) for stratum in strata]
 
 
-def _strata_of_scale(counts: Sequence[Row]) -> list[Stratum]:
-    through = list(itertools.accumulate(row.n for row in counts))
+def _strata_of_scale(counts: Counter[float]) -> list[Stratum]:
+    values = sorted(counts)
+    through = list(itertools.accumulate(counts[value] for value in values))
 
     def quantile(probability: float) -> float:
         index, fraction = divmod(probability * (through[-1] - 1), 1)
-        below = counts[bisect.bisect_right(through, index)].value
-        above = counts[bisect.bisect_right(through, index + math.ceil(fraction))].value
+        below = values[bisect.bisect_right(through, index)]
+        above = values[bisect.bisect_right(through, index + math.ceil(fraction))]
         return below + (above - below) * fraction
 
     strata = _strata_between([quantile(p) for p in QUARTILES])
-    up_to = [0, *(sum(row.n for row in counts if row.value <= s.upper) for s in strata)]
+    up_to = [0, *(sum(n for value, n in counts.items() if value <= s.upper) for s in strata)]
     return [s._replace(n=up_to[s.number] - up_to[s.number - 1]) for s in strata]
 
 
@@ -137,33 +202,57 @@ def _strata_between(quantiles: Sequence[float]) -> list[Stratum]:
 
 def _find_cuts(
     entries: DataFrame, strata: Sequence[Stratum], share: float, width: float
-) -> dict[int, str]:
-    """The last drawn ticket of each stratum whose cut lies within the searched band.
+) -> tuple[dict[int, str], Counter[float]]:
+    """The last drawn ticket of each stratum that is cut within the band; and the values drawn.
 
     Tickets are uniform, so the cut is all but certain to lie in a band around `share` that holds
     a few times sqrt(n) rows. Rows below the band are just counted, and only the band is sorted.
     """
     margins = {s: min(1, width * (math.sqrt(share * (1 - share) / s.n) + 1 / s.n)) for s in strata}
-
-    def by_number(value: Callable[[Stratum], float]) -> str:
-        cases = " ".join(f"WHEN {s.number} THEN {math.ceil(value(s))}" for s in strata)
-        return f"CASE stratum {cases} END"
-
-    start = by_number(lambda s: (share - margins[s]) * 16**LOT_DIGITS - 1)
-    end = by_number(lambda s: (share + margins[s]) * 16**LOT_DIGITS)
-    quota = by_number(lambda s: Fraction(str(share)) * s.n)
-
-    # The rows below the band collapse into one null ticket, which sorts first.
-    kept = entries.where(f"lot <= {end}").withColumn(
-        "ticket", F.expr(f"if(lot >= {start}, ticket, NULL)")
+    quotas = {s: math.ceil(Fraction(str(share)) * s.n) for s in strata}
+
+    def by_number(value: Callable[[Stratum], object]) -> str:
+        return f"CASE stratum {' '.join(f'WHEN {s.number} THEN {value(s)}' for s in strata)} END"
+
+    def edge(side: int) -> tuple[str, str]:
+        lot = by_number(lambda s: math.floor((share + side * margins[s]) * 16**LOT_DIGITS))
+        return lot, by_number(lambda s: f"'{_ticket_at(share + side * margins[s])}'")
+
+    # Only the band's lots are hashed. Below it, each value's rows collapse into one null ticket.
+    (first_lot, start), (last_lot, end) = edge(-1), edge(1)
+    kept = (
+        entries.where(f"lot <= {last_lot}")
+        .selectExpr("stratum", "value", f"if(lot >= {first_lot}, ticket, NULL) AS ticket")
+        .where(f"coalesce(ticket < {end}, true)")
+        .selectExpr("stratum", "value", f"if(ticket >= {start}, ticket, NULL) AS ticket")
     )
-    band = count_keys(kept, "stratum", "ticket")
+    band = count_keys(kept, "stratum", "value", "ticket")
     band_size = sum(math.ceil(s.n * min(1, 4 * margin)) for s, margin in margins.items())
     counted = with_running_total(
-        band, "through", F.col("n"), ["ticket"], by=["stratum"], n_rows=band_size
+        band, "through", F.col("n"), ["ticket", "value"], by=["stratum"], n_rows=band_size
+    )
+    due = f"through - n < {by_number(quotas.get)}"
+    per_value = counted.groupBy("stratum", "value").agg(
+        F.expr(f"sum(if({due}, n, 0)) AS n"),
+        F.expr(f"max(if({due}, ticket, NULL)) AS last"),
+        F.expr(f"min(if({due}, NULL, struct(ticket, n))) AS following"),
     )
-    cuts = counted.where(f"ticket IS NOT NULL AND {quota} BETWEEN through - n + 1 AND through")
-    return {cut.stratum: cut.ticket for cut in cuts.collect()}
+    found, cuts, taken = per_value.collect(), {}, Counter()
+    for stratum, quota in quotas.items():
+        own = [row for row in found if row.stratum == stratum.number]
+        cut = max((row.last for row in own if row.last), default=None)
+        if cut and sum(row.n for row in own) >= quota:
+            cuts[stratum.number] = cut
+            for row in own:
+                # Rows that share the last drawn id are drawn with it, whatever their values.
+                is_tied = row.following and row.following.ticket == cut
+                taken[row.value] += row.n + (row.following.n if is_tied else 0)
+    return cuts, taken
+
+
+def _ticket_at(share: float) -> str:
+    """The digits that this share of all possible tickets lies below."""
+    return "g" if share >= 1 else f"{int(max(share, 0) * 16**12):012x}"
 
 
 def _hash(seed: int, id_column: str) -> str:

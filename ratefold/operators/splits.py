@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratefold.operators.lookup import fits_broadcast, lookup_each
 from ratefold.operators.materialize import Measured, checkpoint, stage
-from ratefold.operators.sampling import stratified_draw
+from ratefold.operators.sampling import Pool, staged_pool, stratified_draw
 
 # A tenth of the ratings is held out for the final test, and a fifth of the rest for tuning.
 HOLDOUT_SHARE, HOLDOUT_SEED = 0.1, 1
@@ -20,38 +20,41 @@ class Split:
 
     def __init__(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Pool,
         share: float,
         seed: int,
         entities: Sequence[str] = ("user_id", "movie_id"),
         label: str = "rating",
         id_column: str = "rating_id",
     ):
-        self._rows = rows
-        self._drawn = stratified_draw(rows, share, seed, label, id_column).drawn
+        self._rows = Pool.of(rows, label).rows
+        _, self._drawn, self._rest = stratified_draw(rows, share, seed, label, id_column)
         self._flags = {entity: f"_cold_{entity}" for entity in entities}
 
     @classmethod
-    def for_holdout(cls, ratings: DataFrame) -> "Split":
+    def for_holdout(cls, ratings: DataFrame | Pool) -> "Split":
         return cls(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
 
     @classmethod
-    def for_validation(cls, dev: DataFrame) -> "Split":
+    def for_validation(cls, dev: DataFrame | Pool) -> "Split":
         return cls(dev, VALIDATION_SHARE, VALIDATION_SEED)
 
     def rest(self) -> DataFrame:
         """The rows that were not drawn."""
-        return self._rows.where(~self._drawn)
+        return self._rest.rows
 
     def testable(self) -> DataFrame:
         """The drawn rows that are not cold; staged if finding them takes a shuffle."""
         kept = lookup_each(self._rows.where(self._drawn), self._cold_ids, "left_anti")
         return kept if all(map(fits_broadcast, self._cold_ids.values())) else stage(kept).rows
 
-    def rest_and_cold(self) -> DataFrame:
-        """Everything but `testable`. The cold rows are staged, so that reading it needs no join."""
+    def rest_and_cold(self) -> Pool:
+        """Everything but `testable`, with the label counts that a draw from it needs.
+
+        The cold rows are staged, so that reading it takes no join.
+        """
         cold = self._sample().where("_is_cold").drop("_is_cold")
-        return self.rest().unionByName(stage(cold.hint("rebalance")).rows)
+        return self._rest.union(staged_pool(cold.hint("rebalance"), self._rest.label))
 
     def labelled(self, rest: str, testable: str, cold: str) -> DataFrame:
         """All rows, with one of the three names as `split`. Only drawn rows enter a join."""
@@ -83,12 +86,12 @@ class Split:
         }
 
 
-def holdout_split(ratings: DataFrame) -> DataFrame:
+def holdout_split(ratings: DataFrame | Pool) -> DataFrame:
     """Label rows 'dev' or 'holdout'. Cold rows go back to dev."""
     return Split.for_holdout(ratings).labelled("dev", "holdout", cold="dev")
 
 
-def validation_split(dev: DataFrame) -> DataFrame:
+def validation_split(dev: DataFrame | Pool) -> DataFrame:
     """Label rows 'train' or 'validation'. Cold rows are 'dropped'."""
     return Split.for_validation(dev).labelled("train", "validation", cold="dropped")
 

@@ -14,7 +14,7 @@ from ratefold.models.tuning import PENALTY_GRID, best_position
 from ratefold.operators.distributions import histogram
 from ratefold.operators.features import movie_levels
 from ratefold.operators.materialize import Measured
-from ratefold.operators.sampling import with_lots, without_lots
+from ratefold.operators.sampling import Pool, with_lots, without_lots
 from ratefold.operators.splits import HOLDOUT_SEED, VALIDATION_SEED, Split
 from ratefold.plans.outputs import Outputs
 from ratefold.sources.tables import small_frame
@@ -56,7 +56,7 @@ class Experiment:
 
     @cached_property
     def dev(self) -> Examples:
-        return self._examples(self._dev_and_holdout[0])
+        return self._examples(self._dev_and_holdout[0].rows)
 
     @cached_property
     def holdout(self) -> Examples:
@@ -154,9 +154,9 @@ class Experiment:
         return labels
 
     @cached_property
-    def _dev_and_holdout(self) -> tuple[DataFrame, DataFrame]:
+    def _dev_and_holdout(self) -> tuple[Pool, DataFrame]:
         if self._stored_labels & set(DEV_PARTS):
-            return self._stored(*DEV_PARTS), self._stored("holdout")
+            return Pool(self._stored(*DEV_PARTS)), self._stored("holdout")
         if "split" in self._ratings.columns:
             return with_lots(self._stored("dev"), VALIDATION_SEED), self._stored("holdout")
         split = Split.for_holdout(with_lots(self._ratings, HOLDOUT_SEED, VALIDATION_SEED))

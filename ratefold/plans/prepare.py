@@ -25,7 +25,7 @@ def prepare_dev_and_holdout(
     def split_ratings() -> DataFrame:
         parsed = delimited.read_ratings(spark, ratings_path)
         ratings = with_lots(parsed, HOLDOUT_SEED)
-        labelled, per_movie = splits.holdout_split(ratings), count_keys(ratings, "movie_id")
+        labelled, per_movie = splits.holdout_split(ratings), count_keys(ratings.rows, "movie_id")
         enriched = lookup(labelled, measure(movies), "movie_id", key_counts=per_movie)
         return enriched.select(*parsed.columns, "title", "genres", "split")
 
@@ -41,7 +41,7 @@ def store_splits(ratings: DataFrame, movies: DataFrame, outputs: Outputs) -> Dat
     wide = with_time_features(
         labelled.select(*ratings.columns, "split"),
         checkpoint(with_release_year(movies)),
-        count_keys(ready, "movie_id"),
+        count_keys(ready.rows, "movie_id"),
     )
     return outputs.write("splits", lambda: wide, ["split"])
 

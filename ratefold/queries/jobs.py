@@ -23,7 +23,7 @@ def explore_dev_report(spark: SparkSession, data_dir: str, output: str | None =
     """Write all exploration tables of the dev set; returns its counts and means by section."""
     tables = Tables(spark, data_dir)
     dev = Split.for_holdout(with_lots(tables.ratings, HOLDOUT_SEED)).rest_and_cold()
-    return explore(dev, tables.movies, Outputs.at(spark, output))["statistics"]
+    return explore(dev.rows, tables.movies, Outputs.at(spark, output))["statistics"]
 
 
 def run_full_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

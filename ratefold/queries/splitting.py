@@ -67,7 +67,7 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events_with_novelty(Tables(spark, data_dir)).where("new_user OR new_movie").drop("ts")
 
 
-def _ready_to_draw(tables: Tables, *seeds: int) -> DataFrame:
+def _ready_to_draw(tables: Tables, *seeds: int) -> sampling.Pool:
     return sampling.with_lots(tables.ratings.drop("ts"), *seeds)
 
 

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import pytest
 
@@ -52,6 +53,49 @@ def test_the_holdout_has_no_new_ids_whatever_the_partitioning(awkward):
     assert tuples(again) == rows
 
 
+def label_counts(rows) -> Counter:
+    return Counter(row.rating for row in rows.collect() if row.rating is not None)
+
+
+def test_both_draws_know_their_label_counts_without_a_pass_for_them(awkward, monkeypatch):
+    monkeypatch.setattr(sampling, "_values", lambda pool: pytest.fail("labels were read again"))
+    pool = sampling.with_lots(awkward.ratings, splits.HOLDOUT_SEED, splits.VALIDATION_SEED)
+    dev = splits.Split.for_holdout(pool).rest_and_cold()
+    train = sampling.stratified_draw(dev, splits.VALIDATION_SHARE, splits.VALIDATION_SEED).rest
+    assert pool.counts.total() > dev.counts.total() > train.counts.total()
+    for part in (pool, dev, train):
+        assert part.counts == label_counts(part.rows)
+
+
+def test_rows_that_share_the_last_drawn_id_are_not_counted_as_left(spark):
+    cells = [(i, float(rating)) for i in range(5) for rating in range(12)]
+    rows = small_frame(spark, cells * 2, "rating_id bigint, rating double")
+    rest = sampling.stratified_draw(rows, 0.21, seed=4).rest
+    assert rest.counts == label_counts(rest.rows) == dict.fromkeys(range(12), 6)
+
+
+@pytest.mark.parametrize(
+    "ratings, expected",
+    [
+        ([], {}),
+        ([None], {}),
+        ([0.1, 0.1, None, 2.5, float("inf")], {0.1: 2, 2.5: 1, float("inf"): 1}),
+        ([1, 2, 3, 4], None),
+        ([0.5] * 5000 + list(range(1, 5000)), None),
+    ],
+    ids=["empty", "unlabelled", "scale", "one_too_many", "overflow"],
+)
+def test_staging_keeps_label_counts_only_if_they_are_exact(spark, monkeypatch, ratings, expected):
+    monkeypatch.setattr(sampling, "MAX_SCALE_VALUES", 3)
+    assert sampling.staged_pool(labelled(spark, ratings)).counts == expected
+
+
+def test_counts_of_another_label_are_not_used(spark):
+    pool = sampling.with_lots(labelled(spark, [3.0] * 12), 1)
+    draw = sampling.stratified_draw(pool, 0.01, seed=1, label="rating_id")
+    assert pool.rows.where(draw.drawn).count() == 4
+
+
 def test_an_impossible_share_is_refused(awkward):
     with pytest.raises(ValueError, match="share"):
         sampling.stratified_draw(awkward.ratings, 10, seed=1)
