@@ -48,8 +48,7 @@ def find_runs(
     searched, an empty table stays empty, and input columns with those four names are replaced.
     Nothing is shuffled. A very long text takes about 60 bytes of memory per word.
     """
-    if min_repeats < FEWEST_REPEATS:
-        raise ValueError(f"min_repeats must be at least {FEWEST_REPEATS}")
+    _check_repeats(min_repeats)
 
     def search(column: pa.Array) -> Columns:
         parts = map(Ragged.of_bytes, text_slices(column, BEFORE_SPACE))
@@ -77,6 +76,30 @@ def find_runs(
     return annotate(docs, schema, search, text_col)
 
 
+def remove_loops(
+    docs: DataFrame, min_repeats: int = 4, min_words: int = 6, text_col: str = "text"
+) -> DataFrame:
+    """Cut the words that `find_runs` drops out of each text, and keep the layout of the rest.
+
+    A dropped word takes the white space before it along, so the line break after a loop stays. A
+    text without runs comes back byte for byte, and null stays null. Repeated rows are each cut, an
+    empty table stays empty, and no other column changes. Nothing is shuffled. A very long text is
+    searched whole, in memory proportional to its length.
+    """
+    _check_repeats(min_repeats)
+
+    def cut(column: pa.Array) -> Columns:
+        texts, sizes = _words_and_sizes(column)
+        starts, ends, periods = runs_in(texts, min_repeats, min_words)
+        dropped = ragged.covered(starts + periods, ends, len(sizes))
+        utf8 = Ragged.of_bytes(column)
+        lengths = utf8.lengths - ragged.sums(sizes * dropped, texts.bounds)
+        rest = Ragged.of_lengths(utf8.values[np.repeat(~dropped, sizes)], lengths).to_binary()
+        return {text_col: pc.if_else(column.is_valid(), rest.view(pa.large_string()), None)}
+
+    return annotate(docs, f"`{text_col}` string", cut, text_col)
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run that holds its period most often, compared exactly: the first of equals, or null."""
 
@@ -106,6 +129,20 @@ def runs_in(
     return starts[primitive] - n_fences, ends[primitive] - n_fences, periods[primitive]
 
 
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < FEWEST_REPEATS:
+        raise ValueError(f"min_repeats must be at least {FEWEST_REPEATS}")
+
+
+def _words_and_sizes(column: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Texts as word numbers; and each word's bytes with the space before it, then those left."""
+    parts = [Ragged.of_bytes(part) for part in text_slices(column, BEFORE_SPACE)]
+    *offsets, total = ragged.bounds_of([len(part.values) for part in parts])
+    words = [spaced_words(part) for part in parts]
+    ends = np.concatenate([own.ends + offset for own, offset in zip(words, offsets, strict=True)])
+    return numbered_words(words)[0], np.diff(ends, prepend=0, append=total)
+
+
 def _periodic_stretches(symbols: np.ndarray, longest_period: int) -> Iterator[np.ndarray]:
     """Starts, ends and periods of stretches that cannot be extended. All runs are among them."""
     for period in range(1, min(FIRST_SCALE, longest_period + 1)):
