@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.llm import ragged
@@ -95,6 +95,21 @@ def write_shards(
     )
 
 
+def read_shard(spark: SparkSession, path: str, shard: int, from_slot: int = 0) -> DataFrame:
+    """One shard of `write_shards`; a reader that stopped passes the first slot it has not used.
+
+    Only that shard's folder is scanned, and Parquet skips the row groups before `from_slot`. The
+    rows are not sorted: their order is that of `slot`. A shard that got no rows is empty, and a
+    number outside those written raises.
+    """
+    table = StoredTable(spark, path)
+    manifest = table.manifest()
+    rows = table.read(manifest.version)
+    if shard not in range(n_shards := manifest.properties["n_shards"]):
+        raise ValueError(f"{path} has the shards 0 to {n_shards - 1}, not {shard}")
+    return rows.where((F.col("shard") == shard) & (F.col("slot") >= from_slot))
+
+
 def _summed_in_ranges(docs: DataFrame, order_by: Sequence[Column | str], size: Column) -> DataFrame:
     """Each `row` with its `size`, its `part`, and the bytes and rows `before` it in that part."""
 

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.llm import ragged
 from ratefold.llm.eigen import eigenpairs
 from ratefold.llm.rows import Columns, annotate, share
+from ratefold.sources.stored import StoredTable
 
 # Less than this share of a dimension's variance cannot be told from rounding in the scatter matrix.
 RANK_TOLERANCE = 1e-11
@@ -50,6 +51,34 @@ class Whitening:
         centred = _matrix(vectors, len(self.origin)) - self.origin - self.shift
         return centred @ self.components / np.sqrt(self.eigenvalues), np.vecdot(centred, centred)
 
+    def save(self, spark: SparkSession, path: str) -> int:
+        """Store the axes at `path`, all or nothing and beside earlier ones. Returns their version.
+
+        Whitened vectors are only comparable under the same axes, so later batches need these.
+        """
+        size, width = self.components.shape
+        loadings = pa.ListArray.from_arrays(np.arange(size + 1) * width, self.components.ravel())
+        means = {"dimension": np.arange(size), "origin": self.origin, "shift": self.shift}
+        table = StoredTable(spark, path)
+        table.replace(
+            spark.createDataFrame(pa.table(means | {"loadings": loadings})),
+            n=self.n,
+            eigenvalues=self.eigenvalues.tolist(),
+            total_variance=self.total_variance,
+        )
+        return table.manifest().version
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Whitening":
+        """The given or the newest version that `save` stored, equal to the last bit."""
+        table = StoredTable(spark, path)
+        manifest = table.manifest(version)
+        rows, saved = table.read(manifest.version).toArrow(), manifest.properties
+        rows, eigenvalues = rows.sort_by("dimension"), np.array(saved["eigenvalues"])
+        components = _matrix(rows["loadings"].combine_chunks(), len(eigenvalues))
+        origin, shift = rows["origin"].to_numpy(), rows["shift"].to_numpy()
+        return cls(saved["n"], origin, shift, eigenvalues, components, saved["total_variance"])
+
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is there, and all its entries are finite numbers."""

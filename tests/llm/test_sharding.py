@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratefold.llm import sharding
-from ratefold.llm.sharding import assign_shards, write_shards
+from ratefold.llm.sharding import assign_shards, read_shard, write_shards
 from ratefold.sources.stored import StoredTable
 from tests.llm import made_up
 
@@ -107,3 +107,17 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert assign_shards(docs, 3).collect() == write_shards(docs, str(tmp_path), 3).collect() == []
     with pytest.raises(ValueError, match="n_shards"):
         assign_shards(docs, 0)
+
+
+def test_a_reader_resumes_within_its_own_shard(spark, tmp_path, capsys):
+    # The last text outweighs two shards, so some get no rows.
+    texts = [*(f"text {n}" for n in range(10)), "x" * 700]
+    write_shards(made_up.numbered(spark, texts), str(tmp_path), 4)
+    rest = read_shard(spark, str(tmp_path), 0, from_slot=7)
+    assert [row.text for row in rest.sort("slot").collect()] == texts[7:10]
+    rest.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(shard" in plan and "GreaterThanOrEqual(slot,7)" in plan
+    assert read_shard(spark, str(tmp_path), 1).collect() == []
+    with pytest.raises(ValueError, match="0 to 3"):
+        read_shard(spark, str(tmp_path), 4)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratefold.llm import eigen, queries, whitening
-from ratefold.llm.whitening import fit_whitening, identity_error, whiten
+from ratefold.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from ratefold.sources.tables import small_frame
 from tests.llm import made_up
 
@@ -134,3 +134,17 @@ def test_a_deviation_beyond_64_bits_is_null_and_never_wrong(spark, tmp_path):
     exact = [(3 * x - sum(steps)) ** 2 for x in steps]
     assert [row.deviation for row in found] == [*exact[:2], None] and 2**63 < exact[2] < 2**64
     assert found[2].squared_distance == pytest.approx(Fraction(exact[2], 9))
+
+
+def test_every_saved_version_loads_exactly(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, str(tmp_path))
+    rows = table(spark, correlated(3, 50, 6).tolist())
+    models = [fit_whitening(some, 4) for some in (rows.limit(0), rows.limit(1), rows)]
+    versions = [model.save(spark, str(tmp_path)) for model in models]
+    for model, version in zip(models, versions, strict=True):
+        loaded = Whitening.load(spark, str(tmp_path), version)
+        for name, value in vars(model).items():
+            np.testing.assert_array_equal(getattr(loaded, name), value, strict=True)
+    newest = Whitening.load(spark, str(tmp_path))
+    assert whiten(rows, newest).collect() == whiten(rows, models[-1]).collect()
