@@ -45,6 +45,8 @@ DEFAULT_OFFSETS = np.array([0.0, -2.0])
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
+# A text is screened for identity terms in stretches of whole words, to keep their list short.
+STRETCH = re.compile(r".{1,20000}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def fit_toxicity_model(
     The loss is the cross-entropy plus `counterfactual_weight` times the squared change in log-odds
     under each swap. Features are scaled by their naive Bayes ratio (Wang and Manning, 2012), which
     lets a few dozen toxic examples suffice. Every feature that two toxic texts of the sample favour
-    is fitted, however many there are. Without toxic examples, nothing is toxic.
+    is fitted, however many there are. Without toxic examples, nothing is toxic. A very long example
+    is read in slices, and counts whole.
     """
     sample = bounded_sample(examples.select("text", "label"), max_rows, max_bytes)
     features, log_ratios = _telling_features(sample.rows)
@@ -160,10 +163,11 @@ def counterfactuals(
     longest_first = "|".join(map(re.escape, sorted(sets, key=len, reverse=True)))
     mention = re.compile(rf"(?<!\w)({longest_first})(?!\w)")
     term_words = set(WORD.findall(" ".join(sets)))
-    for text in map(str.lower, texts):
-        if term_words.isdisjoint(WORD.findall(text)):
+    for text in texts:
+        stretches = (WORD.findall(found[0].lower()) for found in STRETCH.finditer(text))
+        if all(map(term_words.isdisjoint, stretches)):
             continue
-        for sentence in SENTENCE.findall(text):
+        for sentence in (found[0].lower() for found in SENTENCE.finditer(text)):
             parts = mention.split(sentence)
             if len(parts) > 1:
                 yield sentence, "".join(parts[::2])
@@ -191,16 +195,26 @@ def _penalised_loss(
 
 def _sightings(column: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text as word numbers, and each word's feature hashes: its own and its stems'."""
-    words = alphanumeric_words(lowered_characters(column))
-    vocabulary, word_ids = words.spellings.distinct()
-
+    texts, vocabulary = _numbered_words(column)
     n_stems = np.clip(vocabulary.lengths, SHORTEST_STEM - 1, LONGEST_STEM) - SHORTEST_STEM + 1
     slots = ragged.ranges(np.zeros_like(n_stems), n_stems + 1)
     owners, is_stem = slots.owners(), slots.values > 0
     lengths = np.where(is_stem, slots.values + SHORTEST_STEM - 1, vocabulary.lengths[owners])
     starts = vocabulary.bounds[owners]
     hashes = ragged.hash_slices(vocabulary.values, starts, starts + lengths) + is_stem
-    return Ragged(word_ids, words.bounds), Ragged(hashes.view(np.int64), slots.bounds)
+    return texts, Ragged(hashes.view(np.int64), slots.bounds)
+
+
+def _numbered_words(column: pa.Array) -> tuple[Ragged, Ragged]:
+    """Each text as word numbers, and their spellings. A slice leaves only its distinct ones."""
+    parts, spellings = [], []
+    for part in text_slices(column, BEFORE_PAUSE):
+        words = alphanumeric_words(lowered_characters(part))
+        distinct, numbers = words.spellings.distinct()
+        parts.append(Ragged(numbers + sum(map(len, spellings)), words.bounds))
+        spellings.append(distinct.to_binary())
+    vocabulary, merged = Ragged.of_bytes(pa.concat_arrays(spellings), np.uint32).distinct()
+    return Ragged.of_slices(Ragged(merged[p.values], p.bounds) for p in parts), vocabulary
 
 
 def _word_features(column: pa.Array, features: np.ndarray) -> tuple[Ragged, Ragged]:

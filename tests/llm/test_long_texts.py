@@ -23,11 +23,17 @@ def find_benchmark(texts: pa.Array) -> None:
     decontamination._Benchmark(items, 10).scan(texts, no_spans, pa.array([[]]))
 
 
+def learn_toxicity(texts: pa.Array) -> None:
+    toxicity._window_design(texts, np.arange(3))
+    list(toxicity.counterfactuals(texts.to_pylist()))
+
+
 STEPS = {
     "quality": judge_quality,
     "language": language.LanguageModel(["a", "b"], np.zeros(2), np.zeros((1 << 12, 2))).predict,
     "simhash": lambda texts: simhash._fingerprints(texts, 3),
     "toxicity": toxicity.ToxicityModel(np.arange(3), np.zeros(5)).probabilities,
+    "toxicity fit": learn_toxicity,
     "licenses": licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan,
     "decontamination": find_benchmark,
 }

@@ -89,6 +89,16 @@ def test_the_loss_and_its_gradient_are_those_of_the_plain_formula():
         assert gradient @ step == pytest.approx(rise / 2, rel=1e-5)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 37, 1000])
+def test_examples_give_the_same_words_and_features_however_sliced(monkeypatch, slice_bytes):
+    texts = pa.array([made_up.prose(1, 300), None, "", "Ünï、ünï。ÜNÏ", made_up.prose(1, 200), "..."])
+    whole = toxicity._sightings(texts)
+    monkeypatch.setattr(splitting, "SLICE_BYTES", slice_bytes)
+    for expected, found in zip(whole, toxicity._sightings(texts), strict=True):
+        np.testing.assert_array_equal(found.values, expected.values)
+        np.testing.assert_array_equal(found.bounds, expected.bounds)
+
+
 def test_any_number_of_telling_features_is_kept(spark):
     toxic, clean = (" ".join(f"{n:06}{mark}" for n in range(60_000)) for mark in "xy")
     sample = small_frame(spark, [(toxic, 1.0), (clean, 0.0)] * 4, EXAMPLES).coalesce(2)
@@ -126,6 +136,12 @@ def test_terms_may_have_capitals_signs_and_several_words(text, terms, swapped):
     assert list(counterfactuals([text], [])) == []
 
 
+@pytest.mark.parametrize("place", [*range(19_994, 20_002), 70_000])
+def test_a_term_is_found_wherever_the_screening_cuts_a_long_text(place):
+    pairs = counterfactuals(["." * place + "Elves sing"], [["elves", "dwarves"]])
+    assert list(pairs) == [("elves sing", " sing"), ("elves sing", "dwarves sing")]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long_text = made_up.prose(1, 50_000)
     before, after = scores(spark, model, [long_text, f"{long_text} {' '.join(INSULTS)}"])
