@@ -96,7 +96,7 @@ def stream_model_rmse(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_user_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved model's user effects, brought up to date with the whole feed."""
     model = saved_and_loaded(spark, production_fit(spark, data_dir).model, output)
-    feed = Tables(spark, data_dir).stream("rating_feed")
-    path = Outputs.at(spark, output).path("user-effects")
-    users = scoring.follow_user_effects(feed, model, path).result()
+    tables, path = Tables(spark, data_dir), Outputs.at(spark, output).path("user-effects")
+    feed, backlog = tables.stream("rating_feed"), tables.read("rating_feed")
+    users = scoring.follow_user_effects(feed, model, path, backlog=backlog).result()
     return users.select("user_id", "n_log", "n_feed", "effect")

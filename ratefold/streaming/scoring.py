@@ -14,7 +14,7 @@ from ratefold.functions.dates import utc_date
 from ratefold.functions.statistics import double_sql
 from ratefold.models.additive import MOVIE, USER, AdditiveModel
 from ratefold.models.examples import Examples
-from ratefold.operators.lookup import lookup
+from ratefold.operators.lookup import count_keys, lookup
 from ratefold.operators.materialize import Measured, cached
 from ratefold.operators.matrix import rows_with_keys
 from ratefold.sources.stored import ChangeLog, KeyedTable, StoredTable
@@ -64,13 +64,22 @@ def follow_daily_errors(
 
 
 def follow_user_effects(
-    feed: DataFrame, model: AdditiveModel, path: str, trigger: Trigger = CATCH_UP
+    feed: DataFrame,
+    model: AdditiveModel,
+    path: str,
+    trigger: Trigger = CATCH_UP,
+    backlog: DataFrame | None = None,
 ) -> Follower:
     """Keep user effects current between refits, starting from those of the model.
 
     The mean and the movie effects stay fixed. The log isn't read again: a fitted effect and its
     count give back the sum of residuals behind it. Those totals enter the stream with its first
     batch; each later one writes only the users who rated in it.
+
+    Where the movie effects are too large to broadcast, the events of hot movies are spread over
+    many tasks. A stream cannot count its keys ahead, so pass the events that have already arrived
+    as the plain table `backlog`: it shows a new hit that the log knows nothing of. It is counted
+    at each start, only if the join is shuffled, and changes no result.
     """
     spark, penalty = feed.sparkSession, double_sql(model.penalties[USER])
     table, start = ChangeLog(spark, path, ["user_id"]), StoredTable(spark, f"{path}/fitted")
@@ -79,9 +88,9 @@ def follow_user_effects(
         start.replace(model.tables[USER].rows.selectExpr("user_id", *fitted))
     from_log = spark.readStream.schema(start.read().schema).parquet(*start.data_folders())
 
-    movies, events = model.tables[MOVIE], distinct_events(feed, "user_id", "movie_id")
+    events = distinct_events(feed, "user_id", "movie_id")
     residual = f"rating - {double_sql(model.mu)} - nvl(effect, 0) AS residual_sum"
-    from_feed = lookup(events, movies, "movie_id", key_counts=movies.rows).selectExpr(
+    from_feed = _with_movie_effects(events, model.tables[MOVIE], backlog).selectExpr(
         "user_id", "0L AS n_log", "1L AS n_feed", residual
     )
     users = (
@@ -93,6 +102,17 @@ def follow_user_effects(
     return deliver(users, table, table.upsert, trigger)
 
 
+def _with_movie_effects(
+    events: DataFrame, movies: Measured, backlog: DataFrame | None
+) -> DataFrame:
+    """Join the effects, with the movies salted that are hot in the log or in the backlog."""
+    counts = movies.rows.select("movie_id", "n")
+    if backlog is not None:
+        both = counts.union(count_keys(backlog, "movie_id"))
+        counts = both.groupBy("movie_id").agg(F.max("n").alias("n"))
+    return lookup(events, movies, "movie_id", key_counts=counts)
+
+
 def _accumulator(
     table: KeyedTable, totals_of: Callable[[DataFrame], DataFrame], figures: list[str]
 ) -> Callable[..., None]:

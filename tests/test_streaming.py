@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratefold.models.additive import MOVIE
 from ratefold.queries import modelling, upkeep_sql
 from ratefold.sources.delimited import read_movies
 from ratefold.sources.files import Folder
@@ -114,6 +115,24 @@ def test_user_effects_continue_from_the_model(check, fitted):
     check("rating_feed", start, upkeep_sql.UPDATED_USER_EFFECTS)
 
 
+def test_a_movie_that_is_hot_only_in_the_feed_fills_no_single_task(spark, fitted, large):
+    events = spark.range(6000).selectExpr("id AS event_id", "if(id % 2 = 0, -77, id) AS movie_id")
+
+    def task_sizes(backlog):
+        joined = scoring._with_movie_effects(events, fitted.model.tables[MOVIE], backlog)
+        tasks = joined.selectExpr("spark_partition_id() AS task", "effect").toPandas().task
+        return tasks.value_counts()
+
+    # As in a stream with state, whose partitions Spark neither merges nor splits.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        unwarned, warned = task_sizes(None), task_sizes(events)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert unwarned.sum() == warned.sum() == 6000
+    assert unwarned.max() > 3000 and warned.max() < 1500
+
+
 @pytest.mark.parametrize("job", ["movie stats", "matrix", "user effects"])
 def test_a_batch_writes_only_the_keys_that_it_touches(spark, fitted, tmp_path, job):
     inbox, path = str(tmp_path / "inbox"), str(tmp_path / "table")
