@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from ratefold.models.additive import (
 from ratefold.models.examples import Examples
 from ratefold.models.fitting import ModelFamily, Variant, fit_family, shared_penalty
 from ratefold.operators.features import rated
-from ratefold.operators.materialize import stage
+from ratefold.operators.materialize import checkpoint, stage
 from ratefold.sources.tables import small_frame
 
 # The normal quantile of a two-sided 95% interval.
@@ -41,13 +42,20 @@ def rmse_sql(prediction: str) -> str:
     return f"sqrt(avg(pow(rating - {prediction}, 2)))"
 
 
+@contextmanager
+def attached(family: ModelFamily, examples: Examples) -> Iterator[DataFrame]:
+    """For the length of a block, the ratings with a family's effects, which no shuffle carries."""
+    with examples.only("rating", *(factor.column for factor in family.effects)).placed() as placed:
+        yield family.attach(placed)
+
+
 def family_errors(
     family: ModelFamily, examples: Examples, predictions: Sequence[str] | None = None
 ) -> Errors:
     """Score the given predictions of a family, by default one for each of its variants."""
     predictions = predictions or [family.prediction(v) for v in range(len(family.variants))]
-    scored = family.attach(examples)
-    n, *rmses = scored.selectExpr("count(*)", *map(rmse_sql, predictions)).first()
+    with attached(family, examples) as scored:
+        n, *rmses = scored.selectExpr("count(*)", *map(rmse_sql, predictions)).first()
     return Errors(n, rmses)
 
 

@@ -2,16 +2,18 @@
 
 Genre string, release year and age follow from the movie and the year of rating. Fitting therefore
 totals the narrow ratings first and joins the catalogue to the totals, so that no genre string is
-ever copied onto, or shuffled with, every rating.
+ever shuffled with every rating. Many ratings are `placed` once, and the tables come to them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.functions.dates import calendar_parts, movie_age
+from ratefold.operators.blocks import BLOCK, ROWS_PER_BLOCK, BlockedRows
 from ratefold.operators.features import rated, with_movie_levels
 from ratefold.operators.lookup import (
     count_keys,
@@ -32,6 +34,7 @@ class Examples:
 
     rows: DataFrame
     levels: Measured | None = None
+    blocks: BlockedRows | None = None
 
     @classmethod
     def of_ratings(cls, ratings: DataFrame, levels: Measured | None = None) -> "Examples":
@@ -57,6 +60,27 @@ class Examples:
     def drop(self, *names: str) -> "Examples":
         return replace(self, rows=self.rows.drop(*names))
 
+    def only(self, *names: str) -> "Examples":
+        """Without the columns that are neither named nor needed to find the catalogue's factors."""
+        kept = (name for name in self.rows.columns if name in (*names, *CATALOG_KEYS, BLOCK))
+        return replace(self, rows=self.rows.select(*kept))
+
+    @contextmanager
+    def placed(self) -> Iterator["Examples"]:
+        """For the length of a block, examples whose rows no join moves again.
+
+        They are stored by user, unless they are few and their catalogue can be broadcast.
+        """
+        if self.blocks is not None or "user_id" not in self.rows.columns:
+            yield self
+            return
+        n_rows = self.rows.count()
+        if n_rows <= ROWS_PER_BLOCK and (self.levels is None or fits_broadcast(self.levels)):
+            yield self
+            return
+        with BlockedRows(self.rows, "user_id", n_rows) as blocks:
+            yield replace(self, rows=blocks.rows, blocks=blocks)
+
     def staged(self) -> "Examples":
         """A written copy without the row ids, for work that reads the rows many times."""
         return replace(self, rows=stage(self.rows.drop("rating_id")).rows)
@@ -64,10 +88,12 @@ class Examples:
     def joined(self, tables: Mapping[str, Measured] | None = None) -> DataFrame:
         """Every row with all its factors, and with what `tables` hold for its value of each.
 
-        With large tables, the rows are shuffled once per id. The movie comes last, so that its
-        genre string is never moved.
+        With large tables, rows that are not `placed` are shuffled once per id. The movie comes
+        last, so that its genre string is never moved.
         """
         tables = dict(tables or {})
+        if self.blocks is not None:
+            return self._joined_in_place(tables)
         if self.levels is None:
             return lookup_each(self.rows, tables)
         per_movie = self.levels
@@ -90,7 +116,27 @@ class Examples:
         joined = lookup_unskewed(totals, self.levels, "movie_id")
         return joined.withColumn("years_difference", movie_age())
 
+    def _joined_in_place(self, tables: dict[str, Measured]) -> DataFrame:
+        joined, per_movie = self.rows, self.levels
+        if per_movie is not None:
+            if "movie_id" in tables:
+                per_movie = _side_by_side(per_movie, tables.pop("movie_id"))
+            joined = self.blocks.lookup(joined, per_movie, "movie_id")
+            joined = joined.withColumn("years_difference", movie_age())
+        for key, table in tables.items():
+            joined = self.blocks.lookup(joined, table, key)
+        return joined
+
     def _count_derived(self, key: str) -> DataFrame:
         """Rows per value of one of the catalogue's factors, without joining the rows themselves."""
         totals = self.widen_totals(count_keys(self.rows, *CATALOG_KEYS))
         return totals.groupBy(key).agg(F.expr("sum(n) AS n"))
+
+
+def _side_by_side(levels: Measured, table: Measured) -> Measured:
+    """One row for each movie of either table. A null id matches itself, and so stays one row."""
+    theirs = table.rows.withColumnRenamed("movie_id", "_movie_id")
+    both = levels.rows.join(theirs, F.expr("movie_id <=> _movie_id"), "full")
+    rows = both.withColumn("movie_id", F.coalesce("movie_id", "_movie_id")).drop("_movie_id")
+    apart = Measured(rows, levels.n_rows + table.n_rows, levels.n_bytes + table.n_bytes)
+    return apart.view(rows, added_words=len(rows.columns))

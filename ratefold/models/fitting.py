@@ -6,11 +6,16 @@ and joins: each level carries an array with one effect per distinct model. The f
 factors take three passes over the rows: one for movies, one for users, and one that rolls the
 rows up into cells from which all the remaining factors are fitted.
 
+Many rows would make nearly as many partial cells, each as wide as the family. They are therefore
+placed by user, and the first of the remaining factors takes a pass of its own, which leaves few
+cells. No effect is then shuffled with a rating.
+
 The expressions are built as SQL text. Models that agree so far then have equal text, and are
 computed once.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -39,10 +44,28 @@ class Variant:
 
 @dataclass(frozen=True)
 class SharedEffects:
-    """One factor's levels with `n` and an array of `effects`, and each variant's place in it."""
+    """One factor's levels with `n` and an array of `effects`, and each variant's place in it.
+
+    The first factor's effects follow from its `totals` by the SQL of `formula`. Those are given
+    where they take less room.
+    """
 
     table: Measured
     slots: Sequence[int]
+    totals: Measured | None = None
+    formula: str | None = None
+
+    def joinable(self, factor: Factor, compact: bool) -> Measured:
+        """The table to join, or if `compact` any totals that stand for it until `expanded`."""
+        table = self.totals if compact and self.totals else self.table
+        names = {"effects": _array_column(factor), "n": _support_column(factor)}
+        return table.view(table.rows.withColumnsRenamed(names))
+
+    def expanded(self, factor: Factor, joined: DataFrame) -> DataFrame:
+        if _array_column(factor) in joined.columns:
+            return joined
+        spent = (name for name in self.totals.rows.columns if name not in (factor.column, "n"))
+        return joined.withColumn(_array_column(factor), F.expr(self.formula)).drop(*spent)
 
 
 @dataclass(frozen=True)
@@ -56,7 +79,7 @@ class ModelFamily:
 
     def attach(self, examples: Examples) -> DataFrame:
         """Join every variant's effects to the rows, ready for the SQL of the methods below."""
-        return examples.joined({f.column: _joinable(f, e.table) for f, e in self.effects.items()})
+        return _attached(examples, self.effects)
 
     def effect(self, factor: Factor, variant: int | str) -> str:
         """SQL for an effect, null if unseen. `variant` is a position, or SQL that computes one."""
@@ -112,16 +135,22 @@ def fit_family(
     if any(factor.column not in examples.rows.columns for factor in leading):
         examples = Examples(examples.joined())
 
-    ratings = _Residuals(
-        examples.rows.drop("rating_id").withColumn("n", F.lit(1)),
-        counts=[f"if({variant.fitted_on}, n, NULL)" for variant in variants],
-        sums=[f"if({variant.fitted_on}, {variant.label}, NULL)" for variant in variants],
-    )
     fitter = _Fitter(variants)
-    fitter.fit_in_turn(leading, ratings)
-    if trailing:
-        columns = [factor.column for factor in trailing]
-        fitter.fit_in_turn(trailing, _roll_up(ratings, fitter.effects, columns, examples))
+    is_one_pass = len(factors) == 1
+    needed = _needed(examples, variants, factors)
+    with nullcontext(needed) if is_one_pass else needed.placed() as ready:
+        ratings = _Residuals(
+            ready.rows.withColumn("n", F.lit(1)),
+            counts=[f"if({variant.fitted_on}, n, NULL)" for variant in variants],
+            sums=[f"if({variant.fitted_on}, {variant.label}, NULL)" for variant in variants],
+        )
+        if ready.blocks is not None:
+            _fit_in_place(fitter, ready, ratings, [*leading, *trailing[:1]], trailing[1:])
+        else:
+            fitter.fit_in_turn(leading, ratings)
+            if trailing:
+                columns = [factor.column for factor in trailing]
+                fitter.fit_in_turn(trailing, _roll_up(ratings, fitter.effects, columns, ready))
     return ModelFamily(variants, fitter.mus, fitter.n_fitted, fitter.effects)
 
 
@@ -138,10 +167,18 @@ class _Residuals:
     sums: Sequence[str]
 
     def minus(self, effects: Mapping[Factor, SharedEffects]) -> "_Residuals":
-        rows, sums = self.rows, self.sums
+        rows = self.rows
+        for factor, shared in effects.items():
+            table = shared.joinable(factor, compact=False)
+            rows = lookup(rows, table, factor.column, key_counts=shared.table.rows)
+        return self.minus_joined(rows, effects)
+
+    def minus_joined(
+        self, rows: DataFrame, effects: Mapping[Factor, SharedEffects]
+    ) -> "_Residuals":
+        """Like `minus`, given the same `rows` with the effects already joined."""
+        sums = self.sums
         for factor, shared in effects.items():
-            table = shared.table
-            rows = lookup(rows, _joinable(factor, table), factor.column, key_counts=table.rows)
             sums = [
                 f"{total} - {count} * {_array_column(factor)}[{slot}]"
                 for total, count, slot in zip(sums, self.counts, shared.slots)
@@ -183,12 +220,15 @@ class _Fitter:
             for variant, mu, n, total in zip(self._variants, self.mus, levels.counts, levels.sums)
         ]
         distinct = _distinct(formulas)
-        columns = [factor.column, "n", f"array({', '.join(distinct)}) AS effects"]
+        slots = [distinct.index(formula) for formula in formulas]
+        array = f"array({', '.join(distinct)})"
+        columns = [factor.column, "n", f"{array} AS effects"]
         if stored:
             table = stored.view(stored.rows.selectExpr(*columns), added_words=len(distinct))
-        else:
-            table = checkpoint(levels.rows.selectExpr(*columns))
-        return SharedEffects(table, [distinct.index(formula) for formula in formulas])
+            # The key and `n` are in both, and an array has three words beside its entries.
+            is_narrower = len(stored.rows.columns) - 2 <= len(distinct) + 3
+            return SharedEffects(table, slots, *((stored, array) if is_narrower else ()))
+        return SharedEffects(checkpoint(levels.rows.selectExpr(*columns)), slots)
 
     def _store_and_take_means(self, levels: _Residuals) -> Measured:
         """Nothing is subtracted before the first factor, so its totals give the means for free."""
@@ -202,6 +242,35 @@ class _Fitter:
         return stored
 
 
+def _fit_in_place(
+    fitter: _Fitter,
+    placed: Examples,
+    ratings: _Residuals,
+    from_rows: Sequence[Factor],
+    from_cells: Sequence[Factor],
+) -> None:
+    """One pass over placed examples for each of the first factors, and one for all the others."""
+
+    def unexplained() -> _Residuals:
+        rows = _attached(placed, fitter.effects).withColumn("n", F.lit(1))
+        return ratings.minus_joined(rows, fitter.effects)
+
+    for factor in from_rows:
+        needs_join = fitter.effects or factor.column not in ratings.rows.columns
+        fitter.fit_in_turn([factor], unexplained() if needs_join else ratings)
+    if from_cells:
+        cells = unexplained().grouped([factor.column for factor in from_cells])
+        fitter.fit_in_turn(from_cells, replace(cells, rows=checkpoint(cells.rows).rows))
+
+
+def _attached(examples: Examples, effects: Mapping[Factor, SharedEffects]) -> DataFrame:
+    compact = examples.blocks is not None
+    rows = examples.joined({f.column: shared.joinable(f, compact) for f, shared in effects.items()})
+    for factor, shared in effects.items():
+        rows = shared.expanded(factor, rows)
+    return rows
+
+
 def _roll_up(
     ratings: _Residuals,
     effects: Mapping[Factor, SharedEffects],
@@ -225,9 +294,11 @@ def _roll_up(
     return replace(cells, rows=checkpoint(cells.rows).rows)
 
 
-def _joinable(factor: Factor, table: Measured) -> Measured:
-    names = {"effects": _array_column(factor), "n": _support_column(factor)}
-    return table.view(table.rows.withColumnsRenamed(names))
+def _needed(examples: Examples, variants: Sequence[Variant], factors: Sequence[Factor]) -> Examples:
+    """The examples without the columns that no variant mentions, so that those are not stored."""
+    sql = " ".join(f"{variant.fitted_on} {variant.label}" for variant in variants).lower()
+    mentioned = (name for name in examples.rows.columns if name.lower() in sql)
+    return examples.only(*mentioned, *(factor.column for factor in factors))
 
 
 def _array_column(factor: Factor) -> str:

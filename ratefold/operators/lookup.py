@@ -1,14 +1,18 @@
 """Joining many rows to a table with one row per key, whatever its size and their skew."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.operators.materialize import Measured, checkpoint
 
 BROADCAST_SETTING = "spark.ratefold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# The driver holds a table several times over while it collects, hashes and serializes it, and
+# concurrent jobs broadcast several tables each.
+HEAP_BYTES_PER_BROADCAST_BYTE = 40
 
 # A key on more rows than this is hot, and is cut into slices of about this many rows.
 ROWS_PER_SLICE = 10_000
@@ -59,10 +63,11 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, Measured], how: str = "lef
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether the table is within the broadcast limit, and the session allows broadcasts."""
-    settings = table.rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    spark = table.rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return table.n_bytes <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    affordable = min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark) // HEAP_BYTES_PER_BROADCAST_BYTE)
+    return table.n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(affordable)))
 
 
 def join_null_safe(
@@ -106,6 +111,11 @@ def per_salt(table: DataFrame, hot: Measured, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumn("_salt", salts).drop("_slices")
 
 
+@functools.lru_cache(maxsize=1)
+def _heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
