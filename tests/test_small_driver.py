@@ -26,3 +26,12 @@ def test_the_broadcast_limit_follows_the_heap(spark, set_heap):
     assert lookup.fits_broadcast(table)
     set_heap(750 << 20)
     assert not lookup.fits_broadcast(table)
+
+
+def test_vectors_stay_on_the_executors(awkward, set_heap):
+    sides = (
+        stage(awkward.ratings.selectExpr(key, "array(1D, 2D) AS vector").distinct())
+        for key in ("user_id", "movie_id")
+    )
+    set_heap(1_000)
+    assert not broadcasts(Vectors(2, *sides).with_taste(awkward.ratings))
