@@ -35,3 +35,8 @@ def test_vectors_stay_on_the_executors(awkward, set_heap):
     )
     set_heap(1_000)
     assert not broadcasts(Vectors(2, *sides).with_taste(awkward.ratings))
+
+
+def test_titles_stay_on_the_executors(awkward, set_heap):
+    set_heap(1_000)
+    assert not broadcasts(enrich(awkward.ratings, awkward.movies))
