@@ -47,8 +47,9 @@ class FeatureRegression:
             VectorAssembler(inputCols=[*NUMERIC_FEATURES, "genre_flags"], outputCol="features"),
             LinearRegression(labelCol="rating", predictionCol="pred", regParam=regularization),
         ]
-        training = _with_features(examples, totals, mu, leave_out_own=True)
-        return cls(mu, totals, Pipeline(stages=stages).fit(training))
+        with examples.only("user_id", "rating", "genres", *YEAR_SCALES).placed() as placed:
+            training = _with_features(placed, totals, mu, leave_out_own=True)
+            return cls(mu, totals, Pipeline(stages=stages).fit(training))
 
     def predict(self, examples: Examples) -> DataFrame:
         """Add `pred`, which is null only if there was nothing to fit."""

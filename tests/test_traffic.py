@@ -18,3 +18,8 @@ def test_correlations_do_not_shuffle_a_history_per_movie(spark, monkeypatch):
     monkeypatch.setattr("ratefold.operators.similarity.ENTRIES_PER_SHARD", 150_000)
     matrix = dense_matrix(spark, "rating")
     assert shuffled_bytes_per_rating(spark, lambda: similar_by_ratings(matrix).count()) < 150
+
+
+def test_the_regression_shuffles_its_examples_once(spark):
+    examples = dense_examples(spark)
+    assert shuffled_bytes_per_rating(spark, lambda: FeatureRegression.fit(examples)) < 30
