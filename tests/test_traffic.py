@@ -23,3 +23,17 @@ def test_correlations_do_not_shuffle_a_history_per_movie(spark, monkeypatch):
 def test_the_regression_shuffles_its_examples_once(spark):
     examples = dense_examples(spark)
     assert shuffled_bytes_per_rating(spark, lambda: FeatureRegression.fit(examples)) < 30
+
+
+def test_a_factorization_drops_the_shuffle_files_of_its_steps(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffles():
+        files = (path for folder in folders for path in folder.rglob("shuffle_*.data"))
+        return {path.name.split("_")[1] for path in files}
+
+    matrix, before = dense_matrix(spark, "value"), shuffles()
+    Factorizer(matrix).fit(rank=2)
+    # Packing the tiles takes three shuffles for each side.
+    assert len(shuffles() - before) <= 6
