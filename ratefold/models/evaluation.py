@@ -190,18 +190,20 @@ def yearly_backtest(examples: Examples, penalty: float = DEFAULT_PENALTY) -> Dat
         return small_frame(examples.spark, [], schema)
 
     variants = [Variant(shared_penalty(penalty), f"rating_year < {year}") for year in years]
-    family = fit_family(dated, variants)
     own_variant = F.array_position(F.lit(years), F.col("rating_year")).cast("int") - 1
-    scored = family.attach(dated.where(F.col("rating_year") >= years[0]))
-    is_cold = " OR ".join(f"{family.effect(f, 'variant')} IS NULL" for f in (USER, MOVIE))
-    n_fitted = F.lit(list(family.n_fitted)).cast("array<bigint>")[own_variant]
-    return (
-        scored.withColumn("variant", own_variant)
-        .groupBy("rating_year")
-        .agg(
-            n_fitted.alias("n_fitted"),
-            F.expr("count(*) AS n_scored"),
-            F.expr(f"count_if({is_cold}) AS n_cold"),
-            F.expr(f"{rmse_sql(family.prediction('variant'))} AS rmse"),
+    with dated.only("user_id", "rating").placed() as placed:
+        family = fit_family(placed, variants)
+        scored = family.attach(placed.where(F.col("rating_year") >= years[0]))
+        is_cold = " OR ".join(f"{family.effect(f, 'variant')} IS NULL" for f in (USER, MOVIE))
+        n_fitted = F.lit(list(family.n_fitted)).cast("array<bigint>")[own_variant]
+        errors = (
+            scored.withColumn("variant", own_variant)
+            .groupBy("rating_year")
+            .agg(
+                n_fitted.alias("n_fitted"),
+                F.expr("count(*) AS n_scored"),
+                F.expr(f"count_if({is_cold}) AS n_cold"),
+                F.expr(f"{rmse_sql(family.prediction('variant'))} AS rmse"),
+            )
         )
-    )
+        return checkpoint(errors).rows

@@ -37,3 +37,12 @@ def test_a_factorization_drops_the_shuffle_files_of_its_steps(spark):
     Factorizer(matrix).fit(rank=2)
     # Packing the tiles takes three shuffles for each side.
     assert len(shuffles() - before) <= 6
+
+
+def test_a_backtest_shuffles_no_effects_with_its_ratings(spark):
+    examples = dense_examples(spark)
+
+    def backtest():
+        evaluation.yearly_backtest(examples).collect()
+
+    assert shuffled_bytes_per_rating(spark, backtest) < 30
