@@ -46,3 +46,8 @@ def test_a_backtest_shuffles_no_effects_with_its_ratings(spark):
         evaluation.yearly_backtest(examples).collect()
 
     assert shuffled_bytes_per_rating(spark, backtest) < 30
+
+
+def test_steps_towards_singular_values_do_not_move_the_matrix(spark):
+    matrix = dense_matrix(spark, "value")
+    assert shuffled_bytes_per_rating(spark, lambda: spectral.singular_values(matrix, k=3)) < 130
