@@ -51,3 +51,12 @@ def test_a_backtest_shuffles_no_effects_with_its_ratings(spark):
 def test_steps_towards_singular_values_do_not_move_the_matrix(spark):
     matrix = dense_matrix(spark, "value")
     assert shuffled_bytes_per_rating(spark, lambda: spectral.singular_values(matrix, k=3)) < 130
+
+
+def test_sweeps_do_not_move_the_ratings(spark):
+    train = dense_examples(spark)
+
+    def sweep():
+        backfit.error_curve(train, train.where("rating_id < 100"), n_sweeps=1)
+
+    assert shuffled_bytes_per_rating(spark, sweep) < 40
