@@ -35,6 +35,18 @@ def search_per_factor(
     changes as one family, then tries the best value of every factor at once; if that jump turns
     out worse than a point already seen, the search goes on from that point instead.
     """
+    columns = ["rating", *(factor.column for factor in factors)]
+    with train.only(*columns).placed() as fitted, validation.only(*columns).placed() as scored:
+        return _descend(fitted, scored, grid, factors, min_gain)
+
+
+def _descend(
+    train: Examples,
+    validation: Examples,
+    grid: Sequence[float],
+    factors: Sequence[Factor],
+    min_gain: float,
+) -> tuple[dict[Factor, float], float | None]:
     errors: dict[Point, float | None] = {}
 
     def score(points: Sequence[Point]) -> None:

@@ -60,3 +60,12 @@ def test_sweeps_do_not_move_the_ratings(spark):
         backfit.error_curve(train, train.where("rating_id < 100"), n_sweeps=1)
 
     assert shuffled_bytes_per_rating(spark, sweep) < 40
+
+
+def test_a_search_for_penalties_places_its_ratings_once(spark):
+    train = dense_examples(spark)
+
+    def search():
+        tuning.search_per_factor(train, train.where("rating_id < 100"), grid=[0, 5], min_gain=1)
+
+    assert shuffled_bytes_per_rating(spark, search) < 30
