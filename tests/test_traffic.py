@@ -69,3 +69,8 @@ def test_a_search_for_penalties_places_its_ratings_once(spark):
         tuning.search_per_factor(train, train.where("rating_id < 100"), grid=[0, 5], min_gain=1)
 
     assert shuffled_bytes_per_rating(spark, search) < 30
+
+
+def test_folds_are_fitted_and_scored_in_one_place(spark):
+    dev = dense_examples(spark)
+    assert shuffled_bytes_per_rating(spark, lambda: cross_validation.cross_validate(dev)) < 50
