@@ -40,3 +40,8 @@ def test_vectors_stay_on_the_executors(awkward, set_heap):
 def test_titles_stay_on_the_executors(awkward, set_heap):
     set_heap(1_000)
     assert not broadcasts(enrich(awkward.ratings, awkward.movies))
+
+
+def test_the_audit_of_dates_keeps_the_catalogue_on_the_executors(awkward, set_heap):
+    set_heap(1_000)
+    assert not broadcasts(profile.rated_before_release(awkward.ratings, awkward.movies))
