@@ -126,7 +126,8 @@ class Experiment:
     def gain_intervals(self) -> DataFrame:
         """What each added factor, and then the best penalty, gains on validation."""
         steps = [*evaluation.ladder_predictions(self.grid, 0), self.grid.prediction(self.best)]
-        return evaluation.gain_intervals(self.grid.attach(self.validation), steps)
+        with evaluation.attached(self.grid, self.validation) as scored:
+            return evaluation.gain_intervals(scored, steps)
 
     def write_results(self, outputs: Outputs) -> dict[str, DataFrame]:
         """Write the penalty curve, the unpenalised effects' histograms and the leaderboard."""
