@@ -169,15 +169,13 @@ def errors_by_support(
     """Two variants' errors by the power of ten that the movie's number of fitted rows reaches."""
     support = f"coalesce({family.support(MOVIE)}, 0)"
     power_of_ten = f"if({support} = 0, 0, bigint(rpad('1', length(string({support})), '0')))"
-    return (
-        family.attach(validation)
-        .groupBy(F.expr(f"{power_of_ten} AS min_support"))
-        .agg(
+    with attached(family, validation) as scored:
+        errors = scored.groupBy(F.expr(f"{power_of_ten} AS min_support")).agg(
             F.expr("count(*) AS n"),
             F.expr(f"{rmse_sql(family.prediction(plain))} AS rmse_plain"),
             F.expr(f"{rmse_sql(family.prediction(shrunken))} AS rmse_shrunken"),
         )
-    )
+        return checkpoint(errors).rows
 
 
 def yearly_backtest(examples: Examples, penalty: float = DEFAULT_PENALTY) -> DataFrame:
