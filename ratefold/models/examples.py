@@ -98,8 +98,7 @@ class Examples:
             return lookup_each(self.rows, tables)
         per_movie = self.levels
         if "movie_id" in tables and not fits_broadcast(per_movie):
-            both = per_movie.rows.join(tables.pop("movie_id").rows, "movie_id", "full")
-            per_movie = checkpoint(both)
+            per_movie = checkpoint(_side_by_side(per_movie, tables.pop("movie_id")).rows)
 
         own = {key: tables.pop(key) for key in self.rows.columns if key in tables}
         movie_counts = count_keys(self.rows, "movie_id")

@@ -74,3 +74,12 @@ def test_a_search_for_penalties_places_its_ratings_once(spark):
 def test_folds_are_fitted_and_scored_in_one_place(spark):
     dev = dense_examples(spark)
     assert shuffled_bytes_per_rating(spark, lambda: cross_validation.cross_validate(dev)) < 50
+
+
+def test_a_null_movie_in_a_large_catalogue_repeats_no_rating(spark, large):
+    movies = [(None, None, None), (1, "Drama", 1999)]
+    catalog = small_frame(spark, movies, "movie_id long, genres string, release_year int")
+    levels = checkpoint(catalog)
+    schema = "user_id long, movie_id long, rating double, rating_year int"
+    examples = Examples(small_frame(spark, [(1, None, 2, 2005), (1, 1, 4, 2005)], schema), levels)
+    assert fit(examples).predict(examples).count() == 2
