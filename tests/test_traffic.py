@@ -83,3 +83,13 @@ def test_a_null_movie_in_a_large_catalogue_repeats_no_rating(spark, large):
     schema = "user_id long, movie_id long, rating double, rating_year int"
     examples = Examples(small_frame(spark, [(1, None, 2, 2005), (1, 1, 4, 2005)], schema), levels)
     assert fit(examples).predict(examples).count() == 2
+
+
+def test_a_grid_of_penalties_shuffles_no_effects_with_its_ratings(spark):
+    examples = dense_examples(spark)
+    variants = [Variant(shared_penalty(penalty)) for penalty in range(11)]
+
+    def tune():
+        evaluation.family_errors(fit_family(examples, variants), examples)
+
+    assert shuffled_bytes_per_rating(spark, tune) < 40
