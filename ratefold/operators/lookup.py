@@ -1,18 +1,21 @@
 """Joining many rows to a table with one row per key, whatever its size and their skew."""
 
-import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.operators.materialize import Measured, checkpoint
+from ratefold.session import heap_bytes as _heap_bytes
 
 BROADCAST_SETTING = "spark.ratefold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # The driver holds a table several times over while it collects, hashes and serializes it, and
 # concurrent jobs broadcast several tables each.
 HEAP_BYTES_PER_BROADCAST_BYTE = 40
+# A job with dozens of lookups divides the limit by this.
+LONG_JOB_DIVISOR = 10
 
 # A key on more rows than this is hot, and is cut into slices of about this many rows.
 ROWS_PER_SLICE = 10_000
@@ -66,8 +69,23 @@ def fits_broadcast(table: Measured) -> bool:
     spark = table.rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    affordable = min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark) // HEAP_BYTES_PER_BROADCAST_BYTE)
-    return table.n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(affordable)))
+    return table.n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_affordable_bytes(spark))))
+
+
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Lower the broadcast limit for a job with dozens of lookups, unless the session sets its own.
+
+    Every broadcast passes through the driver, and stays there until some later garbage collection.
+    """
+    if spark.conf.get(BROADCAST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BROADCAST_SETTING, _affordable_bytes(spark) // LONG_JOB_DIVISOR)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
 
 
 def join_null_safe(
@@ -111,9 +129,8 @@ def per_salt(table: DataFrame, hot: Measured, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumn("_salt", salts).drop("_slices")
 
 
-@functools.lru_cache(maxsize=1)
-def _heap_bytes(spark: SparkSession) -> int:
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+def _affordable_bytes(spark: SparkSession) -> int:
+    return min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark) // HEAP_BYTES_PER_BROADCAST_BYTE)
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

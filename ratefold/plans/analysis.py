@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.operators import profile
+from ratefold.operators.lookup import small_broadcasts
 from ratefold.plans.experiment import Experiment
 from ratefold.plans.explore import RATING_COLUMNS, explore
 from ratefold.plans.outputs import Outputs
@@ -64,14 +65,15 @@ def write_report(
 
 
 def _analyse(ratings_path: str, movies_path: str, outputs: Outputs) -> dict[str, DataFrame]:
-    ratings, movies = prepare_dev_and_holdout(ratings_path, movies_path, outputs)
-    explored, modelled = run_concurrently(
-        outputs.spark,
-        [
-            lambda: explore(_dev(ratings), movies, outputs),
-            lambda: Experiment(ratings, movies).write_results(outputs),
-        ],
-    )
+    with small_broadcasts(outputs.spark):
+        ratings, movies = prepare_dev_and_holdout(ratings_path, movies_path, outputs)
+        explored, modelled = run_concurrently(
+            outputs.spark,
+            [
+                lambda: explore(_dev(ratings), movies, outputs),
+                lambda: Experiment(ratings, movies).write_results(outputs),
+            ],
+        )
     return {"ratings": ratings, "movies": movies, **explored, **modelled}
 
 

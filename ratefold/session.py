@@ -1,9 +1,11 @@
 """Session set-up, and how work is spread over the session's cluster."""
 
+import functools
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,11 @@ RECOMMENDED_SETTINGS = {
 LOCAL_MEMORY = {"spark.driver.memory": "8g"}
 
 MAX_CONCURRENT_JOBS = 6
+# Each running job keeps its plans, its threads and the tables that it broadcasts on the driver.
+HEAP_BYTES_PER_JOB = 320 << 20
+
+# Within a concurrent job, how many jobs it may itself run at once.
+_job_slots: ContextVar[int] = ContextVar("job_slots")
 
 
 def build_session(
@@ -48,8 +55,21 @@ def task_count(spark: SparkSession, wanted: float = math.inf) -> int:
     return max(1, math.ceil(min(wanted, max(usable, spark.sparkContext.defaultParallelism))))
 
 
+@functools.lru_cache(maxsize=1)
+def heap_bytes(spark: SparkSession) -> int:
+    """The most that the driver's heap can hold."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent jobs together, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Submit independent jobs together, so that small ones don't leave the cluster idle.
+
+    No more run at once than the driver's heap has room for, counting those that they start in turn.
+    """
+    jobs = list(jobs)
+    slots = max(1, _job_slots.get(heap_bytes(spark) // HEAP_BYTES_PER_JOB))
+    n_threads = max(1, min(len(jobs), slots, MAX_CONCURRENT_JOBS))
+    share = functools.partial(_job_slots.set, slots // n_threads)
+    with ThreadPoolExecutor(n_threads, initializer=share) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -1,11 +1,16 @@
 """No table is broadcast that the driver's heap is too small for."""
 
+import threading
+import time
+
 import pytest
 
+from ratefold import session
 from ratefold.models.factorization import Vectors
 from ratefold.operators import lookup, profile
 from ratefold.operators.features import enrich
 from ratefold.operators.materialize import Measured, stage
+from ratefold.plans import analysis
 from tests.compare import plan_of
 
 
@@ -45,3 +50,44 @@ def test_titles_stay_on_the_executors(awkward, set_heap):
 def test_the_audit_of_dates_keeps_the_catalogue_on_the_executors(awkward, set_heap):
     set_heap(1_000)
     assert not broadcasts(profile.rated_before_release(awkward.ratings, awkward.movies))
+
+
+def test_nested_jobs_share_the_room_of_a_small_driver(spark, monkeypatch):
+    monkeypatch.setattr(session, "heap_bytes", lambda _: 750 << 20, raising=False)
+    running = set()
+
+    def job() -> int:
+        running.add(threading.get_ident())
+        time.sleep(0.2)
+        n_running = len(running)
+        running.remove(threading.get_ident())
+        return n_running
+
+    def wave() -> list[int]:
+        return session.run_concurrently(spark, [job] * 4)
+
+    waves = session.run_concurrently(spark, [wave, wave])
+    assert list(map(len, waves)) == [4, 4]
+    assert max(map(max, waves)) == 2
+
+
+def broadcasts_within(job, table: Measured, tables, folder, monkeypatch) -> bool:
+    """Whether the exploration step of a whole job would broadcast the table."""
+
+    def stop(*_):
+        raise InterruptedError(lookup.fits_broadcast(table))
+
+    prepared = tables.ratings.selectExpr("*", "'dev' AS split"), tables.movies
+    monkeypatch.setattr(analysis, "prepare_dev_and_holdout", lambda *_: prepared)
+    monkeypatch.setattr(analysis, "explore", stop)
+    monkeypatch.setattr(analysis, "Experiment", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(tables.spark, *tables.unpack_exports(), str(folder))
+    return stopped.value.args[0]
+
+
+def test_the_analysis_broadcasts_less_than_a_short_job(awkward, set_heap, tmp_path, monkeypatch):
+    catalog = Measured(awkward.movies, 100_000, 7 << 20)
+    set_heap(750 << 20)
+    assert not broadcasts_within(analysis.run_analysis, catalog, awkward, tmp_path, monkeypatch)
+    assert lookup.fits_broadcast(catalog)
