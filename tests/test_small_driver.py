@@ -91,3 +91,9 @@ def test_the_analysis_broadcasts_less_than_a_short_job(awkward, set_heap, tmp_pa
     set_heap(750 << 20)
     assert not broadcasts_within(analysis.run_analysis, catalog, awkward, tmp_path, monkeypatch)
     assert lookup.fits_broadcast(catalog)
+
+
+def test_the_report_sends_no_growing_table_to_the_driver(awkward, set_heap, tmp_path, monkeypatch):
+    effects = Measured(awkward.movies, 2_000_000, 100 << 20)
+    set_heap(8 << 30)
+    assert not broadcasts_within(analysis.write_report, effects, awkward, tmp_path, monkeypatch)
