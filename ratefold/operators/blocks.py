@@ -13,6 +13,7 @@ from ratefold.operators.lookup import (
     hot_keys,
     join_null_safe,
     lookup_unskewed,
+    per_salt,
     with_salt,
 )
 from ratefold.operators.materialize import Measured, measure, stage
@@ -40,9 +41,8 @@ class BlockedRows(ExitStack):
         self._n_blocks = cores * max(1, math.ceil(n_rows / (cores * ROWS_PER_BLOCK)))
         self._routes: dict[str, DataFrame] = {}
         self._sent: dict[tuple[str, ...], tuple[DataFrame, Measured]] = {}
-        salted = with_salt(rows, hot_keys(count_keys(rows, key), [key]), [key])
-        block = F.expr(f"int(pmod(hash(`{key}`) + _salt, {self._n_blocks}))")
-        self.rows = self._kept(salted.withColumn(BLOCK, block).drop("_salt"))
+        self._key, self._hot = key, hot_keys(count_keys(rows, key), [key])
+        self.rows = self._kept(self._with_block(with_salt(rows, self._hot, [key])))
         self.rows.count()
 
     def lookup(self, rows: DataFrame, table: Measured, key: str) -> DataFrame:
@@ -70,15 +70,25 @@ class BlockedRows(ExitStack):
             if earlier.sameSemantics(table):
                 return copies
             copies.rows.unpersist()
-        visits = (
+        copies = measure(self._kept(self._addressed(table, key, holders)))
+        self._sent[columns] = table, copies
+        return copies
+
+    def _addressed(self, table: DataFrame, key: str, holders: DataFrame) -> DataFrame:
+        """Each table row once per block that needs it. The rows' own key tells its blocks."""
+        if key == self._key and dict(table.dtypes)[key] == dict(self.rows.dtypes)[key]:
+            salted = per_salt(table, self._hot, [key]).where(F.col("_salt") < self._n_blocks)
+            return self._with_block(salted)
+        return (
             join_null_safe(self._routes_of(key, holders), table.hint("merge"), [key])
             .withColumn("_bit", F.expr(f"explode(sequence(0, {min(self._n_blocks, 64) - 1}))"))
             .where("bit_get(_bits, _bit) = 1")
             .selectExpr("* EXCEPT (_word, _bits, _bit)", f"64 * _word + _bit AS {BLOCK}")
         )
-        copies = measure(self._kept(visits))
-        self._sent[columns] = table, copies
-        return copies
+
+    def _with_block(self, salted: DataFrame) -> DataFrame:
+        block = F.expr(f"int(pmod(hash(`{self._key}`) + _salt, {self._n_blocks}))")
+        return salted.withColumn(BLOCK, block).drop("_salt")
 
     def _routes_of(self, key: str, holders: DataFrame) -> DataFrame:
         """For each key, the blocks that have it, as the `_bits` of one `_word` per 64 blocks."""

@@ -10,6 +10,7 @@ from ratefold.operators.features import movie_levels
 from ratefold.operators.materialize import stage
 from tests.compare import plan_of, tuples
 from tests.plain_model import PlainModel, to_pandas
+from tests.traffic import dense_ratings, shuffled_bytes_per_rating
 
 
 @pytest.mark.parametrize("rows_per_block, hashed_bytes", [(1000, 10**6), (8, 0)])
@@ -37,3 +38,16 @@ def test_a_family_fitted_in_place_equals_separate_fits(awkward, large):
     rows = to_pandas(examples)
     expected = [PlainModel(rows).sweep([penalty] * 5).rmse(rows) for penalty in (0, 3)]
     assert evaluation.family_errors(family, examples).rmses == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_table_of_the_placing_key_is_shuffled_only_once(spark):
+    rows = dense_ratings(spark).selectExpr("rating_id AS user_id")
+    effects = ", ".join(f"xxhash64(user_id, {i}) / 1e19" for i in range(11))
+    table = stage(rows.selectExpr("user_id", f"array({effects}) AS effects"))
+    with BlockedRows(rows, "user_id", table.n_rows) as blocks:
+
+        def join():
+            joined = blocks.lookup(blocks.rows, table, "user_id")
+            assert joined.where("effects IS NOT NULL").count() == table.n_rows
+
+        assert shuffled_bytes_per_rating(spark, join) < 140
