@@ -93,3 +93,15 @@ def test_a_grid_of_penalties_shuffles_no_effects_with_its_ratings(spark):
         evaluation.family_errors(fit_family(examples, variants), examples)
 
     assert shuffled_bytes_per_rating(spark, tune) < 40
+
+
+def test_steps_towards_principal_components_store_one_value_per_movie(spark, monkeypatch):
+    stage, stored = spectral.stage, []
+
+    def recording(rows, **metrics):
+        stored.append(dict(rows.dtypes))
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(spectral, "stage", recording)
+    assert spectral.principal_components(dense_matrix(spark, "value"), k=1).count() == 500
+    assert {columns["state"] for columns in stored if "state" in columns} == {"binary"}
