@@ -105,3 +105,17 @@ def test_steps_towards_principal_components_store_one_value_per_movie(spark, mon
     monkeypatch.setattr(spectral, "stage", recording)
     assert spectral.principal_components(dense_matrix(spark, "value"), k=1).count() == 500
     assert {columns["state"] for columns in stored if "state" in columns} == {"binary"}
+
+
+def test_a_sweep_of_the_joint_fit_reads_the_cells_at_most_three_times(spark, monkeypatch):
+    joined, reads = Examples.joined, []
+
+    def recording(examples, tables=None):
+        if "total" in examples.rows.columns:
+            reads.append(examples.rows)
+        return joined(examples, tables)
+
+    monkeypatch.setattr(Examples, "joined", recording)
+    backfit.fit_jointly(dense_examples(spark), tolerance=10)
+    # Every read makes two lookups: of the effects, and of the mean user effects.
+    assert 0 < len(reads) <= 2 * 3
