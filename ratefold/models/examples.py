@@ -5,8 +5,9 @@ totals the narrow ratings first and joins the catalogue to the totals, so that n
 ever shuffled with every rating. Many ratings are `placed` once, and the tables come to them.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,14 +117,18 @@ class Examples:
         return joined.withColumn("years_difference", movie_age())
 
     def _joined_in_place(self, tables: dict[str, Measured]) -> DataFrame:
-        joined, per_movie = self.rows, self.levels
+        joined, whole, per_movie = self.rows, self.blocks.rows, self.levels
         if per_movie is not None:
             if "movie_id" in tables:
                 per_movie = _side_by_side(per_movie, tables.pop("movie_id"))
-            joined = self.blocks.lookup(joined, per_movie, "movie_id")
-            joined = joined.withColumn("years_difference", movie_age())
+            joined, whole = (
+                self.blocks.lookup(rows, per_movie, "movie_id").withColumn(
+                    "years_difference", movie_age()
+                )
+                for rows in (joined, whole)
+            )
         for key, table in tables.items():
-            joined = self.blocks.lookup(joined, table, key)
+            joined = self.blocks.lookup(joined, table, key, whole)
         return joined
 
     def _count_derived(self, key: str) -> DataFrame:
@@ -132,6 +137,37 @@ class Examples:
         return totals.groupBy(key).agg(F.expr("sum(n) AS n"))
 
 
+class SharedPlacement:
+    """Lets nested steps, each within a `with` block of its own, work on the same placed examples.
+
+    They are placed when a step first asks for them, and released when the last block ends.
+    """
+
+    def __init__(self, build: Callable[[], Examples]):
+        self._build = build
+        self._lock, self._held = threading.Lock(), ExitStack()
+        self._n_open = 0
+        self._placed: Examples | None = None
+
+    def __enter__(self) -> None:
+        with self._lock:
+            self._n_open += 1
+
+    def __exit__(self, *_) -> None:
+        with self._lock:
+            self._n_open -= 1
+            if self._n_open == 0:
+                self._placed = None
+                self._held.close()
+
+    def examples(self) -> Examples:
+        """The examples as `Examples.placed` gives them. Read them only within a block."""
+        with self._lock:
+            if self._placed is None:
+                self._placed = self._held.enter_context(self._build().placed())
+            return self._placed
+
+
 def _side_by_side(levels: Measured, table: Measured) -> Measured:
     """One row for each movie of either table. A null id matches itself, and so stays one row."""
     theirs = table.rows.withColumnRenamed("movie_id", "_movie_id")

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ratefold.operators.lookup import (
     count_keys,
@@ -45,11 +46,18 @@ class BlockedRows(ExitStack):
         self.rows = self._kept(self._with_block(with_salt(rows, self._hot, [key])))
         self.rows.count()
 
-    def lookup(self, rows: DataFrame, table: Measured, key: str) -> DataFrame:
-        """Left join of these rows, or of an earlier join of them. Null keys match each other."""
+    def lookup(
+        self, rows: DataFrame, table: Measured, key: str, whole: DataFrame | None = None
+    ) -> DataFrame:
+        """Left join of these rows, or of an earlier join of them. Null keys match each other.
+
+        The blocks that hold a key are found once. If `rows` are only a part, and got their key
+        from an earlier join, pass that same join of all rows as `whole`.
+        """
         if table.n_rows <= MAX_BROADCAST_ROWS and fits_broadcast(table):
             return lookup_unskewed(rows, table, key)
-        sent = self._send(table.rows, key, self.rows if key in self.rows.columns else rows)
+        widest_first = (self.rows, rows if whole is None else whole, rows)
+        sent = self._send(table.rows, key, next(r for r in widest_first if key in r.columns))
         theirs = sent.rows.withColumnsRenamed({BLOCK: "_to_block", key: "_for_key"})
         same_key = f"`{key}` <=> _for_key"
         if {dict(rows.dtypes)[key], dict(sent.rows.dtypes)[key]} <= {"int", "bigint"}:
@@ -79,9 +87,15 @@ class BlockedRows(ExitStack):
         if key == self._key and dict(table.dtypes)[key] == dict(self.rows.dtypes)[key]:
             salted = per_salt(table, self._hot, [key]).where(F.col("_salt") < self._n_blocks)
             return self._with_block(salted)
+        routed = join_null_safe(self._routes_of(key, holders), table.hint("merge"), [key])
+        texts = [name for name, kind in table.dtypes if kind == "string" and name != key]
+        if texts:
+            # Rows that are alike travel side by side, so compression spares each copy its texts.
+            numbers = [f.name for f in table.schema if isinstance(f.dataType, NumericType)]
+            routed = routed.orderBy(*texts, *(name for name in numbers if name != key), key)
+        bits = F.expr(f"explode(sequence(0, {min(self._n_blocks, 64) - 1}))")
         return (
-            join_null_safe(self._routes_of(key, holders), table.hint("merge"), [key])
-            .withColumn("_bit", F.expr(f"explode(sequence(0, {min(self._n_blocks, 64) - 1}))"))
+            routed.withColumn("_bit", bits)
             .where("bit_get(_bits, _bit) = 1")
             .selectExpr("* EXCEPT (_word, _bits, _bit)", f"64 * _word + _bit AS {BLOCK}")
         )

@@ -45,8 +45,9 @@ class Split:
 
     def testable(self) -> DataFrame:
         """The drawn rows that are not cold; staged if finding them takes a shuffle."""
-        kept = lookup_each(self._rows.where(self._drawn), self._cold_ids, "left_anti")
-        return kept if all(map(fits_broadcast, self._cold_ids.values())) else stage(kept).rows
+        return self._rereadable(
+            lookup_each(self._rows.where(self._drawn), self._cold_ids, "left_anti")
+        )
 
     def rest_and_cold(self) -> Pool:
         """Everything but `testable`, with the label counts that a draw from it needs.
@@ -56,11 +57,18 @@ class Split:
         cold = self._sample().where("_is_cold").drop("_is_cold")
         return self._rest.union(staged_pool(cold.hint("rebalance"), self._rest.label))
 
-    def labelled(self, rest: str, testable: str, cold: str) -> DataFrame:
-        """All rows, with one of the three names as `split`. Only drawn rows enter a join."""
+    def labelled(self, rest: str, testable: str, cold: str, reread: bool = False) -> DataFrame:
+        """All rows, with one of the three names as `split`. Only drawn rows enter a join.
+
+        If they will be `reread` and that join takes a shuffle, the drawn rows are staged.
+        """
         name = F.when(F.col("_is_cold"), cold).otherwise(testable)
         sample = self._sample().withColumn("split", name).drop("_is_cold")
-        return self.rest().withColumn("split", F.lit(rest)).unionByName(sample)
+        undrawn = self.rest().withColumn("split", F.lit(rest))
+        return undrawn.unionByName(self._rereadable(sample) if reread else sample)
+
+    def _rereadable(self, joined: DataFrame) -> DataFrame:
+        return joined if all(map(fits_broadcast, self._cold_ids.values())) else stage(joined).rows
 
     def _sample(self) -> DataFrame:
         flags = self._flags.values()

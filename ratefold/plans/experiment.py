@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ratefold.models import evaluation
 from ratefold.models.additive import FACTORS, AdditiveModel
 from ratefold.models.evaluation import Errors
-from ratefold.models.examples import Examples
+from ratefold.models.examples import Examples, SharedPlacement
 from ratefold.models.fitting import ModelFamily, Variant, fit, fit_family, shared_penalty
 from ratefold.models.tuning import PENALTY_GRID, best_position
 from ratefold.operators.distributions import histogram
@@ -32,6 +33,9 @@ class Experiment:
     either 'dev' and 'holdout', or 'train', 'validation', 'dropped' and 'holdout'; others raise.
 
     The penalties start at 0, because the unpenalised model is the one the others are judged by.
+
+    A large dev set is placed once for all the steps that a result needs. Train and validation then
+    lie side by side, so the tables that were sent there for fitting also serve for scoring.
     """
 
     def __init__(
@@ -41,6 +45,7 @@ class Experiment:
         self.penalties = sorted({0.0, *map(float, penalties)})
         self._ratings = ratings.drop(*DERIVED_COLUMNS)
         self._movies = movies
+        self._placement = SharedPlacement(self._dev_in_parts)
 
     @classmethod
     def of_stored_splits(cls, splits: DataFrame) -> "Experiment":
@@ -77,7 +82,9 @@ class Experiment:
     @cached_property
     def grid(self) -> ModelFamily:
         """One model per penalty, fitted on train."""
-        return fit_family(self.train, [Variant(shared_penalty(p)) for p in self.penalties])
+        variants = [Variant(shared_penalty(penalty)) for penalty in self.penalties]
+        with self._placement:
+            return fit_family(self._placed("train"), variants)
 
     @property
     def grid_rmses(self) -> list[float | None]:
@@ -125,9 +132,16 @@ class Experiment:
 
     def gain_intervals(self) -> DataFrame:
         """What each added factor, and then the best penalty, gains on validation."""
-        steps = [*evaluation.ladder_predictions(self.grid, 0), self.grid.prediction(self.best)]
-        with evaluation.attached(self.grid, self.validation) as scored:
-            return evaluation.gain_intervals(scored, steps)
+        with self._placement:
+            steps = [*evaluation.ladder_predictions(self.grid, 0), self.grid.prediction(self.best)]
+            with evaluation.attached(self.grid, self._placed("validation")) as scored:
+                return evaluation.gain_intervals(scored, steps)
+
+    def errors_by_support(self) -> DataFrame:
+        """Validation error without a penalty and with the best, by the movie's train ratings."""
+        with self._placement:
+            validation = self._placed("validation")
+            return evaluation.errors_by_support(self.grid, validation, plain=0, shrunken=self.best)
 
     def write_results(self, outputs: Outputs) -> dict[str, DataFrame]:
         """Write the penalty curve, the unpenalised effects' histograms and the leaderboard."""
@@ -141,6 +155,18 @@ class Experiment:
     def _examples(self, ratings: DataFrame) -> Examples:
         return Examples.of_ratings(without_lots(ratings), self.levels)
 
+    def _dev_in_parts(self) -> Examples:
+        """What the models need of dev, with each row's `part` as a position in `DEV_PARTS`."""
+        if self._stored_labels & set(DEV_PARTS):
+            labelled = self._ratings.where(F.col("split").isin(*DEV_PARTS))
+        else:
+            labelled = self._validation_split.labelled(*DEV_PARTS, reread=True)
+        part = F.coalesce(*(F.when(F.col("split") == name, i) for i, name in enumerate(DEV_PARTS)))
+        return self._examples(labelled).with_column("part", part).only("user_id", "rating", "part")
+
+    def _placed(self, part: str) -> Examples:
+        return self._placement.examples().where(F.col("part") == DEV_PARTS.index(part))
+
     def _stored(self, *labels: str) -> DataFrame:
         return self._ratings.where(self._ratings["split"].isin(*labels)).drop("split")
 
@@ -169,9 +195,11 @@ class Experiment:
 
     @cached_property
     def _validation_errors(self) -> Errors:
-        tuned = [self.grid.prediction(position) for position in range(len(self.penalties))]
-        nested = evaluation.ladder_predictions(self.grid, 0)
-        return evaluation.family_errors(self.grid, self.validation, [*tuned, *nested])
+        with self._placement:
+            grid = self.grid
+            tuned = [grid.prediction(position) for position in range(len(self.penalties))]
+            nested = evaluation.ladder_predictions(grid, 0)
+            return evaluation.family_errors(grid, self._placed("validation"), [*tuned, *nested])
 
     @cached_property
     def _holdout_error(self) -> Row:

@@ -139,8 +139,7 @@ def error_by_movie_support(
     spark: SparkSession, data_dir: str, splits: str | None = None
 ) -> DataFrame:
     """Where shrinkage helps: validation error by how many train ratings the movie has."""
-    study = experiment_on(spark, data_dir, splits)
-    return evaluation.errors_by_support(study.grid, study.validation, plain=0, shrunken=study.best)
+    return experiment_on(spark, data_dir, splits).errors_by_support()
 
 
 def factor_ablation(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:

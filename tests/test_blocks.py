@@ -4,13 +4,13 @@ import pytest
 
 from ratefold.models import evaluation
 from ratefold.models.examples import Examples
-from ratefold.models.fitting import Variant, fit_family, shared_penalty
+from ratefold.models.fitting import Variant, fit, fit_family, shared_penalty
 from ratefold.operators.blocks import BLOCK, BlockedRows
 from ratefold.operators.features import movie_levels
 from ratefold.operators.materialize import stage
 from tests.compare import plan_of, tuples
 from tests.plain_model import PlainModel, to_pandas
-from tests.traffic import dense_ratings, shuffled_bytes_per_rating
+from tests.traffic import N_RATINGS, dense_ratings, shuffled_bytes_per_rating
 
 
 @pytest.mark.parametrize("rows_per_block, hashed_bytes", [(1000, 10**6), (8, 0)])
@@ -51,3 +51,36 @@ def test_a_table_of_the_placing_key_is_shuffled_only_once(spark):
             assert joined.where("effects IS NOT NULL").count() == table.n_rows
 
         assert shuffled_bytes_per_rating(spark, join) < 140
+
+
+def test_copies_of_a_table_cost_little_more_than_their_keys(spark):
+    rows = dense_ratings(spark).selectExpr("user_id", "pmod(xxhash64(rating_id), 20000) AS key")
+    text = "sha2(string(pmod(xxhash64(id), 300)), 256) AS text"
+    table = stage(spark.range(20_000).selectExpr("id AS key", text))
+    with BlockedRows(rows, "user_id", N_RATINGS) as blocks:
+        n_copies = blocks.rows.select("key", BLOCK).distinct().count()
+
+        def join():
+            joined = blocks.lookup(blocks.rows, table, "key")
+            assert joined.where("text IS NOT NULL").count() == N_RATINGS
+
+        per_copy = shuffled_bytes_per_rating(spark, join) * N_RATINGS / n_copies
+        assert per_copy < 25 + 60 * table.n_rows / n_copies
+
+
+def test_parts_of_placed_examples_each_find_the_effects_of_their_genres(spark, large):
+    movies = spark.range(40).selectExpr(
+        "id AS movie_id", "concat('Genre ', id) AS genres", "int(1960 + id) AS release_year"
+    )
+    # Each movie is fitted from one user's ratings, and scored for all the other users.
+    ratings = spark.range(1600).selectExpr(
+        "id div 40 AS user_id",
+        "id % 40 AS movie_id",
+        "1D + id % 9 / 2 AS rating",
+        "2005 AS rating_year",
+    )
+    examples, fitted = Examples(ratings, stage(movies)), "user_id = movie_id"
+    with examples.placed() as placed:
+        model = fit(placed.where(fitted))
+        assert model.predict(placed.where(fitted)).where("n_unseen = 0").count() == 40
+        assert model.predict(placed.where(f"NOT {fitted}")).where("n_unseen = 0").count() == 1560
