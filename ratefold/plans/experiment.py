@@ -102,7 +102,9 @@ class Experiment:
     @cached_property
     def final_model(self) -> AdditiveModel:
         """The best penalty's effects refitted on all of dev, around the mean of train."""
-        return fit(self.dev, self.penalties[self.best], mu=self.grid.mus[self.best])
+        with self._placement:
+            penalty, mu = self.penalties[self.best], self.grid.mus[self.best]
+            return fit(self._placement.examples(), penalty, mu=mu)
 
     def penalty_curve(self) -> DataFrame:
         rows = [
