@@ -115,10 +115,11 @@ class Experiment:
 
     def final_result(self) -> DataFrame:
         """The hold-out error, with the settings that led to it."""
-        best = self.best
+        with self._placement:
+            best, tested = self.best, self._holdout_error
         settings = (self.penalties[best], self.grid.mus[best], self.grid_rmses[best])
         schema = "lam double, mu double, validation_rmse double, n bigint, rmse double"
-        return small_frame(self.spark, [(*settings, *self._holdout_error)], schema)
+        return small_frame(self.spark, [(*settings, *tested)], schema)
 
     def leaderboard(self) -> DataFrame:
         """The nested models and the tuned one on validation, then the final one on the hold-out."""
